@@ -7,7 +7,6 @@ from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.times import in_range
 

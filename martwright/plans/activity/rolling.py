@@ -112,11 +112,7 @@ def extend_rolling_activity(
         ends = table.read().groupBy(*mart.keys).agg(F.max("calend_dt").alias("stored_until"))
         seen = source.where(F.col("report_dt").cast("date") <= last_finished_sunday(run_date))
         out_of_reach = F.col("report_dt") <= add_weeks("stored_until", -mart.weeks)
-        weekly = (
-            mart.weekly(seen)
-            .join(materialize(ends, "mart-ends"), list(mart.keys), "left")
-            .where(~is_true(out_of_reach))
-        )
+        weekly = mart.weekly(seen).join(ends, list(mart.keys), "left").where(~is_true(out_of_reach))
         rows = mart.rows(weekly, _end=F.col("stored_until"))
         table.overwrite_partition(rows.where(~is_true(rows.calend_dt <= rows["_end"])), run_date)
     table.analyze()

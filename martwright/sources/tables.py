@@ -113,11 +113,16 @@ class Table:
         return bool(self.spark.sql(f"SHOW PARTITIONS {self.name} {self._partition(value)}").take(1))
 
     def overwrite_partition(self, rows: DataFrame, value: int | date) -> None:
-        """Make the rows, which need no partition column, the whole content of one partition."""
-        column = self.layout.partition_by
+        """Make the rows, which need no partition column, the whole content of one partition.
+
+        The rows may be derived from the table's other partitions.
+        """
+        column, partition = self.layout.partition_by, self._partition(value)
+        # Adding it first makes the drop also clear the files of a write that stopped halfway.
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}")
+        self.drop_partitions([value])
         content = self.layout.conform(rows.withColumn(column, F.lit(value))).drop(column)
-        statement = f"INSERT OVERWRITE {self.name} {self._partition(value)} SELECT * FROM {{rows}}"
-        self.spark.sql(statement, rows=content)
+        self.spark.sql(f"INSERT INTO {self.name} {partition} SELECT * FROM {{rows}}", rows=content)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave all others untouched."""
