@@ -35,7 +35,9 @@ def named(**columns: Column) -> list[Column]:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct expression as columns, evaluating it once per row.
 
-    Catalyst copies a projected expression into every later filter that mentions it. It does not
-    push filters through a generator, so the struct is unpacked by one.
+    Catalyst copies a projected expression into every later filter that mentions it, but pushes no
+    filter through a generator. So the struct is projected first, where its repeated parts are
+    computed only once, and then unpacked by a generator.
     """
-    return rows.select("*", F.inline(F.array(record)))
+    projected = rows.withColumn("_record", record)
+    return projected.select("*", F.inline(F.array("_record"))).drop("_record")

@@ -11,9 +11,9 @@ from pyspark.sql.types import StringType, StructField
 
 from martwright.functions.columns import sum_or_zero
 
-# Sketch sizes. Distinct counts have a standard error of 0.8%; quantiles are off by at most 0.2%.
+# Sketch sizes. The standard error is 0.8% of a distinct count, and 0.1% of a quantile's rank.
 HLL_LOG_BUCKETS = 14
-QUANTILE_ACCURACY = 500
+KLL_SIZE = 1000
 
 _SKETCH_SHARDS = 256
 
@@ -76,32 +76,31 @@ def quantile_profile(
 
     NaN counts as null. The columns are aggregated side by side and unpivoted only afterwards.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-    numbers = [F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in attributes]
+    numbers = [f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in attributes]
+    summaries = ", ".join(
+        f"""struct('{name}' AS attribute, count(`{name}`) AS value_count,
+            min(`{name}`) AS min_value, max(`{name}`) AS max_value,
+            kll_sketch_agg_double(`{name}`, {KLL_SIZE}) AS sketch)"""
+        for name in attributes
+    )
 
-    def profile(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("attribute"),
-            F.count(name).alias("value_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("quantiles"),
-        )
+    def quantile(percentile: int) -> Column:
+        value = F.kll_sketch_get_quantile_double("sketch", F.lit(percentile / 100))
+        return F.when(F.col("value_count") > 0, value).alias(f"p{percentile}")
 
     return (
-        rows.select(by, *numbers)
+        rows.selectExpr(f"`{by}`", *numbers)
         .groupBy(by)
-        .agg(F.array(*map(profile, attributes)).alias("profiles"))
-        .select(by, F.inline("profiles"))
+        .agg(F.count("*").alias("row_count"), F.expr(f"array({summaries})").alias("summaries"))
+        .select(by, "row_count", F.inline("summaries"))
         .select(
             "attribute",
             by,
             "value_count",
-            "null_count",
+            (F.col("row_count") - F.col("value_count")).alias("null_count"),
             "min_value",
             "max_value",
-            *(F.col("quantiles")[i].alias(f"p{level}") for i, level in enumerate(percentiles)),
+            *map(quantile, percentiles),
         )
     )
 

@@ -1,14 +1,21 @@
 """Joining groups of attributes that share one key into a wide table."""
 
+from __future__ import annotations
+
+import math
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SHARD = 1_000_000
 
-from martwright.functions.times import in_range
+# Lets a join reuse a partitioning on only some of its keys.
+SHARDED_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def wide_join(base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -23,25 +30,47 @@ def wide_join(base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str])
     return reduce(lambda wide, group: wide.join(group, list(keys), "left"), groups, base)
 
 
-def year_edges(years: Collection[int]) -> list[date]:
-    """The cut points that put each of the years into a slice of its own."""
-    starts = [date(year, 1, 1) for year in sorted(years)]
-    return [*starts, date(max(years) + 1, 1, 1)] if years else []
+@dataclass(frozen=True)
+class DateShards:
+    """Cuts each date into shards of about one file, so that one shuffle serves join and write.
+
+    A plain join scatters every date over all tasks. Writing its result by date then takes a second
+    shuffle of the wide rows, or leaves a file per task and date. Here the tables are shuffled by
+    date and shard instead: equal keys still meet, and each task ends up with a few whole files.
+    """
+
+    column: str
+    counts: Mapping[date | None, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, rows_per_shard: int = ROWS_PER_SHARD) -> DateShards:
+        """Size the shards from the rows per date, reading no other column."""
+        sizes = rows.groupBy(F.col(column).cast("date")).count().collect()
+        return cls(column, {day: math.ceil(size / rows_per_shard) for day, size in sizes})
 
+    def join(self, base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+        """``wide_join``, arranged for writing by date. Run under ``SHARDED_JOIN_SETTINGS``."""
+        key_types = base.select(*keys).schema
+        hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))
+        shard = F.pmod(hashed, self._shard_count())
+        first, *others = (
+            table.withColumn("_shard", shard).repartition(self.column, "_shard")
+            for table in (base, *groups)
+        )
+        return wide_join(first, others, [*keys, "_shard"]).drop("_shard")
 
-def date_slices(column: str, edges: Sequence[date]) -> list[Column]:
-    """Conditions for the half-open ranges between the edges. They prune a table's partitions."""
-    return [in_range(column, start, end) for start, end in pairwise(edges)]
+    def _shard_count(self) -> Column:
+        split = ", ".join(f"DATE '{day}', {n}" for day, n in self.counts.items() if day and n > 1)
+        if not split:
+            return F.lit(1)
+        return F.coalesce(F.expr(f"map({split})")[F.col(self.column).cast("date")], F.lit(1))
 
 
-def sliced_joins(
-    base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str], slices: Sequence[Column]
-) -> list[DataFrame]:
-    """One ``wide_join`` per slice of the key, to be run one after another in bounded space.
+def year_slices(column: str, dates: Collection[date | None]) -> list[Column]:
+    """One condition per calendar year among the dates, and one for null if that is among them.
 
-    A slice is a condition on key columns; it is applied to every table.
+    Together they match every row exactly once, and each prunes a table stored by date.
     """
-    return [
-        wide_join(base.where(part), [group.where(part) for group in groups], keys)
-        for part in slices
-    ]
+    years = sorted({day.year for day in dates if day})
+    slices = [F.col(column).between(date(year, 1, 1), date(year, 12, 31)) for year in years]
+    return [*slices, F.col(column).isNull()] if None in dates else slices

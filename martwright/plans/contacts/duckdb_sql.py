@@ -72,14 +72,14 @@ FROM log l LEFT JOIN features_p12 f
 ORDER BY interaction_id, f.report_dt DESC
 """
 
-SPANS_OF_LOG = f"""{CLEAN_LOG},
+_SPANS = f"""{CLEAN_LOG},
 spans AS (
     FROM (SELECT *, unnest([week, week + 7, week + 14, week + 21]) AS report_dt FROM log)
     WHERE report_dt <= DATE '2025-11-03'
 )"""
 
 EMPLOYEE_ROLLING_CONTACTS = f"""
-WITH {SPANS_OF_LOG},
+WITH {_SPANS},
 firsts AS (SELECT user_id, object_id, min(week) AS first_week FROM log GROUP BY ALL)
 SELECT user_id, report_dt, count(*) AS interactions_4w, count(DISTINCT object_id) AS contacts_4w,
        count(DISTINCT object_id) FILTER (first_week >= report_dt - 21) AS new_contacts_4w
@@ -87,6 +87,14 @@ FROM spans JOIN firsts USING (user_id, object_id)
 WHERE user_id <> object_id GROUP BY 1, 2
 """
 
+# The true figures that approx_rolling_reach estimates.
+EXACT_ROLLING_REACH = f"""
+WITH {_SPANS}
+SELECT report_dt, count(DISTINCT user_id) AS users_4w, count(DISTINCT object_id) AS objects_4w,
+       count(DISTINCT (user_id, object_id)) AS pairs_4w
+FROM spans GROUP BY 1
+"""
+
 TOP_CONTACTS_PER_EMPLOYEE = f"""
 WITH {CLEAN_LOG},
 pairs AS (

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import in_range, load_stamp
 from martwright.functions.weeks import ReportingPeriod
-from martwright.operators.wide import date_slices, sliced_joins, wide_join, year_edges
+from martwright.operators.wide import SHARDED_JOIN_SETTINGS, DateShards, wide_join, year_slices
+from martwright.session import scoped_settings
 from martwright.sources.layout import Layout, fields_of
 from martwright.sources.schemas import PAIR_WEEK, REPORT_DT
 from martwright.sources.tables import Table
 
-_COMMENTS = {
-    REPORT_DT.name: REPORT_DT.comment,
-    "t_changed_dttm": "Load that wrote the row",
-}
+_COMMENTS = {"t_changed_dttm": "Load that wrote the row"}
 _MART_COMMENT = "Weekly attributes of employee pairs, all groups side by side"
 
 
@@ -25,14 +23,26 @@ def by_date(group: DataFrame) -> DataFrame:
     return group.withColumn("report_dt", F.col("report_dt").cast("date"))
 
 
-def _dated_table(rows: DataFrame, name: str, comment: str) -> Table:
+def _dated_layout(rows: DataFrame, comment: str) -> Layout:
     fields = [*fields_of(rows.drop("report_dt"), _COMMENTS), REPORT_DT]
-    return Table(rows.sparkSession, name, Layout(comment, fields, partition_by="report_dt"))
+    return Layout(comment, fields, partition_by="report_dt")
 
 
-def _report_dates(rows: DataFrame) -> set[date]:
-    """The distinct report dates, of which a calendar has few."""
-    return {row[0] for row in by_date(rows).select("report_dt").distinct().collect()}
+def _sharded_table(rows: DataFrame, name: str, comment: str) -> Table:
+    """A table stored by date, for rows that ``DateShards.join`` has already arranged."""
+    return Table(rows.sparkSession, name, _dated_layout(rows, comment), rebalance=False)
+
+
+def store_by_date(rows: DataFrame, target: str, comment: str) -> DataFrame:
+    """Store the rows with one partition per report date, and return them as stored."""
+    table = Table(rows.sparkSession, target, _dated_layout(rows, comment))
+    table.overwrite(rows)
+    return table.read()
+
+
+def read_date_range(stored: DataFrame, start: date, end: date) -> DataFrame:
+    """The rows of a table stored by date from ``start`` up to, but without, ``end``."""
+    return stored.where(in_range("report_dt", start, end))
 
 
 def publish_wide_mart(
@@ -40,21 +50,14 @@ def publish_wide_mart(
 ) -> DataFrame:
     """Join all groups to the base in one statement, and return the stored rows."""
     wide = wide_join(base, groups, keys)
-    layout = Layout(_MART_COMMENT, fields_of(wide, _COMMENTS))
-    return Table(base.sparkSession, target, layout).publish(wide)
+    return Table(base.sparkSession, target, Layout(_MART_COMMENT, fields_of(wide))).publish(wide)
 
 
-def store_by_date(rows: DataFrame, target: str, comment: str) -> Table:
-    """Recreate a table with one partition per report date and load it."""
-    table = _dated_table(rows, target, comment)
-    table.drop()
-    table.overwrite(rows)
-    return table
-
-
-def read_date_range(stored: DataFrame, start: date, end: date) -> DataFrame:
-    """The rows of a table stored by date from ``start`` up to, but without, ``end``."""
-    return stored.where(in_range("report_dt", start, end))
+def _store_half(tables: Sequence[DataFrame], keys: Sequence[str], name: str) -> DataFrame:
+    base, *groups = tables
+    rows = DateShards.of(base, "report_dt").join(base, groups, keys)
+    half = _sharded_table(rows, name, "Some of the wide mart's groups, joined in advance")
+    return half.publish(rows, analyzed=keys)
 
 
 def publish_wide_mart_in_stages(
@@ -72,26 +75,22 @@ def publish_wide_mart_in_stages(
     A year replaces its own partitions and a new run starts from empty tables, so a restart neither
     loses nor doubles a year.
     """
-    stored = []
-    for number, (base, *groups) in enumerate(halves, start=1):
-        comment = f"Part {number} of the attributes of {target}"
-        half = store_by_date(wide_join(base, groups, keys), f"{target}_half_{number}", comment)
-        half.analyze(keys)
-        stored.append(half.read())
-    first, *others = stored
-
-    dates = _report_dates(halves[0][0])
-    slices = date_slices("report_dt", year_edges({day.year for day in dates if day}))
-    if None in dates:
-        slices.append(F.col("report_dt").isNull())
-
+    base = halves[0][0]
+    shards = DateShards.of(base, "report_dt")
     stamp = {"t_changed_dttm": load_stamp(loaded_at)}
-    mart = _dated_table(wide_join(first, others, keys).withColumns(stamp), target, _MART_COMMENT)
-    mart.recreate()
-    for year in sliced_joins(first, others, keys, slices):
-        mart.overwrite_partitions(year.withColumns(stamp))
-    mart.set_note("loaded", "true")
-    mart.analyze()
+    with scoped_settings(base.sparkSession, SHARDED_JOIN_SETTINGS):
+        first, *others = (
+            _store_half(tables, keys, f"{target}_half_{number}")
+            for number, tables in enumerate(halves, start=1)
+        )
+        columns = wide_join(first, others, keys).withColumns(stamp)
+        mart = _sharded_table(columns, target, _MART_COMMENT)
+        mart.recreate()
+        for year in year_slices("report_dt", shards.counts):
+            rows = shards.join(first.where(year), [half.where(year) for half in others], keys)
+            mart.overwrite_partitions(rows.withColumns(stamp))
+        mart.mark_loaded()
+        mart.analyze()
     return mart.read()
 
 
@@ -109,13 +108,13 @@ def reload_period(
     loaded instead.
     """
     period = ReportingPeriod.before(run_date, weeks)
-    wide = by_date(wide_join(base, groups, keys)).withColumn("t_changed_dttm", load_stamp(run_date))
-    mart = _dated_table(wide, target, _MART_COMMENT)
-    if mart.is_loaded():
-        in_period = period.contains("report_dt")
-        emptied = _report_dates(mart.read().where(in_period)) - _report_dates(base.where(in_period))
-        mart.overwrite_partitions(wide.where(in_period))
-        mart.drop_partitions(emptied)
-    else:
-        mart.overwrite(wide.where(F.col("report_dt") < period.last_sunday + timedelta(days=1)))
+    shards = DateShards.of(base, "report_dt")
+    wide = shards.join(base, groups, keys).withColumn("t_changed_dttm", load_stamp(run_date))
+    mart = _sharded_table(wide, target, _MART_COMMENT)
+    with scoped_settings(mart.spark, SHARDED_JOIN_SETTINGS):
+        if mart.is_loaded():
+            mart.overwrite_partitions(wide.where(period.contains("report_dt")))
+            mart.drop_partitions([week for week in period.sundays if week not in shards.counts])
+        else:
+            mart.overwrite(wide.where(F.col("report_dt") < period.last_sunday + timedelta(days=1)))
     return mart.read()

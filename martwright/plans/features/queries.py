@@ -18,7 +18,7 @@ HEADLINE_ATTRIBUTES = ("meet_cnt", "like_cnt", "dept_cnt", "task_cnt")
 def _base_stored_by_date(spark: SparkSession, data_dir: str, database: str | None) -> DataFrame:
     base = read_input(spark, data_dir, "features_p12")
     target = table_name(spark, database, "features_p12_by_date")
-    return marts.store_by_date(base, target, "Base attributes of employee pairs, by week").read()
+    return marts.store_by_date(base, target, "Base attributes of employee pairs, by week")
 
 
 def wide_feature_mart(

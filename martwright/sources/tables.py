@@ -15,17 +15,23 @@ from martwright.sources.layout import Layout, ddl, names, sql_string
 from martwright.sources.scratch import materialize
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PROPERTY_PREFIX = "martwright."
 _NESTED_TYPES = ("array", "map", "struct")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A managed Parquet table with a declared layout. One job at a time may write to it."""
+    """A managed Parquet table with a declared layout. One job at a time may write to it.
+
+    Rows for a partitioned table are first rebalanced, which splits big partitions over tasks and
+    packs small ones. Turn ``rebalance`` off for rows that already arrive grouped by partition.
+    """
 
     spark: SparkSession
     name: str
     layout: Layout
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -56,7 +62,7 @@ class Table:
     def truncate(self) -> None:
         """Empty the table, if it exists."""
         if self.exists():
-            self.set_note("loaded", "false")
+            self.mark_loaded(False)
             self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def note(self, key: str) -> str | None:
@@ -75,13 +81,18 @@ class Table:
         """Whether a full load has finished. A stopped one leaves a table that merely exists."""
         return self.note("loaded") == "true"
 
+    def mark_loaded(self, loaded: bool = True) -> None:
+        """Record that a full load has finished, or that one is about to begin."""
+        self.set_note("loaded", str(loaded).lower())
+
     def analyze(self, columns: Sequence[str] | None = None) -> None:
         """Refresh the statistics of the table and of the columns, by default all flat ones."""
         if columns is None:
             fields = self.layout.fields
             columns = [name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES)]
         listed = ", ".join(f"`{column}`" for column in columns)
-        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
+        with scoped_settings(self.spark, self._listing_settings()):
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
@@ -90,15 +101,15 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content, including partitions that receive no row."""
         self.create()
-        self.set_note("loaded", "false")
+        self.mark_loaded(False)
         self._insert_overwrite(rows, "static")
-        self.set_note("loaded", "true")
+        self.mark_loaded()
 
-    def publish(self, rows: DataFrame) -> DataFrame:
+    def publish(self, rows: DataFrame, analyzed: Sequence[str] | None = None) -> DataFrame:
         """Drop and recreate the table, load it, refresh its statistics and read it back."""
         self.drop()
         self.overwrite(rows)
-        self.analyze()
+        self.analyze(analyzed)
         return self.read()
 
     def reload(self, rows: DataFrame) -> DataFrame:
@@ -164,7 +175,7 @@ class Table:
         pending = self._pending
         if pending.is_loaded():
             self.overwrite_partitions(pending.read())
-            pending.set_note("loaded", "false")
+            pending.mark_loaded(False)
         pending.drop()
 
     @property
@@ -175,17 +186,20 @@ class Table:
     def _partition(self, value: int | date) -> str:
         return f"PARTITION (`{self.layout.partition_by}` = {sql_string(str(value))})"
 
+    def _listing_settings(self) -> dict[str, str]:
+        """List partition folders with one task per core rather than one per folder."""
+        return {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
         # insertInto ignores the writer option of the same name.
-        with scoped_settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
+        with scoped_settings(self.spark, {_OVERWRITE_MODE: mode, **self._listing_settings()}):
             self._arrange(rows).write.insertInto(self.name, overwrite=True)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Conform and order the rows. A rebalance splits big partitions and packs small ones."""
         layout = self.layout
         rows, order = layout.conform(rows), list(layout.sort_by)
         if layout.partition_by:
-            rows = rows.hint("rebalance", layout.partition_by)
+            rows = rows.hint("rebalance", layout.partition_by) if self.rebalance else rows
             order.insert(0, layout.partition_by)
         return rows.sortWithinPartitions(*order) if order else rows
 

@@ -1,15 +1,20 @@
 """Helpers shared by the tests."""
 
+import itertools
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.inputs import input_path
+from martwright.sources.layout import ddl
 from martwright.sources.schemas import INPUTS
 
 
@@ -18,12 +23,51 @@ def sunday(week: int) -> date:
     return date(2025, 1, 5) + timedelta(weeks=week)
 
 
+def input_frame(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Rows of an input table. A dict may leave columns out, which makes them null."""
+    return spark.createDataFrame(list(rows), ddl(INPUTS[name]))
+
+
+def write_inputs(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable]) -> str:
+    """Store input tables as a data folder."""
+    for name, rows in tables.items():
+        pq.write_table(input_frame(spark, name, rows).toArrow(), input_path(str(folder), name))
+    return str(folder)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of the given columns or of all."""
     picked = frame.select(*columns) if columns else frame
     return sorted(map(tuple, picked.collect()), key=_sort_key)
 
 
+def files_of(frame: DataFrame) -> set[str]:
+    """The data files behind the rows. Spark names every file it writes anew."""
+    return set(frame.inputFiles())
+
+
+def describe(spark: SparkSession, table: str, column: str = "") -> dict[str, str]:
+    """What the catalog tells of a table, or of one of its columns."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table} {column}").collect()}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_after(monkeypatch, owner: type, method: str, calls: int = 1) -> None:
+    """Make a method raise ``Stopped`` right after its n-th call has done its work, once."""
+    original, counter = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(counter) == calls:
+            raise Stopped
+        return result
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
