@@ -5,26 +5,30 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnLike, as_column, is_true
 
-# The only letters that count, and the Latin share from which a text is English.
-LATIN_LETTERS = "abcdefghijklmnopqrstuvwxyz"
-CYRILLIC_LETTERS = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+# The only letters that count: those whose lower case is a-z, а-я or ё. Besides the capitals, that
+# is true of the dotted capital I and of the Kelvin sign.
+LATIN_LETTERS = "a-zA-Z\u0130\u212a"
+CYRILLIC_LETTERS = "а-яёА-ЯЁ"
+
+# The Latin share of those letters from which a text is English.
 ENGLISH_SHARE = 0.8
 
 
 def letter_counts(text: ColumnLike) -> Column:
     """A struct of ``cyrillic_letters`` and ``latin_letters``, case aside; null text has none.
 
-    One ``translate`` deletes the Latin letters and turns each two-byte Cyrillic letter into a
-    one-byte dot. The lost characters are then the Latin letters, and the lost bytes are all the
-    letters. That is several times faster than matching each alphabet with a regular expression.
+    Deleting whole runs of letters and comparing lengths is several times faster than lower-casing
+    the text and matching its letters one by one.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    folded = F.translate(lowered, CYRILLIC_LETTERS + LATIN_LETTERS, "." * len(CYRILLIC_LETTERS))
-    latin = F.char_length(lowered) - F.char_length(folded)
-    total = F.octet_length(lowered) - F.octet_length(folded)
+    text = F.coalesce(text, F.lit(""))
+
+    def count(letters: str) -> Column:
+        rest = F.regexp_replace(text, f"[{letters}]+", "")
+        return (F.char_length(text) - F.char_length(rest)).cast("bigint")
+
     return F.struct(
-        (total - latin).cast("bigint").alias("cyrillic_letters"),
-        latin.cast("bigint").alias("latin_letters"),
+        count(CYRILLIC_LETTERS).alias("cyrillic_letters"),
+        count(LATIN_LETTERS).alias("latin_letters"),
     )
 
 

@@ -23,8 +23,7 @@ def is_identifier(text: ColumnLike) -> Column:
 
 def split_tags(tags: ColumnLike) -> Column:
     """The distinct, lower-cased, unpadded entries of a list separated by semicolons."""
-    entries = F.transform(F.split(tags, ";"), lambda entry: F.lower(F.trim(entry)))
-    return F.array_distinct(F.array_remove(entries, ""))
+    return F.array_distinct(F.regexp_extract_all(F.lower(tags), F.lit("[^; ](?:[^;]*[^; ])?"), 0))
 
 
 def words(text: ColumnLike) -> Column:

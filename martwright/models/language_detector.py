@@ -24,10 +24,11 @@ def _with_features(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``features``: which grams occur, scaled so that one long text cannot outvote the rest."""
     vocabulary = F.array_join(F.array_distinct(words(text)), "  ")
     padded = F.concat(F.lit(" "), "_words", F.lit(" "))
-    grams = F.concat(character_grams("_words", 1), character_grams(padded, 3))
+    grams = F.array_union(F.split("_words", ""), character_grams(padded, 3))
     with_grams = rows.withColumn("_words", vocabulary).withColumn("_grams", grams)
     hashing = HashingTF(inputCol="_grams", outputCol="_seen", numFeatures=HASHED_GRAMS, binary=True)
-    return Normalizer(inputCol="_seen", outputCol="features").transform(hashing.transform(with_grams))
+    scaling = Normalizer(inputCol="_seen", outputCol="features")
+    return scaling.transform(hashing.transform(with_grams))
 
 
 def predict_language(rows: DataFrame, text: Column, labelled: DataFrame, label: str) -> DataFrame:

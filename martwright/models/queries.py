@@ -16,14 +16,15 @@ from martwright.operators.series import ROLLING_WEEKS
 from martwright.plans.activity.meetings import observed_weeks
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.reviews.selection import STANDARD_POLICY, select_reviews
-from martwright.sources.inputs import read_input, read_inputs
+from martwright.sources.inputs import read_across_cores, read_input, read_inputs
 
 
 def foreign_resume_detector(
     spark: SparkSession, data_dir: str, *, trained_before: date = date(2025, 5, 1)
 ) -> DataFrame:
     """Learn languages from the labelled resumes, and flag every resume that is not Russian."""
-    return language_detector.flag_foreign(read_input(spark, data_dir, "resumes"), trained_before)
+    resumes = read_across_cores(spark, data_dir, "resumes")
+    return language_detector.flag_foreign(resumes, trained_before)
 
 
 def meeting_continuation_model(
@@ -49,7 +50,7 @@ def review_impression_model(
 ) -> DataFrame:
     """Learn overall scores from the words of older reviews, and rate every usable comment."""
     trained_before = run_date - timedelta(days=STANDARD_POLICY.lookback_days)
-    reviews = read_input(spark, data_dir, "course_reviews")
+    reviews = read_across_cores(spark, data_dir, "course_reviews")
     return review_scores.predict_impressions(reviews, trained_before)
 
 

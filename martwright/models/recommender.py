@@ -135,7 +135,7 @@ def recommend_colleagues(
     askers = now.edges.groupBy("src").agg((F.count("*") + k + 1).alias("need"))
     popular = first_of_list(askers, by_popularity, []).select(_EDGE)
     scored = now.candidates(popular).select(*_EDGE, weights.score().alias("score"))
-    best = top_k(scored, ["src"], [F.desc("score"), "dst"], k)
+    best = top_k(scored, ["src"], [F.desc("score"), "dst"], k).join(askers, "src", "left_semi")
     return best.select("src", "rank", "dst", "score").toDF(
         "user_id", "recommendation_rank", "object_id", "score"
     )

@@ -12,6 +12,7 @@ from martwright.functions.text import words
 from martwright.functions.times import time_literal
 from martwright.plans.reviews.courses import HIGHEST_SCORE, LOWEST_SCORE, valid_score
 from martwright.plans.reviews.selection import STANDARD_POLICY, SelectionPolicy, usable_reviews
+from martwright.sources.scratch import materialize_measuring
 
 HASHED_WORDS = 1 << 16
 
@@ -36,15 +37,16 @@ def predict_impressions(
     """
     given = valid_score("general_impression")
     is_training = given.isNotNull() & is_true(F.col("review_dttm") < time_literal(trained_before))
-    rows = _with_features(usable_reviews(reviews, policy)).select(
+    described = _with_features(usable_reviews(reviews, policy)).select(
         "response_id", given.alias("given_score"), is_training.alias("is_training"), "features"
     )
-    examples = rows.where("is_training")
-    if examples.isEmpty():
+    # Fitting and predicting take several passes, and splitting texts costs more than any of them.
+    rows, totals = materialize_measuring(described, "features", examples=F.count_if("is_training"))
+    if not totals["examples"]:
         return rows.withColumn("predicted_score", F.lit(None).cast("double")).drop("features")
     learner = LinearRegression(
         labelCol="given_score", solver="l-bfgs", regParam=ridge, maxIter=20, tol=1e-4
     )
     score = F.greatest(F.least("prediction", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
-    predicted = learner.fit(examples).transform(rows).withColumn("predicted_score", score)
-    return predicted.drop("features", "prediction")
+    predicted = learner.fit(rows.where("is_training")).transform(rows)
+    return predicted.withColumn("predicted_score", score).drop("features", "prediction")

@@ -4,15 +4,22 @@ Every iteration is stored in shared storage, so plans stay short and a lost exec
 one iteration. The edges of a hub are salted wherever they are joined on the hub.
 """
 
-from itertools import count
+from __future__ import annotations
+
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import sum_or_zero
 from martwright.operators.skew import ROWS_PER_SALT, HotKeys, salted_join
-from martwright.session import shuffle_partitions
+from martwright.session import scoped_settings, shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measuring
 
+_EDGES_PER_TASK = 100_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse, with any further columns, from one pass."""
@@ -22,21 +29,57 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forward, backward)), *others)
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int, HotKeys]:
-    """The edges as stored, their number, and the hubs among their sources."""
-    stored, figures = materialize_measuring(edges, "edges", rows=F.count("*"))
-    can_be_hot = figures["rows"] > ROWS_PER_SALT
-    hubs = HotKeys.of(stored, ["src"]) if can_be_hot else HotKeys(["src"], {})
-    return stored, figures["rows"], hubs
-
-
-def _with_source_label(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
-    lookup = labels.select(F.col("node").alias("src"), "label")
-    return salted_join(edges, lookup, ["src"], spread_by=["dst"], hot=hubs)
-
-
-def _named_groups(labels: DataFrame) -> DataFrame:
-    """Replace each stored ``label`` by the group's least node and its size."""
+@dataclass(frozen=True)
+class _Graph:
+    """Stored edges, their number, and the hubs among their sources."""
+
+    edges: DataFrame
+    size: int
+    hubs: HotKeys
+
+    @classmethod
+    def store(cls, edges: DataFrame) -> _Graph:
+        stored, figures = materialize_measuring(edges, "edges", rows=F.count("*"))
+        size = figures["rows"]
+        hubs = HotKeys.of(stored, ["src"]) if size > ROWS_PER_SALT else HotKeys(["src"])
+        return cls(stored, size, hubs)
+
+    def sized_session(self) -> AbstractContextManager:
+        """Plan the steps on a small graph once, for few tasks: they cost scheduling, not work."""
+        spark, tasks = self.edges.sparkSession, self.size // _EDGES_PER_TASK + 1
+        fixed_plans = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": str(tasks),
+        }
+        return scoped_settings(spark, fixed_plans if tasks < shuffle_partitions(spark) else {})
+
+    def look_up(
+        self, rows: DataFrame, column: str, values: DataFrame, how: str = "inner"
+    ) -> DataFrame:
+        """Add to each row the ``values`` of the ``node`` that its column names."""
+        lookup, hot = values.withColumnRenamed("node", column), self.hubs.renamed(column)
+        return salted_join(rows, lookup, [column], how, spread_by=rows.columns, hot=hot)
+
+    def relabelled(self, labels: DataFrame) -> DataFrame:
+        """The edges of an undirected graph, with each end replaced by its ``label``."""
+        edges = self.edges
+        for end in ("src", "dst"):
+            labelled = self.look_up(edges, end, labels.select("node", "label"))
+            edges = labelled.drop(end).withColumnRenamed("label", end)
+        return edges
+
+
+def _final_groups(levels: Sequence[tuple[_Graph, DataFrame]]) -> DataFrame:
+    """Follow each node through the labels of ever smaller graphs; name and size the groups."""
+    *lower, (_, labels) = levels
+    for graph, own in reversed(lower):
+        above = labels.select("node", F.col("label").alias("final"))
+        followed = graph.look_up(own.select("node", "label"), "label", above, "left")
+        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+    whole_graph, _ = levels[0]
+    with whole_graph.sized_session():
+        labels = materialize(labels.select("node", "label"), "groups")
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -51,31 +94,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     hash. The graph shrinks by a constant factor per step, so even a long chain takes only
     logarithmically many steps.
     """
-    edges, remaining, hubs = _store_edges(links.select("src", "dst"))
-    merges = []
-    for step in count():
+    graph, levels = _Graph.store(links.select("src", "dst")), []
+    while graph.size or not levels:
         own, other = (
-            F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(F.lit(len(levels)), end).alias("hash"), F.col(end).alias("node"))
             for end in ("src", "dst")
         )
-        chosen = edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("label"))
-        labels = materialize(chosen.withColumnRenamed("src", "node"), "merges")
-        merges.append((labels, hubs))
-        # Relabelling the source and turning the edge around, twice, relabels both ends.
-        for _ in range(2):
-            relabelled = _with_source_label(edges, labels, hubs)
-            edges = relabelled.select(F.col("dst").alias("src"), F.col("label").alias("dst"))
-        edges, remaining, hubs = _store_edges(edges.where("src <> dst").distinct())
-        if not remaining:
-            break
-
-    labels, _ = merges.pop()
-    for earlier, hubs in reversed(merges):
-        later = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        labels = salted_join(
-            earlier, later, ["label"], "left", spread_by=["node"], hot=hubs.renamed("label")
-        ).select("node", F.coalesce("final", "label").alias("label"))
-    return _named_groups(materialize(labels, "components"))
+        chosen = graph.edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("label"))
+        with graph.sized_session():
+            labels = materialize(chosen.withColumnRenamed("src", "node"), "merges")
+            levels.append((graph, labels))
+            graph = _Graph.store(graph.relabelled(labels).where("src <> dst").distinct())
+    return _final_groups(levels)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -84,15 +114,21 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     All nodes start equal, and the scores always sum to 1. Whatever does not flow along an edge,
     the damped part and the score of nodes without edges, is shared evenly.
     """
-    edges, edge_count, hubs = _store_edges(edges.select("src", "dst", "weight"))
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    if not edge_count:
+    graph = _Graph.store(edges.select("src", "dst", "weight"))
+    ends = graph.edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    if not graph.size:
         return ends.withColumn("score", F.lit(0.0))
+    with graph.sized_session():
+        return _iterate_scores(graph, ends, iterations, damping)
+
+
+def _iterate_scores(graph: _Graph, ends: DataFrame, iterations: int, damping: float) -> DataFrame:
+    edges, hubs = graph.edges, graph.hubs
     nodes, figures = materialize_measuring(ends, "nodes", rows=F.count("*"))
     node_count = figures["rows"]
 
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    flows = salted_join(edges, totals, ["src"], spread_by=["dst"], hot=hubs).select(
+    totals = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("total"))
+    flows = graph.look_up(edges, "src", totals).select(
         "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     # An empty loop at each node keeps those that nobody points to in the result of the join.
@@ -120,58 +156,76 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return scores
 
 
-def communities(links: DataFrame, max_iterations: int = 12, settled: float = 0.01) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.01, max_levels: int = 12) -> DataFrame:
     """Each linked ``node`` with the ``group_id`` and ``group_size`` of its densely knit circle.
 
-    ``links`` holds every edge in both directions, with a positive ``weight``. Nodes repeatedly move
-    to the neighbouring group that raises modularity most (Barber and Clark, 2009). Modularity
-    discounts what a group's sheer volume would explain, so a hub does not pull everyone together.
-    Only a hashed half of the nodes moves at a time, so neighbours seldom just swap places. It stops
-    when no more than the share ``settled`` of the nodes would move.
+    ``links`` holds every edge in both directions, with a positive ``weight``. This is a parallel
+    form of the Louvain method (Blondel et al., 2008). Twice, all nodes move to the neighbouring
+    group that raises modularity most. Then each group becomes one node of a smaller graph, until a
+    level adds less than ``min_gain``. Modularity discounts what a group's sheer volume would
+    explain, so a hub does not pull everyone together.
     """
-    links, link_count, hubs = _store_edges(links.select("src", "dst", "weight"))
-    alone = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    members, whole = materialize_measuring(
-        alone.withColumn("label", F.col("node")),
-        "circles",
-        nodes=F.count("*"),
+    # Through a loop of its own, each node finds its present group among those of its neighbours.
+    loop = F.struct(F.col("src").alias("dst"), F.lit(0).alias("weight"))
+    graph = _store_summed(links.select("src", F.inline(F.array(F.struct("dst", "weight"), loop))))
+    levels = []
+    while True:
+        with graph.sized_session():
+            members, gain = _regroup(graph, min_gain)
+            levels.append((graph, members))
+            if gain < min_gain or len(levels) == max_levels:
+                break
+            graph = _store_summed(graph.relabelled(members))
+    return _final_groups(levels)
+
+
+def _store_summed(edges: DataFrame) -> _Graph:
+    return _Graph.store(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+
+
+def _regroup(graph: _Graph, min_gain: float) -> tuple[DataFrame, float]:
+    """Start with every node alone and move them up to twice; return their labels and the gain."""
+    strengths, whole = materialize_measuring(
+        graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")),
+        "strengths",
         volume=F.sum("strength"),
     )
-    for step in range(max_iterations if link_count else 0):
-        choices, figures = materialize_measuring(
-            _best_groups(links, members, hubs, whole["volume"]),
-            "circles",
-            restless=F.count_if(F.col("best") != F.col("label")),
-        )
-        if figures["restless"] <= settled * whole["nodes"]:
+    members, gain = strengths.withColumn("label", F.col("node")), 0.0
+    for _ in range(2 if graph.size else 0):
+        moved = _move_to_best_group(graph, members, whole["volume"])
+        members, step = materialize_measuring(moved, "circles", gain=sum_or_zero("gain"))
+        gain += step["gain"]
+        if step["gain"] < min_gain:
             break
-        may_move = (F.xxhash64(F.lit(step // 2), "node") > 0) == bool(step % 2)
-        members = choices.withColumn("label", F.when(may_move, choices.best).otherwise(choices.label))
-    return _named_groups(members.select("node", "label"))
-
-
-def _best_groups(
-    links: DataFrame, members: DataFrame, hubs: HotKeys, total_volume: float
-) -> DataFrame:
-    """Each member with the ``best`` group for it: its own or a neighbour's. Ties mean staying."""
-    offers = _with_source_label(links, members, hubs).select("dst", "label", "weight")
-    staying = members.select("node", "label", F.lit(0).alias("weight"))
-    pulls = materialize(
-        staying.union(offers).groupBy("node", "label").agg(F.sum("weight").alias("pull")), "pulls"
-    )
-    volumes = members.groupBy("label").agg(F.sum("strength").alias("volume"))
-    options = salted_join(
-        salted_join(pulls, volumes, ["label"], spread_by=["node"]),
-        members.select("node", "strength", F.col("label").alias("own")),
-        ["node"],
-        spread_by=["label"],
-        hot=hubs.renamed("node"),
+    return members, gain
+
+
+def _move_to_best_group(graph: _Graph, members: DataFrame, total_volume: float) -> DataFrame:
+    """Each member with its next ``label``, and the ``gain`` in modularity if it alone moved.
+
+    A node only joins a group that is heavier than its own, so two nodes never just swap places.
+    """
+    volumes = members.groupBy(F.col("label").alias("node")).agg(F.sum("strength").alias("volume"))
+    groups = graph.look_up(members.select("node", "label"), "label", volumes)
+    own_side = graph.look_up(graph.edges, "src", members.select("node", "strength"))
+    is_loop = F.col("src") == F.col("dst")
+    options = (
+        graph.look_up(own_side, "dst", groups)
+        .groupBy(F.col("src").alias("node"), "strength", "label", "volume")
+        .agg(sum_or_zero("weight", where=~is_loop).alias("pull"), F.bool_or(is_loop).alias("is_own"))
     )
-    strength, is_own = F.col("strength"), F.col("label") == F.col("own")
+    strength, is_own = F.col("strength"), F.col("is_own")
     others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)
-    gain = F.col("pull") - strength * (others_volume / total_volume)
+    merit = 2 * (F.col("pull") - strength * (others_volume / total_volume)) / total_volume
+    option = F.struct(merit.alias("merit"), is_own, F.struct("volume", "label").alias("group"))
+    moves = F.col("best.group") > F.col("own.group")
     return (
-        options.groupBy("node", "strength", "own")
-        .agg(F.max(F.struct(gain, is_own, "label"))["label"].alias("best"))
-        .withColumnRenamed("own", "label")
+        options.groupBy("node", "strength")
+        .agg(F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"))
+        .select(
+            "node",
+            "strength",
+            F.greatest("best.group", "own.group")["label"].alias("label"),
+            F.when(moves, F.col("best.merit") - F.col("own.merit")).alias("gain"),
+        )
     )

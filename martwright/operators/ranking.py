@@ -48,9 +48,9 @@ def count_within(
     narrow. The order must have no ties. Without keys, the whole table is one group.
     """
     totals = totals or {}
-    cut = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     # The constant keeps the struct valid without keys; structs also match on null fields.
-    sliced = materialize(cut, "slices").withColumn("_group", F.struct(F.lit(0), *keys))
+    place = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0).alias("_all"), *keys)}
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(place), "slices")
 
     per_slice = sliced.groupBy("_group", "_slice").agg(
         *(F.count_if(condition).alias(name) for name, condition in {**running, **totals}.items())

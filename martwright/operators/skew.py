@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.profiling import heavy_hitters
 from martwright.session import shuffle_partitions
 
+# A salt holds at least this many rows, and a small part of what a task would read anyway.
 ROWS_PER_SALT = 10_000
-MAX_HOT_KEYS = 1_000
-
-_ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+_SALTS_PER_TASK = 16
 
+# A key with a smaller share of the rows is never hot, which bounds the number of hot keys.
+MIN_HOT_SHARE = 0.001
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    return F.xxhash64(*columns)
+_ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -29,26 +30,22 @@ class HotKeys:
     """
 
     columns: Sequence[str]
-    salts: Mapping[int, int]
+    types: Sequence[str] = ()
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(
         cls, rows: DataFrame, columns: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
     ) -> HotKeys:
-        """Count the keys, reading no other column, and keep the ``MAX_HOT_KEYS`` heaviest.
-
-        Any key left out holds less than a thousandth of the rows, or at most ``rows_per_salt``.
-        """
-        heaviest = (
-            rows.groupBy(_fingerprint(columns))
-            .count()
-            .where(F.col("count") > rows_per_salt)
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
-        )
-        most = 4 * shuffle_partitions(rows.sparkSession)
-        salts = {key: min(math.ceil(count / rows_per_salt), most) for key, count in heaviest}
-        return cls(tuple(columns), salts)
+        """Find the keys that need more than one salt. Only they are read, and none is shuffled."""
+        keys = rows.select(*columns)
+        salt_share = 1 / (_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+        hashes = keys.select(F.xxhash64(*columns).alias("hash"))
+        heavy = heavy_hitters(hashes, "hash", max(salt_share, MIN_HOT_SHARE))
+        salt_size = F.greatest(F.col("total_rows") * salt_share, F.lit(rows_per_salt))
+        salts = heavy.select("key_value", F.ceil(F.col("estimated_rows") / salt_size).alias("salts"))
+        types = [kind for _, kind in keys.dtypes]
+        return cls(tuple(columns), types, dict(salts.where("salts > 1").collect()))
 
     def renamed(self, *columns: str) -> HotKeys:
         """The same keys, for a table in which their columns have other names."""
@@ -70,7 +67,9 @@ class HotKeys:
     def _salt_count(self) -> Column:
         if not self.salts:
             return F.lit(1)
-        key = _fingerprint(self.columns)
+        # Equal values of different types would hash differently.
+        typed = zip(self.columns, self.types, strict=True)
+        key = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in typed))
         entries = ", ".join(f"{hashed}L, {salts}" for hashed, salts in self.salts.items())
         return F.when(key.isin(*self.salts), F.expr(f"map({entries})")[key]).otherwise(1)
 
@@ -87,8 +86,7 @@ def salted_join(
     """Equi-join rows to a lookup that has few rows per key, splitting each hot key over tasks.
 
     Each row of a hot key gets a salt, and that key's lookup rows are repeated once per salt.
-    Neither side has to be small. The salt comes from ``spread_by`` and from the row's input
-    partition, which also parts exact copies; neither changes when a task is retried.
+    Neither side has to be small.
 
     Pass ``hot`` if it is cheaper to find on a source table than on ``rows``. Its columns may be a
     subset of the keys.
@@ -98,8 +96,4 @@ def salted_join(
     hot = hot or HotKeys.of(rows, keys)
     if not hot.salts:
         return rows.join(lookup, list(keys), how)
-    # Equal values of different types hash differently.
-    common = rows.select(*hot.columns).union(lookup.select(*hot.columns)).schema
-    widened = {field.name: F.col(field.name).cast(field.dataType) for field in common}
-    spread = hot.spread(rows.withColumns(widened), spread_by)
-    return spread.join(hot.repeat(lookup.withColumns(widened)), [*keys, "_salt"], how).drop("_salt")
+    return hot.spread(rows, spread_by).join(hot.repeat(lookup), [*keys, "_salt"], how).drop("_salt")

@@ -32,9 +32,11 @@ def distinct_interactions(interactions: DataFrame, *more: str) -> DataFrame:
     """Each complete interaction once: its id, pair and time, and any further columns.
 
     Rows with the same id are copies, so comparing whole rows is the same as comparing ids. It lets
-    Spark use a hash aggregate, where picking one row per id would sort.
+    Spark use a hash aggregate, where picking one row per id would sort. A stream must remember
+    whatever it compares, so it compares ids.
     """
-    return complete_rows(interactions).select("interaction_id", *_REQUIRED, *more).distinct()
+    rows = complete_rows(interactions).select("interaction_id", *_REQUIRED, *more)
+    return rows.dropDuplicates(["interaction_id"] if rows.isStreaming else None)
 
 
 def weekly_measures() -> dict[str, Column]:

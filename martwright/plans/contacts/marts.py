@@ -19,6 +19,7 @@ from martwright.plans.contacts.log import COUNTED_TYPES, distinct_interactions,
 from martwright.plans.defaults import FIRST_WEEK
 from martwright.sources.layout import Field, Layout
 from martwright.sources.schemas import PAIR, PAIR_FIELDS, PAIR_WEEK, REPORT_DT, WEEK_NUM
+from martwright.sources.scratch import materialize_measuring
 from martwright.sources.tables import Table
 
 CONTACT_FEATURES = Layout(
@@ -65,9 +66,8 @@ def contact_features(
         "level": F.sum("num_interactions").over(trailing_weeks(PAIR, ROLLING_WEEKS)),
         "last_call_dttm": F.max("max_call_dttm").over(so_far),
     }
-    weeks = fill_weeks(
-        weekly_rollup(interactions), PAIR, rolling=rolling, held=held, tail=CARRY_WEEKS, until=run_date
-    )
+    weekly = weekly_rollup(interactions)
+    weeks = fill_weeks(weekly, PAIR, rolling=rolling, held=held, tail=CARRY_WEEKS, until=run_date)
     return weeks.select(
         *PAIR,
         F.col("calend_dt").alias("report_dt"),
@@ -98,6 +98,16 @@ def _weekly_totals(interactions: DataFrame, merge_no: int) -> DataFrame:
     ).withColumn("merge_no", F.lit(merge_no))
 
 
+def _add_up(totals: DataFrame) -> DataFrame:
+    """One row per pair and week from the totals of several merges."""
+    newest = ("last_interaction_dttm", "last_loaded_dttm", "merge_no")
+    return totals.groupBy(*PAIR_WEEK).agg(
+        F.sum("num_interactions").alias("num_interactions"),
+        F.max_by("added_interactions", "merge_no").alias("added_interactions"),
+        *(F.max(name).alias(name) for name in newest),
+    )
+
+
 def build_weekly_totals(interactions: DataFrame, table: Table) -> None:
     """Fill the table of weekly totals from scratch."""
     table.overwrite(_weekly_totals(interactions, merge_no=0))
@@ -116,17 +126,12 @@ def merge_new_interactions(interactions: DataFrame, table: Table) -> DataFrame:
         interactions = interactions.where(F.col("loaded_dttm") > time_literal(read_until))
     latest = (merges or 0) + 1
 
-    stored = table.read().select(
-        *PAIR_WEEK,
-        F.col("num_interactions").alias("stored_count"),
-        F.col("last_interaction_dttm").alias("stored_dttm"),
+    new, totals = materialize_measuring(
+        _weekly_totals(interactions, latest), "new-totals", rows=F.count("*")
     )
-    combined = {
-        "num_interactions": F.col("num_interactions") + F.coalesce("stored_count", F.lit(0)),
-        "last_interaction_dttm": F.greatest("last_interaction_dttm", "stored_dttm"),
-    }
-    new = _weekly_totals(interactions, latest).join(stored, list(PAIR_WEEK), "left")
-    if table.merge(new.withColumns(combined), PAIR_WEEK).isEmpty() and merges:
+    if totals["rows"]:
+        table.rewrite_partitions(_add_up(table.read_partitions_of(new).unionByName(new)))
+    elif merges:
         latest = merges
 
     added = F.when(F.col("merge_no") == latest, F.col("added_interactions")).otherwise(0)

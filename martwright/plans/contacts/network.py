@@ -58,10 +58,6 @@ def influence(interactions: DataFrame, iterations: int = 20, damping: float = 0.
 
 def circles(interactions: DataFrame) -> DataFrame:
     """Each employee's informal working circle, named by its least member, and its size."""
-    links = (
-        graph.both_directions(_weighted_edges(interactions))
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    links = graph.both_directions(_weighted_edges(interactions))
     found = graph.communities(links).select("node", "group_id", "group_size")
     return found.toDF("employee_id", "community_id", "community_size")

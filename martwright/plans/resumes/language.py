@@ -20,10 +20,13 @@ from martwright.plans.resumes.payloads import TEXT_FIELDS, is_readable, parse_do
 
 VERSION = ("id", "saved_dttm")
 
+# Naming the fields, rather than taking whole jobs, lets the scan skip all the others.
+_JOB_TEXTS = ("experience.position", "experience.description")
+
 
 def full_text() -> Column:
     """A resume's title, then each job's position and description. Never null."""
-    jobs = F.transform("experience", lambda job: F.array(job["position"], job["description"]))
+    jobs = F.zip_with(*_JOB_TEXTS, lambda position, description: F.array(position, description))
     return join_non_empty(F.concat(F.array("title"), F.coalesce(F.flatten(jobs), F.array())))
 
 
@@ -34,7 +37,7 @@ def latin_share() -> Column:
 
 def with_letters(resumes: DataFrame) -> DataFrame:
     """Add the ``cyrillic_letters`` and ``latin_letters`` of each resume's whole text."""
-    with_text = resumes.withColumn("_text", full_text())
+    with_text = resumes.withColumn("_text", F.concat_ws(" ", "title", *_JOB_TEXTS))
     return with_fields(with_text, letter_counts("_text")).drop("_text")
 
 
@@ -97,13 +100,15 @@ def triage(downloads: DataFrame, threshold: float = ENGLISH_SHARE) -> DataFrame:
 
 def job_entries(resumes: DataFrame, threshold: float = ENGLISH_SHARE) -> DataFrame:
     """One row per job of each stored version, with the language of that entry alone."""
-    jobs = resumes.select(*VERSION, F.posexplode("experience").alias("index", "job"))
+    paths = ("company", "employer.id", "position", "description", "start", "end")
+    fields = [F.col(f"experience.{path}").alias(path.replace(".", "_")) for path in paths]
+    jobs = resumes.select(*VERSION, F.posexplode(F.arrays_zip(*fields)).alias("index", "job"))
     counted = with_fields(jobs, letter_counts(F.concat_ws(" ", "job.position", "job.description")))
     return counted.select(
         *VERSION,
         (F.col("index") + 1).alias("job_no"),
         "job.company",
-        F.col("job.employer.id").alias("employer_id"),
+        "job.employer_id",
         "job.position",
         parse_date("job.start").alias("start_dt"),
         parse_date("job.end").alias("end_dt"),

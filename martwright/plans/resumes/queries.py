@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.resumes import language, search, store
 from martwright.plans.resumes.payloads import flatten_jobs
-from martwright.sources.inputs import read_input, read_inputs, read_landed_downloads
+from martwright.sources.inputs import read_across_cores, read_input, read_landed_downloads
 from martwright.sources.scratch import table_name
 from martwright.sources.tables import Table
 
-_SEARCH_SOURCES = ("search_hits", "resume_downloads")
+
+def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "search_hits")
+
+
+def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_across_cores(spark, data_dir, "resume_downloads")
+
+
+def _resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_across_cores(spark, data_dir, "resumes")
 
 
 def resume_language_filter(
@@ -20,7 +30,8 @@ def resume_language_filter(
 ) -> DataFrame:
     """Reload the search table without English resumes for the vacancies that bar them."""
     return search.filter_search_table(
-        *read_inputs(spark, data_dir, *_SEARCH_SOURCES),
+        _hits(spark, data_dir),
+        _downloads(spark, data_dir),
         table_name(spark, database, "search_results"),
         table_name(spark, database, "downloaded_resumes"),
         rule,
@@ -32,7 +43,7 @@ def search_hits_load(
 ) -> DataFrame:
     """Load the raw search results into a typed table without repeated rows."""
     target = table_name(spark, database, "search_results")
-    return search.load_search_hits(read_input(spark, data_dir, "search_hits"), target).read()
+    return search.load_search_hits(_hits(spark, data_dir), target).read()
 
 
 def resume_load(
@@ -46,7 +57,7 @@ def resume_load(
     if landing_dir:
         downloads = read_landed_downloads(spark, landing_dir)
     else:
-        downloads = read_input(spark, data_dir, "resume_downloads")
+        downloads = _downloads(spark, data_dir)
     target = table_name(spark, database, "downloaded_resumes")
     return flatten_jobs(store.load_resumes(downloads, target))
 
@@ -58,33 +69,34 @@ def resume_store_upsert(
     table = Table(spark, table_name(spark, database, "resume_store"), store.RESUME_STORE)
     if not table.is_loaded():
         store.seed_store(read_input(spark, data_dir, "resumes"), table)
-    merged = store.merge_downloads(read_input(spark, data_dir, "resume_downloads"), table)
+    merged = store.merge_downloads(_downloads(spark, data_dir), table)
     return flatten_jobs(merged.drop("download_id"))
 
 
 def resume_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the downloads into accepted, English and faulty, without stopping at a bad one."""
-    return language.triage(read_input(spark, data_dir, "resume_downloads"))
+    return language.triage(_downloads(spark, data_dir))
 
 
 def resumes_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the found resumes whose full text is still missing."""
-    return search.missing_resumes(*read_inputs(spark, data_dir, *_SEARCH_SOURCES, "resumes"))
+    saved = read_input(spark, data_dir, "resumes")
+    return search.missing_resumes(_hits(spark, data_dir), _downloads(spark, data_dir), saved)
 
 
 def excluded_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the search hits that the language filter removes, with the evidence."""
-    return search.excluded_hits(*read_inputs(spark, data_dir, *_SEARCH_SOURCES))
+    return search.excluded_hits(_hits(spark, data_dir), _downloads(spark, data_dir))
 
 
 def vacancy_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per vacancy the resumes found, unread, English and left after the filter."""
-    return search.vacancy_summary(*read_inputs(spark, data_dir, *_SEARCH_SOURCES))
+    return search.vacancy_summary(_hits(spark, data_dir), _downloads(spark, data_dir))
 
 
 def vacancy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vacancy its filtered candidates, described by their newest full resume."""
-    return search.candidates(*read_inputs(spark, data_dir, *_SEARCH_SOURCES))
+    return search.candidates(_hits(spark, data_dir), _downloads(spark, data_dir))
 
 
 def resume_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,24 +106,24 @@ def resume_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_alphabet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each stored resume's letters by alphabet and name its language by the 80% rule."""
-    return language.alphabet_profile(read_input(spark, data_dir, "resumes"))
+    return language.alphabet_profile(_resumes(spark, data_dir))
 
 
 def resume_language_by_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each stored resume's language by its larger alphabet."""
-    return language.majority_language(read_input(spark, data_dir, "resumes"))
+    return language.majority_language(_resumes(spark, data_dir))
 
 
 def english_resume_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids of the stored resumes that have an English version."""
-    return language.english_ids(read_input(spark, data_dir, "resumes")).select("id")
+    return language.english_ids(_resumes(spark, data_dir)).select("id")
 
 
 def resume_job_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stored resumes into one row per job, with its employer and language."""
-    return language.job_entries(read_input(spark, data_dir, "resumes"))
+    return language.job_entries(_resumes(spark, data_dir))
 
 
 def language_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test Latin-share thresholds from 50% to 100% against the recruiters' language labels."""
-    return language.threshold_sweep(read_input(spark, data_dir, "resumes"))
+    return language.threshold_sweep(_resumes(spark, data_dir))

@@ -86,7 +86,8 @@ def publish_review_mart(
 ) -> DataFrame:
     """Empty the mart, load the selection of the run date and return the stored rows."""
     rows = mart_rows(select_reviews(reviews, catalog, run_date, policy), loaded_at)
-    return Table(reviews.sparkSession, target, REVIEW_MART).reload(rows)
+    # There are only a few years, so a file per task and year costs less than shuffling the texts.
+    return Table(reviews.sparkSession, target, REVIEW_MART, rebalance=False).reload(rows)
 
 
 def refresh_review_mart(

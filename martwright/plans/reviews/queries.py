@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.reviews import courses, coverage, mart, selection, stages
-from martwright.sources.inputs import read_input, read_inputs, require_inputs
+from martwright.sources.inputs import read_across_cores, read_input, read_inputs, require_inputs
 from martwright.sources.scratch import table_name
 from martwright.sources.tables import Table
 
@@ -134,4 +134,4 @@ def course_score_summary(
 
 def course_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and rank the positive and negative tags that each course was given."""
-    return courses.ranked_tags(read_input(spark, data_dir, "course_reviews"))
+    return courses.ranked_tags(read_across_cores(spark, data_dir, "course_reviews"))

@@ -1,10 +1,16 @@
 """Spark sessions and their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column costs seconds on tables of a hundred columns.
+_BATCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -13,7 +19,7 @@ def build_session(
 
     The jobs need no particular setting and run in any session.
     """
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=_BATCH_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
@@ -35,6 +41,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def scoped_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``scoped_settings``, for tuning: a value that the session already has is kept."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return scoped_settings(spark, unset)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle, before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

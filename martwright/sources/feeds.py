@@ -9,22 +9,36 @@ from martwright.sources.layout import ddl
 from martwright.sources.schemas import INPUTS
 from martwright.sources.scratch import scratch_path
 
+# The files that are waiting when a job starts are taken in about this many batches.
+BATCHES = 3
 
-def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """Follow a folder in which Parquet files of an input table keep landing."""
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+_COPIED_FILES_PER_BATCH = 4
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+def _stream(spark: SparkSession, path: str, name: str, batches: int) -> DataFrame:
+    schema = ddl(INPUTS[name])
+    waiting = len(spark.read.schema(schema).parquet(path).inputFiles())
+    per_batch = max(math.ceil(waiting / batches), 1)
+    # As a glob, the path may also name a single file.
+    folder, _, entry = path.rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(f"{folder}/{{{entry}}}")
+
+
+def follow(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
+    """Stream an input table where it lies, including the files that land in it later."""
+    return _stream(spark, input_path(data_dir, name), name, batches)
+
+
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Stream a whole stored table in several batches, to fill a stream job's output with history.
 
-    A table of many files is read in place. One with too few is first copied into more, which are
-    dealt out row by row, so the batches follow no order of time or key.
+    A batch is made of whole files, so a table with too few is first copied into more.
     """
     table = read_input(spark, data_dir, name)
-    folder, files = input_path(data_dir, name), len(table.inputFiles())
-    if files < batches:
-        folder, files = scratch_path(spark, f"feed-{name}"), batches
-        table.repartition(batches).write.parquet(folder)
-    return read_feed(spark, folder, name, math.ceil(files / batches))
+    if len(table.inputFiles()) >= batches:
+        return follow(spark, data_dir, name, batches)
+    copy = scratch_path(spark, f"feed-{name}")
+    rows_per_file = math.ceil(table.count() / (batches * _COPIED_FILES_PER_BATCH))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+    return _stream(spark, copy, name, batches)

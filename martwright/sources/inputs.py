@@ -18,6 +18,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
+def read_across_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table for costly work on each row, such as parsing its texts.
+
+    Spark cuts a scan by bytes, so a few well-compressed files would keep only a few cores busy.
+    Such a table is dealt out to all cores. A large one is read as it lies, without a shuffle.
+    """
+    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_small else rows
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]

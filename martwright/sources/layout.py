@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def sql_string(text: str) -> str:
@@ -62,6 +61,6 @@ class Layout:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name and cast them, since inserts bind by position."""
-        return rows.select(
-            [F.col(name).cast(kind).alias(name) for name, kind, _ in self.stored_fields]
+        return rows.selectExpr(
+            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind, _ in self.stored_fields)
         )

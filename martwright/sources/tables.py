@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -10,22 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import sum_or_zero
-from martwright.session import scoped_settings
+from martwright.session import scoped_defaults, scoped_settings
 from martwright.sources.layout import Layout, ddl, names, sql_string
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize_measuring
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_SHARE_SUBEXPRESSIONS = "spark.sql.subexpressionElimination.enabled"
 _PROPERTY_PREFIX = "martwright."
 _NESTED_TYPES = ("array", "map", "struct")
 
+# Spark's cost per value grows with the number of columns that it analyzes at once.
+_COLUMNS_PER_ANALYSIS = 32
+
 
 @dataclass(frozen=True)
 class Table:
     """A managed Parquet table with a declared layout. One job at a time may write to it.
 
     Rows for a partitioned table are first rebalanced, which splits big partitions over tasks and
-    packs small ones. Turn ``rebalance`` off for rows that already arrive grouped by partition.
+    packs small ones. Turn ``rebalance`` off if each task's rows fall into few partitions anyway.
     """
 
     spark: SparkSession
@@ -90,13 +97,17 @@ class Table:
         if columns is None:
             fields = self.layout.fields
             columns = [name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES)]
-        listed = ", ".join(f"`{column}`" for column in columns)
-        with scoped_settings(self.spark, self._listing_settings()):
-            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
+        passes = math.ceil(len(columns) / _COLUMNS_PER_ANALYSIS)
+        # Every task would search thousands of aggregation buffer slots for common expressions.
+        with self._tuned(), scoped_defaults(self.spark, {_SHARE_SUBEXPRESSIONS: "false"}):
+            for first in range(passes):
+                listed = ", ".join(f"`{column}`" for column in columns[first::passes])
+                self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        self._arrange(rows).write.insertInto(self.name)
+        with self._tuned():
+            self._arrange(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content, including partitions that receive no row."""
@@ -145,29 +156,39 @@ class Table:
             listed = ", ".join(self._partition(value) for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that these rows fall into; no other file is opened."""
+        column = self.layout.partition_by
+        if not column:
+            return self.read()
+        values = [value for (value,) in rows.select(column).distinct().collect()]
+        return self.read().where(F.col(column).isin(values))
+
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """Like ``overwrite_partitions``, for rows derived from the partitions that they replace.
+
+        Parquet has no transactions. The new content is therefore stored in a side table first, so
+        that a stop while files are being swapped loses nothing. Call ``resume_merge`` before
+        deriving the rows.
+        """
+        self._pending.overwrite(rows)
+        self.resume_merge()
+
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Update or insert rows by key, rewriting only the partitions that hold a change.
 
         ``changes`` has one row per key, without null keys, and may be derived from this table;
         call ``resume_merge`` before reading it. The keys must include the partition column.
         Returns the changes as they were applied.
-
-        Parquet has no transactions. The new content is therefore stored in a side table first, so
-        that a stop while files are being swapped loses nothing.
         """
         column = self.layout.partition_by
         if column and column not in keys:
             raise ValueError(f"the keys must include the partition column {column}")
-        changes = materialize(changes, "changes")
-        if changes.isEmpty():
-            return changes
-        stored = self.read()
-        if column:
-            touched = [row[0] for row in changes.select(column).distinct().collect()]
-            stored = stored.where(F.col(column).isin(touched))
-        kept = stored.join(changes.select(*keys), list(keys), "left_anti")
-        self._pending.overwrite(kept.unionByName(self.layout.conform(changes)))
-        self.resume_merge()
+        changes, totals = materialize_measuring(changes, "changes", rows=F.count("*"))
+        if totals["rows"]:
+            stored = self.read_partitions_of(changes)
+            kept = stored.join(changes.select(*keys), list(keys), "left_anti")
+            self.rewrite_partitions(kept.unionByName(self.layout.conform(changes)))
         return changes
 
     def resume_merge(self) -> None:
@@ -186,13 +207,18 @@ class Table:
     def _partition(self, value: int | date) -> str:
         return f"PARTITION (`{self.layout.partition_by}` = {sql_string(str(value))})"
 
-    def _listing_settings(self) -> dict[str, str]:
-        """List partition folders with one task per core rather than one per folder."""
-        return {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+    def _tuned(self) -> AbstractContextManager:
+        """Keep every core busy, and no more, when there are few bytes but many files.
+
+        Left alone, Spark lists partitions with a task per folder, and merges a small shuffle into
+        one task that then generates all rows and opens all files in turn.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return scoped_defaults(self.spark, {_LISTING_TASKS: str(cores), _SMALLEST_TASK: "64k"})
 
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
         # insertInto ignores the writer option of the same name.
-        with scoped_settings(self.spark, {_OVERWRITE_MODE: mode, **self._listing_settings()}):
+        with self._tuned(), scoped_settings(self.spark, {_OVERWRITE_MODE: mode}):
             self._arrange(rows).write.insertInto(self.name, overwrite=True)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:

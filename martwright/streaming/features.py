@@ -14,24 +14,31 @@ from martwright.streaming.sinks import LiveTable
 
 
 def start_wide_features(
-    base: DataFrame, groups: Sequence[DataFrame], run: StreamRun, keys: Sequence[str] = PAIR_WEEK
+    base: DataFrame, *groups: DataFrame, run: StreamRun, keys: Sequence[str] = PAIR_WEEK
 ) -> StreamingQuery:
     """Keep one wide row per key of the base, filled in as each group's row for it arrives.
 
     A stream-to-stream outer join would need a watermark and lose late groups. The partly filled
     rows are kept in the output table instead, out of view until their base row has come. Bit ``n``
     of ``feeds_seen`` tells whether feed ``n`` has delivered the key, the base being feed 0.
+
+    A batch looks up stored rows only for its own report dates, so the files of other weeks are
+    skipped by their statistics.
     """
     keys = list(keys)
     feeds = tagged_union([by_date(feed) for feed in (base, *groups)])
     attributes = [name for name in feeds.columns if name not in (*keys, "feed")]
     parts = feeds.select(*keys, *attributes, F.expr("shiftleft(1, feed)").alias("feeds_seen"))
-    comments = {"feeds_seen": "One bit for each feed that has delivered the key"}
-    layout = Layout("Weekly attributes of employee pairs, from all feeds", fields_of(parts, comments))
-    live = LiveTable(run.target, layout, keys)
+    fields = fields_of(parts, {"feeds_seen": "One bit for each feed that has delivered the key"})
+    live = LiveTable(run.target, Layout("Weekly attributes of employee pairs", fields), keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        held = live.before(batch.sparkSession, batch_id).join(batch.select(keys), keys, "left_semi")
+        weeks = [week for (week,) in batch.select("report_dt").distinct().collect()]
+        held = (
+            live.before(batch.sparkSession, batch_id)
+            .where(F.col("report_dt").isin(weeks))
+            .join(batch.select(keys), keys, "left_semi")
+        )
         merged = (
             batch.unionByName(held.drop("is_withdrawn"))
             .groupBy(keys)
@@ -40,6 +47,7 @@ def start_wide_features(
                 F.bit_or("feeds_seen").alias("feeds_seen"),
             )
         )
-        live.apply(merged.withColumn("is_withdrawn", F.getbit("feeds_seen", F.lit(0)) == 0), batch_id)
+        lacks_base = F.getbit("feeds_seen", F.lit(0)) == 0
+        live.apply(merged.withColumn("is_withdrawn", lacks_base), batch_id)
 
     return run.start(parts, store)

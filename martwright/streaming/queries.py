@@ -1,14 +1,24 @@
-"""Each stream job run over a data folder's tables from start to end, returning its output."""
+"""Each stream job run over a data folder's tables until it has caught up, returning its output.
 
+Without a ``checkpoint``, a job replays its tables from the start. With one, a shared folder that
+belongs to this job and ``database``, it goes on where it stopped and reads only the files that have
+landed since. To keep a job running, call its ``start_`` function with a ``StreamRun`` instead.
+"""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.features.queries import HEADLINE_ATTRIBUTES
-from martwright.sources.feeds import replay
+from martwright.sources.feeds import follow, replay
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import FEATURE_GROUPS, PAIR_WEEK
 from martwright.sources.scratch import scratch_path, table_name
@@ -16,89 +26,133 @@ from martwright.streaming import activity, features, resumes, reviews
 from martwright.streaming.runner import StreamRun
 
 
-def _new_run(spark: SparkSession, database: str | None, name: str) -> StreamRun:
-    return StreamRun(table_name(spark, database, name), scratch_path(spark, f"progress-{name}"))
-
-
-def _final_output(spark: SparkSession, query: StreamingQuery, run: StreamRun) -> DataFrame:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return spark.table(run.target)
+@dataclass(frozen=True)
+class _Job:
+    """A stream job: the table that it keeps, the function that starts it, and its inputs."""
+
+    table: str
+    start: Callable[..., StreamingQuery]
+    inputs: Sequence[str]
+
+    def catch_up(
+        self, spark: SparkSession, data_dir: str, database: str | None, checkpoint: str | None
+    ) -> DataFrame:
+        if checkpoint and not database:
+            raise ValueError("a job can go on from a checkpoint only in a database that you name")
+        progress = checkpoint or scratch_path(spark, f"progress-{self.table}")
+        run = StreamRun(table_name(spark, database, self.table), progress)
+        open_feed = partial(follow if checkpoint else replay, spark, data_dir)
+        with ThreadPoolExecutor() as pool:
+            feeds = list(pool.map(inheritable_thread_target(spark)(open_feed), self.inputs))
+        query = self.start(*feeds, run=run)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        spark.catalog.refreshTable(run.target)
+        return spark.table(run.target)
 
 
 def stream_weekly_rollup(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Keep weekly pair facts current from the interaction feed, despite repeats and late rows."""
-    run = _new_run(spark, database, "live_weekly_facts")
-    query = activity.start_weekly_rollup(replay(spark, data_dir, "interactions"), run)
-    return _final_output(spark, query, run)
+    job = _Job("live_weekly_facts", activity.start_weekly_rollup, ["interactions"])
+    return job.catch_up(spark, data_dir, database, checkpoint)
 
 
 def stream_rolling_activity(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Keep the gap-filled rolling meetings mart current as weekly facts arrive."""
-    run = _new_run(spark, database, "live_rolling_activity")
-    query = activity.start_rolling_activity(replay(spark, data_dir, "meetings"), run)
-    return _final_output(spark, query, run)
+    job = _Job("live_rolling_activity", activity.start_rolling_activity, ["meetings"])
+    return job.catch_up(spark, data_dir, database, checkpoint)
 
 
 def stream_last_call(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Keep each pair's latest call current; return it with its age on the run date."""
-    run = _new_run(spark, database, "live_last_calls")
-    query = activity.start_last_calls(replay(spark, data_dir, "interactions"), run)
-    age = F.datediff(F.lit(run_date), "last_call_dttm")
-    return _final_output(spark, query, run).withColumn("days_after_last_call", age)
+    job = _Job("live_last_calls", activity.start_last_calls, ["interactions"])
+    calls = job.catch_up(spark, data_dir, database, checkpoint)
+    return calls.withColumn("days_after_last_call", F.datediff(F.lit(run_date), "last_call_dttm"))
 
 
 def stream_lapsed_pairs(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Raise a notice whenever a pair has been silent for longer than its values are carried."""
-    run = _new_run(spark, database, "live_lapse_notices")
-    query = activity.start_lapse_notices(replay(spark, data_dir, "meetings"), run)
-    return activity.due_notices(_final_output(spark, query, run), run_date)
+    job = _Job("live_lapse_notices", activity.start_lapse_notices, ["meetings"])
+    return activity.due_notices(job.catch_up(spark, data_dir, database, checkpoint), run_date)
 
 
 def stream_wide_features(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Assemble the wide mart from four independent feeds; return one attribute of each."""
-    run = _new_run(spark, database, "live_wide_features")
-    base, *groups = (replay(spark, data_dir, name) for name in FEATURE_GROUPS)
-    mart = _final_output(spark, features.start_wide_features(base, groups, run), run)
+    job = _Job("live_wide_features", features.start_wide_features, FEATURE_GROUPS)
+    mart = job.catch_up(spark, data_dir, database, checkpoint)
     groups_present = F.bit_count("feeds_seen").alias("groups_present")
     return mart.select(*PAIR_WEEK, *HEADLINE_ATTRIBUTES, groups_present)
 
 
 def stream_review_selection(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Keep each course's selected reviews current as reviews arrive."""
-    run = _new_run(spark, database, "live_review_selection")
-    feed = replay(spark, data_dir, "course_reviews")
     catalog = read_input(spark, data_dir, "course_catalog")
-    return _final_output(spark, reviews.start_review_selection(feed, catalog, run, run_date), run)
+    start = partial(reviews.start_review_selection, catalog=catalog, run_date=run_date)
+    job = _Job("live_review_selection", start, ["course_reviews"])
+    return job.catch_up(spark, data_dir, database, checkpoint)
 
 
 def stream_resume_intake(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Store resumes as they are downloaded; return the hourly counts by outcome."""
-    run = _new_run(spark, database, "live_resume_intake")
-    query = resumes.start_resume_intake(replay(spark, data_dir, "resume_downloads"), run)
-    return _final_output(spark, query, run)
+    job = _Job("live_resume_intake", resumes.start_resume_intake, ["resume_downloads"])
+    return job.catch_up(spark, data_dir, database, checkpoint)
 
 
 def stream_resume_filter(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Keep the search table filtered while hits and full resumes arrive on separate feeds."""
-    run = _new_run(spark, database, "live_search_results")
-    feeds = [replay(spark, data_dir, name) for name in ("search_hits", "resume_downloads")]
-    return _final_output(spark, resumes.start_resume_filter(*feeds, run), run).drop("hit_id")
+    feeds = ["search_hits", "resume_downloads"]
+    job = _Job("live_search_results", resumes.start_resume_filter, feeds)
+    return job.catch_up(spark, data_dir, database, checkpoint).drop("hit_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import scoped_settings
+from martwright.session import scoped_defaults
 
 # No row may be dropped for being late, so state never expires and must not live on the heap.
 _STATE_ON_DISK = {
@@ -39,10 +39,8 @@ class StreamRun:
 
         After a failure Spark passes the last batch again, so ``store`` must be idempotent.
         """
-        spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
-        with scoped_settings(spark, unset):
+        with scoped_defaults(rows.sparkSession, _STATE_ON_DISK):
             return (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(store)

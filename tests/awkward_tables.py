@@ -76,9 +76,9 @@ _BAD_TIMES = (
 
 
 def build(seed: int = 7) -> dict[str, list[tuple]]:
-    """The rows of every input table."""
+    """The rows of every input table, in no order, so that a stream gets many of them late."""
     rng = random.Random(seed)
-    return {
+    tables = {
         "interactions": _interactions(rng),
         "meetings": _meetings(rng),
         "weekly_calls": _weekly_calls(rng),
@@ -89,6 +89,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "resume_downloads": _downloads(rng),
         "resumes": _resumes(rng),
     }
+    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
 def _maybe(rng: random.Random, value, null_share: float = 0.05):

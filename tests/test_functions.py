@@ -79,14 +79,13 @@ def test_grams_overlap_and_keep_code_points_whole(spark):
 def test_letter_counts_agree_with_python_on_every_code_point(spark):
     characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code <= 0xDFFF]
     texts = ["".join(characters[start : start + 64]) for start in range(0, len(characters), 64)]
+    alphabets = ("абвгдеёжзийклмнопрстуфхцчшщъыьэюя", "abcdefghijklmnopqrstuvwxyz")
     expected = [
-        tuple(
-            sum(letter in letters for letter in one.lower())
-            for letters in (alphabet.CYRILLIC_LETTERS, alphabet.LATIN_LETTERS)
-        )
+        tuple(sum(letter in letters for letter in one.lower()) for letters in alphabets)
         for one in texts
     ]
-    assert list(map(tuple, evaluate(spark, "string", texts, alphabet.letter_counts("x")))) == expected
+    counts = evaluate(spark, "string", texts, alphabet.letter_counts("x"))
+    assert list(map(tuple, counts)) == expected
 
 
 def test_the_two_language_rules_at_their_boundaries(spark):

@@ -72,18 +72,59 @@ def test_communities_recover_teams_that_share_an_organiser(spark):
     assert found == {member: team[0] for team in teams for member in team}
 
 
-def test_communities_of_the_sample_are_far_denser_than_chance(spark, sample_dir):
-    rows = rows_of(contact_communities(spark, sample_dir))
+def contact_weights(data_dir: str) -> dict[int, Counter]:
+    sql = """SELECT user_id, object_id, count(DISTINCT interaction_id) AS n FROM interactions
+             WHERE user_id <> object_id AND interaction_dttm IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+    weights = defaultdict(Counter)
+    for row in run_duckdb(data_dir, sql).to_pylist():
+        weights[row["user_id"]][row["object_id"]] += row["n"]
+        weights[row["object_id"]][row["user_id"]] += row["n"]
+    return weights
+
+
+def merged(weights: dict[int, Counter], group: dict[int, int]) -> dict[int, Counter]:
+    between = defaultdict(Counter)
+    for one, others in weights.items():
+        for other, weight in others.items():
+            between[group[one]][group[other]] += weight
+    return between
+
+
+def modularity(groups: dict[int, Counter]) -> float:
+    total = sum(others.total() for others in groups.values())
+    return sum(to[own] / total - (to.total() / total) ** 2 for own, to in groups.items())
+
+
+def greedy_modularity(weights: dict[int, Counter]) -> float:
+    """What merging the best two groups at a time reaches (Clauset, Newman and Moore, 2004)."""
+    total = sum(others.total() for others in weights.values())
+    while True:
+        volume = {one: others.total() for one, others in weights.items()}
+        gain, one, other = max(
+            (weight - volume[one] * volume[other] / total, one, other)
+            for one, others in weights.items()
+            for other, weight in others.items()
+            if one < other
+        )
+        if gain <= 0:
+            return modularity(weights)
+        weights = merged(weights, {node: node for node in weights} | {other: one})
+
+
+def modularity_of_communities(spark, data_dir: str) -> float:
+    rows = rows_of(contact_communities(spark, data_dir))
     circle = {employee: community for employee, community, _ in rows}
-    assert {(community, size) for _, community, size in rows} == set(Counter(circle.values()).items())
-    sql = """SELECT DISTINCT interaction_id, user_id, object_id FROM interactions
-             WHERE user_id <> object_id AND interaction_dttm IS NOT NULL"""
-    log = run_duckdb(sample_dir, sql).to_pylist()
-    ends = [(circle[row["user_id"]], circle[row["object_id"]]) for row in log]
-    volumes = Counter(community for pair in ends for community in pair)
-    inside = sum(one == other for one, other in ends) / len(ends)
-    by_chance = sum((volume / (2 * len(ends))) ** 2 for volume in volumes.values())
-    assert inside - by_chance > 0.5
+    assert {row[1:] for row in rows} == set(Counter(circle.values()).items())
+    return modularity(merged(contact_weights(data_dir), circle))
+
+
+def test_communities_are_as_dense_as_those_of_a_sequential_search(spark, sample_dir):
+    best = greedy_modularity(contact_weights(sample_dir))
+    assert modularity_of_communities(spark, sample_dir) >= 0.97 * best
+
+
+def test_communities_are_far_denser_than_chance(spark, large_sample_dir):
+    assert modularity_of_communities(spark, large_sample_dir) > 0.6
 
 
 @pytest.mark.parametrize("hub_degree", [0, 5, 12, 1000])

@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 
 from martwright.plans.resumes import language, payloads, queries, search, store
+from martwright.session import scoped_settings
 from martwright.sources.inputs import read_input
 from martwright.sources.tables import Table
 from tests.awkward_tables import UNREADABLE_PAYLOADS
@@ -45,7 +46,7 @@ def test_a_misshapen_detail_does_not_cost_the_resume(spark):
 def test_a_payload_is_parsed_and_counted_once(spark):
     plan = physical_plan(language.triage(downloads_of(spark, ["{}"])).where("status = 'english'"))
     assert plan.count("from_json") == 1
-    assert sum("translate(" in line for line in plan.splitlines()) == 1
+    assert sum("regexp_replace(" in line for line in plan.splitlines()) == 1
 
 
 def test_landed_files_load_like_the_downloads_table(spark, tmp_path, database):
@@ -117,3 +118,12 @@ def test_stored_jobs_have_the_type_of_the_source_table(spark, sample_dir, databa
     stored = store.load_resumes(read_input(spark, sample_dir, "resume_downloads"), f"{database}.all")
     source = spark.read.parquet(f"{sample_dir}/resumes.parquet")
     assert dict(stored.dtypes)["experience"] == dict(source.dtypes)["experience"]
+
+
+@pytest.mark.parametrize("name", ["resume_text", "english_resume_ids", "resume_job_entries"])
+def test_unused_fields_of_a_job_are_not_read(spark, sample_dir, name):
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(getattr(queries, name)(spark, sample_dir))
+    read_schema = plan[plan.index("ReadSchema") :]
+    assert "description" in read_schema
+    assert "industries" not in read_schema

@@ -9,7 +9,15 @@ from martwright.sources.layout import Field, Layout
 from martwright.streaming import duckdb_sql, queries
 from martwright.streaming.runner import StreamRun
 from martwright.streaming.sinks import LiveTable
-from tests.support import assert_same_table, physical_plan, rows_of, run_duckdb, stop_after
+from tests.support import (
+    assert_same_table,
+    input_frame,
+    physical_plan,
+    rows_of,
+    run_duckdb,
+    stop_after,
+    sunday,
+)
 
 STREAM_JOBS = [name for name, job in jobs().items() if job.__module__ == queries.__name__]
 
@@ -58,3 +66,26 @@ def test_a_job_stopped_after_writing_a_batch_goes_on(spark, awkward_dir, monkeyp
     monkeypatch.setattr(StreamRun, "start", start_fail_and_restart)
     expected = run_duckdb(awkward_dir, getattr(duckdb_sql, name.upper()))
     assert_same_table(jobs()[name](spark, awkward_dir).toArrow(), expected)
+
+
+def test_a_job_with_a_checkpoint_takes_only_the_files_that_landed_since(spark, database, tmp_path):
+    def land_and_catch_up(week: int, count: int) -> list[tuple]:
+        fact = input_frame(spark, "meetings", [(1, 2, sunday(week), count, sunday(9))])
+        fact.coalesce(1).write.parquet(str(tmp_path / "meetings.parquet"), mode="append")
+        mart = queries.stream_rolling_activity(
+            spark, str(tmp_path), database=database, checkpoint=str(tmp_path / "progress")
+        )
+        return [row[3:] for row in rows_of(mart)]
+
+    assert land_and_catch_up(2, 5) == [(5, 5)]
+    assert land_and_catch_up(0, 1) == [(1, 1), (None, 1), (5, 6)]
+
+
+def test_a_table_of_one_file_can_be_followed(spark, awkward_dir, database, tmp_path):
+    calls = queries.stream_last_call(spark, awkward_dir, database=database, checkpoint=str(tmp_path))
+    assert_same_table(calls.toArrow(), run_duckdb(awkward_dir, duckdb_sql.STREAM_LAST_CALL))
+
+
+def test_a_checkpoint_without_a_database_is_refused(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="database"):
+        queries.stream_last_call(spark, awkward_dir, checkpoint=str(tmp_path))

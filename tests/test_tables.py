@@ -5,13 +5,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.session import scoped_settings
 from martwright.sources import scratch
-from martwright.sources.inputs import require_inputs
-from martwright.sources.layout import Field, Layout
+from martwright.sources.inputs import read_across_cores, require_inputs
+from martwright.sources.layout import Field, Layout, fields_of
 from martwright.sources.tables import Table, partition_stats
-from tests.support import Stopped, describe, files_of, rows_of, stop_after
+from tests.support import Stopped, describe, files_of, physical_plan, rows_of, stop_after
 
 LAYOUT = Layout(
     "The team's notes",
@@ -134,3 +135,20 @@ def test_all_inputs_that_are_not_ready_are_named(spark, tmp_path):
     (tmp_path / "meetings.parquet").mkdir()
     with pytest.raises(FileNotFoundError, match="meetings, resumes"):
         require_inputs(spark, str(tmp_path), "meetings", "resumes")
+
+
+def test_only_a_table_of_few_small_files_is_dealt_out(spark, awkward_dir, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    dealt = read_across_cores(spark, awkward_dir, "meetings")
+    assert dealt.select(F.spark_partition_id()).distinct().count() == cores
+    dealt.write.parquet(str(tmp_path / "meetings.parquet"))
+    assert "Exchange" not in physical_plan(read_across_cores(spark, str(tmp_path), "meetings"))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
+        assert "Exchange" not in physical_plan(read_across_cores(spark, awkward_dir, "meetings"))
+
+
+def test_every_column_of_a_wide_table_gets_statistics(spark, database):
+    rows = spark.range(1).selectExpr(*(f"id + {number} AS c{number}" for number in range(40)))
+    Table(spark, f"{database}.wide", Layout("Numbers", fields_of(rows))).publish(rows)
+    greatest = [describe(spark, f"{database}.wide", name)["max"] for name in rows.columns]
+    assert greatest == [str(number) for number in range(40)]

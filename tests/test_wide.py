@@ -95,13 +95,15 @@ def test_a_large_date_is_split_and_a_small_one_stays_whole(spark, as_if_large):
     assert len(small) == 1 and len(large) > 4
 
 
-def test_a_year_reads_only_its_partitions_on_both_sides(groups, database):
+def test_a_year_reads_only_its_partitions_on_both_sides(spark, groups, database):
     first, second = (
         marts.store_by_date(rows, f"{database}.{rows.columns[-1]}", "A group") for rows in groups[:2]
     )
     shards = DateShards.of(first, "report_dt")
     year = year_slices("report_dt", shards.counts)[0]
-    plan = physical_plan(shards.join(first.where(year), [second.where(year)], PAIR_WEEK))
+    # Dynamic pruning would print the first scan once more, as a subquery of the second.
+    with scoped_settings(spark, {"spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}):
+        plan = physical_plan(shards.join(first.where(year), [second.where(year)], PAIR_WEEK))
     assert plan.count("InMemoryFileIndex(1 paths)") == 2
 
 
