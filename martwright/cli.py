@@ -3,7 +3,9 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import is_dataclass
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +17,21 @@ from martwright.plans.quality import queries as quality
 from martwright.plans.resumes import queries as resumes
 from martwright.plans.reviews import queries as reviews
 from martwright.session import build_session
+from martwright.sources.scratch import discard_scratch
 from martwright.streaming import queries as streaming
 
 Job = Callable[..., DataFrame]
 
-# A job's keyword parameters of these types become its options.
-_OPTION_PARSERS = {date: date.fromisoformat, int: int, str | None: str}
+# How an option is read, by the type of the parameter that it sets.
+_OPTION_TYPES = {
+    date: {"type": date.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
+    float: {"type": float},
+    int: {"type": int},
+    int | None: {"type": int},
+    Sequence[int]: {"type": int, "nargs": "*"},
+    str | None: {"type": str},
+}
 
 
 def jobs() -> dict[str, Job]:
@@ -33,6 +44,25 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _keyword_parameters(job: Job) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
+def _options_of(parameter: inspect.Parameter) -> list[inspect.Parameter]:
+    """The parameter itself or, for a bundle of limits such as a policy, each of its fields."""
+    if is_dataclass(parameter.annotation):
+        return list(inspect.signature(parameter.annotation).parameters.values())
+    return [parameter]
+
+
+def _argument(parameter: inspect.Parameter, given: argparse.Namespace) -> Any:
+    values = {option.name: getattr(given, option.name) for option in _options_of(parameter)}
+    if is_dataclass(parameter.annotation):
+        return parameter.annotation(**values)
+    return values[parameter.name]
+
+
 def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
@@ -41,13 +71,13 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
     command.add_argument("data_dir", help="folder that holds the input tables as NAME.parquet")
     command.add_argument("--output", help="write the result to this new Parquet folder")
     command.add_argument("--master", help="Spark master, if not started by spark-submit")
-    for option, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_PARSERS:
+    for parameter in _keyword_parameters(job):
+        for option in _options_of(parameter):
             command.add_argument(
-                f"--{option.replace('_', '-')}",
-                type=_OPTION_PARSERS[parameter.annotation],
-                default=date.today() if option == "run_date" else parameter.default,
+                f"--{option.name.replace('_', '-')}",
+                default=date.today() if option.name == "run_date" else option.default,
                 help="default: %(default)s",
+                **_OPTION_TYPES[option.annotation],
             )
 
 
@@ -57,14 +87,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
         _add_job(commands, name, job)
-    options = vars(parser.parse_args(argv))
-    job, output, master = (options.pop(name) for name in ("job", "output", "master"))
-
-    spark = build_session(f"martwright {job.__name__}", master)
-    if options.get("database"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {options['database']}")
-    result = job(spark, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    given = parser.parse_args(argv)
+    try:
+        arguments = {each.name: _argument(each, given) for each in _keyword_parameters(given.job)}
+    except ValueError as error:
+        parser.error(str(error))
+
+    spark = build_session(f"martwright {given.job.__name__}", given.master)
+    if arguments.get("database"):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [arguments["database"]])
+    try:
+        result = given.job(spark, given.data_dir, **arguments)
+        if given.output:
+            result.write.parquet(given.output)
+        else:
+            result.show()
+    finally:
+        discard_scratch(spark)

@@ -58,7 +58,9 @@ def _rates(observed: DataFrame, last_labelled: date, horizon: int) -> DataFrame:
     )
 
 
-def predict_continuation(weekly: DataFrame, cutoff: date, horizon: int = ROLLING_WEEKS) -> DataFrame:
+def predict_continuation(
+    weekly: DataFrame, cutoff: date, horizon: int = ROLLING_WEEKS
+) -> DataFrame:
     """Each pair observed by the Sunday ``cutoff``, with the ``probability`` that it meets again.
 
     ``met_again`` tells whether it was observed in the ``horizon`` weeks that followed. Those weeks

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import named
 from martwright.functions.text import join_non_empty, sentences, words
 from martwright.operators.ranking import top_k
 from martwright.operators.skew import salted_join
@@ -45,7 +46,8 @@ def _keywords(reviews: DataFrame, review_count: int, style: Style) -> DataFrame:
     in_course = materialize(used.groupBy(*COURSE, "word").count(), "course-words")
     overall = in_course.groupBy("word").agg(F.sum("count").alias("overall"))
     weight = F.col("count") * F.log((review_count + 1) / F.col("overall"))
-    weighted = salted_join(in_course, overall, ["word"], spread_by=COURSE).withColumn("weight", weight)
+    compared = salted_join(in_course, overall, ["word"], spread_by=COURSE)
+    weighted = compared.withColumn("weight", weight)
     return (
         top_k(weighted, COURSE, [F.desc("weight"), "word"], style.keywords)
         .groupBy(COURSE)
@@ -77,12 +79,13 @@ def _quotes(reviews: DataFrame, keywords: DataFrame, style: Style) -> DataFrame:
     return (
         top_k(offered, COURSE, [F.desc("density"), F.desc("response_id")], style.quotes)
         .groupBy(COURSE)
-        .agg(_in_rank_order("quote").alias("quotes"), _in_rank_order("response_id").alias("sources"))
+        .agg(*named(quotes=_in_rank_order("quote"), sources=_in_rank_order("response_id")))
     )
 
 
 def _top_tags(reviews: DataFrame, style: Style) -> DataFrame:
-    leading = top_k(tag_counts(reviews), ["course_id", "polarity"], [F.desc("reviews"), "tag"], style.tags)
+    order = [F.desc("reviews"), "tag"]
+    leading = top_k(tag_counts(reviews), ["course_id", "polarity"], order, style.tags)
     return leading.groupBy(F.col("course_id").alias("object_id")).agg(
         _in_rank_order("tag", where=F.col("polarity") == "positive").alias("praised"),
         _in_rank_order("tag", where=F.col("polarity") == "negative").alias("criticised"),

@@ -38,7 +38,9 @@ class Weights:
         """The weighted sum of the signals."""
         common, contacted_them, popularity = _signals()
         return (
-            self.common * common + self.contacted_them * contacted_them + self.popularity * popularity
+            self.common * common
+            + self.contacted_them * contacted_them
+            + self.popularity * popularity
         )
 
 

@@ -46,7 +46,8 @@ def as_of_join(
 
     event_day = F.col(event_time).cast("date")
     in_reach = F.filter(
-        "_candidates", lambda one: F.datediff(event_day, one[snapshot_date]).between(1, max_age_days)
+        "_candidates",
+        lambda one: F.datediff(event_day, one[snapshot_date]).between(1, max_age_days),
     )
     joined = salted_join(
         events.withColumn("_block", block(event_day)),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import sum_or_zero
+from martwright.functions.columns import named, sum_or_zero
 from martwright.operators.skew import ROWS_PER_SALT, HotKeys, salted_join
 from martwright.session import scoped_settings, shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measuring
@@ -212,7 +212,7 @@ def _move_to_best_group(graph: _Graph, members: DataFrame, total_volume: float)
     options = (
         graph.look_up(own_side, "dst", groups)
         .groupBy(F.col("src").alias("node"), "strength", "label", "volume")
-        .agg(sum_or_zero("weight", where=~is_loop).alias("pull"), F.bool_or(is_loop).alias("is_own"))
+        .agg(*named(pull=sum_or_zero("weight", where=~is_loop), is_own=F.bool_or(is_loop)))
     )
     strength, is_own = F.col("strength"), F.col("is_own")
     others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)

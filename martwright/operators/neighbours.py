@@ -39,7 +39,7 @@ def first_of_list(askers: DataFrame, listed: DataFrame, keys: list[str]) -> Data
 
 
 def _through_largest_hub(askers: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The best candidates that share nothing but the asker's largest hub: that hub's first nodes."""
+    """The best candidates that share nothing but the asker's largest hub: its first nodes."""
     listed = number_rows(hub_links.select("hub", "dst"), ["hub"], ["dst"], rank="place")
     asking = askers.select("src", "need", F.col("hubs")[0].alias("hub"))
     return first_of_list(asking, listed, ["hub"]).select("src", "dst", F.lit(1).alias("via_hubs"))
@@ -51,14 +51,16 @@ def _through_other_hubs(askers: DataFrame) -> DataFrame:
     members = number_rows(members, ["their_hubs"], ["dst"], rank="place")
     signatures = askers.groupBy("hubs").agg(F.max("need").alias("need"), F.count("*").alias("size"))
     smaller_hubs = F.slice("hubs", 2, F.size("hubs"))
+    theirs = signatures.select(F.col("hubs").alias("their_hubs"), "size")
     overlapping = salted_join(
-        signatures.select(F.col("hubs").alias("their_hubs"), "size", F.explode("hubs").alias("hub")),
+        theirs.withColumn("hub", F.explode("their_hubs")),
         signatures.select("hubs", "need", F.explode(smaller_hubs).alias("hub")),
         ["hub"],
         spread_by=["their_hubs"],
     )
     asking = overlapping.select("hubs", "their_hubs", F.least("need", "size").alias("need"))
-    shortlists = first_of_list(materialize(asking.distinct(), "signatures"), members, ["their_hubs"])
+    asking = materialize(asking.distinct(), "signatures")
+    shortlists = first_of_list(asking, members, ["their_hubs"])
     overlap = F.size(F.array_intersect("hubs", "their_hubs")).alias("via_hubs")
     ranked = number_rows(
         shortlists.select("hubs", "dst", overlap), ["hubs"], [F.desc("via_hubs"), "dst"], "place"

@@ -15,7 +15,12 @@ from martwright.functions.columns import sum_or_zero
 HLL_LOG_BUCKETS = 14
 KLL_SIZE = 1000
 
-_SKETCH_SHARDS = 256
+# Sketches are merged in two levels, so that no task reads those of all the others.
+_TASKS_PER_SHARD = 256
+
+
+def _shard() -> Column:
+    return F.floor(F.spark_partition_id() / _TASKS_PER_SHARD)
 
 
 def key_audit(tables: Mapping[str, DataFrame], keys: Sequence[str], base: str) -> DataFrame:
@@ -90,18 +95,20 @@ def quantile_profile(
 
     return (
         rows.selectExpr(f"`{by}`", *numbers)
-        .groupBy(by)
+        .withColumn("_shard", _shard())
+        .groupBy(by, "_shard")
         .agg(F.count("*").alias("row_count"), F.expr(f"array({summaries})").alias("summaries"))
         .select(by, "row_count", F.inline("summaries"))
-        .select(
-            "attribute",
-            by,
-            "value_count",
-            (F.col("row_count") - F.col("value_count")).alias("null_count"),
-            "min_value",
-            "max_value",
-            *map(quantile, percentiles),
+        .groupBy("attribute", by)
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.sum(F.col("row_count") - F.col("value_count")).alias("null_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"),
         )
+        .select("*", *map(quantile, percentiles))
+        .drop("sketch")
     )
 
 
@@ -114,7 +121,7 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01) -> Data
     tracked, reported = math.ceil(40 / min_share), math.ceil(2 / min_share)
     shards = (
         rows.dropna(subset=[column])
-        .select(F.col(column).alias("key"), (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
+        .select(F.col(column).alias("key"), _shard().alias("shard"))
         .groupBy("shard")
         .agg(
             F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),

@@ -43,9 +43,9 @@ class HotKeys:
         hashes = keys.select(F.xxhash64(*columns).alias("hash"))
         heavy = heavy_hitters(hashes, "hash", max(salt_share, MIN_HOT_SHARE))
         salt_size = F.greatest(F.col("total_rows") * salt_share, F.lit(rows_per_salt))
-        salts = heavy.select("key_value", F.ceil(F.col("estimated_rows") / salt_size).alias("salts"))
-        types = [kind for _, kind in keys.dtypes]
-        return cls(tuple(columns), types, dict(salts.where("salts > 1").collect()))
+        salts = F.ceil(F.col("estimated_rows") / salt_size)
+        hot = heavy.where(salts > 1).select("key_value", salts)
+        return cls(tuple(columns), [kind for _, kind in keys.dtypes], dict(hot.collect()))
 
     def renamed(self, *columns: str) -> HotKeys:
         """The same keys, for a table in which their columns have other names."""

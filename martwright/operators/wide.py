@@ -12,7 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 1_000_000
+from martwright.session import shuffle_partitions
+
+# A shard becomes one file. Within these limits, it is sized so that each task gets several.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 1_000_000
+_SHARDS_PER_TASK = 8
 
 # Lets a join reuse a partitioning on only some of its keys.
 SHARDED_JOIN_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -22,12 +26,16 @@ def wide_join(base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str])
     """Each base row with the attributes of every group, null where a group lacks the key.
 
     Each table must have one row per key, so no key can be hot. All joins use the same key, so each
-    table is shuffled once and the growing rows never are.
+    table is shuffled once and the growing rows never are. They are merge joins, which hold no
+    table in memory: a group is as large as the base, however small its files look.
     """
     seen = Counter(name for table in (base, *groups) for name in table.columns if name not in keys)
     if clashes := sorted(name for name, count in seen.items() if count > 1):
         raise ValueError(f"attributes occur in more than one group: {clashes}")
-    return reduce(lambda wide, group: wide.join(group, list(keys), "left"), groups, base)
+    wide = base
+    for group in groups:
+        wide = wide.join(group.hint("merge"), list(keys), "left")
+    return wide
 
 
 @dataclass(frozen=True)
@@ -43,10 +51,17 @@ class DateShards:
     counts: Mapping[date | None, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, rows_per_shard: int = ROWS_PER_SHARD) -> DateShards:
-        """Size the shards from the rows per date, reading no other column."""
-        sizes = rows.groupBy(F.col(column).cast("date")).count().collect()
-        return cls(column, {day: math.ceil(size / rows_per_shard) for day, size in sizes})
+    def of(cls, tables: Sequence[DataFrame], column: str, most: int = MAX_SHARD_ROWS) -> DateShards:
+        """Size each date's shards for its largest table, reading no other column."""
+        days = [
+            table.select(F.col(column).cast("date").alias("day"), F.lit(number).alias("table"))
+            for number, table in enumerate(tables)
+        ]
+        per_table = reduce(DataFrame.unionByName, days).groupBy("day", "table").count()
+        sizes = dict(per_table.groupBy("day").max("count").collect())
+        wanted = _SHARDS_PER_TASK * shuffle_partitions(per_table.sparkSession)
+        shard_rows = min(max(sum(sizes.values()) / wanted, MIN_SHARD_ROWS), most)
+        return cls(column, {day: math.ceil(size / shard_rows) for day, size in sizes.items()})
 
     def join(self, base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         """``wide_join``, arranged for writing by date. Run under ``SHARDED_JOIN_SETTINGS``."""
@@ -66,11 +81,12 @@ class DateShards:
         return F.coalesce(F.expr(f"map({split})")[F.col(self.column).cast("date")], F.lit(1))
 
 
-def year_slices(column: str, dates: Collection[date | None]) -> list[Column]:
-    """One condition per calendar year among the dates, and one for null if that is among them.
+def year_slices(column: str, dates: Collection[date | None]) -> dict[str, Column]:
+    """A named condition per calendar year among the dates, and one for null if that is among them.
 
     Together they match every row exactly once, and each prunes a table stored by date.
     """
-    years = sorted({day.year for day in dates if day})
-    slices = [F.col(column).between(date(year, 1, 1), date(year, 12, 31)) for year in years]
-    return [*slices, F.col(column).isNull()] if None in dates else slices
+    day = F.col(column)
+    years = sorted({each.year for each in dates if each})
+    slices = {str(year): day.between(date(year, 1, 1), date(year, 12, 31)) for year in years}
+    return slices | {"undated": day.isNull()} if None in dates else slices

@@ -48,7 +48,8 @@ class RollingActivity:
 
     def weekly(self, facts: DataFrame, **more: Column) -> DataFrame:
         """The facts summed per key and observed week, with any further aggregates."""
-        return to_weekly(facts, self.keys, "report_dt", **{self.measure: F.sum(self.measure)}, **more)
+        measures = {self.measure: F.sum(self.measure), **more}
+        return to_weekly(facts, self.keys, "report_dt", **measures)
 
     def rows(self, weekly: DataFrame, **held: Column) -> DataFrame:
         """The mart rows of a weekly series, with any further columns held through its gaps."""

@@ -8,7 +8,12 @@ from martwright.operators.series import to_weekly
 from martwright.sources.schemas import PAIR
 
 # The kinds of interaction that are counted on their own, and what their counts are called.
-COUNTED_TYPES = {"meeting": "meetings", "call": "calls", "like": "likes", "department": "department"}
+COUNTED_TYPES = {
+    "meeting": "meetings",
+    "call": "calls",
+    "like": "likes",
+    "department": "department",
+}
 
 _REQUIRED = [*PAIR, "interaction_dttm"]
 

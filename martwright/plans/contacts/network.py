@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from martwright.functions.weeks import ReportingPeriod
 from martwright.operators import graph
 from martwright.operators.neighbours import HUB_DEGREE, most_shared_neighbours
-from martwright.plans.contacts.log import complete_rows, distinct_interactions, is_between_colleagues
+from martwright.plans.contacts.log import (
+    complete_rows,
+    distinct_interactions,
+    is_between_colleagues,
+)
 from martwright.sources.scratch import materialize
 
 
@@ -43,7 +47,8 @@ def groups(interactions: DataFrame, period: ReportingPeriod) -> DataFrame:
     """The groups that mutual contact joins in a period. Anyone without such contact is alone."""
     known = _acquaintances(interactions.where(period.contains("interaction_dttm")))
     everyone = known.select(F.col("src").alias("node")).distinct()
-    return everyone.join(graph.connected_components(known.where("is_mutual")), "node", "left").select(
+    linked = graph.connected_components(known.where("is_mutual"))
+    return everyone.join(linked, "node", "left").select(
         F.col("node").alias("employee_id"),
         F.coalesce("group_id", "node").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

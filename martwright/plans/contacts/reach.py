@@ -12,7 +12,11 @@ from martwright.operators.profiling import HLL_LOG_BUCKETS
 from martwright.operators.ranking import top_k
 from martwright.operators.series import CARRY_WEEKS, ROLLING_WEEKS, history, to_weekly
 from martwright.operators.skew import HotKeys
-from martwright.plans.contacts.log import complete_rows, distinct_interactions, is_between_colleagues
+from martwright.plans.contacts.log import (
+    complete_rows,
+    distinct_interactions,
+    is_between_colleagues,
+)
 from martwright.sources.schemas import PAIR
 
 
@@ -67,7 +71,7 @@ def approximate_reach(interactions: DataFrame, run_date: date) -> DataFrame:
 
 
 def top_contacts(interactions: DataFrame, period: ReportingPeriod, k: int = 10) -> DataFrame:
-    """Each employee's ``k`` most frequent contacts, their share, and how often they reached back."""
+    """Each employee's ``k`` most frequent contacts, their share, and the contacts returned."""
     used = interactions.where(period.contains("interaction_dttm") & is_between_colleagues())
     pairs = (
         distinct_interactions(used)
@@ -91,7 +95,9 @@ def top_contacts(interactions: DataFrame, period: ReportingPeriod, k: int = 10)
     )
 
 
-def features_at_contact(interactions: DataFrame, features: DataFrame, *attributes: str) -> DataFrame:
+def features_at_contact(
+    interactions: DataFrame, features: DataFrame, *attributes: str
+) -> DataFrame:
     """Each interaction with its pair's attributes of the newest week that was over by then.
 
     A week's values serve the next week and are carried through at most ``CARRY_WEEKS`` more.

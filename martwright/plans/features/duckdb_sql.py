@@ -63,3 +63,5 @@ FEATURE_YEAR_EXTRACT = """
 SELECT * EXCLUDE (report_dt), report_dt::DATE AS report_dt
 FROM features_p12 WHERE year(report_dt) = 2024
 """
+
+BUCKETED_FEATURE_JOIN = WIDE_FEATURE_MART

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +54,17 @@ def publish_wide_mart(
     return Table(base.sparkSession, target, Layout(_MART_COMMENT, fields_of(wide))).publish(wide)
 
 
-def _store_half(tables: Sequence[DataFrame], keys: Sequence[str], name: str) -> DataFrame:
-    base, *groups = tables
-    rows = DateShards.of(base, "report_dt").join(base, groups, keys)
-    half = _sharded_table(rows, name, "Some of the wide mart's groups, joined in advance")
-    return half.publish(rows, analyzed=keys)
+def store_bucketed(group: DataFrame, keys: Sequence[str], target: str, buckets: int) -> DataFrame:
+    """Store a group hashed and sorted by its key, and return it as stored.
+
+    ``wide_join`` shuffles nothing for groups that are stored with the same number of buckets. So
+    a group is shuffled when it changes, rather than whenever any group does.
+    """
+    layout = Layout("A group of attributes", fields_of(group), sort_by=keys, buckets=buckets)
+    table = Table(group.sparkSession, target, layout)
+    table.drop()
+    table.overwrite(group)
+    return table.read()
 
 
 def publish_wide_mart_in_stages(
@@ -72,23 +79,29 @@ def publish_wide_mart_in_stages(
     half is its base, so the half's other attributes are lost for keys that this table lacks;
     ``reports.staging_losses`` tells whether that happens.
 
-    A year replaces its own partitions and a new run starts from empty tables, so a restart neither
-    loses nor doubles a year.
+    A year replaces its own partitions, so a restart neither loses nor doubles one. Restarted with
+    the same ``loaded_at``, the run also keeps the halves and years that it had finished; with any
+    other, it starts from empty tables.
     """
-    base = halves[0][0]
-    shards = DateShards.of(base, "report_dt")
-    stamp = {"t_changed_dttm": load_stamp(loaded_at)}
-    with scoped_settings(base.sparkSession, SHARDED_JOIN_SETTINGS):
-        first, *others = (
-            _store_half(tables, keys, f"{target}_half_{number}")
-            for number, tables in enumerate(halves, start=1)
-        )
+    loaded_at = loaded_at or datetime.now()
+    run, stamp = loaded_at.isoformat(), {"t_changed_dttm": load_stamp(loaded_at)}
+    shards = DateShards.of([table for half in halves for table in half], "report_dt")
+
+    def stored_half(number: int, base: DataFrame, *groups: DataFrame) -> DataFrame:
+        rows = shards.join(base, groups, keys)
+        half = _sharded_table(rows, f"{target}_half_{number}", "Some groups, joined in advance")
+        half.once(run, "joined", partial(half.publish, rows, analyzed=keys))
+        return half.read()
+
+    with scoped_settings(halves[0][0].sparkSession, SHARDED_JOIN_SETTINGS):
+        first, *others = (stored_half(number, *half) for number, half in enumerate(halves, start=1))
         columns = wide_join(first, others, keys).withColumns(stamp)
         mart = _sharded_table(columns, target, _MART_COMMENT)
-        mart.recreate()
-        for year in year_slices("report_dt", shards.counts):
-            rows = shards.join(first.where(year), [half.where(year) for half in others], keys)
-            mart.overwrite_partitions(rows.withColumns(stamp))
+        mart.once(run, "created", mart.recreate)
+        for year, in_year in year_slices("report_dt", shards.counts).items():
+            rows = shards.join(first.where(in_year), [half.where(in_year) for half in others], keys)
+            load = partial(mart.overwrite_partitions, rows.withColumns(stamp))
+            mart.once(run, f"year_{year}", load)
         mart.mark_loaded()
         mart.analyze()
     return mart.read()
@@ -108,13 +121,18 @@ def reload_period(
     loaded instead.
     """
     period = ReportingPeriod.before(run_date, weeks)
-    shards = DateShards.of(base, "report_dt")
-    wide = shards.join(base, groups, keys).withColumn("t_changed_dttm", load_stamp(run_date))
-    mart = _sharded_table(wide, target, _MART_COMMENT)
+    stamp = {"t_changed_dttm": load_stamp(run_date)}
+    mart = _sharded_table(wide_join(base, groups, keys).withColumns(stamp), target, _MART_COMMENT)
+    is_reload = mart.is_loaded()
+    is_finished = F.col("report_dt") < period.last_sunday + timedelta(days=1)
+    in_load = period.contains("report_dt") if is_reload else is_finished
+
+    base, *groups = (table.where(in_load) for table in (base, *groups))
+    rows = DateShards.of([base, *groups], "report_dt").join(base, groups, keys).withColumns(stamp)
     with scoped_settings(mart.spark, SHARDED_JOIN_SETTINGS):
-        if mart.is_loaded():
-            mart.overwrite_partitions(wide.where(period.contains("report_dt")))
-            mart.drop_partitions([week for week in period.sundays if week not in shards.counts])
+        if is_reload:
+            mart.overwrite_partitions(rows)
+            mart.drop_partitions(set(period.sundays) - mart.partitions_of(by_date(base)))
         else:
-            mart.overwrite(wide.where(F.col("report_dt") < period.last_sunday + timedelta(days=1)))
+            mart.overwrite(rows)
     return mart.read()

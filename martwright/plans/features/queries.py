@@ -4,8 +4,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.wide import wide_join
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.features import marts, reports
+from martwright.session import shuffle_partitions
 from martwright.sources.inputs import read_input, read_inputs
 from martwright.sources.schemas import FEATURE_GROUPS, PAIR, PAIR_WEEK
 from martwright.sources.scratch import table_name
@@ -38,7 +40,10 @@ def wide_feature_mart_staged(
     database: str | None = None,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Publish the wide mart in small steps: two stored halves, combined year by year."""
+    """Publish the wide mart in small steps: two stored halves, combined year by year.
+
+    Given the ``loaded_at`` of a run that was stopped, it goes on after the last finished step.
+    """
     groups = read_inputs(spark, data_dir, *FEATURE_GROUPS)
     target = table_name(spark, database, "wide_features_staged")
     mart = marts.publish_wide_mart_in_stages([groups[:2], groups[2:]], target, loaded_at=loaded_at)
@@ -46,6 +51,23 @@ def wide_feature_mart_staged(
     return mart.select(*PAIR, "week_num", *vectors, "t_changed_dttm", "report_dt")
 
 
+def bucketed_feature_join(
+    spark: SparkSession, data_dir: str, *, database: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store each feature group in buckets by key, and join them without a shuffle."""
+    base, *groups = (
+        marts.store_bucketed(
+            read_input(spark, data_dir, name),
+            PAIR_WEEK,
+            table_name(spark, database, f"{name}_bucketed"),
+            buckets or shuffle_partitions(spark),
+        )
+        for name in FEATURE_GROUPS
+    )
+    wide = wide_join(base, groups, PAIR_WEEK)
+    return wide.select(*PAIR_WEEK, "week_num", *reports.attribute_vectors())
+
+
 def wide_mart_period_reload(
     spark: SparkSession, data_dir: str, *, database: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -39,7 +39,7 @@ def review_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each weekly table's rows, null keys, repeated keys and keys not shared with the base."""
+    """Count each weekly table's rows and its null, repeated, missing and extra keys."""
     weekly_tables = (*FEATURE_GROUPS, "meetings", "weekly_calls")
     tables = {name: by_date(read_input(spark, data_dir, name)) for name in weekly_tables}
     return profiling.key_audit(tables, PAIR_WEEK, base=FEATURE_GROUPS[0])

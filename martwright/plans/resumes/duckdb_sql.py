@@ -30,7 +30,8 @@ documents AS (
 parsed AS (
     SELECT download_id, fetched_dttm, doc ->> 'id' AS id, doc ->> 'last_name' AS last_name,
            doc ->> 'first_name' AS first_name, doc ->> 'middle_name' AS middle_name,
-           doc ->> 'title' AS title, json_transform(doc -> 'experience', '[{_JOB_JSON}]') AS experience
+           doc ->> 'title' AS title,
+           json_transform(doc -> 'experience', '[{_JOB_JSON}]') AS experience
     FROM documents
     WHERE json_type(doc, '$.id') = 'VARCHAR'
       AND coalesce(json_type(doc, '$.experience'), 'NULL') IN ('NULL', 'ARRAY')

@@ -116,7 +116,9 @@ def job_entries(resumes: DataFrame, threshold: float = ENGLISH_SHARE) -> DataFra
     ).distinct()
 
 
-def threshold_sweep(resumes: DataFrame, percentages: Sequence[int] = range(50, 101, 5)) -> DataFrame:
+def threshold_sweep(
+    resumes: DataFrame, percentages: Sequence[int] = range(50, 101, 5)
+) -> DataFrame:
     """How well each Latin-share threshold finds the resumes that recruiters labelled English."""
     latin, total = F.col("latin_letters"), F.col("latin_letters") + F.col("cyrillic_letters")
     english = F.col("checked_lang") == "en"

@@ -164,7 +164,8 @@ def candidates(
             F.get("experience", 0)["position"].alias("first_position"),
         )
     )
-    pairs = hits.where(failed_columns() == "").select("vacancy_code", "resume_id").dropna().distinct()
+    valid = hits.where(failed_columns() == "")
+    pairs = valid.select("vacancy_code", "resume_id").dropna().distinct()
     return (
         pairs.join(_per_resume(downloads, rule, newest.alias("newest")), _RESUME)
         .where(~(rule.is_barred() & F.col("is_english")))

@@ -47,7 +47,7 @@ def load_resumes(downloads: DataFrame, target: str) -> DataFrame:
 
 
 def newest_downloads(resumes: DataFrame) -> DataFrame:
-    """Of the parsed downloads of each id, the latest; on equal times, the one with the higher id."""
+    """The latest parsed download of each resume; on equal times, the one that came last."""
     return top_k(resumes, ["id"], [F.desc("fetched_dttm"), F.desc("download_id")], 1).drop("rank")
 
 

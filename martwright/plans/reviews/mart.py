@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import load_stamp, parse_time
@@ -67,10 +67,12 @@ _MEMBERS = Layout(
 
 def mart_rows(selected: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Selected reviews under the mart's names and types. A value that does not fit becomes null."""
-    columns = [
-        (parse_time(source) if kind == "timestamp_ntz" else F.col(source).try_cast(kind)).alias(name)
-        for source, (name, kind, _) in _SOURCE_COLUMNS.items()
-    ]
+
+    def typed(source: str, field: Field) -> Column:
+        is_time = field.type == "timestamp_ntz"
+        return parse_time(source) if is_time else F.col(source).try_cast(field.type)
+
+    columns = [typed(source, field).alias(field.name) for source, field in _SOURCE_COLUMNS.items()]
     return selected.select(columns).withColumns(
         {"c_changed_dttm": load_stamp(loaded_at), "review_year": F.year("review_dttm")}
     )
@@ -106,9 +108,7 @@ def refresh_review_mart(
     mart = Table(spark, target, REVIEW_MART)
     outgoing = Table(spark, f"{target}_previous", _MEMBERS)
     mart.create()
-    if outgoing.note("replaced_on") != run_date.isoformat():
-        outgoing.overwrite(mart.read())
-        outgoing.set_note("replaced_on", run_date.isoformat())
+    outgoing.once(run_date.isoformat(), "set_aside", lambda: outgoing.overwrite(mart.read()))
     seen = written_before(reviews, run_date)
     current = publish_review_mart(seen, catalog, target, run_date, policy)
     return membership_changes(outgoing.read(), _MEMBERS.conform(current), ["review_id"])

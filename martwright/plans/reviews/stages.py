@@ -46,9 +46,8 @@ FLAGS = Layout(
 
 def _ranks(reviews: DataFrame, policy: SelectionPolicy, **totals: Column) -> DataFrame:
     meaningful, everything = F.col("is_meaningful"), F.lit(True)
-    narrow = usable_reviews(reviews, policy).select(*COURSE, "response_id", "review_dttm", meaningful)
     counted = count_within(
-        narrow,
+        usable_reviews(reviews, policy).select(*COURSE, "response_id", "review_dttm", meaningful),
         COURSE,
         newest_first(),
         running={"rn": everything, "rn_2": meaningful},
@@ -63,8 +62,8 @@ def _ranks(reviews: DataFrame, policy: SelectionPolicy, **totals: Column) -> Dat
 
 
 def _with_text(ranks: DataFrame, reviews: DataFrame, layout: Layout) -> DataFrame:
-    joined = reviews.join(ranks.drop(*COURSE), "response_id")
-    return joined.withColumn("comment_length", F.char_length("comment")).select(names(layout.fields))
+    measured = reviews.withColumn("comment_length", F.char_length("comment"))
+    return measured.join(ranks.drop(*COURSE), "response_id").select(names(layout.fields))
 
 
 def profile_reviews(reviews: DataFrame, policy: SelectionPolicy = STANDARD_POLICY) -> DataFrame:

@@ -14,6 +14,11 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def column_list(columns: Iterable[str]) -> str:
+    """The names, quoted and separated by commas."""
+    return ", ".join(f"`{column}`" for column in columns)
+
+
 class Field(NamedTuple):
     """A column with its Spark SQL type and the comment shown in the catalog."""
 
@@ -47,18 +52,32 @@ def fields_of(rows: DataFrame, comments: Mapping[str, str] | None = None) -> lis
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table holds and how its files are arranged."""
+    """What a table holds and how its files are arranged.
+
+    With ``buckets``, the rows are also hashed by ``sort_by`` into that many files.
+    """
 
     comment: str
     fields: Sequence[Field]
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    buckets: int | None = None
 
     @property
     def stored_fields(self) -> list[Field]:
         """The fields in the catalog's order, which has the partition column last."""
         return sorted(self.fields, key=lambda field: field.name == self.partition_by)
 
+    def definition(self) -> str:
+        """What follows the table's name in ``CREATE TABLE``."""
+        clauses = [f"({ddl(self.stored_fields)}) USING parquet COMMENT {sql_string(self.comment)}"]
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY (`{self.partition_by}`)")
+        if self.buckets:
+            keys = column_list(self.sort_by)
+            clauses.append(f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS")
+        return " ".join(clauses)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the declared columns by name and cast them, since inserts bind by position."""
         return rows.selectExpr(

@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from martwright.functions.columns import named
+from martwright.session import is_local
 from martwright.sources.layout import sql_string
 
 _RUN_NAME = f"martwright_{uuid4().hex[:12]}"
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="martwright-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -55,10 +56,19 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named(**aggregates)), purpose), observation.get
 
 
+def _scratch_database(spark: SparkSession) -> str:
+    location = sql_string(f"{_shared_folder(spark)}/{_RUN_NAME}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_RUN_NAME} LOCATION {location}")
+    return _RUN_NAME
+
+
 def table_name(spark: SparkSession, database: str | None, name: str) -> str:
     """Where a job publishes: ``database.name``, or else a new table in a scratch database."""
     if database:
         return f"{database}.{name}"
-    location = sql_string(f"{_shared_folder(spark)}/{_RUN_NAME}/tables")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_RUN_NAME} LOCATION {location}")
-    return f"{_RUN_NAME}.{name}_{uuid4().hex[:8]}"
+    return f"{_scratch_database(spark)}.{name}_{uuid4().hex[:8]}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch database and folder that this process made, once its results are used."""
+    spark.sql(f"DROP DATABASE {_scratch_database(spark)} CASCADE")

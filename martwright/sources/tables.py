@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import date
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import sum_or_zero
 from martwright.session import scoped_defaults, scoped_settings
-from martwright.sources.layout import Layout, ddl, names, sql_string
+from martwright.sources.layout import Layout, column_list, names, sql_string
 from martwright.sources.scratch import materialize_measuring
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -50,12 +50,7 @@ class Table:
 
     def create(self) -> None:
         """Create the table with its comments, unless it exists."""
-        layout = self.layout
-        partitioning = f"PARTITIONED BY (`{layout.partition_by}`)" if layout.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout.stored_fields)}) "
-            f"USING parquet {partitioning} COMMENT {sql_string(layout.comment)}"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self.layout.definition()}")
 
     def drop(self) -> None:
         """Drop the table, if it exists."""
@@ -84,6 +79,12 @@ class Table:
         entry = f"{sql_string(_PROPERTY_PREFIX + key)} = {sql_string(value)}"
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({entry})")
 
+    def once(self, run: str, step: str, action: Callable[[], object]) -> None:
+        """Do a step of a run on this table, unless an earlier attempt at the run finished it."""
+        if self.note(step) != run:
+            action()
+            self.set_note(step, run)
+
     def is_loaded(self) -> bool:
         """Whether a full load has finished. A stopped one leaves a table that merely exists."""
         return self.note("loaded") == "true"
@@ -101,7 +102,7 @@ class Table:
         # Every task would search thousands of aggregation buffer slots for common expressions.
         with self._tuned(), scoped_defaults(self.spark, {_SHARE_SUBEXPRESSIONS: "false"}):
             for first in range(passes):
-                listed = ", ".join(f"`{column}`" for column in columns[first::passes])
+                listed = column_list(columns[first::passes])
                 self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
 
     def append(self, rows: DataFrame) -> None:
@@ -156,13 +157,14 @@ class Table:
             listed = ", ".join(self._partition(value) for value in values)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
 
+    def partitions_of(self, rows: DataFrame) -> set[int | date]:
+        """The values of the partitions that the rows fall into."""
+        return {value for (value,) in rows.select(self.layout.partition_by).distinct().collect()}
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that these rows fall into; no other file is opened."""
-        column = self.layout.partition_by
-        if not column:
-            return self.read()
-        values = [value for (value,) in rows.select(column).distinct().collect()]
-        return self.read().where(F.col(column).isin(values))
+        column, stored = self.layout.partition_by, self.read()
+        return stored.where(F.col(column).isin(self.partitions_of(rows))) if column else stored
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Like ``overwrite_partitions``, for rows derived from the partitions that they replace.
@@ -224,6 +226,8 @@ class Table:
     def _arrange(self, rows: DataFrame) -> DataFrame:
         layout = self.layout
         rows, order = layout.conform(rows), list(layout.sort_by)
+        if layout.buckets:
+            return rows.repartition(layout.buckets, *order)
         if layout.partition_by:
             rows = rows.hint("rebalance", layout.partition_by) if self.rebalance else rows
             order.insert(0, layout.partition_by)

@@ -62,7 +62,8 @@ def start_last_calls(interactions: DataFrame, run: StreamRun) -> StreamingQuery:
         F.col("interaction_id").alias("last_call_id"),
         F.col("duration_sec").alias("last_duration_sec"),
     )
-    latest = complete_rows(interactions).where(is_call()).groupBy(*PAIR).agg(F.max(call).alias("call"))
+    calls = complete_rows(interactions).where(is_call())
+    latest = calls.groupBy(*PAIR).agg(F.max(call).alias("call"))
     return run.start(latest.select(*PAIR, "call.*"), LiveTable(run.target, LAST_CALLS, PAIR).apply)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.alphabet import ENGLISH_SHARE
 from martwright.functions.columns import named
 from martwright.functions.times import hour_start
+from martwright.operators.skew import HotKeys
 from martwright.plans.resumes.language import with_status
 from martwright.plans.resumes.payloads import TEXT_FIELDS, is_readable, parse_downloads
 from martwright.plans.resumes.search import (
@@ -19,7 +20,7 @@ from martwright.plans.resumes.search import (
     removed_hits,
 )
 from martwright.plans.resumes.store import DOWNLOADED_RESUMES, UNREADABLE_DOWNLOADS
-from martwright.sources.layout import Field, Layout
+from martwright.sources.layout import Field, Layout, names
 from martwright.streaming.runner import StreamRun, cached, tagged_union
 from martwright.streaming.sinks import BatchLog, LiveTable
 
@@ -48,18 +49,18 @@ def start_resume_intake(
 ) -> StreamingQuery:
     """Keep hourly counts of the downloads, and store each one as it comes.
 
-    Readable resumes of any language go to ``<target>_resumes``, the rest to ``<target>_unreadable``.
+    Resumes of any language go to ``<target>_resumes``, other payloads to ``<target>_unreadable``.
     """
     resumes = BatchLog(f"{run.target}_resumes", DOWNLOADED_RESUMES)
     unreadable = BatchLog(f"{run.target}_unreadable", UNREADABLE_DOWNLOADS)
     hourly = LiveTable(run.target, HOURLY_INTAKE, ["hour_start"])
+    counts = {name: F.count_if(F.col("status") == kind) for name, kind in _STATUS_COUNTS.items()}
+    counts["downloads"] = F.count("*")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             resumes.append(batch.where(is_readable()), batch_id)
             unreadable.append(batch.where(~is_readable()), batch_id)
-            counts = {name: F.count_if(batch.status == kind) for name, kind in _STATUS_COUNTS.items()}
-            counts["downloads"] = F.count("*")
             added = batch.groupBy(hour_start("fetched_dttm").alias("hour_start")).agg(
                 F.struct(*named(**counts)).alias("added")
             )
@@ -78,23 +79,27 @@ def start_resume_filter(
     New hits are checked against every resume seen in English so far, and newly seen ones withdraw
     the stored hits that they bar. A repeated hit has the same ``hit_id`` and replaces itself.
     """
+    resume = names(_ENGLISH_IDS.fields)
     english = BatchLog(f"{run.target}_english", _ENGLISH_IDS)
     live = LiveTable(run.target, LIVE_SEARCH_TABLE, ["hit_id", "vacancy_code", "resume_id"])
     hit_id = F.unhex(F.sha2(F.to_json(F.struct(HIT_COLUMNS)), 256))
-    valid = LIVE_SEARCH_TABLE.conform(hits.where(failed_columns() == "").withColumn("hit_id", hit_id))
+    valid = hits.where(failed_columns() == "").withColumn("hit_id", hit_id)
     judged = with_status(parse_downloads(downloads, TEXT_FIELDS), rule.latin_share)
     flagged = judged.where(F.col("status") == "english").select(F.col("id").alias("resume_id"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark, is_hit = batch.sparkSession, F.col("feed") == 0
         with cached(batch):
-            newly_seen = english.append(batch.where(~is_hit).distinct(), batch_id).select("resume_id")
-            ever_seen = english.through(spark, batch_id).select("resume_id").distinct()
-            added = kept_hits(batch.where(is_hit).drop("feed").distinct(), ever_seen, rule)
-            withdrawn = removed_hits(live.before(spark, batch_id), newly_seen, rule)
+            newly_seen = english.append(batch.where(~is_hit).select(resume).distinct(), batch_id)
+            ever_seen = english.through(spark, batch_id).select(resume)
+            stored = live.versions.through(spark, batch_id - 1).where(rule.is_barred())
+            hot = HotKeys.of(batch.select(resume).union(stored.select(resume)), resume)
+            added = kept_hits(batch.where(is_hit).drop("feed").distinct(), ever_seen, rule, hot)
+            held = live.before(spark, batch_id)
+            withdrawn = removed_hits(held, newly_seen.select(resume), rule, hot)
             changes = added.withColumn("is_withdrawn", F.lit(False)).unionByName(
                 withdrawn.withColumn("is_withdrawn", F.lit(True))
             )
             live.apply(changes, batch_id)
 
-    return run.start(tagged_union([valid, flagged]), store)
+    return run.start(tagged_union([LIVE_SEARCH_TABLE.conform(valid), flagged]), store)

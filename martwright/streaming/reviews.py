@@ -57,9 +57,14 @@ def start_review_selection(
         courses = log.append(batch, batch_id).select(COURSE).distinct()
         logged = log.through(spark, batch_id)
         hot = HotKeys.of(logged, COURSE)
-        known = salted_join(logged, courses, COURSE, "left_semi", spread_by=["response_id"], hot=hot)
-        selected = select_from_usable(known, catalog.select(COURSE), run_date, policy, hot)
-        after = selected.select("response_id", *COURSE, "review_dttm").toDF(*names(SELECTION.fields))
+        known = salted_join(
+            logged, courses, COURSE, "left_semi", spread_by=["response_id"], hot=hot
+        )
+        after = (
+            select_from_usable(known, catalog.select(COURSE), run_date, policy, hot)
+            .select("response_id", *COURSE, "review_dttm")
+            .toDF(*names(SELECTION.fields))
+        )
         before = salted_join(
             live.before(spark, batch_id).where(~F.col("is_withdrawn")),
             courses.toDF("course_id"),

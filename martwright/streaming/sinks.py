@@ -1,7 +1,7 @@
 """Exactly-once outputs on plain Parquet.
 
 Each batch overwrites one partition of its own, so a repeated batch leaves the same rows, and a
-batch costs what it changes rather than what the table holds.
+batch writes what it changes rather than what the table holds.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources.layout import Field, Layout, names, sql_string
+from martwright.sources.layout import Field, Layout, column_list, names, sql_string
 from martwright.sources.tables import Table
 
 _BATCH_ID = Field("batch_id", "bigint", "Batch that wrote the row")
@@ -64,11 +64,11 @@ class LiveTable:
         spark = changes.sparkSession
         if _IS_WITHDRAWN.name not in changes.columns:
             changes = changes.withColumn(_IS_WITHDRAWN.name, F.lit(False))
-        changes = self._versions.layout.conform(changes)
+        changes = self.versions.layout.conform(changes)
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             changes = self._snapshot(changes, batch_id)
-        self._versions.append(changes, batch_id)
-        columns = ", ".join(f"`{name}`" for name in names(self.layout.fields))
+        self.versions.append(changes, batch_id)
+        columns = column_list(names(self.layout.fields))
         spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} COMMENT {sql_string(self.layout.comment)} AS "
             f"SELECT {columns} FROM ({self._latest(self._stored(batch_id))}) WHERE NOT is_withdrawn"
@@ -77,21 +77,22 @@ class LiveTable:
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The latest version of every key as a batch finds it, with ``is_withdrawn``."""
         if batch_id == 0:
-            return self._versions.through(spark, -1).drop(_BATCH_ID.name).limit(0)
+            return self.versions.through(spark, -1).drop(_BATCH_ID.name).limit(0)
         return spark.sql(self._latest(self._stored(batch_id - 1)))
 
     @property
-    def _versions(self) -> BatchLog:
+    def versions(self) -> BatchLog:
+        """The log of every version of every key."""
         layout = self.layout
         versioned = Layout(layout.comment, [*layout.fields, _IS_WITHDRAWN], sort_by=layout.sort_by)
         return BatchLog(f"{self.name}_versions", versioned)
 
     def _stored(self, batch_id: int) -> str:
         snapshot_id = batch_id - batch_id % self.snapshot_every
-        return f"{self._versions.name} WHERE batch_id BETWEEN {snapshot_id} AND {batch_id}"
+        return f"{self.versions.name} WHERE batch_id BETWEEN {snapshot_id} AND {batch_id}"
 
     def _latest(self, versions: str) -> str:
-        keys = ", ".join(f"`{key}`" for key in self.keys)
+        keys = column_list(self.keys)
         return (
             "SELECT * EXCEPT (batch_id, latest_id) FROM ("
             f"SELECT *, max(batch_id) OVER (PARTITION BY {keys}) AS latest_id FROM {versions}"

@@ -1,10 +1,13 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from martwright import cli
+from martwright.plans.resumes.queries import resume_language_filter
+from martwright.plans.resumes.search import LanguageRule
 from tests.support import rows_of
 
 
@@ -27,3 +30,26 @@ def test_an_option_that_the_job_lacks_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["resume_text", "anywhere", "--run-date", "2025-01-01"])
     assert "unrecognized arguments" in capsys.readouterr().err
+
+
+def test_the_fields_of_a_rule_are_options(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "result")
+    options = ["--barred-codes", "1003", "7", "--latin-share", "0.1", "--output", output]
+    cli.main(["resume_language_filter", awkward_dir, *options])
+    expected = resume_language_filter(spark, awkward_dir, rule=LanguageRule([1003, 7], 0.1))
+    assert rows_of(spark.read.parquet(output)) == rows_of(expected)
+
+
+def test_senseless_limits_are_refused_before_any_work(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["course_review_mart", "anywhere", "--cap", "0"])
+    assert "out of range" in capsys.readouterr().err
+
+
+def test_a_run_removes_its_scratch_data_and_nothing_else(spark, awkward_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "from_another_job").mkdir()
+    cli.main(["weekly_calendar", awkward_dir])
+    assert not list(shared.glob("martwright_*"))
+    assert not spark.catalog.listDatabases("martwright_*")
+    assert (shared / "from_another_job").exists()

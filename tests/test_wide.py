@@ -1,6 +1,7 @@
 """The wide mart: direct, staged and by period."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,10 +32,10 @@ def group(spark, name: str, rows):
 
 @pytest.fixture
 def groups(spark):
-    return [
-        group(spark, name, [(user, 0, day, user) for user, (day, held) in PRESENCE.items() if name in held])
-        for name in "abcd"
-    ]
+    def rows(name: str) -> list[tuple]:
+        return [(user, 0, day, user) for user, (day, held) in PRESENCE.items() if name in held]
+
+    return [group(spark, name, rows(name)) for name in "abcd"]
 
 
 def test_the_direct_join_looks_each_group_up_independently(groups, database):
@@ -65,6 +66,28 @@ def test_a_restarted_staged_build_holds_every_year_once(spark, groups, database,
     assert describe(spark, target, "d")["num_nulls"] == "3"
 
 
+def test_a_build_restarted_with_its_stamp_keeps_what_it_finished(
+    spark, groups, database, monkeypatch
+):
+    target, stamp = f"{database}.wide", datetime(2027, 1, 4, 6)
+    build = partial(marts.publish_wide_mart_in_stages, [groups[:2], groups[2:]], target)
+    stop_after(monkeypatch, Table, "overwrite_partitions", calls=2)
+    with pytest.raises(Stopped):
+        build(loaded_at=stamp)
+    half, written = files_of(spark.table(f"{target}_half_1")), files_of(spark.table(target))
+
+    mart = build(loaded_at=stamp)
+    assert rows_of(mart, "a", "t_changed_dttm") == [(user, stamp) for user in (1, 2, 3, 5, 6)]
+    assert files_of(spark.table(f"{target}_half_1")) == half
+    assert files_of(mart) & written == {name for name in written if "report_dt=2021" in name}
+
+
+def test_bucketed_groups_are_joined_without_a_shuffle(spark, awkward_dir):
+    wide = queries.bucketed_feature_join(spark, awkward_dir, buckets=3)
+    assert "Exchange" not in physical_plan(wide)
+    assert len(files_of(wide)) == 3 * len(FEATURE_GROUPS)
+
+
 def test_the_loss_report_names_the_week_that_staging_changes(groups):
     losses = reports.staging_losses(groups[0], groups[2], groups[3]).where("NOT builds_agree")
     assert rows_of(losses) == [(date(2023, 12, 31), 1, 1, 1, False)]
@@ -79,7 +102,7 @@ def test_each_table_is_shuffled_once(spark, sample_dir, as_if_large):
     base, *others = read_inputs(spark, sample_dir, *FEATURE_GROUPS)
     assert physical_plan(wide_join(base, others, PAIR_WEEK)).count("Exchange") == 4
     with scoped_settings(spark, SHARDED_JOIN_SETTINGS):
-        sharded = DateShards.of(base, "report_dt").join(base, others, PAIR_WEEK)
+        sharded = DateShards.of([base], "report_dt").join(base, others, PAIR_WEEK)
         assert physical_plan(sharded).count("Exchange") == 4
 
 
@@ -88,7 +111,7 @@ def test_a_large_date_is_split_and_a_small_one_stays_whole(spark, as_if_large):
     base = spark.range(3000).select("id", day)
     other = base.select(F.col("id").cast("int"), "report_dt", F.lit(1).alias("found"))
     with scoped_settings(spark, SHARDED_JOIN_SETTINGS):
-        joined = DateShards.of(base, "report_dt", 100).join(base, [other], ["id", "report_dt"])
+        joined = DateShards.of([base], "report_dt", 100).join(base, [other], ["id", "report_dt"])
         placed = rows_of(joined, "report_dt", F.spark_partition_id(), "found")
     assert [found for _, _, found in placed] == [1] * 3000
     small, large = ({task for week, task, _ in placed if week == sunday(n)} for n in (0, 1))
@@ -97,10 +120,11 @@ def test_a_large_date_is_split_and_a_small_one_stays_whole(spark, as_if_large):
 
 def test_a_year_reads_only_its_partitions_on_both_sides(spark, groups, database):
     first, second = (
-        marts.store_by_date(rows, f"{database}.{rows.columns[-1]}", "A group") for rows in groups[:2]
+        marts.store_by_date(rows, f"{database}.{rows.columns[-1]}", "A group")
+        for rows in groups[:2]
     )
-    shards = DateShards.of(first, "report_dt")
-    year = year_slices("report_dt", shards.counts)[0]
+    shards = DateShards.of([first, second], "report_dt")
+    year = year_slices("report_dt", shards.counts)["2021"]
     # Dynamic pruning would print the first scan once more, as a subquery of the second.
     with scoped_settings(spark, {"spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}):
         plan = physical_plan(shards.join(first.where(year), [second.where(year)], PAIR_WEEK))
