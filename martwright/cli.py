@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime
@@ -93,6 +94,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("martwright").setLevel(logging.INFO)
     spark = build_session(f"martwright {given.job.__name__}", given.master)
     if arguments.get("database"):
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [arguments["database"]])

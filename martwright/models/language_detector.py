@@ -22,7 +22,8 @@ HASHED_GRAMS = 1 << 16
 
 def _with_features(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``features``: which grams occur, scaled so that one long text cannot outvote the rest."""
-    vocabulary = F.array_join(F.array_distinct(words(text)), "  ")
+    # Going by way of capitals makes ß the same as ss, as it is in an upper-case text.
+    vocabulary = F.array_join(F.array_distinct(words(F.upper(text))), "  ")
     padded = F.concat(F.lit(" "), "_words", F.lit(" "))
     grams = F.array_union(F.split("_words", ""), character_grams(padded, 3))
     with_grams = rows.withColumn("_words", vocabulary).withColumn("_grams", grams)

@@ -15,7 +15,7 @@ from martwright.models import (
 from martwright.operators.series import ROLLING_WEEKS
 from martwright.plans.activity.meetings import observed_weeks
 from martwright.plans.defaults import RUN_DATE
-from martwright.plans.reviews.selection import STANDARD_POLICY, select_reviews
+from martwright.plans.reviews.selection import STANDARD_POLICY, SelectionPolicy, select_reviews
 from martwright.sources.inputs import read_across_cores, read_input, read_inputs
 
 
@@ -55,8 +55,13 @@ def review_impression_model(
 
 
 def course_description_writer(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Write a short description of each course from its selected reviews."""
     reviews, catalog = read_inputs(spark, data_dir, "course_reviews", "course_catalog")
-    return descriptions.write_descriptions(select_reviews(reviews, catalog, run_date), catalog)
+    selected = select_reviews(reviews, catalog, run_date, policy)
+    return descriptions.write_descriptions(selected, catalog)

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, sum_or_zero
-from martwright.operators.skew import ROWS_PER_SALT, HotKeys, salted_join
+from martwright.operators.skew import HotKeys, salted_join
 from martwright.session import scoped_settings, shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measuring
 
-_EDGES_PER_TASK = 100_000
+# Up to this many edges, a graph's steps cost scheduling rather than work.
+_SMALL_GRAPH = 1_000_000
+_EDGES_PER_TASK = 20_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -41,18 +43,19 @@ class _Graph:
     def store(cls, edges: DataFrame) -> _Graph:
         stored, figures = materialize_measuring(edges, "edges", rows=F.count("*"))
         size = figures["rows"]
-        hubs = HotKeys.of(stored, ["src"]) if size > ROWS_PER_SALT else HotKeys(["src"])
+        hubs = HotKeys.of(stored, ["src"]) if size > _EDGES_PER_TASK else HotKeys(["src"])
         return cls(stored, size, hubs)
 
     def sized_session(self) -> AbstractContextManager:
-        """Plan the steps on a small graph once, for few tasks: they cost scheduling, not work."""
-        spark, tasks = self.edges.sparkSession, self.size // _EDGES_PER_TASK + 1
+        """Plan the steps on a small graph once and for few tasks; leave a large one's alone."""
+        spark = self.edges.sparkSession
+        tasks = min(self.size // _EDGES_PER_TASK + 1, shuffle_partitions(spark))
         fixed_plans = {
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": str(tasks),
         }
-        return scoped_settings(spark, fixed_plans if tasks < shuffle_partitions(spark) else {})
+        return scoped_settings(spark, fixed_plans if self.size <= _SMALL_GRAPH else {})
 
     def look_up(
         self, rows: DataFrame, column: str, values: DataFrame, how: str = "inner"

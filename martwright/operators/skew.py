@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -13,7 +12,7 @@ from martwright.operators.profiling import heavy_hitters
 from martwright.session import shuffle_partitions
 
 # A salt holds at least this many rows, and a small part of what a task would read anyway.
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 1_000
 _SALTS_PER_TASK = 16
 
 # A key with a smaller share of the rows is never hot, which bounds the number of hot keys.

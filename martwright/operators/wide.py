@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.session import shuffle_partitions
 
 # A shard becomes one file. Within these limits, it is sized so that each task gets several.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS = 10_000, 1_000_000
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 1_000, 1_000_000
 _SHARDS_PER_TASK = 8
 
 # Lets a join reuse a partitioning on only some of its keys.

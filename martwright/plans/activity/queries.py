@@ -19,11 +19,16 @@ def _weekly_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_activity_mart(
-    spark: SparkSession, data_dir: str, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    weeks: int = series.ROLLING_WEEKS,
 ) -> DataFrame:
     """Publish each pair's weeks without gaps, with a four-week rolling count of meetings."""
+    source = read_input(spark, data_dir, "meetings")
     target = table_name(spark, database, "rolling_activity")
-    return rolling.publish_rolling_activity(read_input(spark, data_dir, "meetings"), target)
+    return rolling.publish_rolling_activity(source, target, weeks=weeks)
 
 
 def rolling_activity_weekly_refresh(
@@ -60,11 +65,15 @@ def rolling_activity_restatement(
 
 
 def bounded_carry_forward(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    carry_weeks: int = series.CARRY_WEEKS,
 ) -> DataFrame:
     """Hold each pair's rolling meeting count through at most four empty weeks."""
     weekly = _weekly_meetings(spark, data_dir)
-    return series.carry_forward(weekly, PAIR, "num_meetings", until=run_date)
+    return series.carry_forward(weekly, PAIR, "num_meetings", carry=carry_weeks, until=run_date)
 
 
 def calendar_carry_forward(

@@ -117,8 +117,8 @@ def merge_new_interactions(interactions: DataFrame, table: Table) -> DataFrame:
     """Add the interactions loaded after those in the table, however old their week.
 
     The table itself tells how far it has read, so a repeated or restarted merge counts nothing
-    twice. Returns every row with what the latest merge added to it, and the ``action`` that
-    follows from that: inserted, updated or unchanged.
+    twice; for that, a load must land whole. Returns every row with what the latest merge added to
+    it, and the ``action`` that follows from that: inserted, updated or unchanged.
     """
     table.resume_merge()
     read_until, merges = table.read().agg(F.max("last_loaded_dttm"), F.max("merge_no")).first()

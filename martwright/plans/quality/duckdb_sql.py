@@ -25,12 +25,17 @@ SELECT date_trunc('month', review_dttm)::DATE AS review_month, count(*) AS revie
            event_start_date IS NOT NULL AND ({as_time("event_start_date")}) IS NULL
            OR event_finish_date IS NOT NULL AND ({as_time("event_finish_date")}) IS NULL
        ) AS bad_event_time,
-       count(*) FILTER (EXISTS (
-           FROM course_reviews e
-           WHERE e.object_id = d.object_id AND e.person_id = d.person_id AND e.comment = d.comment
-             AND e.response_date = d.response_date AND e.response_id < d.response_id
-       )) AS resent
-FROM dated d GROUP BY 1
+       count(*) FILTER (
+           response_id > first_id AND object_id IS NOT NULL AND person_id IS NOT NULL
+           AND response_date IS NOT NULL AND comment IS NOT NULL
+       ) AS resent
+FROM (
+    SELECT *,
+           min(response_id) OVER (PARTITION BY object_id, person_id, response_date, comment)
+           AS first_id
+    FROM dated
+) d
+GROUP BY 1
 """
 
 

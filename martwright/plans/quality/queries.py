@@ -28,9 +28,8 @@ def meetings_validation(
 ) -> DataFrame:
     """Quarantine the weekly facts that do not fit the Sunday calendar or have no usable count."""
     target = table_name(spark, database, "meetings_quarantine")
-    quarantine = Table(spark, target, checks.MEETINGS_QUARANTINE)
-    quarantine.overwrite(checks.failing_meetings(read_input(spark, data_dir, "meetings")))
-    return quarantine.read()
+    failing = checks.failing_meetings(read_input(spark, data_dir, "meetings"))
+    return Table(spark, target, checks.MEETINGS_QUARANTINE).quarantine(failing)
 
 
 def review_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:

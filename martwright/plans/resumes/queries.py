@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.alphabet import ENGLISH_SHARE
 from martwright.plans.resumes import language, search, store
 from martwright.plans.resumes.payloads import flatten_jobs
+from martwright.plans.resumes.search import STANDARD_RULE, LanguageRule
 from martwright.sources.inputs import read_across_cores, read_input, read_landed_downloads
 from martwright.sources.scratch import table_name
 from martwright.sources.tables import Table
@@ -26,7 +28,7 @@ def resume_language_filter(
     data_dir: str,
     *,
     database: str | None = None,
-    rule: search.LanguageRule = search.STANDARD_RULE,
+    rule: LanguageRule = STANDARD_RULE,
 ) -> DataFrame:
     """Reload the search table without English resumes for the vacancies that bar them."""
     return search.filter_search_table(
@@ -73,9 +75,11 @@ def resume_store_upsert(
     return flatten_jobs(merged.drop("download_id"))
 
 
-def resume_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_triage(
+    spark: SparkSession, data_dir: str, *, latin_share: float = ENGLISH_SHARE
+) -> DataFrame:
     """Sort the downloads into accepted, English and faulty, without stopping at a bad one."""
-    return language.triage(_downloads(spark, data_dir))
+    return language.triage(_downloads(spark, data_dir), latin_share)
 
 
 def resumes_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,19 +88,25 @@ def resumes_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.missing_resumes(_hits(spark, data_dir), _downloads(spark, data_dir), saved)
 
 
-def excluded_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def excluded_search_hits(
+    spark: SparkSession, data_dir: str, *, rule: LanguageRule = STANDARD_RULE
+) -> DataFrame:
     """List the search hits that the language filter removes, with the evidence."""
-    return search.excluded_hits(_hits(spark, data_dir), _downloads(spark, data_dir))
+    return search.excluded_hits(_hits(spark, data_dir), _downloads(spark, data_dir), rule)
 
 
-def vacancy_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacancy_language_summary(
+    spark: SparkSession, data_dir: str, *, rule: LanguageRule = STANDARD_RULE
+) -> DataFrame:
     """Count per vacancy the resumes found, unread, English and left after the filter."""
-    return search.vacancy_summary(_hits(spark, data_dir), _downloads(spark, data_dir))
+    return search.vacancy_summary(_hits(spark, data_dir), _downloads(spark, data_dir), rule)
 
 
-def vacancy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacancy_candidates(
+    spark: SparkSession, data_dir: str, *, rule: LanguageRule = STANDARD_RULE
+) -> DataFrame:
     """Give each vacancy its filtered candidates, described by their newest full resume."""
-    return search.candidates(_hits(spark, data_dir), _downloads(spark, data_dir))
+    return search.candidates(_hits(spark, data_dir), _downloads(spark, data_dir), rule)
 
 
 def resume_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,24 +114,32 @@ def resume_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.texts(read_input(spark, data_dir, "resumes"))
 
 
-def resume_alphabet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_alphabet_profile(
+    spark: SparkSession, data_dir: str, *, latin_share: float = ENGLISH_SHARE
+) -> DataFrame:
     """Count each stored resume's letters by alphabet and name its language by the 80% rule."""
-    return language.alphabet_profile(_resumes(spark, data_dir))
+    return language.alphabet_profile(_resumes(spark, data_dir), latin_share)
 
 
-def resume_language_by_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_language_by_majority(
+    spark: SparkSession, data_dir: str, *, latin_share: float = ENGLISH_SHARE
+) -> DataFrame:
     """Name each stored resume's language by its larger alphabet."""
-    return language.majority_language(_resumes(spark, data_dir))
+    return language.majority_language(_resumes(spark, data_dir), latin_share)
 
 
-def english_resume_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def english_resume_ids(
+    spark: SparkSession, data_dir: str, *, latin_share: float = ENGLISH_SHARE
+) -> DataFrame:
     """List the ids of the stored resumes that have an English version."""
-    return language.english_ids(_resumes(spark, data_dir)).select("id")
+    return language.english_ids(_resumes(spark, data_dir), latin_share).select("id")
 
 
-def resume_job_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_job_entries(
+    spark: SparkSession, data_dir: str, *, latin_share: float = ENGLISH_SHARE
+) -> DataFrame:
     """Flatten the stored resumes into one row per job, with its employer and language."""
-    return language.job_entries(_resumes(spark, data_dir))
+    return language.job_entries(_resumes(spark, data_dir), latin_share)
 
 
 def language_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

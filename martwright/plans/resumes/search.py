@@ -72,7 +72,7 @@ def load_search_hits(hits: DataFrame, target: str) -> Table:
     """Store the valid hits in ``target``, and the others unchanged in ``<target>_rejected``."""
     spark = hits.sparkSession
     rejected = hits.withColumn("failed_columns", failed_columns()).where("failed_columns <> ''")
-    Table(spark, f"{target}_rejected", REJECTED_HITS).overwrite(rejected)
+    Table(spark, f"{target}_rejected", REJECTED_HITS).quarantine(rejected)
     search = Table(spark, target, SEARCH_TABLE)
     search.overwrite(valid_hits(hits))
     return search
@@ -125,11 +125,19 @@ def excluded_hits(
     return removed_hits(valid_hits(hits), english, rule, HotKeys.of(hits, _RESUME))
 
 
-def _per_resume(downloads: DataFrame, rule: LanguageRule, *more: Column) -> DataFrame:
-    """One row per downloaded ``resume_id`` with ``is_english``, and any further aggregates."""
+def _with_downloads(
+    pairs: DataFrame,
+    downloads: DataFrame,
+    rule: LanguageRule,
+    how: str,
+    hot: HotKeys,
+    *more: Column,
+) -> DataFrame:
+    """Add to each vacancy and resume ``is_english``, and any more aggregates of its downloads."""
     english = F.bool_or(is_english(latin_share(), rule.latin_share)).alias("is_english")
     resumes = with_letters(readable_resumes(downloads, TEXT_FIELDS))
-    return resumes.groupBy(F.col("id").alias("resume_id")).agg(english, *more)
+    per_resume = resumes.groupBy(F.col("id").alias("resume_id")).agg(english, *more)
+    return salted_join(pairs, per_resume, _RESUME, how, spread_by=["vacancy_code"], hot=hot)
 
 
 def vacancy_summary(
@@ -139,7 +147,7 @@ def vacancy_summary(
     pairs = valid_hits(hits).groupBy("vacancy_code", "resume_id").count()
     is_found, english = F.col("resume_id").isNotNull(), F.col("is_english")
     return (
-        pairs.join(_per_resume(downloads, rule), _RESUME, "left")
+        _with_downloads(pairs, downloads, rule, "left", HotKeys.of(hits, _RESUME))
         .groupBy("vacancy_code")
         .agg(
             F.sum("count").alias("hits"),
@@ -163,11 +171,11 @@ def candidates(
             F.coalesce(F.array_size("experience"), F.lit(0)).alias("job_count"),
             F.get("experience", 0)["position"].alias("first_position"),
         )
-    )
+    ).alias("newest")
     valid = hits.where(failed_columns() == "")
     pairs = valid.select("vacancy_code", "resume_id").dropna().distinct()
     return (
-        pairs.join(_per_resume(downloads, rule, newest.alias("newest")), _RESUME)
+        _with_downloads(pairs, downloads, rule, "inner", HotKeys.of(hits, _RESUME), newest)
         .where(~(rule.is_barred() & F.col("is_english")))
         .select("vacancy_code", "resume_id", "newest.*")
         .drop("fetched_dttm")

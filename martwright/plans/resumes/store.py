@@ -40,7 +40,7 @@ def load_resumes(downloads: DataFrame, target: str) -> DataFrame:
     spark = downloads.sparkSession
     parsed = parse_downloads(downloads)
     unreadable = Table(spark, f"{target}_unreadable", UNREADABLE_DOWNLOADS)
-    unreadable.overwrite(parsed.where(~is_readable()))
+    unreadable.quarantine(parsed.where(~is_readable()))
     resumes = Table(spark, target, DOWNLOADED_RESUMES)
     resumes.overwrite(parsed.where(is_readable()))
     return resumes.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.reviews import courses, coverage, mart, selection, stages
+from martwright.plans.reviews.selection import STANDARD_POLICY, SelectionPolicy
 from martwright.sources.inputs import read_across_cores, read_input, read_inputs, require_inputs
 from martwright.sources.scratch import table_name
 from martwright.sources.tables import Table
@@ -19,7 +20,7 @@ def course_review_mart(
     *,
     database: str | None = None,
     run_date: date = RUN_DATE,
-    policy: selection.SelectionPolicy = selection.STANDARD_POLICY,
+    policy: SelectionPolicy = STANDARD_POLICY,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Publish each course's recent, substantive reviews with its catalog details."""
@@ -29,7 +30,12 @@ def course_review_mart(
 
 
 def course_review_monthly_refresh(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Replace the review mart by a new snapshot, and tell which reviews entered, stayed or left.
 
@@ -40,22 +46,33 @@ def course_review_monthly_refresh(
     if not Table(spark, target, mart.REVIEW_MART).exists():
         last_month = (run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
         seen = selection.written_before(reviews, last_month)
-        mart.publish_review_mart(seen, catalog, target, last_month)
-    return mart.refresh_review_mart(reviews, catalog, target, run_date)
+        mart.publish_review_mart(seen, catalog, target, last_month, policy)
+    return mart.refresh_review_mart(reviews, catalog, target, run_date, policy)
 
 
-def review_profile(spark: SparkSession, data_dir: str, *, database: str | None = None) -> DataFrame:
+def review_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    policy: SelectionPolicy = STANDARD_POLICY,
+) -> DataFrame:
     """Store the usable reviews, measured, numbered and counted within each course."""
-    profile = stages.profile_reviews(read_input(spark, data_dir, "course_reviews"))
+    profile = stages.profile_reviews(read_input(spark, data_dir, "course_reviews"), policy)
     stage = Table(spark, table_name(spark, database, "review_profile"), stages.PROFILE)
     return stage.reload(profile)
 
 
 def review_selection_flags(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Store the reviews with the flags of the date limit and the fallback; return the flags."""
-    flagged = stages.flag_reviews(read_input(spark, data_dir, "course_reviews"), run_date)
+    flagged = stages.flag_reviews(read_input(spark, data_dir, "course_reviews"), run_date, policy)
     stage = Table(spark, table_name(spark, database, "review_selection_flags"), stages.FLAGS)
     return stage.reload(flagged).select(
         "response_id",
@@ -68,25 +85,35 @@ def review_selection_flags(
     )
 
 
-def latest_reviews_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_reviews_per_course(
+    spark: SparkSession, data_dir: str, *, policy: SelectionPolicy = STANDARD_POLICY
+) -> DataFrame:
     """Keep each course's 500 newest substantive reviews, and all its short ones."""
-    latest = selection.latest_reviews(read_input(spark, data_dir, "course_reviews"))
+    latest = selection.latest_reviews(read_input(spark, data_dir, "course_reviews"), policy)
     return latest.select("response_id", "object_id", "review_dttm", "comment", "rn_2")
 
 
 def review_exclusion_reasons(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Tell for every source review whether it is in the mart, or which rule dropped it."""
-    outcomes = selection.with_outcome(*read_inputs(spark, data_dir, *SOURCES), run_date)
+    outcomes = selection.with_outcome(*read_inputs(spark, data_dir, *SOURCES), run_date, policy)
     return outcomes.select("response_id", "object_id", "outcome")
 
 
 def course_selection_summary(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Tell for every course which selection rule applies and how many reviews reach the mart."""
-    return coverage.selection_summary(*read_inputs(spark, data_dir, *SOURCES), run_date)
+    return coverage.selection_summary(*read_inputs(spark, data_dir, *SOURCES), run_date, policy)
 
 
 def review_selection_backfill(
@@ -95,9 +122,10 @@ def review_selection_backfill(
     *,
     run_date: date = RUN_DATE,
     first_run: date = date(2020, 3, 1),
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Replay the monthly selection, giving each course's size in every past snapshot."""
-    return coverage.backfill(*read_inputs(spark, data_dir, *SOURCES), first_run, run_date)
+    return coverage.backfill(*read_inputs(spark, data_dir, *SOURCES), first_run, run_date, policy)
 
 
 def review_policy_comparison(
@@ -108,27 +136,40 @@ def review_policy_comparison(
 
 
 def course_model_input(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Group the selected reviews into one record per course."""
     reviews, catalog = read_inputs(spark, data_dir, *SOURCES)
-    return courses.course_records(selection.select_reviews(reviews, catalog, run_date), catalog)
+    selected = selection.select_reviews(reviews, catalog, run_date, policy)
+    return courses.course_records(selected, catalog)
 
 
 def course_model_input_pages(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Group the selected reviews into records of bounded size, several for a large course."""
     reviews, catalog = read_inputs(spark, data_dir, *SOURCES)
-    selected = selection.select_reviews(reviews, catalog, run_date)
+    selected = selection.select_reviews(reviews, catalog, run_date, policy)
     return courses.course_record_pages(selected, catalog)
 
 
 def course_score_summary(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Compare each course's scores among the selected reviews with those among all its reviews."""
-    outcomes = selection.with_outcome(*read_inputs(spark, data_dir, *SOURCES), run_date)
+    outcomes = selection.with_outcome(*read_inputs(spark, data_dir, *SOURCES), run_date, policy)
     return courses.score_summary(outcomes)
 
 

@@ -5,10 +5,12 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column costs seconds on tables of a hundred columns.
 _BATCH_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs seconds on tables of a hundred columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -9,8 +9,10 @@ from martwright.sources.layout import ddl
 from martwright.sources.schemas import INPUTS
 from martwright.sources.scratch import scratch_path
 
-# The files that are waiting when a job starts are taken in about this many batches.
+# The files that are waiting when a job starts are taken in about this many batches, or in as many
+# more as it takes to bound the work that a failed batch loses.
 BATCHES = 3
+_MOST_FILES_PER_CORE = 16
 
 _COPIED_FILES_PER_BATCH = 4
 
@@ -18,7 +20,8 @@ _COPIED_FILES_PER_BATCH = 4
 def _stream(spark: SparkSession, path: str, name: str, batches: int) -> DataFrame:
     schema = ddl(INPUTS[name])
     waiting = len(spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = max(math.ceil(waiting / batches), 1)
+    most = _MOST_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    per_batch = min(math.ceil(waiting / batches), most) or most
     # As a glob, the path may also name a single file.
     folder, _, entry = path.rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from martwright.sources.layout import ddl
 from martwright.sources.schemas import INPUTS
 
+_SMALL_TABLE_SPLITS = 32
+_TASKS_PER_SPLIT = 32
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies: one Parquet file, or a folder of them."""
@@ -22,11 +25,14 @@ def read_across_cores(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """Read an input table for costly work on each row, such as parsing its texts.
 
     Spark cuts a scan by bytes, so a few well-compressed files would keep only a few cores busy.
-    Such a table is dealt out to all cores. A large one is read as it lies, without a shuffle.
+    Such a table is dealt out to more. A large one is read as it lies, without a shuffle.
     """
     rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
-    return rows.repartition(cores) if is_small else rows
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    splits = rows.rdd.getNumPartitions()
+    is_small = 0 < splits <= min(cores, _SMALL_TABLE_SPLITS)
+    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if is_small else rows
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
@@ -19,12 +20,18 @@ from martwright.sources.scratch import materialize_measuring
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_SHARE_SUBEXPRESSIONS = "spark.sql.subexpressionElimination.enabled"
 _PROPERTY_PREFIX = "martwright."
 _NESTED_TYPES = ("array", "map", "struct")
 
-# Spark's cost per value grows with the number of columns that it analyzes at once.
-_COLUMNS_PER_ANALYSIS = 32
+# Spark's cost per value grows with the aggregation buffer, which holds a sketch for each column.
+# So a wide table is analyzed in several passes, and with smaller sketches: its distinct counts have
+# a standard error of 10% instead of 5%.
+_COLUMNS_PER_ANALYSIS = 36
+_WIDE_ANALYSIS = {"spark.sql.statistics.ndv.maxError": "0.1"}
+# The buffer's slots share no expression, so searching them for one is wasted time.
+_ANY_ANALYSIS = {"spark.sql.subexpressionElimination.enabled": "false"}
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -99,8 +106,9 @@ class Table:
             fields = self.layout.fields
             columns = [name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES)]
         passes = math.ceil(len(columns) / _COLUMNS_PER_ANALYSIS)
-        # Every task would search thousands of aggregation buffer slots for common expressions.
-        with self._tuned(), scoped_defaults(self.spark, {_SHARE_SUBEXPRESSIONS: "false"}):
+        settings = _ANY_ANALYSIS | (_WIDE_ANALYSIS if passes > 1 else {})
+        _log.info("analyzing %s", self.name)
+        with self._tuned(), scoped_defaults(self.spark, settings):
             for first in range(passes):
                 listed = column_list(columns[first::passes])
                 self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
@@ -117,6 +125,13 @@ class Table:
         self._insert_overwrite(rows, "static")
         self.mark_loaded()
 
+    def quarantine(self, rows: DataFrame) -> DataFrame:
+        """Replace the content by rows that a job cannot use, warn of any, and read them back."""
+        self.overwrite(rows)
+        if count := self.read().count():
+            _log.warning("%d rows were set aside in %s", count, self.name)
+        return self.read()
+
     def publish(self, rows: DataFrame, analyzed: Sequence[str] | None = None) -> DataFrame:
         """Drop and recreate the table, load it, refresh its statistics and read it back."""
         self.drop()
@@ -141,11 +156,12 @@ class Table:
         The rows may be derived from the table's other partitions.
         """
         column, partition = self.layout.partition_by, self._partition(value)
+        _log.info("loading %s %s", self.name, partition)
         # Adding it first makes the drop also clear the files of a write that stopped halfway.
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}")
         self.drop_partitions([value])
         content = self.layout.conform(rows.withColumn(column, F.lit(value))).drop(column)
-        self.spark.sql(f"INSERT INTO {self.name} {partition} SELECT * FROM {{rows}}", rows=content)
+        self.spark.sql(f"INSERT INTO {self.name} {partition} TABLE {{rows}}", rows=content)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave all others untouched."""
@@ -210,15 +226,17 @@ class Table:
         return f"PARTITION (`{self.layout.partition_by}` = {sql_string(str(value))})"
 
     def _tuned(self) -> AbstractContextManager:
-        """Keep every core busy, and no more, when there are few bytes but many files.
+        """Keep every core busy, and no more, when there are few bytes but many partitions.
 
         Left alone, Spark lists partitions with a task per folder, and merges a small shuffle into
-        one task that then generates all rows and opens all files in turn.
+        one task that then opens all their files in turn.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        return scoped_defaults(self.spark, {_LISTING_TASKS: str(cores), _SMALLEST_TASK: "64k"})
+        settings = {_LISTING_TASKS: str(cores), _SMALLEST_TASK: "64k"}
+        return scoped_defaults(self.spark, settings if self.layout.partition_by else {})
 
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
+        _log.info("loading %s", self.name)
         # insertInto ignores the writer option of the same name.
         with self._tuned(), scoped_settings(self.spark, {_OVERWRITE_MODE: mode}):
             self._arrange(rows).write.insertInto(self.name, overwrite=True)

@@ -13,7 +13,7 @@ from martwright.plans.activity.rolling import MEETING_ACTIVITY, RollingActivity
 from martwright.plans.contacts.log import complete_rows, is_call, weekly_rollup
 from martwright.sources.layout import Field, Layout, fields_of, names
 from martwright.sources.schemas import PAIR, PAIR_FIELDS, PAIR_WEEK, REPORT_DT
-from martwright.streaming.runner import StreamRun
+from martwright.streaming.runner import StreamRun, thin_out_copies
 from martwright.streaming.sinks import BatchLog, LiveTable
 
 WEEKLY_FACTS = Layout(
@@ -51,7 +51,8 @@ LAPSES = Layout(
 
 def start_weekly_rollup(interactions: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep the weekly facts of each pair current. A repeat counts once, whenever it comes."""
-    facts = weekly_rollup(interactions).select(names(WEEKLY_FACTS.fields))
+    thinned = thin_out_copies(interactions.drop("loaded_dttm"), "interaction_id")
+    facts = weekly_rollup(thinned).select(names(WEEKLY_FACTS.fields))
     return run.start(facts, LiveTable(run.target, WEEKLY_FACTS, PAIR_WEEK).apply)
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans.features.marts import by_date
-from martwright.sources.layout import Layout, fields_of
+from martwright.sources.layout import Field, Layout, fields_of
 from martwright.sources.schemas import PAIR_WEEK
+from martwright.sources.scratch import materialize_measuring
 from martwright.streaming.runner import StreamRun, tagged_union
 from martwright.streaming.sinks import LiveTable
 
+_FEEDS_SEEN = Field("feeds_seen", "int", "Bit n is set if feed n, the base being 0, had the key")
+
 
 def start_wide_features(
     base: DataFrame, *groups: DataFrame, run: StreamRun, keys: Sequence[str] = PAIR_WEEK
@@ -19,35 +22,42 @@ def start_wide_features(
     """Keep one wide row per key of the base, filled in as each group's row for it arrives.
 
     A stream-to-stream outer join would need a watermark and lose late groups. The partly filled
-    rows are kept in the output table instead, out of view until their base row has come. Bit ``n``
-    of ``feeds_seen`` tells whether feed ``n`` has delivered the key, the base being feed 0.
+    rows are kept in the output table instead, out of view until their base row has come. A batch
+    looks them up only for its own report dates, so other weeks' files are skipped by statistics.
 
-    A batch looks up stored rows only for its own report dates, so the files of other weeks are
-    skipped by their statistics.
+    A feed's attributes travel as one struct, so a row spends no room on the feeds that it lacks.
     """
-    keys = list(keys)
-    feeds = tagged_union([by_date(feed) for feed in (base, *groups)])
-    attributes = [name for name in feeds.columns if name not in (*keys, "feed")]
-    parts = feeds.select(*keys, *attributes, F.expr("shiftleft(1, feed)").alias("feeds_seen"))
-    fields = fields_of(parts, {"feeds_seen": "One bit for each feed that has delivered the key"})
-    live = LiveTable(run.target, Layout("Weekly attributes of employee pairs", fields), keys)
+    keys, feeds = list(keys), [by_date(feed) for feed in (base, *groups)]
+    attributes = [feed.drop(*keys) for feed in feeds]
+    fields = [field for part in (feeds[0].select(keys), *attributes) for field in fields_of(part)]
+    layout = Layout("Weekly attributes of employee pairs, from all feeds", [*fields, _FEEDS_SEEN])
+    live = LiveTable(run.target, layout, keys)
+
+    parts = {f"feed_{number}": F.struct(own.columns) for number, own in enumerate(attributes)}
+    has_come = {name: F.getbit("feeds_seen", F.lit(bit)) == 1 for bit, name in enumerate(parts)}
+    stored_parts = [F.when(has_come[name], part).alias(name) for name, part in parts.items()]
+    any_parts = [F.first(name, ignorenulls=True).alias(name) for name in parts]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        weeks = [week for (week,) in batch.select("report_dt").distinct().collect()]
+        arrived, found = materialize_measuring(
+            batch.select(keys), "arrived", weeks=F.collect_set("report_dt")
+        )
         held = (
             live.before(batch.sparkSession, batch_id)
-            .where(F.col("report_dt").isin(weeks))
-            .join(batch.select(keys), keys, "left_semi")
+            .where(F.col("report_dt").isin(found["weeks"]))
+            .join(arrived, keys, "left_semi")
+            .select(*keys, *stored_parts, "feeds_seen")
         )
         merged = (
-            batch.unionByName(held.drop("is_withdrawn"))
+            batch.unionByName(held)
             .groupBy(keys)
-            .agg(
-                *(F.max(name).alias(name) for name in attributes),
-                F.bit_or("feeds_seen").alias("feeds_seen"),
-            )
+            .agg(*any_parts, F.bit_or("feeds_seen").alias("feeds_seen"))
+            .select(*keys, *(f"{name}.*" for name in parts), "feeds_seen")
         )
-        lacks_base = F.getbit("feeds_seen", F.lit(0)) == 0
-        live.apply(merged.withColumn("is_withdrawn", lacks_base), batch_id)
+        live.apply(merged.withColumn("is_withdrawn", ~has_come["feed_0"]), batch_id)
 
-    return run.start(parts, store)
+    packed = tagged_union(
+        [feed.select(*keys, parts[name].alias(name)) for feed, name in zip(feeds, parts)]
+    )
+    marked = packed.withColumn("feeds_seen", F.expr("shiftleft(1, feed)"))
+    return run.start(marked.drop("feed"), store)

@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.alphabet import ENGLISH_SHARE
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.features.queries import HEADLINE_ATTRIBUTES
+from martwright.plans.resumes.search import STANDARD_RULE, LanguageRule
+from martwright.plans.reviews.selection import STANDARD_POLICY, SelectionPolicy
 from martwright.sources.feeds import follow, replay
 from martwright.sources.inputs import read_input
 from martwright.sources.schemas import FEATURE_GROUPS, PAIR_WEEK
@@ -125,10 +128,13 @@ def stream_review_selection(
     database: str | None = None,
     checkpoint: str | None = None,
     run_date: date = RUN_DATE,
+    policy: SelectionPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Keep each course's selected reviews current as reviews arrive."""
     catalog = read_input(spark, data_dir, "course_catalog")
-    start = partial(reviews.start_review_selection, catalog=catalog, run_date=run_date)
+    start = partial(
+        reviews.start_review_selection, catalog=catalog, run_date=run_date, policy=policy
+    )
     job = _Job("live_review_selection", start, ["course_reviews"])
     return job.catch_up(spark, data_dir, database, checkpoint)
 
@@ -139,9 +145,11 @@ def stream_resume_intake(
     *,
     database: str | None = None,
     checkpoint: str | None = None,
+    latin_share: float = ENGLISH_SHARE,
 ) -> DataFrame:
     """Store resumes as they are downloaded; return the hourly counts by outcome."""
-    job = _Job("live_resume_intake", resumes.start_resume_intake, ["resume_downloads"])
+    start = partial(resumes.start_resume_intake, threshold=latin_share)
+    job = _Job("live_resume_intake", start, ["resume_downloads"])
     return job.catch_up(spark, data_dir, database, checkpoint)
 
 
@@ -151,8 +159,9 @@ def stream_resume_filter(
     *,
     database: str | None = None,
     checkpoint: str | None = None,
+    rule: LanguageRule = STANDARD_RULE,
 ) -> DataFrame:
     """Keep the search table filtered while hits and full resumes arrive on separate feeds."""
-    feeds = ["search_hits", "resume_downloads"]
-    job = _Job("live_search_results", resumes.start_resume_filter, feeds)
+    start = partial(resumes.start_resume_filter, rule=rule)
+    job = _Job("live_search_results", start, ["search_hits", "resume_downloads"])
     return job.catch_up(spark, data_dir, database, checkpoint).drop("hit_id")

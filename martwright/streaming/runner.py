@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +59,20 @@ class StreamRun:
             )
 
 
+def thin_out_copies(feed: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` repeats within one Arrow batch, without a shuffle.
+
+    Unlike a table's ``dropDuplicates``, a stream's sends every copy of a row to the one task that
+    holds its state. Running this first keeps a flood of copies from overloading that task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return feed.mapInArrow(first_of_each, feed.schema)
+
+
 def tagged_union(feeds: Sequence[DataFrame]) -> DataFrame:
     """Several feeds as one stream with all their columns; ``feed`` numbers them from 0."""
     tagged = [feed.withColumn("feed", F.lit(number)) for number, feed in enumerate(feeds)]

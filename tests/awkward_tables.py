@@ -106,6 +106,7 @@ def _report_day(rng: random.Random) -> date:
 
 
 def _interactions(rng: random.Random) -> list[tuple]:
+    kinds = ["call", "call", "meeting", "like", "department", "CALL", "call ", "", None]
     rows = []
     for number in range(900):
         team = rng.randrange(5) * 10 - 10
@@ -114,7 +115,7 @@ def _interactions(rng: random.Random) -> list[tuple]:
             user, colleague = rng.sample([99, colleague], 2)
         day = LAST_SUNDAY - timedelta(days=rng.choice([-9, -1, 0, 27, 28, *range(0, 120, 3)]))
         moment = datetime.combine(day, rng.choice([time.min, time(2, 30), time.max]))
-        kind = rng.choice(["call", "call", "meeting", "like", "department", "CALL", "call ", "", None])
+        kind = rng.choice(kinds)
         loaded = datetime(2025, 10, 27) + timedelta(hours=rng.choice([-900, -1, 0, 30]))
         ends = _maybe(rng, user), _maybe(rng, colleague)
         duration = rng.choice([None, -5, 0, 60, 2**31 - 1])
@@ -171,9 +172,11 @@ def _features(rng: random.Random, group: str) -> list[tuple]:
 
 
 def _reviews(rng: random.Random) -> list[tuple]:
-    recent = ["2025-06-06", "2025-06-06 00:00:00", "2025-09-30 23:59:59", "2025-10-01", "2025-11-03"]
+    recent = ["2025-06-06", "2025-06-06 00:00:00"]
+    recent += ["2025-09-30 23:59:59", "2025-10-01", "2025-11-03"]
     old = ["2025-06-05 23:59:59", "2025-05-04", "2025-03-09 02:30:00", "2019-12-31", *_BAD_TIMES]
-    long = ["я" * 50, "😀" * 50, " " * 50, "Полезный курс, много практики. Тренер объясняет понятно!"]
+    long = ["я" * 50, "😀" * 50, " " * 50]
+    long += ["Полезный курс, много практики. Тренер объясняет понятно!"]
     short = ["я" * 49, "😀" * 49, "е́" * 4, "хорошо\n"]
     # Per course: recent long, old long, recent short and old short reviews.
     sizes = {
@@ -238,7 +241,9 @@ def _hits(rng: random.Random) -> list[tuple]:
 def _resume(rng: random.Random, resume_id: str) -> dict:
     def job() -> dict:
         entry = {
-            "start": rng.choice(["2020-01-31", "2020-02-30", "2020-1-1", "2020-01-01 10:00:00", ""]),
+            "start": rng.choice(
+                ["2020-01-31", "2020-02-30", "2020-1-1", "2020-01-01 10:00:00", ""]
+            ),
             "end": rng.choice([None, "2019-01-01"]),
             "company": "Example Limited",
             "industries": rng.choice([None, [], [None], ["a", None, ""]]),
@@ -249,7 +254,12 @@ def _resume(rng: random.Random, resume_id: str) -> dict:
         return {name: value for name, value in entry.items() if rng.random() < 0.8}
 
     jobs = rng.choice([None, [], [job()], [job(), job()]])
-    return {"id": resume_id, "last_name": _maybe(rng, "Тестов", 0.5), "title": rng.choice(_TEXTS), "experience": jobs}
+    return {
+        "id": resume_id,
+        "last_name": _maybe(rng, "Тестов", 0.5),
+        "title": rng.choice(_TEXTS),
+        "experience": jobs,
+    }
 
 
 def _downloads(rng: random.Random) -> list[tuple]:
@@ -263,7 +273,8 @@ def _downloads(rng: random.Random) -> list[tuple]:
     ]
     payloads += [' {"id": ""} \n', '{"id": "r45"}', *UNREADABLE_PAYLOADS]
     rng.shuffle(payloads)
-    times = [datetime(2025, 11, 2, 1, 30), datetime(2025, 11, 2, 2), datetime(2025, 3, 9, 2, 59, 59)]
+    times = [datetime(2025, 11, 2, 1, 30), datetime(2025, 11, 2, 2)]
+    times += [datetime(2025, 3, 9, 2, 59, 59)]
     return [(number, rng.choice(times), payload) for number, payload in enumerate(payloads)]
 
 

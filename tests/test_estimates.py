@@ -24,7 +24,8 @@ def about(count: int):
 
 
 def test_rolling_reach_is_within_five_percent(spark, data_dir):
-    exact = sorted(tuple(row.values()) for row in run_duckdb(data_dir, EXACT_ROLLING_REACH).to_pylist())
+    counted = run_duckdb(data_dir, EXACT_ROLLING_REACH).to_pylist()
+    exact = sorted(tuple(row.values()) for row in counted)
     expected = [(week, *map(about, counts)) for week, *counts in exact]
     assert rows_of(approx_rolling_reach(spark, data_dir)) == expected
 
@@ -35,8 +36,8 @@ def test_column_stats_are_exact_but_for_distinct_counts(spark, data_dir):
     for name, column in sorted(reviews.items()):
         values = column.dropna()
         lengths = values.map(len) if column.dtype == object else None
-        measured = (None, None) if lengths is None else (lengths.max(), pytest.approx(lengths.mean()))
-        expected.append((name, len(column), column.isna().sum(), about(values.nunique()), *measured))
+        sizes = (None, None) if lengths is None else (lengths.max(), pytest.approx(lengths.mean()))
+        expected.append((name, len(column), column.isna().sum(), about(values.nunique()), *sizes))
     assert rows_of(queries.review_column_stats(spark, data_dir)) == expected
 
 
@@ -55,7 +56,8 @@ def test_quantiles_are_real_values_within_one_percent_of_their_rank(spark, data_
                 assert (least, greatest) == (values.min(), values.max())
                 for level, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
                     assert value in values
-                    assert np.mean(values < value) - 0.01 <= level <= np.mean(values <= value) + 0.01
+                    assert np.mean(values < value) <= level + 0.01
+                    assert np.mean(values <= value) >= level - 0.01
     assert not found
 
 

@@ -40,13 +40,18 @@ def test_the_period_holds_only_finished_weeks(run_date):
 
 
 def test_the_period_covers_its_first_and_last_microsecond(spark):
-    moments = ["2025-10-05 23:59:59.999999", "2025-10-06", "2025-11-02 23:59:59.999999", "2025-11-03"]
-    inside = weeks.ReportingPeriod.before(date(2025, 11, 3)).contains(F.col("x").cast("timestamp_ntz"))
+    moments = ["2025-10-05 23:59:59.999999", "2025-10-06"]
+    moments += ["2025-11-02 23:59:59.999999", "2025-11-03"]
+    period = weeks.ReportingPeriod.before(date(2025, 11, 3))
+    inside = period.contains(F.col("x").cast("timestamp_ntz"))
     assert evaluate(spark, "string", moments, inside) == [False, True, True, False]
 
 
 def test_only_the_two_time_formats_are_read(spark):
-    valid = {"2024-02-29": datetime(2024, 2, 29), "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30)}
+    valid = {
+        "2024-02-29": datetime(2024, 2, 29),
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+    }
     invalid = ["2025", "2025-02-29", "0000-01-01", "2025-01-01T10:00:00", "2025-01-01 ", "", None]
     parsed = evaluate(spark, "string", [*valid, *invalid], times.parse_time("x"))
     assert parsed == [*valid.values(), *[None] * len(invalid)]

@@ -27,7 +27,7 @@ def neighbours_of(pairs):
 
 
 def star(spark, leaves: int):
-    return spark.range(1, leaves + 1).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    return spark.range(1, leaves + 1).selectExpr("0L AS src", "id AS dst")
 
 
 def test_components_of_a_long_chain_a_huge_star_and_a_pair(spark, as_if_large):
@@ -74,7 +74,8 @@ def test_communities_recover_teams_that_share_an_organiser(spark):
 
 def contact_weights(data_dir: str) -> dict[int, Counter]:
     sql = """SELECT user_id, object_id, count(DISTINCT interaction_id) AS n FROM interactions
-             WHERE user_id <> object_id AND interaction_dttm IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+             WHERE user_id <> object_id AND interaction_dttm IS NOT NULL
+             GROUP BY ALL ORDER BY ALL"""
     weights = defaultdict(Counter)
     for row in run_duckdb(data_dir, sql).to_pylist():
         weights[row["user_id"]][row["object_id"]] += row["n"]

@@ -1,7 +1,7 @@
 """The models on held-out rows, and what they must not depend on. Built rows are made up."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -20,22 +20,24 @@ CUTOFF = date(2025, 8, 4)
 def first_contacts(data_dir: str) -> tuple[set, set]:
     """The directed pairs known before the cutoff, and those first seen since."""
     log = pd.read_parquet(input_path(data_dir, "interactions")).dropna(subset="interaction_dttm")
-    first = log[log.user_id != log.object_id].groupby(["user_id", "object_id"]).interaction_dttm.min()
+    pairs = log[log.user_id != log.object_id].groupby(["user_id", "object_id"])
+    first = pairs.interaction_dttm.min()
     return set(first[first < str(CUTOFF)].index), set(first[first >= str(CUTOFF)].index)
 
 
 def test_languages_are_recognised_on_held_out_resumes(spark, large_sample_dir):
     predicted = queries.foreign_resume_detector(spark, large_sample_dir).toPandas()
-    labels = run_duckdb(large_sample_dir, "SELECT DISTINCT id, saved_dttm, checked_lang FROM resumes")
-    assert len(predicted) == labels.num_rows
-    held_out = predicted[~predicted.is_training].merge(labels.to_pandas()).dropna(subset="checked_lang")
+    sql = "SELECT DISTINCT id, saved_dttm, checked_lang FROM resumes"
+    labels = run_duckdb(large_sample_dir, sql).to_pandas()
+    assert len(predicted) == len(labels)
+    held_out = predicted[~predicted.is_training].merge(labels).dropna(subset="checked_lang")
     right = held_out.predicted_lang == held_out.checked_lang
     assert right.mean() >= 0.95
     assert right.groupby(held_out.checked_lang).mean().min() >= 0.9
 
 
 def test_the_detector_ignores_case_later_labels_and_texts_without_letters(spark):
-    early, late = pd.Timestamp("2025-04-30").to_pydatetime(), pd.Timestamp("2025-05-01").to_pydatetime()
+    early, late = datetime(2025, 4, 30), datetime(2025, 5, 1)
     cases = [
         ("главный бухгалтер", early, "ru", (True, "ru", False)),
         ("қойма меңгерушісі", early, "kk", (True, "kk", True)),
@@ -62,14 +64,16 @@ def test_scores_beat_the_mean_on_held_out_reviews(spark, sample_dir):
 
 
 def test_scores_are_learned_from_earlier_valid_ones_only(spark):
-    entries = [("2025-01-01", 4), ("2025-01-02", 4), ("2025-01-03", 0), ("2025-09-01", 1), (None, 1)]
+    entries = [("2025-01-01", 4), ("2025-01-02", 4), ("2025-01-03", 0)]
+    entries += [("2025-09-01", 1), (None, 1)]
     rows = [
         {"response_id": n, "object_id": 1, "comment": "хороший курс"}
         | {"response_date": written, "general_impression": score}
         for n, (written, score) in enumerate(entries)
     ]
     rated = review_scores.predict_impressions(input_frame(spark, "course_reviews", rows), CUTOFF)
-    assert rows_of(rated, "is_training", "predicted_score") == [(False, 4.0)] * 3 + [(True, 4.0)] * 2
+    expected = [(False, 4.0)] * 3 + [(True, 4.0)] * 2
+    assert rows_of(rated, "is_training", "predicted_score") == expected
 
 
 def test_continuation_beats_the_best_constant(spark, sample_dir):

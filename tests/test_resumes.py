@@ -115,7 +115,8 @@ def test_the_store_keeps_whole_newest_versions_and_a_repeat_writes_nothing(spark
 
 
 def test_stored_jobs_have_the_type_of_the_source_table(spark, sample_dir, database):
-    stored = store.load_resumes(read_input(spark, sample_dir, "resume_downloads"), f"{database}.all")
+    downloads = read_input(spark, sample_dir, "resume_downloads")
+    stored = store.load_resumes(downloads, f"{database}.all")
     source = spark.read.parquet(f"{sample_dir}/resumes.parquet")
     assert dict(stored.dtypes)["experience"] == dict(source.dtypes)["experience"]
 
@@ -127,3 +128,10 @@ def test_unused_fields_of_a_job_are_not_read(spark, sample_dir, name):
     read_schema = plan[plan.index("ReadSchema") :]
     assert "description" in read_schema
     assert "industries" not in read_schema
+
+
+def test_the_kept_hits_are_the_valid_ones_less_the_excluded_ones(spark, awkward_dir):
+    excluded = queries.excluded_search_hits(spark, awkward_dir).drop("latin_share")
+    remaining = queries.search_hits_load(spark, awkward_dir).exceptAll(excluded)
+    assert not excluded.isEmpty()
+    assert rows_of(queries.resume_language_filter(spark, awkward_dir)) == rows_of(remaining)

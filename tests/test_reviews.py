@@ -64,7 +64,8 @@ def test_all_views_of_the_selection_agree(sources, policy):
 
     flags = stages.flag_reviews(reviews, RUN_DATE, policy).join(catalog, "object_id", "left_semi")
     within_limits = f"rn_2 <= {policy.cap} AND total_meaningful_review >= {policy.min_reviews}"
-    assert rows_of(flags.where(f"final_include_flag = 1 AND {within_limits}"), "response_id") == selected
+    included = flags.where(f"final_include_flag = 1 AND {within_limits}")
+    assert rows_of(included, "response_id") == selected
 
     summary = coverage.selection_summary(*sources, RUN_DATE, policy)
     assert sum(count for (count,) in rows_of(summary, "selected_reviews")) == len(selected)
@@ -77,7 +78,8 @@ def test_senseless_limits_are_refused(limits):
 
 
 def test_a_rerun_doubles_nothing_and_undated_reviews_are_stored(spark, catalog, database):
-    reviews, target = reviews_of(spark, [(None, 50)] * 4 + [("2020-05-05", 50)] * 6), f"{database}.m"
+    reviews = reviews_of(spark, [(None, 50)] * 4 + [("2020-05-05", 50)] * 6)
+    target = f"{database}.mart"
     loaded_at = datetime(2025, 11, 3, 4, 5)
     for _ in range(2):
         stored = mart.publish_review_mart(reviews, catalog, target, RUN_DATE, loaded_at=loaded_at)

@@ -43,7 +43,8 @@ def test_rolling_sum_of_a_series_with_holes(spark):
 
 def test_four_empty_weeks_sum_to_null_not_zero(spark):
     filled = series.fill_weeks(sparse(spark, {(1, 0): 2, (1, 6): 0}), KEY, rolling={"total": "n"})
-    assert [total for _, total in rows_of(filled, "calend_dt", "total")] == [2] * 4 + [None, None, 0]
+    totals = [total for _, total in rows_of(filled, "calend_dt", "total")]
+    assert totals == [2, 2, 2, 2, None, None, 0]
 
 
 @pytest.mark.parametrize(("weeks", "tail"), [(1, 0), (4, 0), (4, 4), (9, 2)])

@@ -35,7 +35,8 @@ def test_a_salted_join_equals_a_plain_one_even_across_key_types(skewed, lookup,
 
 def test_a_salted_join_spreads_the_hot_key_over_tasks(skewed, lookup):
     hot = HotKeys.of(skewed, ["k"], rows_per_salt=100)
-    joined = salted_join(skewed, lookup.where("found < 60"), ["k"], "left", spread_by=["id"], hot=hot)
+    one_per_key = lookup.where("found < 60")
+    joined = salted_join(skewed, one_per_key, ["k"], "left", spread_by=["id"], hot=hot)
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 4
@@ -50,7 +51,8 @@ def test_a_join_that_keeps_unmatched_lookup_rows_cannot_be_salted(skewed, lookup
 def test_top_k_equals_a_plain_window(skewed, k):
     order = [F.desc("tied"), F.asc("id")]
     ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
-    assert rows_of(top_k(skewed, ["k"], order, k)) == [row for row in rows_of(ranked) if row[-1] <= k]
+    expected = [row for row in rows_of(ranked) if row[-1] <= k]
+    assert rows_of(top_k(skewed, ["k"], order, k)) == expected
 
 
 def test_top_k_cuts_each_group_before_the_shuffle(skewed):

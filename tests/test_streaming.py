@@ -7,7 +7,7 @@ from martwright.cli import jobs
 from martwright.sources.feeds import replay
 from martwright.sources.layout import Field, Layout
 from martwright.streaming import duckdb_sql, queries
-from martwright.streaming.runner import StreamRun
+from martwright.streaming.runner import StreamRun, thin_out_copies
 from martwright.streaming.sinks import LiveTable
 from tests.support import (
     assert_same_table,
@@ -82,10 +82,17 @@ def test_a_job_with_a_checkpoint_takes_only_the_files_that_landed_since(spark, d
 
 
 def test_a_table_of_one_file_can_be_followed(spark, awkward_dir, database, tmp_path):
-    calls = queries.stream_last_call(spark, awkward_dir, database=database, checkpoint=str(tmp_path))
+    progress = str(tmp_path)
+    calls = queries.stream_last_call(spark, awkward_dir, database=database, checkpoint=progress)
     assert_same_table(calls.toArrow(), run_duckdb(awkward_dir, duckdb_sql.STREAM_LAST_CALL))
 
 
 def test_a_checkpoint_without_a_database_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="database"):
         queries.stream_last_call(spark, awkward_dir, checkpoint=str(tmp_path))
+
+
+def test_copies_are_thinned_out_in_each_task_without_a_shuffle(spark):
+    thinned = thin_out_copies(spark.range(0, 900, 1, 2).selectExpr("nullif(id % 3, 0) AS k"), "k")
+    assert rows_of(thinned) == [(None,), (None,), (1,), (1,), (2,), (2,)]
+    assert "Exchange" not in physical_plan(thinned)

@@ -16,7 +16,11 @@ from tests.support import Stopped, describe, files_of, physical_plan, rows_of, s
 
 LAYOUT = Layout(
     "The team's notes",
-    (Field("year", "int", "Year"), Field("id", "bigint", "A note's id"), Field("text", "string", "")),
+    (
+        Field("year", "int", "Year"),
+        Field("id", "bigint", "A note's id"),
+        Field("text", "string", ""),
+    ),
     partition_by="year",
 )
 KEY = ["year", "id"]
@@ -37,12 +41,14 @@ def table(spark, database):
 
 
 def test_publishing_stores_comments_types_and_statistics(spark, table):
-    stored = table.publish(notes(spark, [*FIRST_LOAD, (None, 9, None)]).select("text", "id", "year"))
+    rows = notes(spark, [*FIRST_LOAD, (None, 9, None)])
+    stored = table.publish(rows.select("text", "id", "year"))
     assert rows_of(stored) == [(None, 9, None), *FIRST_LOAD]
     about_table, about_id = describe(spark, table.name), describe(spark, table.name, "id")
     assert (about_table["Comment"], about_table["Provider"]) == ("The team's notes", "parquet")
     assert about_table["Statistics"].endswith("4 rows")
-    assert [about_id[key] for key in ("comment", "data_type", "max")] == ["A note's id", "bigint", "9"]
+    assert about_id["comment"] == "A note's id"
+    assert (about_id["data_type"], about_id["max"]) == ("bigint", "9")
 
 
 def test_appending_keeps_rows_and_truncating_removes_them(spark, table):
@@ -140,8 +146,8 @@ def test_all_inputs_that_are_not_ready_are_named(spark, tmp_path):
 def test_only_a_table_of_few_small_files_is_dealt_out(spark, awkward_dir, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     dealt = read_across_cores(spark, awkward_dir, "meetings")
-    assert dealt.select(F.spark_partition_id()).distinct().count() == cores
-    dealt.write.parquet(str(tmp_path / "meetings.parquet"))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == min(cores, 32)
+    dealt.repartition(cores).write.parquet(str(tmp_path / "meetings.parquet"))
     assert "Exchange" not in physical_plan(read_across_cores(spark, str(tmp_path), "meetings"))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "10"}):
         assert "Exchange" not in physical_plan(read_across_cores(spark, awkward_dir, "meetings"))
@@ -152,3 +158,10 @@ def test_every_column_of_a_wide_table_gets_statistics(spark, database):
     Table(spark, f"{database}.wide", Layout("Numbers", fields_of(rows))).publish(rows)
     greatest = [describe(spark, f"{database}.wide", name)["max"] for name in rows.columns]
     assert greatest == [str(number) for number in range(40)]
+
+
+def test_rows_that_are_set_aside_are_reported(spark, table, caplog):
+    assert rows_of(table.quarantine(notes(spark, []))) == []
+    assert "set aside" not in caplog.text
+    assert rows_of(table.quarantine(notes(spark, CHANGES))) == CHANGES
+    assert f"2 rows were set aside in {table.name}" in caplog.text

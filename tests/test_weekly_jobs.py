@@ -4,7 +4,6 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from martwright.plans.activity import queries, rolling
 from martwright.plans.activity.meetings import weekly_meetings
@@ -27,14 +26,16 @@ def test_the_mart_takes_any_keys_measure_and_span(spark, database):
     hours = spark.createDataFrame(rows, "team string, report_dt date, hours double")
     for _ in range(2):
         stored = rolling.publish_rolling_activity(hours, f"{database}.hours", ["team"], "hours", 2)
-    assert [total for _, total in rows_of(stored, "calend_dt", "sum_hours")] == [1.5, 1.5, None, 2.0]
+    totals = [total for _, total in rows_of(stored, "calend_dt", "sum_hours")]
+    assert totals == [1.5, 1.5, None, 2.0]
     assert describe(spark, f"{database}.hours", "sum_hours")["num_nulls"] == "1"
 
 
 def test_the_marts_files_are_in_key_order(spark, sample_dir, as_if_large):
     files = sorted(files_of(queries.rolling_activity_mart(spark, sample_dir)))
     key = ["user_id", "object_id", "calend_dt"]
-    keys = [tuple(row.values()) for name in files for row in pq.read_table(name, columns=key).to_pylist()]
+    tables = [pq.read_table(name, columns=key) for name in files]
+    keys = [tuple(row.values()) for table in tables for row in table.to_pylist()]
     assert len(files) > 1
     assert keys == sorted(keys)
 
