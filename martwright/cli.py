@@ -8,7 +8,7 @@ from dataclasses import is_dataclass
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import queries as models
 from martwright.plans.activity import queries as activity
@@ -23,6 +23,8 @@ from martwright.streaming import queries as streaming
 
 Job = Callable[..., DataFrame]
 
+_log = logging.getLogger("martwright")
+
 # How an option is read, by the type of the parameter that it sets.
 _OPTION_TYPES = {
     date: {"type": date.fromisoformat},
@@ -82,6 +84,12 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
             )
 
 
+def _open_database(spark: SparkSession, name: str) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        _log.warning("there is no metastore, so a later run will not find the tables of %s", name)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [name])
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then write its result or show the first rows."""
     parser = argparse.ArgumentParser(prog="martwright", description="Build and refresh data marts.")
@@ -95,10 +103,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("martwright").setLevel(logging.INFO)
+    _log.setLevel(logging.INFO)
     spark = build_session(f"martwright {given.job.__name__}", given.master)
     if arguments.get("database"):
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [arguments["database"]])
+        _open_database(spark, arguments["database"])
     try:
         result = given.job(spark, given.data_dir, **arguments)
         if given.output:

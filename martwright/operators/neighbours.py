@@ -1,20 +1,27 @@
 """The nodes with which each node shares the most neighbours, exactly, even around hubs.
 
 Pairing up all neighbours of a node is quadratic in its degree, so it is done only for ordinary
-nodes. What two nodes share through *hubs* follows from their *signatures*, the sets of hubs that
-each is linked to. Nodes with the same signature tie, and ties go to the least id, so only the
-first few nodes of a hub or signature can reach anyone's top list. Only those are looked at.
+nodes. *Hubs* are handled by lists instead: for a set of hubs, the nodes linked to all of them, in
+order of id. Everyone on a list shares at least those hubs, and ties go to the least id. So a node
+that shares nothing else can reach a top list only from the first few places, and only those are
+looked at.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.ranking import number_rows, top_k
+from martwright.operators.ranking import count_within, top_k
 from martwright.operators.skew import HotKeys, salted_join
 from martwright.sources.scratch import materialize, materialize_measuring
 
 HUB_DEGREE = 256
 
+# A node linked to at most this many hubs goes on the list of every subset of them.
+_FEW_HUBS = 6
+
+# Places are generated in blocks, so that no array is as long as a hub's neighbourhood.
+_PLACES_PER_BLOCK = 10_000
+
 
 def two_step_paths(links: DataFrame) -> DataFrame:
     """One row per path ``one`` - middle - ``other``, with the middle node's ``degree``.
@@ -32,42 +39,61 @@ def two_step_paths(links: DataFrame) -> DataFrame:
     )
 
 
-def first_of_list(askers: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+def first_of_list(
+    askers: DataFrame, listed: DataFrame, keys: list[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Join each asker to the first ``need`` entries, by ``place``, of the list that it names."""
-    wanted = askers.withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), "need")))
-    return salted_join(wanted, listed, [*keys, "place"], spread_by=askers.columns)
-
-
-def _through_largest_hub(askers: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """The best candidates that share nothing but the asker's largest hub: its first nodes."""
-    listed = number_rows(hub_links.select("hub", "dst"), ["hub"], ["dst"], rank="place")
-    asking = askers.select("src", "need", F.col("hubs")[0].alias("hub"))
-    return first_of_list(asking, listed, ["hub"]).select("src", "dst", F.lit(1).alias("via_hubs"))
-
-
-def _through_other_hubs(askers: DataFrame) -> DataFrame:
-    """The best candidates that share one of the asker's other hubs, ranked once per signature."""
-    members = askers.select(F.col("hubs").alias("their_hubs"), F.col("src").alias("dst"))
-    members = number_rows(members, ["their_hubs"], ["dst"], rank="place")
-    signatures = askers.groupBy("hubs").agg(F.max("need").alias("need"), F.count("*").alias("size"))
-    smaller_hubs = F.slice("hubs", 2, F.size("hubs"))
-    theirs = signatures.select(F.col("hubs").alias("their_hubs"), "size")
-    overlapping = salted_join(
-        theirs.withColumn("hub", F.explode("their_hubs")),
-        signatures.select("hubs", "need", F.explode(smaller_hubs).alias("hub")),
-        ["hub"],
-        spread_by=["their_hubs"],
+    starts = F.sequence(F.lit(1), "need", F.lit(_PLACES_PER_BLOCK))
+    block = F.sequence("place", F.least("need", F.col("place") + _PLACES_PER_BLOCK - 1))
+    wanted = askers.withColumn("place", F.explode(starts)).withColumn("place", F.explode(block))
+    return salted_join(wanted, listed, [*keys, "place"], spread_by=askers.columns, hot=hot)
+
+
+def _common_hubs(askers: DataFrame) -> DataFrame:
+    """Each asker with every set of its ``hubs`` that it may have in ``common`` with another.
+
+    For an asker with too many hubs to list all subsets, these are its actual intersections.
+    """
+    count = F.size("hubs")
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), count).cast("int") - 1)
+    subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
+    few = askers.where(count <= _FEW_HUBS).withColumn("mask", F.explode(masks))
+
+    def by_hub(rows: DataFrame) -> DataFrame:
+        return rows.select("hubs").distinct().withColumn("hub", F.explode("hubs"))
+
+    many = askers.where(count > _FEW_HUBS)
+    others = by_hub(askers).withColumnRenamed("hubs", "others")
+    intersections = (
+        salted_join(others, by_hub(many), ["hub"], spread_by=["others"])
+        .select("hubs", F.array_intersect("hubs", "others").alias("common"))
+        .distinct()
     )
-    asking = overlapping.select("hubs", "their_hubs", F.least("need", "size").alias("need"))
-    asking = materialize(asking.distinct(), "signatures")
-    shortlists = first_of_list(asking, members, ["their_hubs"])
-    overlap = F.size(F.array_intersect("hubs", "their_hubs")).alias("via_hubs")
-    ranked = number_rows(
-        shortlists.select("hubs", "dst", overlap), ["hubs"], [F.desc("via_hubs"), "dst"], "place"
+    subsets = few.withColumn("common", subset).drop("mask")
+    return subsets.unionByName(salted_join(many, intersections, ["hubs"], spread_by=["src"]))
+
+
+def _through_hubs(askers: DataFrame) -> DataFrame:
+    """Each asker with the first nodes of its lists, and the number of hubs behind the list.
+
+    If one list alone meets an asker's need, no list of fewer hubs can offer anyone better.
+    """
+    everyone = F.lit(True)
+    entries = _common_hubs(askers).drop("hubs")
+    lists = materialize(
+        count_within(entries, ["common"], ["src"], {"place": everyone}, {"size": everyone}), "lists"
     )
-    return first_of_list(askers.where(F.size("hubs") > 1), ranked, ["hubs"]).select(
-        "src", "dst", "via_hubs"
+    via_hubs = F.size("common")
+    enough = lists.where("size >= need").groupBy("src").agg(F.max(via_hubs).alias("enough"))
+    marked = salted_join(lists, enough, ["src"], "left", spread_by=["common"])
+    useful = marked.where(via_hubs >= F.coalesce("enough", F.lit(0)))
+    found = first_of_list(
+        useful.select("src", "common", F.least("need", "size").alias("need")),
+        lists.select("common", "place", F.col("src").alias("dst")),
+        ["common"],
+        HotKeys.of(lists, ["common"]),
     )
+    return found.select("src", "dst", via_hubs.alias("via_hubs"))
 
 
 def _candidates_around_hubs(
@@ -76,13 +102,15 @@ def _candidates_around_hubs(
     """Rows of ``src``, ``dst``, ``via_others`` and ``via_hubs`` that cover every top-k pair."""
     hot = HotKeys.of(links, ["src"])
     marked = salted_join(links, hubs, ["src"], "left", spread_by=["dst"], hot=hot)
-    hub_links = marked.dropna(subset=["count"]).withColumnRenamed("src", "hub")
-
-    largest_first = F.sort_array(F.collect_list(F.struct("count", "hub")), asc=False)["hub"]
-    signatures = hub_links.groupBy(F.col("dst").alias("src")).agg(largest_first.alias("hubs"))
+    own_hubs = (
+        marked.dropna(subset=["count"])
+        .groupBy("dst")
+        .agg(F.sort_array(F.collect_list("src")).alias("hubs"))
+        .withColumnRenamed("dst", "src")
+    )
     # A list may start with the asker itself and with everyone who is excluded for it.
     needs = excluded.groupBy("src").agg((F.count("*") + k + 1).alias("need"))
-    askers = materialize(signatures.join(needs, "src", "left").fillna(k + 1, "need"), "askers")
+    askers = materialize(own_hubs.join(needs, "src", "left").fillna(k + 1, "need"), "askers")
 
     ordinary_links = salted_join(
         marked.where(F.col("count").isNull()).drop("count"),
@@ -98,8 +126,7 @@ def _candidates_around_hubs(
         F.lit(1).alias("via_others"),
         F.array_size(F.array_intersect("one.hubs", "other.hubs")).alias("via_hubs"),
     )
-    only_hubs = _through_largest_hub(askers, hub_links).unionByName(_through_other_hubs(askers))
-    return paths.unionByName(only_hubs, allowMissingColumns=True).fillna(0)
+    return paths.unionByName(_through_hubs(askers), allowMissingColumns=True).fillna(0)
 
 
 def most_shared_neighbours(

@@ -22,6 +22,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_mismatch",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # By default the parser gives up on a text of more than 20 million characters.
+    "maxStringLen": str(2**31 - 1),
 }
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import graph
-from martwright.operators.neighbours import most_shared_neighbours
+from martwright.operators.neighbours import first_of_list, most_shared_neighbours
 from martwright.plans.contacts.queries import contact_communities
 from tests.support import rows_of, run_duckdb
 
@@ -148,6 +148,14 @@ def test_shared_neighbours_are_exact_wherever_hubs_begin(spark, hub_degree):
     assert rows_of(found, "src", "rank", "dst", "shared") == expected
 
 
+def test_a_need_longer_than_one_block_gets_every_place_once(spark):
+    askers = spark.createDataFrame([(1, 25_000), (2, 3)], "src long, need long")
+    listed = spark.range(1, 30_000).toDF("place")
+    found = first_of_list(askers, listed, []).groupBy("src")
+    places = found.agg(F.count("*"), F.count_distinct("place"), F.max("place"))
+    assert rows_of(places) == [(1, 25_000, 25_000, 25_000), (2, 3, 3, 3)]
+
+
 def test_two_hubs_linked_to_everyone_do_not_pair_everyone(spark):
     # Pairing the hubs' neighbours would take five billion rows.
     spokes = star(spark, 50_000)

@@ -7,10 +7,12 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.plans.resumes import language, payloads, queries, search, store
 from martwright.session import scoped_settings
 from martwright.sources.inputs import read_input
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
 from tests.awkward_tables import UNREADABLE_PAYLOADS
 from tests.support import Stopped, files_of, input_frame, physical_plan, rows_of, stop_after
@@ -135,3 +137,11 @@ def test_the_kept_hits_are_the_valid_ones_less_the_excluded_ones(spark, awkward_
     remaining = queries.search_hits_load(spark, awkward_dir).exceptAll(excluded)
     assert not excluded.isEmpty()
     assert rows_of(queries.resume_language_filter(spark, awkward_dir)) == rows_of(remaining)
+
+
+def test_a_huge_text_is_read_and_judged_to_its_end(spark):
+    title = F.concat(F.repeat(F.lit("я"), 1_000_000), F.repeat(F.lit("z"), 20_000_000))
+    payload = F.concat(F.lit('{"id": "a", "title": "'), "title", F.lit('"}'))
+    built = spark.range(1).select(F.col("id").alias("download_id"), title.alias("title"))
+    downloads = materialize(built.select("download_id", payload.alias("payload")), "huge")
+    assert rows_of(language.triage(downloads)) == [(0, "a", "english")]
