@@ -31,7 +31,14 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, replacing any earlier attempt, and return them as stored."""
         table = self._table(rows.sparkSession)
+        latest = int(table.note("batch") or -1)
+        if batch_id not in (0, latest, latest + 1):
+            raise RuntimeError(
+                f"batch {batch_id} cannot follow batch {latest} of {self.name}: the table was "
+                "dropped or replayed since the checkpoint was written, so start from a new one"
+            )
         table.overwrite_partition(rows, batch_id)
+        table.set_note("batch", str(batch_id))
         return table.read().where(F.col("batch_id") == batch_id)
 
     def through(self, spark: SparkSession, batch_id: int) -> DataFrame:

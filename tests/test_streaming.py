@@ -8,7 +8,7 @@ from martwright.sources.feeds import replay
 from martwright.sources.layout import Field, Layout
 from martwright.streaming import duckdb_sql, queries
 from martwright.streaming.runner import StreamRun, thin_out_copies
-from martwright.streaming.sinks import LiveTable
+from martwright.streaming.sinks import BatchLog, LiveTable
 from tests.support import (
     assert_same_table,
     input_frame,
@@ -96,3 +96,10 @@ def test_copies_are_thinned_out_in_each_task_without_a_shuffle(spark):
     thinned = thin_out_copies(spark.range(0, 900, 1, 2).selectExpr("nullif(id % 3, 0) AS k"), "k")
     assert rows_of(thinned) == [(None,), (None,), (1,), (1,), (2,), (2,)]
     assert "Exchange" not in physical_plan(thinned)
+
+
+def test_a_checkpoint_that_is_ahead_of_its_table_is_refused(spark, database):
+    log = BatchLog(f"{database}.numbers", Layout("Numbers", (Field("id", "bigint", "Number"),)))
+    log.append(spark.range(1), 0)
+    with pytest.raises(RuntimeError, match="batch 5 cannot follow batch 0"):
+        log.append(spark.range(1), 5)
