@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.wide import wide_join
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.features import marts, reports
-from martwright.session import shuffle_partitions
+from martwright.session import lasting_partitions
 from martwright.sources.inputs import read_input, read_inputs
 from martwright.sources.schemas import FEATURE_GROUPS, PAIR, PAIR_WEEK
 from martwright.sources.scratch import table_name
@@ -60,7 +60,7 @@ def bucketed_feature_join(
             read_input(spark, data_dir, name),
             PAIR_WEEK,
             table_name(spark, database, f"{name}_bucketed"),
-            buckets or shuffle_partitions(spark),
+            buckets or lasting_partitions(spark),
         )
         for name in FEATURE_GROUPS
     )

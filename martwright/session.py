@@ -58,3 +58,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many buckets or state stores to make. They are never merged, so one machine gets few."""
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted

@@ -7,11 +7,11 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import is_local, scoped_defaults
+from martwright.session import lasting_partitions, scoped_defaults
 
 # No row may be dropped for being late, so state never expires and must not live on the heap.
 _STATE_ON_DISK = {
@@ -23,14 +23,6 @@ _STATE_ON_DISK = {
 }
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    if not is_local(spark):
-        return _STATE_ON_DISK
-    # Each partition is a store of its own that is never merged; one machine needs one per core.
-    cores = spark.sparkContext.defaultParallelism
-    return _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(cores)}
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream job publishes, where it records its progress, and how long it runs.
@@ -50,7 +42,8 @@ class StreamRun:
         After a failure Spark passes the last batch again, so ``store`` must be idempotent.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with scoped_defaults(rows.sparkSession, _state_settings(rows.sparkSession)):
+        stores = {"spark.sql.shuffle.partitions": str(lasting_partitions(rows.sparkSession))}
+        with scoped_defaults(rows.sparkSession, _STATE_ON_DISK | stores):
             return (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(store)
