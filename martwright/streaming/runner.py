@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import lasting_partitions, scoped_defaults
+from martwright.session import lasting_partitions, scoped_defaults, scoped_settings
 
 # No row may be dropped for being late, so state never expires and must not live on the heap.
 _STATE_ON_DISK = {
@@ -42,8 +42,9 @@ class StreamRun:
         After a failure Spark passes the last batch again, so ``store`` must be idempotent.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        stores = {"spark.sql.shuffle.partitions": str(lasting_partitions(rows.sparkSession))}
-        with scoped_defaults(rows.sparkSession, _STATE_ON_DISK | stores):
+        spark = rows.sparkSession
+        stores = {"spark.sql.shuffle.partitions": str(lasting_partitions(spark))}
+        with scoped_settings(spark, stores), scoped_defaults(spark, _STATE_ON_DISK):
             return (
                 rows.writeStream.outputMode("update")
                 .foreachBatch(store)
