@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import ColumnLike
+from martwright.functions.columns import ColumnLike, as_flag
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize
 
@@ -33,17 +33,17 @@ def top_k(
     return first_rows(rows, *keys)
 
 
-def count_within(
+def sum_within(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnLike],
     running: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add counts of the group's rows that meet a condition: up to this row, and in total.
+    """Add sums of values that are never null over the row's group: up to this row, and in total.
 
     The sorted table is cut into slices of equal size, so a large group spans many. Rows are
-    counted inside their slice, and the counts of the group's other slices are added. The cut is
+    summed inside their slice, and the sums of the group's other slices are added. The cut is
     stored because its bounds are estimated and would differ if computed twice; keep the rows
     narrow. The order must have no ties. Without keys, the whole table is one group.
     """
@@ -53,7 +53,7 @@ def count_within(
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(place), "slices")
 
     per_slice = sliced.groupBy("_group", "_slice").agg(
-        *(F.count_if(condition).alias(name) for name, condition in {**running, **totals}.items())
+        *(F.sum(value).alias(name) for name, value in {**running, **totals}.items())
     )
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,17 +67,32 @@ def count_within(
     ).where(F.col("_elsewhere").isNotNull())
 
     piece = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    counts = {
-        name: F.count_if(condition).over(piece.rowsBetween(Window.unboundedPreceding, end))
+    sums = {
+        name: F.sum(value).over(piece.rowsBetween(Window.unboundedPreceding, end))
         + F.coalesce(F.col("_elsewhere")[name], F.lit(0))
-        for counters, end in ((running, Window.currentRow), (totals, Window.unboundedFollowing))
-        for name, condition in counters.items()
+        for values, end in ((running, Window.currentRow), (totals, Window.unboundedFollowing))
+        for name, value in values.items()
     }
     return (
         sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left")
-        .withColumns(counts)
-        .select(*rows.columns, *counts)
+        .withColumns(sums)
+        .select(*rows.columns, *sums)
+    )
+
+
+def count_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    running: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Like ``sum_within``, for counts of the group's rows that meet a condition."""
+    running_flags, total_flags = (
+        {name: as_flag(condition) for name, condition in conditions.items()}
+        for conditions in (running, totals or {})
     )
+    return sum_within(rows, keys, order, running_flags, total_flags)
 
 
 def number_rows(
