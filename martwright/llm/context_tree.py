@@ -6,7 +6,7 @@ contexts: the last byte, the last two, and so on. Every node estimates the next
 each explains the training texts. No depth has to be chosen, and the result is a true distribution.
 
 The tree is never in one place. Spark counts the *grams*, a context and the byte after it, and
-groups them by the last two bytes of the context. Each group is a subtree, whose size the alphabet
+groups them by the last two bytes of the context. These make a subtree, whose size the alphabet
 bounds however large the corpus is. Only the two top levels, at most 65,535 nodes, are collected.
 """
 
@@ -33,7 +33,7 @@ _SPLIT_DEPTH = 2
 _MAX_DEPTH = 7
 _COUNT = np.dtype([("gram", "u8"), ("count", "u4")])
 _ROOT_FIELDS = "last_byte", "decision", "zeros", "ones", "evidence"
-_SUBTREE = """grams binary, chances binary,
+_SUBTREES = """grams binary, chances binary,
     root array<struct<last_byte: int, decision: int, zeros: long, ones: long, evidence: double>>"""
 
 
@@ -52,9 +52,9 @@ def fit(texts: DataFrame, depth: int, size: int) -> exchange.Inquiry:
     counts = tasks.map_groups(partial_counts, "bucket", _add_counts, "gram long, count long")
 
     subtree = F.shiftrightunsigned("gram", 8 * (depth - _SPLIT_DEPTH)) % 256**_SPLIT_DEPTH
-    weigh = partial(_weigh_subtree, depth=depth)
+    grouped = counts.withColumn("group", F.pmod(F.xxhash64(subtree), F.lit(buckets)))
     subtrees, model = tasks.store_measuring(
-        tasks.map_groups(counts.withColumn("subtree", subtree), "subtree", weigh, _SUBTREE),
+        tasks.map_groups(grouped, "group", partial(_weigh_subtrees, depth=depth), _SUBTREES),
         "subtrees",
         bytes=sum_or_zero(F.length("grams")),
     )
@@ -140,8 +140,8 @@ def _log_gamma(values: np.ndarray) -> np.ndarray:
     return np.fromiter(map(math.lgamma, distinct.tolist()), float, len(distinct))[places]
 
 
-def _weigh_subtree(counted: pa.Table, depth: int) -> tasks.Columns:
-    """Go from the leaves up; return the subtree's root and each gram's eight chances there."""
+def _weigh_subtrees(counted: pa.Table, depth: int) -> tasks.Columns:
+    """Go up some whole subtrees; return their roots, and each gram's eight chances at its root."""
     counted = counted.sort_by("gram")
     grams, counts = counted["gram"].to_numpy().view(np.uint64), counted["count"].to_numpy()
     contexts = low_bytes(grams, depth)
