@@ -6,7 +6,8 @@ import importlib.util
 import pytest
 
 from martwright.cli import jobs
-from tests.support import assert_same_table, physical_plan, run_duckdb
+from tests.events import recorded
+from tests.support import assert_same_table, run_duckdb
 
 LOAD_STAMPS = {"course_review_mart": "c_changed_dttm", "wide_feature_mart_staged": "t_changed_dttm"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -19,15 +20,20 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+def run_checking_plans(spark, name: str, data_dir: str):
+    """The job's result. No statement on the way, in a load or a stream, may be unscalable."""
+    with recorded(spark) as work:
+        result = jobs()[name](spark, data_dir).toArrow()
+    assert work.operators
+    assert not [used for used in work.operators for bad in UNSCALABLE_OPERATORS if bad in used]
+    return result
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in jobs() if statement_of(name)])
 def test_query_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    result = jobs()[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-
-    actual = result.toArrow()
+    actual = run_checking_plans(spark, name, data_dir)
     if stamp := LOAD_STAMPS.get(name):
         assert actual[stamp].null_count == 0
         assert len(actual[stamp].unique()) <= 1
@@ -38,4 +44,4 @@ def test_query_matches_its_sql(spark, request, name, folder):
 @pytest.mark.parametrize("name", [name for name in jobs() if not statement_of(name)])
 def test_inexact_query_accepts_empty_tables(spark, empty_dir, name):
     always_present = {"feature_partition_stats": 1, "review_column_stats": 18}
-    assert len(jobs()[name](spark, empty_dir).collect()) == always_present.get(name, 0)
+    assert len(run_checking_plans(spark, name, empty_dir)) == always_present.get(name, 0)
