@@ -7,7 +7,6 @@ one iteration. The edges of a hub are salted wherever they are joined on the hub
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,12 +14,11 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, sum_or_zero
 from martwright.operators.skew import HotKeys, salted_join
-from martwright.session import scoped_settings, shuffle_partitions
+from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize, materialize_measuring
 
-# Up to this many edges, a graph's steps cost scheduling rather than work.
-_SMALL_GRAPH = 1_000_000
-_EDGES_PER_TASK = 20_000
+# Moves settle within a handful; this only keeps a graph on which they do not from running forever.
+MAX_MOVES = 100
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -42,20 +40,7 @@ class _Graph:
     @classmethod
     def store(cls, edges: DataFrame) -> _Graph:
         stored, figures = materialize_measuring(edges, "edges", rows=F.count("*"))
-        size = figures["rows"]
-        hubs = HotKeys.of(stored, ["src"]) if size > _EDGES_PER_TASK else HotKeys(["src"])
-        return cls(stored, size, hubs)
-
-    def sized_session(self) -> AbstractContextManager:
-        """Plan the steps on a small graph once and for few tasks; leave a large one's alone."""
-        spark = self.edges.sparkSession
-        tasks = min(self.size // _EDGES_PER_TASK + 1, shuffle_partitions(spark))
-        fixed_plans = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": str(tasks),
-        }
-        return scoped_settings(spark, fixed_plans if self.size <= _SMALL_GRAPH else {})
+        return cls(stored, figures["rows"], HotKeys.of(stored, ["src"]))
 
     def look_up(
         self, rows: DataFrame, column: str, values: DataFrame, how: str = "inner"
@@ -80,9 +65,7 @@ def _final_groups(levels: Sequence[tuple[_Graph, DataFrame]]) -> DataFrame:
         above = labels.select("node", F.col("label").alias("final"))
         followed = graph.look_up(own.select("node", "label"), "label", above, "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
-    whole_graph, _ = levels[0]
-    with whole_graph.sized_session():
-        labels = materialize(labels.select("node", "label"), "groups")
+    labels = materialize(labels.select("node", "label"), "groups")
     groups = labels.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -104,10 +87,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             for end in ("src", "dst")
         )
         chosen = graph.edges.groupBy("src").agg(F.min(F.least(own, other))["node"].alias("label"))
-        with graph.sized_session():
-            labels = materialize(chosen.withColumnRenamed("src", "node"), "merges")
-            levels.append((graph, labels))
-            graph = _Graph.store(graph.relabelled(labels).where("src <> dst").distinct())
+        labels = materialize(chosen.withColumnRenamed("src", "node"), "merges")
+        levels.append((graph, labels))
+        graph = _Graph.store(graph.relabelled(labels).where("src <> dst").distinct())
     return _final_groups(levels)
 
 
@@ -121,11 +103,6 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = graph.edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     if not graph.size:
         return ends.withColumn("score", F.lit(0.0))
-    with graph.sized_session():
-        return _iterate_scores(graph, ends, iterations, damping)
-
-
-def _iterate_scores(graph: _Graph, ends: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges, hubs = graph.edges, graph.hubs
     nodes, figures = materialize_measuring(ends, "nodes", rows=F.count("*"))
     node_count = figures["rows"]
@@ -159,27 +136,25 @@ def _iterate_scores(graph: _Graph, ends: DataFrame, iterations: int, damping: fl
     return scores
 
 
-def communities(links: DataFrame, min_gain: float = 0.01, max_levels: int = 12) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each linked ``node`` with the ``group_id`` and ``group_size`` of its densely knit circle.
 
     ``links`` holds every edge in both directions, with a positive ``weight``. This is a parallel
-    form of the Louvain method (Blondel et al., 2008). Twice, all nodes move to the neighbouring
-    group that raises modularity most. Then each group becomes one node of a smaller graph, until a
-    level adds less than ``min_gain``. Modularity discounts what a group's sheer volume would
-    explain, so a hub does not pull everyone together.
+    form of the Louvain method (Blondel et al., 2008). All nodes move to the neighbouring group
+    that raises modularity most, until a move adds less than ``min_gain``. Then each group becomes
+    one node of a smaller graph, until a whole level adds less than that. Modularity discounts what
+    a group's sheer volume would explain, so a hub does not pull everyone together.
     """
     # Through a loop of its own, each node finds its present group among those of its neighbours.
     loop = F.struct(F.col("src").alias("dst"), F.lit(0).alias("weight"))
     graph = _store_summed(links.select("src", F.inline(F.array(F.struct("dst", "weight"), loop))))
     levels = []
     while True:
-        with graph.sized_session():
-            members, gain = _regroup(graph, min_gain)
-            levels.append((graph, members))
-            if gain < min_gain or len(levels) == max_levels:
-                break
-            graph = _store_summed(graph.relabelled(members))
-    return _final_groups(levels)
+        members, gain = _regroup(graph, min_gain)
+        levels.append((graph, members))
+        if gain < min_gain:
+            return _final_groups(levels)
+        graph = _store_summed(graph.relabelled(members))
 
 
 def _store_summed(edges: DataFrame) -> _Graph:
@@ -187,20 +162,20 @@ def _store_summed(edges: DataFrame) -> _Graph:
 
 
 def _regroup(graph: _Graph, min_gain: float) -> tuple[DataFrame, float]:
-    """Start with every node alone and move them up to twice; return their labels and the gain."""
+    """Start with every node alone and move them until they settle; return labels and gain."""
     strengths, whole = materialize_measuring(
         graph.edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")),
         "strengths",
-        volume=F.sum("strength"),
+        volume=sum_or_zero("strength"),
     )
     members, gain = strengths.withColumn("label", F.col("node")), 0.0
-    for _ in range(2 if graph.size else 0):
+    for _ in range(MAX_MOVES):
         moved = _move_to_best_group(graph, members, whole["volume"])
         members, step = materialize_measuring(moved, "circles", gain=sum_or_zero("gain"))
         gain += step["gain"]
         if step["gain"] < min_gain:
-            break
-    return members, gain
+            return members, gain
+    raise RuntimeError(f"the communities have not settled after {MAX_MOVES} moves")
 
 
 def _move_to_best_group(graph: _Graph, members: DataFrame, total_volume: float) -> DataFrame:

@@ -7,16 +7,19 @@ that shares nothing else can reach a top list only from the first few places, an
 looked at.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import ColumnLike
 from martwright.operators.ranking import count_within, top_k
 from martwright.operators.skew import HotKeys, salted_join
 from martwright.sources.scratch import materialize, materialize_measuring
 
 HUB_DEGREE = 256
 
-# A node linked to at most this many hubs goes on the list of every subset of them.
+# A node goes on the list of every subset of this many of its hubs, the largest ones.
 _FEW_HUBS = 6
 
 # Places are generated in blocks, so that no array is as long as a hub's neighbourhood.
@@ -39,38 +42,59 @@ def two_step_paths(links: DataFrame) -> DataFrame:
     )
 
 
-def first_of_list(
-    askers: DataFrame, listed: DataFrame, keys: list[str], hot: HotKeys | None = None
-) -> DataFrame:
-    """Join each asker to the first ``need`` entries, by ``place``, of the list that it names."""
+def first_of_list(askers: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each asker to the first ``need`` entries, by ``place``, of the list that it names.
+
+    Only the places that many ask for are salted, so the rest of a long list is never copied.
+    """
     starts = F.sequence(F.lit(1), "need", F.lit(_PLACES_PER_BLOCK))
     block = F.sequence("place", F.least("need", F.col("place") + _PLACES_PER_BLOCK - 1))
     wanted = askers.withColumn("place", F.explode(starts)).withColumn("place", F.explode(block))
-    return salted_join(wanted, listed, [*keys, "place"], spread_by=askers.columns, hot=hot)
+    return salted_join(wanted, listed, [*keys, "place"], spread_by=askers.columns)
 
 
-def _common_hubs(askers: DataFrame) -> DataFrame:
-    """Each asker with every set of its ``hubs`` that it may have in ``common`` with another.
+def split_at_hubs(links: DataFrame, hub_degree: int, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The links from ordinary nodes, and each ``src`` next to a hub with all its ``hubs``.
 
-    For an asker with too many hubs to list all subsets, these are its actual intersections.
+    A hub has more than ``hub_degree`` links. It is listed as a struct of its ``degree`` and its
+    id, the largest first.
     """
-    count = F.size("hubs")
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), count).cast("int") - 1)
-    subset = F.filter("hubs", lambda _, index: F.getbit("mask", index) == 1)
-    few = askers.where(count <= _FEW_HUBS).withColumn("mask", F.explode(masks))
+    degrees = links.groupBy("src").agg(F.count("*").alias("degree"))
+    hubs = materialize(degrees.where(F.col("degree") > hub_degree), "hubs")
+    marked = salted_join(links, hubs, ["src"], "left", spread_by=["dst"], hot=hot)
+    listed = F.sort_array(F.collect_list(F.struct("degree", F.col("src").alias("hub"))), asc=False)
+    own_hubs = marked.dropna(subset=["degree"]).groupBy("dst").agg(listed).toDF("src", "hubs")
+    return marked.where(F.col("degree").isNull()).drop("degree"), own_hubs
+
 
-    def by_hub(rows: DataFrame) -> DataFrame:
-        return rows.select("hubs").distinct().withColumn("hub", F.explode("hubs"))
+def hub_lists(members: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+    """Put each member on the list of every set of its ``hubs`` that it has in ``common`` with another.
 
-    many = askers.where(count > _FEW_HUBS)
-    others = by_hub(askers).withColumnRenamed("hubs", "others")
+    Returns stored rows with the member's ``place`` in that order and the list's ``size``. The sets
+    are all subsets of a member's few largest hubs, and its actual intersections with those who
+    share one of its smaller hubs. So hubs that everyone knows never pair anyone up.
+    """
+    largest = F.slice("hubs", 1, _FEW_HUBS)
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(largest)).cast("int") - 1)
+    subset = F.filter(largest, lambda _, index: F.getbit("mask", index) == 1)
+    subsets = members.withColumn("mask", F.explode(masks)).withColumn("common", subset).drop("mask")
+
+    many = members.where(F.size("hubs") > _FEW_HUBS)
+    smaller = F.explode(F.array_except("hubs", largest))
+    by_smaller_hub = many.select("hubs").distinct().withColumn("hub", smaller)
+    others = members.select(F.col("hubs").alias("others")).distinct()
+    by_any_hub = others.withColumn("hub", F.explode("others"))
     intersections = (
-        salted_join(others, by_hub(many), ["hub"], spread_by=["others"])
+        salted_join(by_any_hub, by_smaller_hub, ["hub"], spread_by=["others"])
         .select("hubs", F.array_intersect("hubs", "others").alias("common"))
         .distinct()
     )
-    subsets = few.withColumn("common", subset).drop("mask")
-    return subsets.unionByName(salted_join(many, intersections, ["hubs"], spread_by=["src"]))
+    entries = subsets.unionByName(salted_join(many, intersections, ["hubs"], spread_by=["src"]))
+    everyone = F.lit(True)
+    placed = count_within(
+        entries.drop("hubs"), ["common"], order, {"place": everyone}, {"size": everyone}
+    )
+    return materialize(placed, "lists")
 
 
 def _through_hubs(askers: DataFrame) -> DataFrame:
@@ -78,12 +102,7 @@ def _through_hubs(askers: DataFrame) -> DataFrame:
 
     If one list alone meets an asker's need, no list of fewer hubs can offer anyone better.
     """
-    everyone = F.lit(True)
-    entries = _common_hubs(askers).drop("hubs")
-    lists = materialize(
-        count_within(entries, ["common"], ["src"], {"place": everyone}, {"size": everyone}), "lists"
-    )
-    via_hubs = F.size("common")
+    lists, via_hubs = hub_lists(askers, ["src"]), F.size("common")
     enough = lists.where("size >= need").groupBy("src").agg(F.max(via_hubs).alias("enough"))
     marked = salted_join(lists, enough, ["src"], "left", spread_by=["common"])
     useful = marked.where(via_hubs >= F.coalesce("enough", F.lit(0)))
@@ -91,42 +110,22 @@ def _through_hubs(askers: DataFrame) -> DataFrame:
         useful.select("src", "common", F.least("need", "size").alias("need")),
         lists.select("common", "place", F.col("src").alias("dst")),
         ["common"],
-        HotKeys.of(lists, ["common"]),
     )
     return found.select("src", "dst", via_hubs.alias("via_hubs"))
 
 
-def _candidates_around_hubs(
-    links: DataFrame, excluded: DataFrame, hubs: DataFrame, k: int
-) -> DataFrame:
-    """Rows of ``src``, ``dst``, ``via_others`` and ``via_hubs`` that cover every top-k pair."""
-    hot = HotKeys.of(links, ["src"])
-    marked = salted_join(links, hubs, ["src"], "left", spread_by=["dst"], hot=hot)
-    own_hubs = (
-        marked.dropna(subset=["count"])
-        .groupBy("dst")
-        .agg(F.sort_array(F.collect_list("src")).alias("hubs"))
-        .withColumnRenamed("dst", "src")
-    )
-    # A list may start with the asker itself and with everyone who is excluded for it.
-    needs = excluded.groupBy("src").agg((F.count("*") + k + 1).alias("need"))
-    askers = materialize(own_hubs.join(needs, "src", "left").fillna(k + 1, "need"), "askers")
-
-    ordinary_links = salted_join(
-        marked.where(F.col("count").isNull()).drop("count"),
-        askers.select(F.col("src").alias("dst"), "hubs"),
-        ["dst"],
-        "left",
-        spread_by=["src"],
-        hot=hot.renamed("dst"),
+def _through_others(ordinary_links: DataFrame, askers: DataFrame, hot: HotKeys) -> DataFrame:
+    """A row for each path through an ordinary node, with the hubs that its two ends share."""
+    own_hubs = askers.select(F.col("src").alias("dst"), "hubs")
+    with_hubs = salted_join(
+        ordinary_links, own_hubs, ["dst"], "left", spread_by=["src"], hot=hot.renamed("dst")
     )
-    paths = two_step_paths(ordinary_links).select(
+    return two_step_paths(with_hubs).select(
         F.col("one.dst").alias("src"),
         "other.dst",
         F.lit(1).alias("via_others"),
         F.array_size(F.array_intersect("one.hubs", "other.hubs")).alias("via_hubs"),
     )
-    return paths.unionByName(_through_hubs(askers), allowMissingColumns=True).fillna(0)
 
 
 def most_shared_neighbours(
@@ -139,14 +138,17 @@ def most_shared_neighbours(
     the work is done, never the result.
     """
     links, excluded = links.select("src", "dst"), excluded.select("src", "dst")
-    large = links.groupBy("src").count().where(F.col("count") > hub_degree)
-    hubs, figures = materialize_measuring(large, "hubs", rows=F.count("*"))
+    hot = HotKeys.of(links, ["src"])
+    ordinary_links, own_hubs = split_at_hubs(links, hub_degree, hot)
+    # A list may start with the asker itself and with everyone who is excluded for it.
+    needs = excluded.groupBy("src").agg((F.count("*") + k + 1).alias("need"))
+    askers, figures = materialize_measuring(
+        own_hubs.join(needs, "src", "left").fillna(k + 1, "need"), "askers", rows=F.count("*")
+    )
+    candidates = _through_others(ordinary_links, askers, hot)
     if figures["rows"]:
-        candidates = _candidates_around_hubs(links, excluded, hubs, k).where("src <> dst")
-        shared = F.sum("via_others") + F.max("via_hubs")
-    else:
-        candidates = two_step_paths(links).select(F.col("one.dst").alias("src"), "other.dst")
-        shared = F.count("*")
-    scored = candidates.groupBy("src", "dst").agg(shared.alias("shared"))
+        candidates = candidates.unionByName(_through_hubs(askers), allowMissingColumns=True)
+    shared = (F.sum("via_others") + F.max("via_hubs")).alias("shared")
+    scored = candidates.fillna(0).where("src <> dst").groupBy("src", "dst").agg(shared)
     allowed = scored.join(excluded, ["src", "dst"], "left_anti")
     return top_k(allowed, ["src"], [F.desc("shared"), "dst"], k)

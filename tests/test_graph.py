@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import graph
-from martwright.operators.neighbours import first_of_list, most_shared_neighbours
+from martwright.operators.neighbours import first_of_list, hub_lists, most_shared_neighbours
 from martwright.plans.contacts.queries import contact_communities
+from tests.events import recorded
 from tests.support import rows_of, run_duckdb
 
 
@@ -168,3 +169,36 @@ def test_two_hubs_linked_to_everyone_do_not_pair_everyone(spark):
         (40_000, 1, 2),
         (40_000, 2, 2),
     ]
+
+
+def test_ten_times_the_contacts_of_a_hub_shuffle_ten_times_the_rows(spark, as_if_large):
+    def shuffled_rows(contacts: int) -> int:
+        links = graph.both_directions(star(spark, contacts))
+        with recorded(spark) as work:
+            assert most_shared_neighbours(links, links, 1).count() == contacts
+        return work.shuffled_rows
+
+    assert shuffled_rows(40_000) < 11 * shuffled_rows(4_000)
+
+
+def test_many_different_sets_of_many_hubs_are_not_paired_by_a_common_one(spark, as_if_large):
+    rng, count = random.Random(5), 1_500
+    everywhere = [(count, -hub) for hub in range(1, 4)]
+    rows = [
+        (node, everywhere + sorted(((3, hub) for hub in rng.sample(range(count), 5)), reverse=True))
+        for node in range(count)
+    ]
+    members = spark.createDataFrame(rows, "src long, hubs array<struct<degree: long, hub: long>>")
+    with recorded(spark) as work:
+        lists = hub_lists(members, ["src"])
+    assert max(work.rows_out("Join")) < count**2 / 10
+
+    listed = {(node, frozenset(hubs)) for node, hubs in rows_of(lists.where("src < 60"), "src", "common")}
+    shared = {(node, frozenset(own) & frozenset(other)) for node, own in rows[:60] for _, other in rows}
+    assert shared <= listed
+
+
+def test_communities_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_MOVES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        graph.communities(undirected(spark, [(1, 2), (3, 4)]))
