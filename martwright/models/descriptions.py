@@ -24,8 +24,7 @@ class Style:
 
     quotes: int = 3
     tags: int = 3
-    keywords: int = 30
-    quote_chars: range = range(20, 201)
+    quote_chars: int = 200
     score_phrase: str = "Средняя оценка: %s из 5."
     praise_phrase: str = "Хвалят: %s."
     criticism_phrase: str = "Критикуют: %s."
@@ -40,40 +39,40 @@ def _in_rank_order(value: str, where: Column | None = None) -> Column:
     return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))[value]
 
 
-def _keywords(reviews: DataFrame, review_count: int, style: Style) -> DataFrame:
-    """Each course's ``weights`` of the words that many of its reviews use and few others do."""
+def _word_weights(reviews: DataFrame, review_count: int) -> DataFrame:
+    """Every word of a course with a ``weight``: high if many of its reviews use it and few others."""
     used = reviews.select(*COURSE, F.explode(F.array_distinct(words("comment"))).alias("word"))
     in_course = materialize(used.groupBy(*COURSE, "word").count(), "course-words")
     overall = in_course.groupBy("word").agg(F.sum("count").alias("overall"))
     weight = F.col("count") * F.log((review_count + 1) / F.col("overall"))
-    compared = salted_join(in_course, overall, ["word"], spread_by=COURSE)
-    weighted = compared.withColumn("weight", weight)
-    return (
-        top_k(weighted, COURSE, [F.desc("weight"), "word"], style.keywords)
-        .groupBy(COURSE)
-        .agg(_in_rank_order("word").alias("keywords"), _in_rank_order("weight").alias("weights"))
-        .withColumn("weights", F.map_from_arrays("keywords", "weights"))
+    # A decimal sum does not depend on the order of its terms, so ties stay ties.
+    return salted_join(in_course, overall, ["word"], spread_by=COURSE).select(
+        *COURSE, "word", weight.cast("decimal(18,4)").alias("weight")
     )
 
 
-def _quotes(reviews: DataFrame, keywords: DataFrame, style: Style) -> DataFrame:
-    """Each course's different whole sentences that are densest in keywords, one per review."""
-
-    def rated(sentence: Column) -> Column:
-        found = F.array_intersect("keywords", words(sentence))
-        weight = F.aggregate(found, F.lit(0.0), lambda total, word: total + F.col("weights")[word])
-        density = weight / F.sqrt(F.char_length(sentence))
-        return F.struct(density.alias("density"), F.rtrim(sentence).alias("quote"))
+def _quotes(reviews: DataFrame, weights: DataFrame, style: Style) -> DataFrame:
+    """Each course's different sentences that are densest in weighty words, one per review.
 
-    def fits(sentence: Column) -> Column:
-        return F.char_length(sentence).between(style.quote_chars[0], style.quote_chars[-1])
-
-    best = F.array_max(F.transform(F.filter(sentences("comment"), fits), rated))
+    Every sentence is scored on all its words. Only the quote is cut, at the end of a word.
+    """
+    place = ["response_id", "number"]
+    split = F.posexplode(sentences("comment")).alias("number", "sentence")
+    numbered = reviews.select(*COURSE, "response_id", split)
+    used = numbered.withColumn("chars", F.char_length("sentence")).select(
+        *COURSE, *place, "chars", F.explode(F.array_distinct(words("sentence"))).alias("word")
+    )
+    rated = (
+        salted_join(used, weights, [*COURSE, "word"], spread_by=place)
+        .groupBy(*place, "chars")
+        .agg((F.sum("weight") / F.sqrt("chars")).alias("density"))
+    )
+    best = top_k(rated, ["response_id"], [F.desc("density"), "number"], 1)
+    longest = style.quote_chars
+    quote = F.regexp_extract("sentence", rf"(?s)\A(.{{1,{longest}}}(?!\S)|.{{{longest}}})", 1)
     offered = (
-        salted_join(reviews, keywords, COURSE, spread_by=["response_id"])
-        .select(*COURSE, "response_id", F.inline(F.array(best)))
-        .dropna(subset=["quote"])
-        .groupBy(*COURSE, "quote")
+        numbered.join(best, place)
+        .groupBy(*COURSE, F.rtrim(quote).alias("quote"))
         .agg(F.max("density").alias("density"), F.max("response_id").alias("response_id"))
     )
     return (
@@ -108,7 +107,7 @@ def write_descriptions(
         F.count("*").alias("review_count"),
         F.avg(valid_score("general_impression")).alias("mean_impression"),
     )
-    quotes = _quotes(reviews, _keywords(reviews, totals["rows"], style), style)
+    quotes = _quotes(reviews, _word_weights(reviews, totals["rows"]), style)
     parts = F.array(
         _phrase("%s.", F.col("object_name")),
         _phrase(style.score_phrase, F.format_number("mean_impression", 1)),

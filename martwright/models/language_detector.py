@@ -16,6 +16,7 @@ from martwright.functions.columns import is_true
 from martwright.functions.text import character_grams, words
 from martwright.functions.times import time_literal
 from martwright.plans.resumes.language import VERSION, full_text
+from martwright.sources.scratch import materialize
 
 HASHED_GRAMS = 1 << 16
 
@@ -60,7 +61,7 @@ def flag_foreign(resumes: DataFrame, trained_before: date, home: str = "ru") ->
         (is_early & F.col("checked_lang").isNotNull()).alias("is_training"),
         full_text().alias("text"),
     )
-    labelled = texts.where("is_training").distinct()
+    labelled = materialize(texts.where("is_training").distinct(), "examples")
     is_foreign = is_true(F.col("predicted_lang") != home).alias("is_foreign")
     predicted = predict_language(texts, F.col("text"), labelled, "checked_lang")
     return predicted.select(*VERSION, "is_training", "predicted_lang", is_foreign).distinct()

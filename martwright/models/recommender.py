@@ -5,6 +5,9 @@ being widely contacted. Their weights are learned by replaying history: the sign
 some weeks earlier are fitted to the contacts that were made since.
 """
 
+from __future__ import annotations
+
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,21 +17,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import time_literal
+from martwright.models.fitting import fit_to_convergence
 from martwright.operators.graph import both_directions
-from martwright.operators.neighbours import HUB_DEGREE, first_of_list, two_step_paths
+from martwright.operators.neighbours import (
+    HUB_DEGREE,
+    first_of_list,
+    hub_lists,
+    split_at_hubs,
+    two_step_paths,
+)
 from martwright.operators.ranking import number_rows, top_k
 from martwright.operators.skew import HotKeys, salted_join
 from martwright.plans.contacts.log import complete_rows, is_between_colleagues
 from martwright.sources.scratch import materialize, materialize_measuring
 
 _EDGE = ["src", "dst"]
-_MIN_EXAMPLES = 20
-_SIGNAL_STEPS = 20
+# Each contact that was made is compared with this many employees drawn at random.
+_CONTROLS_PER_CONTACT = 50
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Weights:
-    """What each signal adds to a score. The defaults serve when history is too short to learn."""
+    """What each signal adds to a score. The defaults serve only where nothing can be fitted."""
 
     common: float = 1.0
     contacted_them: float = 1.0
@@ -48,61 +60,112 @@ def _signals() -> list[Column]:
     return [F.log1p("common"), F.col("contacted_them").cast("double"), F.log1p("admirers")]
 
 
+def _evidence(degree: Column) -> Column:
+    """An acquaintance in common counts the less the more people they know, but always counts.
+
+    It is given in millionths. A sum of integers does not depend on its order, so ties stay ties.
+    """
+    return F.floor(1e6 / F.log1p(degree))
+
+
 @dataclass(frozen=True)
 class _Network:
-    """Who had contacted whom at some time: one ``src``, ``dst`` row per directed pair."""
+    """Who had contacted whom at some time.
+
+    ``edges`` has a ``src`` and ``dst`` per directed pair. ``people`` has everyone (``src``) with
+    their ``admirers``, their ``place`` by that number, and their ``hubs``.
+    """
 
     edges: DataFrame
+    ordinary_links: DataFrame
+    people: DataFrame
+    size: int
     hot: HotKeys
-    hub_degree: int
 
-    def popularity(self) -> DataFrame:
-        """Every employee (``dst``) with the number of ``admirers`` who contacted them."""
-        ends = self.edges.select(F.posexplode(F.array(*_EDGE)).alias("is_target", "dst"))
-        return ends.groupBy("dst").agg(F.sum("is_target").alias("admirers"))
+    @classmethod
+    def of(cls, edges: DataFrame, hot: HotKeys, hub_degree: int) -> _Network:
+        links = materialize(both_directions(edges).distinct(), "links")
+        ordinary_links, own_hubs = split_at_hubs(links, hub_degree, hot)
+        ends = edges.select(F.posexplode(F.array(*_EDGE)).alias("is_target", "src"))
+        admired = ends.groupBy("src").agg(F.sum("is_target").alias("admirers"))
+        placed = number_rows(admired, [], [F.desc("admirers"), "src"], rank="place")
+        people, figures = materialize_measuring(
+            placed.join(own_hubs, "src", "left"), "people", rows=F.count("*")
+        )
+        return cls(edges, ordinary_links, people, figures["rows"], hot)
+
+    def by_popularity(self) -> DataFrame:
+        """Everyone as a ``dst`` with their ``place``."""
+        return self.people.select(F.col("src").alias("dst"), "place")
 
-    def candidates(self, more: DataFrame | None = None) -> DataFrame:
-        """The uncontacted pairs with a personal signal, and any ``more``, with all three signals.
+    def described(self, proposed: DataFrame) -> DataFrame:
+        """Uncontacted pairs with their exact signals, and whether each ``is_proposed``.
 
-        An acquaintance in common counts the less the more people they know, and for nothing from
-        ``hub_degree`` on. Leaving out the paths through hubs therefore changes no score.
+        Besides the proposed pairs, these are all that have a personal signal other than a hub.
         """
-        links = both_directions(self.edges).distinct()
-        hubs = links.groupBy("src").count().where(F.col("count") >= self.hub_degree)
-        ordinary = salted_join(links, hubs, ["src"], "left_anti", spread_by=["dst"], hot=self.hot)
-        # A decimal sum does not depend on the order of its terms, so ties stay ties.
-        evidence = F.log(self.hub_degree / F.col("degree")).cast("decimal(8,6)")
-        rows = two_step_paths(ordinary).select(
-            F.col("one.dst").alias("src"), "other.dst", evidence.alias("common")
+        paths = two_step_paths(self.ordinary_links).select(
+            F.col("one.dst").alias("src"), "other.dst", _evidence(F.col("degree")).alias("common")
         )
+        rows = proposed.withColumn("proposed", F.lit(1))
         incoming = self.edges.select("dst", "src").toDF(*_EDGE).withColumn("incoming", F.lit(1))
-        for part in (incoming, self.edges.withColumn("outgoing", F.lit(1)), more):
-            rows = rows if part is None else rows.unionByName(part, allowMissingColumns=True)
+        for part in (paths, incoming, self.edges.withColumn("outgoing", F.lit(1))):
+            rows = rows.unionByName(part, allowMissingColumns=True)
         pairs = (
             rows.groupBy(_EDGE)
             .agg(
-                F.coalesce(F.sum("common").cast("double"), F.lit(0.0)).alias("common"),
+                F.coalesce(F.sum("common"), F.lit(0)).alias("common"),
                 F.count("incoming").alias("contacted_them"),
                 F.count("outgoing").alias("contacted"),
+                (F.count("proposed") > 0).alias("is_proposed"),
             )
             .where("contacted = 0 AND src <> dst")
         )
-        hot = self.hot.renamed("dst")
-        return salted_join(pairs, self.popularity(), ["dst"], spread_by=["src"], hot=hot)
+        own = self.people.select("src", F.col("hubs").alias("own_hubs"))
+        other = self.people.select(F.col("src").alias("dst"), "hubs", "admirers")
+        pairs = salted_join(pairs, own, ["src"], spread_by=["dst"], hot=self.hot)
+        pairs = salted_join(pairs, other, ["dst"], spread_by=["src"], hot=self.hot.renamed("dst"))
+        through_hubs = F.aggregate(
+            F.array_intersect("own_hubs", "hubs"),
+            F.col("common"),
+            lambda so_far, hub: so_far + _evidence(hub["degree"]),
+        )
+        return pairs.withColumn("common", F.coalesce(through_hubs, "common") / 1e6)
+
+    def most_popular(self, askers: DataFrame) -> DataFrame:
+        """For each asker, the ``need`` most popular of all, and of those that share some hubs."""
+        members = self.people.dropna(subset=["hubs"]).select("src", "hubs", "admirers")
+        lists = hub_lists(members, [F.desc("admirers"), "src"])
+        needs = salted_join(lists, askers, ["src"], spread_by=["common"], hot=self.hot)
+        around_hubs = first_of_list(
+            needs.select("src", "common", F.least("need", "size").alias("need")),
+            lists.select("common", "place", F.col("src").alias("dst")),
+            ["common"],
+        )
+        anywhere = first_of_list(askers, self.by_popularity(), [])
+        return anywhere.select(_EDGE).union(around_hubs.select(_EDGE))
 
 
 def _learn_weights(earlier: _Network, made_since: DataFrame) -> Weights:
-    """Fit a logistic regression to the candidates, counted on a grid of their signals."""
-    outcomes = earlier.candidates().join(made_since.withColumn("made", F.lit(1.0)), _EDGE, "left")
-    grid = F.array(*(F.floor(signal * _SIGNAL_STEPS) / _SIGNAL_STEPS for signal in _signals()))
-    cells = outcomes.groupBy(grid.alias("signals"), F.coalesce("made", F.lit(0.0)).alias("label"))
-    examples, totals = materialize_measuring(
-        cells.count(), "examples", made=F.sum(F.col("count") * F.col("label")), all=F.sum("count")
+    """Fit a logistic regression that tells the contacts made from others that could have been."""
+    draws = made_since.withColumn("draw", F.explode(F.lit(list(range(_CONTROLS_PER_CONTACT)))))
+    place = F.pmod(F.xxhash64(*_EDGE, "draw"), F.lit(max(earlier.size, 1))) + 1
+    controls = draws.select("src", place.alias("place")).join(earlier.by_popularity(), "place")
+    outcomes = (
+        earlier.described(made_since.union(controls.select(_EDGE)))
+        .where("is_proposed")
+        .join(made_since.withColumn("made", F.lit(1.0)), _EDGE, "left")
+    )
+    label = F.coalesce("made", F.lit(0.0)).alias("label")
+    examples, found = materialize_measuring(
+        outcomes.groupBy(F.array(*_signals()).alias("signals"), label).count(),
+        "examples",
+        labels=F.collect_set("label"),
     )
-    if not totals["all"] or min(totals["made"], totals["all"] - totals["made"]) < _MIN_EXAMPLES:
+    if len(found["labels"]) < 2:
+        _log.warning("the replayed weeks lack new contacts or missed ones; using default weights")
         return Weights()
-    learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=20, tol=1e-4)
-    model = learner.fit(examples.withColumn("features", array_to_vector("signals")))
+    learner = LogisticRegression(weightCol="count", regParam=1e-4)
+    model = fit_to_convergence(learner, examples.withColumn("features", array_to_vector("signals")))
     # No signal may count against a colleague: the search below relies on that order.
     return Weights(*(max(round(float(weight), 2), 0.01) for weight in model.coefficients))
 
@@ -116,8 +179,10 @@ def recommend_colleagues(
 ) -> DataFrame:
     """The ``k`` best uncontacted colleagues of everyone who acted before ``trained_before``.
 
-    A colleague without a personal signal scores by popularity alone. So besides those with one, it
-    is enough to consider the most popular, as many as the employee knows plus ``k``.
+    Colleagues who have just the same hubs in common with an employee, or nothing, differ by
+    popularity alone. So besides those with another signal, it is enough to consider the most
+    popular of each kind, as many as the employee knows plus ``k``. Who counts as a hub,
+    ``hub_degree``, therefore changes how the work is done and never the result.
     """
     is_known = F.col("interaction_dttm") < time_literal(trained_before)
     first_contacts = materialize(
@@ -129,14 +194,12 @@ def recommend_colleagues(
     )
     is_old = F.col("first_dttm") < time_literal(trained_before - timedelta(weeks=replay_weeks))
     hot = HotKeys.of(both_directions(first_contacts), ["src"])
-    earlier = _Network(first_contacts.where(is_old).select(_EDGE), hot, hub_degree)
+    earlier = _Network.of(first_contacts.where(is_old).select(_EDGE), hot, hub_degree)
     weights = _learn_weights(earlier, first_contacts.where(~is_old).select(_EDGE))
 
-    now = _Network(first_contacts.select(_EDGE), hot, hub_degree)
-    by_popularity = number_rows(now.popularity(), [], [F.desc("admirers"), "dst"], rank="place")
+    now = _Network.of(first_contacts.select(_EDGE), hot, hub_degree)
     askers = now.edges.groupBy("src").agg((F.count("*") + k + 1).alias("need"))
-    popular = first_of_list(askers, by_popularity, []).select(_EDGE)
-    scored = now.candidates(popular).select(*_EDGE, weights.score().alias("score"))
+    scored = now.described(now.most_popular(askers)).select(*_EDGE, weights.score().alias("score"))
     best = top_k(scored, ["src"], [F.desc("score"), "dst"], k).join(askers, "src", "left_semi")
     return best.select("src", "rank", "dst", "score").toDF(
         "user_id", "recommendation_rank", "object_id", "score"

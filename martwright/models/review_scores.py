@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import is_true
 from martwright.functions.text import words
 from martwright.functions.times import time_literal
+from martwright.models.fitting import fit_to_convergence
 from martwright.plans.reviews.courses import HIGHEST_SCORE, LOWEST_SCORE, valid_score
 from martwright.plans.reviews.selection import STANDARD_POLICY, SelectionPolicy, usable_reviews
 from martwright.sources.scratch import materialize_measuring
@@ -44,9 +45,7 @@ def predict_impressions(
     rows, totals = materialize_measuring(described, "features", examples=F.count_if("is_training"))
     if not totals["examples"]:
         return rows.withColumn("predicted_score", F.lit(None).cast("double")).drop("features")
-    learner = LinearRegression(
-        labelCol="given_score", solver="l-bfgs", regParam=ridge, maxIter=20, tol=1e-4
-    )
+    learner = LinearRegression(labelCol="given_score", solver="l-bfgs", regParam=ridge, tol=1e-4)
     score = F.greatest(F.least("prediction", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
-    predicted = learner.fit(rows.where("is_training")).transform(rows)
+    predicted = fit_to_convergence(learner, rows.where("is_training")).transform(rows)
     return predicted.withColumn("predicted_score", score).drop("features", "prediction")

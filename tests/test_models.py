@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.models import continuation, language_detector, queries, recommender, review_scores
+from martwright.models.descriptions import write_descriptions
 from martwright.plans.activity.meetings import observed_weeks
 from martwright.plans.reviews.duckdb_sql import SELECTED_REVIEWS
 from martwright.sources.inputs import input_path, read_input
@@ -156,3 +157,30 @@ def test_descriptions_are_short_and_quote_only_selected_reviews(spark, request,
         for review_id, quote in zip(reversed(row.quoted_review_ids), quotes, strict=False):
             assert reviews.object_id[review_id] == row.course_id
             assert quote.partition("»")[0] in reviews.comment[review_id]
+
+
+def test_recommendations_do_not_depend_on_who_counts_as_a_hub(spark, sample_dir):
+    log = read_input(spark, sample_dir, "interactions")
+    few, some, none = (
+        rows_of(recommender.recommend_colleagues(log, CUTOFF, hub_degree=degree))
+        for degree in (8, 40, 10_000)
+    )
+    assert few == some == none
+
+
+def test_a_course_with_only_long_or_short_sentences_gets_a_quote(spark):
+    comments = ["очень полезный курс " * 40, "Хорошо. Ясно.", "я" * 500]
+    rows = [{"response_id": n, "object_id": n, "comment": text} for n, text in enumerate(comments)]
+    catalog = input_frame(spark, "course_catalog", [{"object_id": n} for n in range(3)])
+    written = write_descriptions(input_frame(spark, "course_reviews", rows), catalog)
+    assert rows_of(written, "quoted_review_ids", "description") == [
+        ([0], f"«{comments[0][:199]}»."),
+        ([1], "«Ясно»."),
+        ([2], f"«{'я' * 200}»."),
+    ]
+
+
+def test_a_learner_that_has_not_converged_is_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("martwright.models.fitting.MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        queries.review_impression_model(spark, sample_dir)
