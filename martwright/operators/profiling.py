@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from martwright.functions.columns import sum_or_zero
+from martwright.functions.columns import named, sum_or_zero
 
 # Sketch sizes. The standard error is 0.8% of a distinct count, and 0.1% of a quantile's rank.
 HLL_LOG_BUCKETS = 14
@@ -19,7 +19,8 @@ KLL_SIZE = 1000
 _TASKS_PER_SHARD = 256
 
 
-def _shard() -> Column:
+def task_shard() -> Column:
+    """Group by this first, so that a task merges the sketches of only a few hundred others."""
     return F.floor(F.spark_partition_id() / _TASKS_PER_SHARD)
 
 
@@ -56,22 +57,33 @@ def key_audit(tables: Mapping[str, DataFrame], keys: Sequence[str], base: str) -
 def column_stats(rows: DataFrame) -> DataFrame:
     """One row per column: exact counts and text lengths, and an estimate of its distinct values."""
 
-    def stats(field: StructField) -> Column:
+    def summary(field: StructField) -> Column:
         value = F.col(field.name)
         is_text = isinstance(field.dataType, StringType)
         length = F.char_length(value) if is_text else F.lit(None).cast("int")
         # Hashing first admits every type, and the empty string, which the sketch would skip.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_LOG_BUCKETS)
+        figures = named(values=F.count(value), longest=F.max(length), characters=F.sum(length))
+        return F.struct(*figures, sketch.alias("sketch")).alias(field.name)
+
+    def merged(name: str) -> Column:
+        own, row_count = F.col(name), sum_or_zero("_rows")
         return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_count"),
-            F.max(length).alias("max_length"),
-            F.avg(length).alias("avg_length"),
+            F.lit(name).alias("column_name"),
+            row_count.alias("row_count"),
+            (row_count - sum_or_zero(own["values"])).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(own["sketch"])).alias("distinct_count"),
+            F.max(own["longest"]).alias("max_length"),
+            F.try_divide(F.sum(own["characters"]), F.sum(own["values"])).alias("avg_length"),
         )
 
-    return rows.agg(F.array(*map(stats, rows.schema)).alias("columns")).select(F.inline("columns"))
+    return (
+        rows.withColumn("_shard", task_shard())
+        .groupBy("_shard")
+        .agg(F.count("*").alias("_rows"), *map(summary, rows.schema))
+        .agg(F.array(*map(merged, rows.columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
 
 
 def quantile_profile(
@@ -95,7 +107,7 @@ def quantile_profile(
 
     return (
         rows.selectExpr(f"`{by}`", *numbers)
-        .withColumn("_shard", _shard())
+        .withColumn("_shard", task_shard())
         .groupBy(by, "_shard")
         .agg(F.count("*").alias("row_count"), F.expr(f"array({summaries})").alias("summaries"))
         .select(by, "row_count", F.inline("summaries"))
@@ -121,7 +133,7 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01) -> Data
     tracked, reported = math.ceil(40 / min_share), math.ceil(2 / min_share)
     shards = (
         rows.dropna(subset=[column])
-        .select(F.col(column).alias("key"), _shard().alias("shard"))
+        .select(F.col(column).alias("key"), task_shard().alias("shard"))
         .groupBy("shard")
         .agg(
             F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),

@@ -12,6 +12,9 @@ from martwright.functions.columns import ColumnLike, as_flag
 from martwright.session import shuffle_partitions
 from martwright.sources.scratch import materialize
 
+# The tasks that merge a group's first rows before the last one does.
+MERGE_LANES = 256
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], k: int, rank: str = "rank"
@@ -20,7 +23,8 @@ def top_k(
 
     Spark plans this filter on a bare ``row_number`` as a group limit that runs before the shuffle,
     so each task passes on at most ``k`` rows of a group. It does so only up to a threshold; a
-    larger ``k`` gets a salted first pass instead.
+    larger ``k`` gets a salted first pass instead. What the tasks pass on is merged in two levels,
+    so no task reads ``k`` rows of a large group from each of the others.
     """
     spark = rows.sparkSession
 
@@ -30,6 +34,9 @@ def top_k(
 
     if k >= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(spark)))
+    if k > 1:
+        laned = rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        rows = first_rows(laned, *keys, "_lane").drop("_lane")
     return first_rows(rows, *keys)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import is_true
 from martwright.functions.weeks import DAYS_PER_WEEK, ReportingPeriod, add_weeks, sundays
 from martwright.operators.asof import as_of_join
-from martwright.operators.profiling import HLL_LOG_BUCKETS
+from martwright.operators.profiling import HLL_LOG_BUCKETS, task_shard
 from martwright.operators.ranking import top_k
 from martwright.operators.series import CARRY_WEEKS, ROLLING_WEEKS, history, to_weekly
 from martwright.operators.skew import HotKeys
@@ -62,8 +62,9 @@ def approximate_reach(interactions: DataFrame, run_date: date) -> DataFrame:
     """
     counted = {"users_4w": "user_id", "objects_4w": "object_id", "pairs_4w": F.xxhash64(*PAIR)}
     sketches = {name: F.hll_sketch_agg(value, HLL_LOG_BUCKETS) for name, value in counted.items()}
+    sharded = complete_rows(interactions).withColumn("shard", task_shard())
     return (
-        to_weekly(complete_rows(interactions), [], "interaction_dttm", **sketches)
+        to_weekly(sharded, ["shard"], "interaction_dttm", **sketches)
         .withColumn("report_dt", _spans_containing_week(run_date))
         .groupBy("report_dt")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))

@@ -82,8 +82,9 @@ def written_before(reviews: DataFrame, run_date: date) -> DataFrame:
 
 
 def newest_meaningful(usable: DataFrame, count: int) -> DataFrame:
-    """Each course's newest meaningful reviews, numbered in ``rn_2``."""
-    return top_k(usable.where("is_meaningful"), COURSE, newest_first(), count, rank="rn_2")
+    """The ids and times of each course's newest meaningful reviews, numbered in ``rn_2``."""
+    narrow = usable.where("is_meaningful").select(*COURSE, "response_id", "review_dttm")
+    return top_k(narrow, COURSE, newest_first(), count, rank="rn_2")
 
 
 def course_rules(usable: DataFrame, run_date: date, policy: SelectionPolicy) -> DataFrame:
@@ -92,9 +93,8 @@ def course_rules(usable: DataFrame, run_date: date, policy: SelectionPolicy) ->
     The recent reviews are the newest ones, so all three rules can be decided from the top of each
     course's list. Only ids and times are shuffled for it.
     """
-    narrow = usable.select(*COURSE, "response_id", "review_dttm", "is_meaningful")
     return (
-        newest_meaningful(narrow, max(policy.cap, policy.min_reviews))
+        newest_meaningful(usable, max(policy.cap, policy.min_reviews))
         .groupBy(*COURSE)
         .agg(
             F.count("*").alias("seen"),
@@ -169,4 +169,5 @@ def latest_reviews(reviews: DataFrame, policy: SelectionPolicy = STANDARD_POLICY
     """The cap alone: the newest meaningful reviews, and all short ones with an ``rn_2`` of 0."""
     usable = usable_reviews(reviews, policy)
     short = usable.where(~F.col("is_meaningful")).withColumn("rn_2", F.lit(0).cast("bigint"))
-    return newest_meaningful(usable, policy.cap).unionByName(short)
+    ranks = newest_meaningful(usable, policy.cap).select("response_id", "rn_2")
+    return usable.where("is_meaningful").join(ranks, "response_id").unionByName(short)

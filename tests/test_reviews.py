@@ -8,6 +8,7 @@ from martwright.plans.reviews import coverage, mart, queries, selection, stages
 from martwright.plans.reviews.selection import SelectionPolicy
 from martwright.sources.inputs import read_inputs
 from martwright.sources.tables import Table
+from tests.events import nodes, recorded
 from tests.support import Stopped, describe, input_frame, rows_of, stop_after, write_inputs
 
 RUN_DATE = date(2025, 11, 3)
@@ -109,3 +110,15 @@ def test_a_missing_source_leaves_the_mart_alone(spark, catalog, database, tmp_pa
     with pytest.raises(FileNotFoundError, match="course_catalog"):
         queries.course_review_monthly_refresh(spark, without_catalog, database=database)
     assert spark.table(target).count() == 10
+
+
+def test_the_cap_ranks_reviews_without_their_comments(spark, sample_dir, as_if_large):
+    with recorded(spark) as work:
+        queries.latest_reviews_per_course(spark, sample_dir).collect()
+    by_course = [
+        next(below for below in nodes(node) if below["nodeName"] == "Project")["simpleString"]
+        for plan in work.plans.values()
+        for node in nodes(plan)
+        if "Exchange hashpartitioning(object_id" in node["simpleString"]
+    ]
+    assert by_course and not any("comment" in columns for columns in by_course)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ranking import count_within, number_rows, top_k
 from martwright.operators.skew import HotKeys, salted_join
+from tests.events import recorded
 from tests.support import physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -78,3 +79,11 @@ def test_a_whole_table_is_numbered_without_a_single_task(skewed):
     numbered = number_rows(skewed, [], [F.desc("id")])
     assert "SinglePartition" not in physical_plan(numbered)
     assert rows_of(numbered, "id", "rank") == [(number, ROWS - number) for number in range(ROWS)]
+
+
+def test_no_task_merges_a_hot_groups_first_rows_from_all_splits(spark):
+    k, splits = 100, 64
+    rows = spark.range(0, 3 * k * splits, 1, splits).selectExpr("id", "id div 1000000 AS hot")
+    with recorded(spark) as work:
+        assert rows_of(top_k(rows, ["hot"], ["id"], k), "id") == [(one,) for one in range(k)]
+    assert max(work.per_task("Shuffle Read Metrics", "Total Records Read")) < k * splits / 3
