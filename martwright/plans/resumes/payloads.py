@@ -31,12 +31,15 @@ def _envelope(fields: Sequence[Field]) -> Column:
     """The payload parsed inside an object whose last member proves that all of it was JSON.
 
     Alone, the parser would ignore trailing text and return the first fields of a cut-off payload.
-    The id is read as a variant because a string field would accept a number as well.
+    What could follow a value inside an object cannot inside an array, so a payload that is valid
+    in both is exactly one value. The id is read as a variant because a string field would accept
+    a number as well.
     """
     members = ",".join(f"{name}:{'variant' if name == 'id' else kind}" for name, kind, _ in fields)
     wrapped = F.concat(F.lit('{"_resume":'), "payload", F.lit(',"_complete":true}'))
     schema = f"_resume struct<{members}>, _complete boolean, _mismatch string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
+    return F.from_json(F.when(is_one_value, wrapped), schema, _STRICT_JSON)
 
 
 def parse_downloads(downloads: DataFrame, fields: Sequence[Field] = RESUME_FIELDS) -> DataFrame:

@@ -72,7 +72,7 @@ def resume_store_upsert(
     if not table.is_loaded():
         store.seed_store(read_input(spark, data_dir, "resumes"), table)
     merged = store.merge_downloads(_downloads(spark, data_dir), table)
-    return flatten_jobs(merged.drop("download_id"))
+    return flatten_jobs(merged.drop("download_id", "shard"))
 
 
 def resume_triage(

@@ -18,7 +18,6 @@ from martwright.plans.resumes.payloads import TEXT_FIELDS, readable_resumes
 from martwright.plans.resumes.store import load_resumes
 from martwright.sources.layout import Field, Layout, names
 from martwright.sources.schemas import SEARCH_HITS
-from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
 
 HIT_COLUMNS = names(SEARCH_HITS)
@@ -48,7 +47,8 @@ class LanguageRule:
 
     def is_barred(self) -> Column:
         """Whether a row's vacancy bars English resumes. A null vacancy does not."""
-        return is_true(F.col("vacancy_code").isin(list(self.barred_codes)))
+        code = F.col("vacancy_code")
+        return code.isNotNull() & code.isin(list(self.barred_codes))
 
     def english_resumes(self, resumes: DataFrame) -> DataFrame:
         """Each ``resume_id`` with an English version, and its highest ``latin_share``."""
@@ -114,7 +114,7 @@ def filter_search_table(
     """
     search = load_search_hits(hits, target)
     english = rule.english_resumes(load_resumes(downloads, resume_target))
-    return search.reload(materialize(kept_hits(search.read(), english, rule), "kept-hits"))
+    return search.reload(kept_hits(valid_hits(hits), english, rule, HotKeys.of(hits, _RESUME)))
 
 
 def excluded_hits(

@@ -1,12 +1,13 @@
 """Tables of full resumes: every readable download, and the newest version of each resume."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.ranking import top_k
 from martwright.plans.resumes.payloads import is_readable, parse_downloads, readable_resumes
 from martwright.sources.layout import Field, Layout
 from martwright.sources.schemas import RESUME_DOWNLOADS, RESUME_FIELDS
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
 
 _DOWNLOAD_ID, _FETCHED_DTTM, _ = RESUME_DOWNLOADS
@@ -20,6 +21,9 @@ UNREADABLE_DOWNLOADS = Layout(
     (*RESUME_DOWNLOADS, Field("problem", "string", "Why the payload could not be read")),
 )
 
+# A merge rewrites only the shards that hold a changed resume. Existing stores depend on the value.
+STORE_SHARDS = 64
+
 RESUME_STORE = Layout(
     "The newest version of each resume",
     (
@@ -27,7 +31,9 @@ RESUME_STORE = Layout(
         Field("version_dttm", "timestamp_ntz", "When this version was saved or downloaded"),
         Field("action", "string", "What downloads did to the row: inserted, updated or unchanged"),
         _DOWNLOAD_ID._replace(comment="Download that brought this version, if any"),
+        Field("shard", "int", "Part of the store that the id belongs to"),
     ),
+    partition_by="shard",
 )
 
 
@@ -38,7 +44,8 @@ def load_resumes(downloads: DataFrame, target: str) -> DataFrame:
     ``read_landed_downloads``.
     """
     spark = downloads.sparkSession
-    parsed = parse_downloads(downloads)
+    only_if_unread = F.when(~is_readable(), F.col("payload"))
+    parsed = materialize(parse_downloads(downloads).withColumn("payload", only_if_unread), "parsed")
     unreadable = Table(spark, f"{target}_unreadable", UNREADABLE_DOWNLOADS)
     unreadable.quarantine(parsed.where(~is_readable()))
     resumes = Table(spark, target, DOWNLOADED_RESUMES)
@@ -51,6 +58,10 @@ def newest_downloads(resumes: DataFrame) -> DataFrame:
     return top_k(resumes, ["id"], [F.desc("fetched_dttm"), F.desc("download_id")], 1).drop("rank")
 
 
+def _shard() -> Column:
+    return F.pmod(F.hash("id"), F.lit(STORE_SHARDS))
+
+
 def seed_store(saved: DataFrame, store: Table) -> None:
     """Fill the store with the newest of each resume's saved versions."""
     newest = top_k(saved, ["id"], [F.desc("saved_dttm")], 1)
@@ -58,6 +69,7 @@ def seed_store(saved: DataFrame, store: Table) -> None:
         "version_dttm": F.col("saved_dttm"),
         "action": F.lit("unchanged"),
         "download_id": F.lit(None),
+        "shard": _shard(),
     }
     store.overwrite(newest.withColumns(origin))
 
@@ -78,5 +90,5 @@ def merge_downloads(downloads: DataFrame, store: Table) -> DataFrame:
         .where(held.isNull() | (version > held))
         .withColumn("action", F.when(held.isNull(), "inserted").otherwise("updated"))
     )
-    store.merge(winners, ["id"])
+    store.merge(winners.withColumn("shard", _shard()), ["id", "shard"])
     return store.read()

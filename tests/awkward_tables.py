@@ -17,6 +17,9 @@ UNREADABLE_PAYLOADS = {
     "": "empty",
     " \n": "empty",
     "<html>busy</html>": "not_json",
+    '{"id":"a"},"x":1': "not_json",
+    '{"id":"a"},"_complete":true} junk': "not_json",
+    '{"id":"a"}] junk': "not_json",
     '{"id": "r1", "title": "Cook"': "not_json",
     '{"id": "r1", "title": "Co': "not_json",
     '{"id": "r1", "experience": [{"position": "Cook"}': "not_json",

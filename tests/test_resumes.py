@@ -145,3 +145,13 @@ def test_a_huge_text_is_read_and_judged_to_its_end(spark):
     built = spark.range(1).select(F.col("id").alias("download_id"), title.alias("title"))
     downloads = materialize(built.select("download_id", payload.alias("payload")), "huge")
     assert rows_of(language.triage(downloads)) == [(0, "a", "english")]
+
+
+def test_one_changed_resume_rewrites_one_shard_of_the_store(spark, database):
+    saved = [{"id": str(number), "saved_dttm": NOON} for number in range(20)]
+    table = Table(spark, f"{database}.store", store.RESUME_STORE)
+    store.seed_store(input_frame(spark, "resumes", saved), table)
+    before = files_of(table.read())
+    merged = store.merge_downloads(downloads_of(spark, [titled("7", "new")]), table)
+    assert len(before) > 10 and len(before - files_of(merged)) == 1
+    assert merged.count() == 20
