@@ -53,20 +53,36 @@ class DateShards:
     @classmethod
     def of(cls, tables: Sequence[DataFrame], column: str, most: int = MAX_SHARD_ROWS) -> DateShards:
         """Size each date's shards for its largest table, reading no other column."""
-        days = [
-            table.select(F.col(column).cast("date").alias("day"), F.lit(number).alias("table"))
-            for number, table in enumerate(tables)
-        ]
-        per_table = reduce(DataFrame.unionByName, days).groupBy("day", "table").count()
-        sizes = dict(per_table.groupBy("day").max("count").collect())
-        wanted = _SHARDS_PER_TASK * shuffle_partitions(per_table.sparkSession)
+        sizes = _date_sizes(tables, column)
+        wanted = _SHARDS_PER_TASK * shuffle_partitions(tables[0].sparkSession)
         shard_rows = min(max(sum(sizes.values()) / wanted, MIN_SHARD_ROWS), most)
         return cls(column, {day: math.ceil(size / shard_rows) for day, size in sizes.items()})
 
+    @classmethod
+    def as_buckets(cls, tables: Sequence[DataFrame], column: str) -> DateShards:
+        """Cut all dates alike, so that the shards are the buckets of a table stored by date.
+
+        A task reads one bucket, so there is one per task unless files would get too small or large.
+        """
+        sizes = _date_sizes(tables, column)
+        largest = max(sizes.values(), default=0)
+        per_task = largest / shuffle_partitions(tables[0].sparkSession)
+        buckets = math.ceil(largest / min(max(per_task, MIN_SHARD_ROWS), MAX_SHARD_ROWS))
+        return cls(column, dict.fromkeys(sizes, buckets))
+
+    @property
+    def most(self) -> int:
+        """The shards of the date that has the most."""
+        return max(self.counts.values(), default=1)
+
+    def hashed_keys(self, keys: Sequence[str]) -> list[str]:
+        """The keys that pick a row's shard, by the same hash as Spark picks a bucket."""
+        return [key for key in keys if key != self.column]
+
     def join(self, base: DataFrame, groups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         """``wide_join``, arranged for writing by date. Run under ``SHARDED_JOIN_SETTINGS``."""
-        key_types = base.select(*keys).schema
-        hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in key_types))
+        key_types = base.select(self.hashed_keys(keys)).schema
+        hashed = F.hash(*(F.col(key.name).cast(key.dataType) for key in key_types))
         shard = F.pmod(hashed, self._shard_count())
         first, *others = (
             table.withColumn("_shard", shard).repartition(self.column, "_shard")
@@ -81,6 +97,16 @@ class DateShards:
         return F.coalesce(F.expr(f"map({split})")[F.col(self.column).cast("date")], F.lit(1))
 
 
+def _date_sizes(tables: Sequence[DataFrame], column: str) -> dict[date | None, int]:
+    """The rows of each date in the table that has the most of them."""
+    days = [
+        table.select(F.col(column).cast("date").alias("day"), F.lit(number).alias("table"))
+        for number, table in enumerate(tables)
+    ]
+    per_table = reduce(DataFrame.unionByName, days).groupBy("day", "table").count()
+    return dict(per_table.groupBy("day").max("count").collect())
+
+
 def year_slices(column: str, dates: Collection[date | None]) -> dict[str, Column]:
     """A named condition per calendar year among the dates, and one for null if that is among them.
 

@@ -4,7 +4,7 @@ It can be rebuilt in full, extended by a week, or corrected for facts that arriv
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,11 @@ from martwright.operators.series import (
     to_weekly,
     trailing_weeks,
 )
-from martwright.sources.layout import Field, Layout, fields_of
+from martwright.sources.layout import Layout, fields_of
 from martwright.sources.schemas import PAIR
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Table
 
-_RUN_DT = Field("run_dt", "date", "Run that added the row")
-
 
 @dataclass(frozen=True)
 class RollingActivity:
@@ -102,20 +100,28 @@ def extend_rolling_activity(
     """Add the weeks that ended before ``run_date``, and return all stored rows.
 
     Each key goes on from its own last stored week, so a key that returns after a rest also gets
-    the empty weeks in between. A run writes only the partition of its own date. Once that exists
-    the run is done and repeating it adds nothing; until then a restart replaces any stray files.
+    the empty weeks in between. Only the keys with news are aggregated: a fact dated after the last
+    run's weeks or, if the source has a ``loaded_dt``, loaded since. Repeating a run adds nothing.
     """
-    layout = mart.layout(source)
-    layout = replace(layout, fields=[*layout.fields, _RUN_DT], partition_by=_RUN_DT.name)
-    table = Table(source.sparkSession, target, layout)
-    table.create()
-    if not table.has_partition(run_date):
-        ends = table.read().groupBy(*mart.keys).agg(F.max("calend_dt").alias("stored_until"))
-        seen = source.where(F.col("report_dt").cast("date") <= last_finished_sunday(run_date))
+    table, keys = Table(source.sparkSession, target, mart.layout(source).by_run()), list(mart.keys)
+    day = F.col("report_dt").cast("date")
+    seen = source.where(day <= last_finished_sunday(run_date))
+
+    def rows_since(last_run: date | None) -> DataFrame:
+        if last_run is None:
+            return mart.rows(mart.weekly(seen))
+        is_news = day > last_finished_sunday(last_run)
+        if "loaded_dt" in source.columns:
+            is_news |= F.col("loaded_dt") >= last_run
+        touched = materialize(seen.where(is_news).select(keys).distinct(), "new-keys")
+        stored, facts = (rows.join(touched, keys, "left_semi") for rows in (table.read(), seen))
+        ends = stored.groupBy(keys).agg(F.max("calend_dt").alias("stored_until"))
         out_of_reach = F.col("report_dt") <= add_weeks("stored_until", -mart.weeks)
-        weekly = mart.weekly(seen).join(ends, list(mart.keys), "left").where(~is_true(out_of_reach))
+        weekly = mart.weekly(facts).join(ends, keys, "left").where(~is_true(out_of_reach))
         rows = mart.rows(weekly, _end=F.col("stored_until"))
-        table.overwrite_partition(rows.where(~is_true(rows.calend_dt <= rows["_end"])), run_date)
+        return rows.where(~is_true(rows.calend_dt <= rows["_end"]))
+
+    table.append(run_date, rows_since)
     table.analyze()
     return table.read()
 

@@ -62,6 +62,8 @@ FROM dense d
 JOIN dense a ON a.user_id = d.user_id AND a.object_id = d.object_id AND a.report_dt = d.active_dt
 """
 
+CONTACT_FEATURE_WEEKLY_REFRESH = CONTACT_FEATURE_MART
+
 FEATURES_AT_INTERACTION = f"""
 WITH {CLEAN_LOG}
 SELECT DISTINCT ON (interaction_id) interaction_id, l.user_id, l.object_id, interaction_dttm,

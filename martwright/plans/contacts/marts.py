@@ -1,12 +1,13 @@
 """Tables built from the interaction log."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.columns import is_true
 from martwright.functions.times import time_literal
-from martwright.functions.weeks import week_ordinal
+from martwright.functions.weeks import last_finished_sunday, week_ordinal
 from martwright.operators.series import (
     CARRY_WEEKS,
     ROLLING_WEEKS,
@@ -19,7 +20,7 @@ from martwright.plans.contacts.log import COUNTED_TYPES, distinct_interactions,
 from martwright.plans.defaults import FIRST_WEEK
 from martwright.sources.layout import Field, Layout
 from martwright.sources.schemas import PAIR, PAIR_FIELDS, PAIR_WEEK, REPORT_DT, WEEK_NUM
-from martwright.sources.scratch import materialize_measuring
+from martwright.sources.scratch import materialize, materialize_measuring
 from martwright.sources.tables import Table
 
 CONTACT_FEATURES = Layout(
@@ -86,6 +87,31 @@ def publish_contact_features(interactions: DataFrame, target: str, run_date: dat
     return table.read()
 
 
+def extend_contact_features(interactions: DataFrame, target: str, run_date: date) -> DataFrame:
+    """Add the weeks that ended before ``run_date`` to the contact mart; return all stored rows.
+
+    Only the pairs whose values had not expired at the last run, or that have been active or loaded
+    since, are computed. Each goes on from its own last stored week, and stored rows never change.
+    """
+    table = Table(interactions.sparkSession, target, CONTACT_FEATURES.by_run())
+    keys, last_sunday = list(PAIR), last_finished_sunday(run_date)
+
+    def rows_since(last_run: date | None) -> DataFrame:
+        if last_run is None:
+            return contact_features(interactions, last_sunday)
+        expired = last_finished_sunday(last_run) - timedelta(weeks=CARRY_WEEKS)
+        is_live = F.col("interaction_dttm") >= time_literal(expired + timedelta(days=1))
+        news = interactions.where(is_live | (F.col("loaded_dttm") >= time_literal(last_run)))
+        live = materialize(news.select(keys).distinct(), "live-pairs")
+        stored, log = (rows.join(live, keys, "left_semi") for rows in (table.read(), interactions))
+        ends = stored.groupBy(keys).agg(F.max("report_dt").alias("stored_until"))
+        rows = contact_features(log, last_sunday).join(ends, keys, "left")
+        return rows.where(~is_true(F.col("report_dt") <= F.col("stored_until")))
+
+    table.append(run_date, rows_since)
+    return table.read()
+
+
 def _weekly_totals(interactions: DataFrame, merge_no: int) -> DataFrame:
     return to_weekly(
         distinct_interactions(interactions, "loaded_dttm"),

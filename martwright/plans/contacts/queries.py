@@ -46,6 +46,22 @@ def contact_feature_mart(
     return marts.publish_contact_features(_interactions(spark, data_dir), target, run_date)
 
 
+def contact_feature_weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    run_date: date = RUN_DATE,
+    catch_up_weeks: int = 2,
+) -> DataFrame:
+    """Extend the contact mart by a week, after making up for missed runs of the weeks before."""
+    interactions = _interactions(spark, data_dir)
+    target = table_name(spark, database, "contact_features_by_run")
+    for weeks_ago in range(catch_up_weeks, 0, -1):
+        marts.extend_contact_features(interactions, target, run_date - timedelta(weeks=weeks_ago))
+    return marts.extend_contact_features(interactions, target, run_date).drop("run_dt")
+
+
 def features_at_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each interaction the pair's weekly features as known at that moment."""
     features = read_input(spark, data_dir, "features_p12")

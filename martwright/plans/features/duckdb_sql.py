@@ -47,6 +47,19 @@ FROM weeks w LEFT JOIN features_p12 f
 WHERE w.week <= DATE '2025-11-03'
 """
 
+CARRIED_ATTRIBUTES = f"""
+WITH weeks AS (
+    SELECT user_id, object_id, calend_dt,
+           max(report_dt) OVER (
+               PARTITION BY user_id, object_id ORDER BY calend_dt ROWS 4 PRECEDING
+           ) AS source_dt
+    FROM ({EXTENDED_HISTORY})
+)
+SELECT w.*, meet_cnt_lm, call_cnt_lm, chat_cnt_lm, mail_cnt_lm
+FROM weeks w LEFT JOIN features_p12 f
+    ON f.user_id = w.user_id AND f.object_id = w.object_id AND f.report_dt = w.source_dt
+"""
+
 STAGED_JOIN_LOSSES = f"""
 WITH lost AS (
     SELECT user_id, object_id, report_dt,

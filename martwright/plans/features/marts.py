@@ -1,8 +1,10 @@
 """Building the wide mart: at once, in stages, or only its newest weeks."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +56,22 @@ def publish_wide_mart(
     return Table(base.sparkSession, target, Layout(_MART_COMMENT, fields_of(wide))).publish(wide)
 
 
-def store_bucketed(group: DataFrame, keys: Sequence[str], target: str, buckets: int) -> DataFrame:
-    """Store a group hashed and sorted by its key, and return it as stored.
+def store_bucketed(
+    group: DataFrame, keys: Sequence[str], target: str, buckets: int, version: str
+) -> DataFrame:
+    """Store a group hashed and sorted by its key, unless this ``version`` of it is stored already.
 
     ``wide_join`` shuffles nothing for groups that are stored with the same number of buckets. So
     a group is shuffled when it changes, rather than whenever any group does.
     """
     layout = Layout("A group of attributes", fields_of(group), sort_by=keys, buckets=buckets)
     table = Table(group.sparkSession, target, layout)
-    table.drop()
-    table.overwrite(group)
+
+    def load() -> None:
+        table.drop()
+        table.overwrite(group)
+
+    table.once(sha256(f"{version} {layout.definition()}".encode()).hexdigest(), "source", load)
     return table.read()
 
 
@@ -79,18 +87,23 @@ def publish_wide_mart_in_stages(
     half is its base, so the half's other attributes are lost for keys that this table lacks;
     ``reports.staging_losses`` tells whether that happens.
 
+    The halves are stored in equal buckets, so every attribute is shuffled once: a year is joined
+    and written without a shuffle.
+
     A year replaces its own partitions, so a restart neither loses nor doubles one. Restarted with
     the same ``loaded_at``, the run also keeps the halves and years that it had finished; with any
     other, it starts from empty tables.
     """
     loaded_at = loaded_at or datetime.now()
     run, stamp = loaded_at.isoformat(), {"t_changed_dttm": load_stamp(loaded_at)}
-    shards = DateShards.of([table for half in halves for table in half], "report_dt")
+    shards = DateShards.as_buckets([table for half in halves for table in half], "report_dt")
+    bucketed = {"sort_by": shards.hashed_keys(keys), "buckets": shards.most}
 
     def stored_half(number: int, base: DataFrame, *groups: DataFrame) -> DataFrame:
         rows = shards.join(base, groups, keys)
-        half = _sharded_table(rows, f"{target}_half_{number}", "Some groups, joined in advance")
-        half.once(run, "joined", partial(half.publish, rows, analyzed=keys))
+        layout = replace(_dated_layout(rows, "Some groups, joined in advance"), **bucketed)
+        half = Table(rows.sparkSession, f"{target}_half_{number}", layout, rebalance=False)
+        half.once(run, "joined", partial(half.publish, rows))
         return half.read()
 
     with scoped_settings(halves[0][0].sparkSession, SHARDED_JOIN_SETTINGS):
@@ -99,7 +112,7 @@ def publish_wide_mart_in_stages(
         mart = _sharded_table(columns, target, _MART_COMMENT)
         mart.once(run, "created", mart.recreate)
         for year, in_year in year_slices("report_dt", shards.counts).items():
-            rows = shards.join(first.where(in_year), [half.where(in_year) for half in others], keys)
+            rows = wide_join(first.where(in_year), [half.where(in_year) for half in others], keys)
             load = partial(mart.overwrite_partitions, rows.withColumns(stamp))
             mart.once(run, f"year_{year}", load)
         mart.mark_loaded()
@@ -107,6 +120,14 @@ def publish_wide_mart_in_stages(
     return mart.read()
 
 
+def period_table(
+    base: DataFrame, groups: Sequence[DataFrame], target: str, keys: Sequence[str] = PAIR_WEEK
+) -> Table:
+    """The table that ``reload_period`` keeps."""
+    stamped = wide_join(base, groups, keys).withColumn("t_changed_dttm", load_stamp(None))
+    return _sharded_table(stamped, target, _MART_COMMENT)
+
+
 def reload_period(
     base: DataFrame,
     groups: Sequence[DataFrame],
@@ -122,7 +143,7 @@ def reload_period(
     """
     period = ReportingPeriod.before(run_date, weeks)
     stamp = {"t_changed_dttm": load_stamp(run_date)}
-    mart = _sharded_table(wide_join(base, groups, keys).withColumns(stamp), target, _MART_COMMENT)
+    mart = period_table(base, groups, target, keys)
     is_reload = mart.is_loaded()
     is_finished = F.col("report_dt") < period.last_sunday + timedelta(days=1)
     in_load = period.contains("report_dt") if is_reload else is_finished

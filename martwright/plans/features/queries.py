@@ -8,7 +8,7 @@ from martwright.operators.wide import wide_join
 from martwright.plans.defaults import RUN_DATE
 from martwright.plans.features import marts, reports
 from martwright.session import lasting_partitions
-from martwright.sources.inputs import read_input, read_inputs
+from martwright.sources.inputs import input_version, read_input, read_inputs
 from martwright.sources.schemas import FEATURE_GROUPS, PAIR, PAIR_WEEK
 from martwright.sources.scratch import table_name
 from martwright.sources.tables import partition_stats
@@ -61,6 +61,7 @@ def bucketed_feature_join(
             PAIR_WEEK,
             table_name(spark, database, f"{name}_bucketed"),
             buckets or lasting_partitions(spark),
+            input_version(spark, data_dir, name),
         )
         for name in FEATURE_GROUPS
     )
@@ -73,11 +74,11 @@ def wide_mart_period_reload(
 ) -> DataFrame:
     """Rebuild the last four weeks of the wide mart and leave older weeks as they are.
 
-    A mart that does not exist yet is first loaded as of the week before.
+    A mart whose first load has not finished is first loaded as of the week before.
     """
     base, *groups = read_inputs(spark, data_dir, *FEATURE_GROUPS)
     target = table_name(spark, database, "wide_features_by_date")
-    if not spark.catalog.tableExists(target):
+    if not marts.period_table(base, groups, target).is_loaded():
         marts.reload_period(base, groups, target, run_date - timedelta(weeks=1))
     mart = marts.reload_period(base, groups, target, run_date)
     return mart.select(*PAIR_WEEK, *HEADLINE_ATTRIBUTES, "t_changed_dttm")
@@ -89,6 +90,15 @@ def extended_history(spark: SparkSession, data_dir: str, *, run_date: date = RUN
     return reports.extended_history(base, ["meet_cnt_lm"], run_date)
 
 
+def carried_attributes(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Carry each pair's monthly counts through at most four weeks without a row."""
+    base = read_input(spark, data_dir, "features_p12")
+    monthly_counts = [name for name in base.columns if name.endswith("_cnt_lm")]
+    return reports.carried_attributes(base, monthly_counts, run_date)
+
+
 def staged_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per week whether the staged build would lose values that the direct one keeps."""
     tables = read_inputs(spark, data_dir, "features_p12", "features_p4", "features_p5")

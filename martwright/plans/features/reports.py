@@ -36,6 +36,21 @@ def extended_history(
     return fill_weeks(series, PAIR, tail=weeks, until=run_date).drop("idle_weeks")
 
 
+def carried_attributes(
+    group: DataFrame, attributes: Sequence[str], run_date: date, weeks: int = CARRY_WEEKS
+) -> DataFrame:
+    """The extended history, with each row's attributes held through at most ``weeks`` empty ones.
+
+    ``source_dt`` is the week that the values come from. After that many weeks all are null, and a
+    stored null is carried like any value.
+    """
+    series = by_date(group).select(*PAIR_WEEK, *attributes)
+    held = {"_values": F.struct(F.col("report_dt").alias("source_dt"), *attributes)}
+    filled = fill_weeks(series, PAIR, held=held, tail=weeks, until=run_date)
+    carried = filled.withColumn("_values", F.when(F.col("idle_weeks") <= weeks, F.col("_values")))
+    return carried.select(*PAIR, "calend_dt", "_values.*")
+
+
 def staging_losses(
     base: DataFrame, bridge: DataFrame, far: DataFrame, keys: Sequence[str] = PAIR_WEEK
 ) -> DataFrame:

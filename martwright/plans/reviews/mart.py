@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import load_stamp, parse_time
@@ -89,7 +89,15 @@ def publish_review_mart(
     """Empty the mart, load the selection of the run date and return the stored rows."""
     rows = mart_rows(select_reviews(reviews, catalog, run_date, policy), loaded_at)
     # There are only a few years, so a file per task and year costs less than shuffling the texts.
-    return Table(reviews.sparkSession, target, REVIEW_MART, rebalance=False).reload(rows)
+    mart = Table(reviews.sparkSession, target, REVIEW_MART, rebalance=False)
+    mart.reload(rows)
+    mart.set_note("snapshot", run_date.isoformat())
+    return mart.read()
+
+
+def has_had_snapshot(spark: SparkSession, target: str) -> bool:
+    """Whether any snapshot was ever finished. A later one that is stopped does not change this."""
+    return Table(spark, target, REVIEW_MART).note("snapshot") is not None
 
 
 def refresh_review_mart(

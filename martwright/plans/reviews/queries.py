@@ -39,11 +39,11 @@ def course_review_monthly_refresh(
 ) -> DataFrame:
     """Replace the review mart by a new snapshot, and tell which reviews entered, stayed or left.
 
-    A mart that does not exist yet is first built as of the first of the month before.
+    A mart that was never finished is first built as of the first of the month before.
     """
     reviews, catalog = require_inputs(spark, data_dir, *SOURCES)
     target = table_name(spark, database, "course_review_mart")
-    if not Table(spark, target, mart.REVIEW_MART).exists():
+    if not mart.has_had_snapshot(spark, target):
         last_month = (run_date.replace(day=1) - timedelta(days=1)).replace(day=1)
         seen = selection.written_before(reviews, last_month)
         mart.publish_review_mart(seen, catalog, target, last_month, policy)

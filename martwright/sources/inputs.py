@@ -21,6 +21,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(input_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A checksum of the paths, sizes and times of a table's files. No column is read."""
+    details = ("file_path", "file_size", "file_modification_time")
+    file = F.xxhash64(*(f"_metadata.{detail}" for detail in details)).alias("file")
+    files = read_input(spark, data_dir, name).select(file).distinct()
+    return str(files.agg(F.bit_xor("file")).first()[0])
+
+
 def read_across_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table for costly work on each row, such as parsing its texts.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -68,6 +68,11 @@ class Layout:
         """The fields in the catalog's order, which has the partition column last."""
         return sorted(self.fields, key=lambda field: field.name == self.partition_by)
 
+    def by_run(self) -> Layout:
+        """The same rows in a table that runs only add to, each in a partition of its own."""
+        run = Field("run_dt", "date", "Run that added the row")
+        return replace(self, fields=[*self.fields, run], partition_by=run.name)
+
     def definition(self) -> str:
         """What follows the table's name in ``CREATE TABLE``."""
         clauses = [f"({ddl(self.stored_fields)}) USING parquet COMMENT {sql_string(self.comment)}"]

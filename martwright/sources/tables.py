@@ -24,12 +24,11 @@ _PROPERTY_PREFIX = "martwright."
 _NESTED_TYPES = ("array", "map", "struct")
 
 # Spark's cost per value grows with the aggregation buffer, which holds a sketch for each column.
-# So a wide table is analyzed in several passes, and with smaller sketches: its distinct counts have
-# a standard error of 10% instead of 5%.
+# So a wide table is analyzed in several passes. They cannot overlap, because each one writes back
+# the other columns' statistics as it found them.
 _COLUMNS_PER_ANALYSIS = 36
-_WIDE_ANALYSIS = {"spark.sql.statistics.ndv.maxError": "0.1"}
 # The buffer's slots share no expression, so searching them for one is wasted time.
-_ANY_ANALYSIS = {"spark.sql.subexpressionElimination.enabled": "false"}
+_ANALYSIS = {"spark.sql.subexpressionElimination.enabled": "false"}
 
 _log = logging.getLogger(__name__)
 
@@ -100,24 +99,17 @@ class Table:
         """Record that a full load has finished, or that one is about to begin."""
         self.set_note("loaded", str(loaded).lower())
 
-    def analyze(self, columns: Sequence[str] | None = None) -> None:
-        """Refresh the statistics of the table and of the columns, by default all flat ones."""
-        if columns is None:
-            fields = self.layout.fields
-            columns = [name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES)]
+    def analyze(self) -> None:
+        """Refresh the statistics of the table and of all its flat columns."""
+        fields = self.layout.fields
+        columns = [name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES)]
         passes = math.ceil(len(columns) / _COLUMNS_PER_ANALYSIS)
-        settings = _ANY_ANALYSIS | (_WIDE_ANALYSIS if passes > 1 else {})
         _log.info("analyzing %s", self.name)
-        with self._tuned(), scoped_defaults(self.spark, settings):
+        with self._tuned(), scoped_defaults(self.spark, _ANALYSIS):
             for first in range(passes):
                 listed = column_list(columns[first::passes])
                 self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
-        with self._tuned():
-            self._arrange(rows).write.insertInto(self.name)
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content, including partitions that receive no row."""
         self.create()
@@ -132,11 +124,11 @@ class Table:
             _log.warning("%d rows were set aside in %s", count, self.name)
         return self.read()
 
-    def publish(self, rows: DataFrame, analyzed: Sequence[str] | None = None) -> DataFrame:
+    def publish(self, rows: DataFrame) -> DataFrame:
         """Drop and recreate the table, load it, refresh its statistics and read it back."""
         self.drop()
         self.overwrite(rows)
-        self.analyze(analyzed)
+        self.analyze()
         return self.read()
 
     def reload(self, rows: DataFrame) -> DataFrame:
@@ -146,9 +138,24 @@ class Table:
         self.analyze()
         return self.read()
 
-    def has_partition(self, value: int | date) -> bool:
-        """Whether the partition exists. Spark registers one only after its files are complete."""
-        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name} {self._partition(value)}").take(1))
+    def partitions(self) -> set[str]:
+        """The values of the registered partitions, as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {name.partition("=")[2] for (name,) in listed}
+
+    def append(self, run_date: date, rows_since: Callable[[date | None], DataFrame]) -> None:
+        """Add one run's rows, as the partition of its date, unless that or a later run is done.
+
+        ``rows_since`` gets the date of the last finished run, if any, and may read the table. A run
+        is done only once its rows are stored, and whatever a stopped one left is dropped first.
+        """
+        self.create()
+        finished = self.note("last_run") or ""
+        if run_date.isoformat() > finished:
+            self.drop_partitions([value for value in self.partitions() if value > finished])
+            rows = rows_since(date.fromisoformat(finished) if finished else None)
+            self.overwrite_partition(rows, run_date)
+            self.set_note("last_run", run_date.isoformat())
 
     def overwrite_partition(self, rows: DataFrame, value: int | date) -> None:
         """Make the rows, which need no partition column, the whole content of one partition.
@@ -161,13 +168,15 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partition}")
         self.drop_partitions([value])
         content = self.layout.conform(rows.withColumn(column, F.lit(value))).drop(column)
+        if self.layout.sort_by:
+            content = content.sortWithinPartitions(*self.layout.sort_by)
         self.spark.sql(f"INSERT INTO {self.name} {partition} TABLE {{rows}}", rows=content)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into, and leave all others untouched."""
         self._insert_overwrite(rows, "dynamic")
 
-    def drop_partitions(self, values: Collection[int | date]) -> None:
+    def drop_partitions(self, values: Collection[int | date | str]) -> None:
         """Drop those of the partitions that exist."""
         if values:
             listed = ", ".join(self._partition(value) for value in values)
@@ -222,7 +231,7 @@ class Table:
         layout = Layout(f"Rows on their way into {self.name}", self.layout.fields)
         return replace(self, name=f"{self.name}__pending", layout=layout)
 
-    def _partition(self, value: int | date) -> str:
+    def _partition(self, value: int | date | str) -> str:
         return f"PARTITION (`{self.layout.partition_by}` = {sql_string(str(value))})"
 
     def _tuned(self) -> AbstractContextManager:
@@ -245,7 +254,7 @@ class Table:
         layout = self.layout
         rows, order = layout.conform(rows), list(layout.sort_by)
         if layout.buckets:
-            return rows.repartition(layout.buckets, *order)
+            return rows.repartition(layout.buckets, *order) if self.rebalance else rows
         if layout.partition_by:
             rows = rows.hint("rebalance", layout.partition_by) if self.rebalance else rows
             order.insert(0, layout.partition_by)

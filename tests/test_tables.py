@@ -1,5 +1,6 @@
 """Creating, loading and merging tables, also when a load is stopped halfway."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -51,9 +52,11 @@ def test_publishing_stores_comments_types_and_statistics(spark, table):
     assert (about_id["data_type"], about_id["max"]) == ("bigint", "9")
 
 
-def test_appending_keeps_rows_and_truncating_removes_them(spark, table):
-    table.append(notes(spark, FIRST_LOAD))
-    assert rows_of(table.read()) == sorted(FIRST_LOAD * 2)
+def test_appending_keeps_rows_and_truncating_removes_them(spark, database):
+    table = Table(spark, f"{database}.notes_by_run", LAYOUT.by_run())
+    for day in (1, 2, 2, 1):
+        table.append(date(2025, 1, day), lambda _: notes(spark, FIRST_LOAD))
+    assert rows_of(table.read().drop("run_dt")) == sorted(FIRST_LOAD * 2)
     table.truncate()
     assert (rows_of(table.read()), table.is_loaded()) == ([], False)
 
@@ -79,9 +82,9 @@ def test_the_sessions_overwrite_mode_is_neither_used_nor_changed(spark, table, m
 def test_a_partition_write_clears_the_files_of_a_stopped_one(spark, table):
     stray = LAYOUT.conform(notes(spark, [(2025, 8, "stray")])).drop("year")
     stray.write.parquet(f"{describe(spark, table.name)['Location']}/year=2025")
-    assert not table.has_partition(2025)
+    assert "2025" not in table.partitions()
     table.overwrite_partition(table.read().where("year = 2023").drop("year"), 2025)
-    assert table.has_partition(2025)
+    assert "2025" in table.partitions()
     assert rows_of(table.read()) == [*FIRST_LOAD, (2025, 1, "a")]
 
 
@@ -113,7 +116,7 @@ def test_a_merge_stopped_before_its_rows_are_safe_is_forgotten(spark, table, mon
 
 
 def test_partition_stats_count_each_file_once(spark, table):
-    table.append(notes(spark, FIRST_LOAD[1:]))
+    LAYOUT.conform(notes(spark, FIRST_LOAD[1:])).coalesce(1).write.insertInto(table.name)
     sizes = {name: Path(urlparse(name).path).stat().st_size for name in files_of(table.read())}
 
     def size_of(part: str) -> int:

@@ -12,7 +12,17 @@ from martwright.session import scoped_settings
 from martwright.sources.inputs import read_inputs
 from martwright.sources.schemas import FEATURE_GROUPS, PAIR_WEEK
 from martwright.sources.tables import Table
-from tests.support import Stopped, describe, files_of, physical_plan, rows_of, stop_after, sunday
+from tests.events import nodes, recorded
+from tests.support import (
+    Stopped,
+    describe,
+    files_of,
+    physical_plan,
+    rows_of,
+    stop_after,
+    sunday,
+    write_inputs,
+)
 
 # Each user's report date, and the groups that hold the key.
 PRESENCE = {
@@ -156,3 +166,37 @@ def test_partition_figures_add_up_to_the_whole_table(spark, awkward_dir):
     whole, *parts = rows_of(queries.feature_partition_stats(spark, awkward_dir))
     assert [part[1] for part in parts] == [12] * 7
     assert whole == (None, *(sum(part[column] for part in parts) for column in (1, 2, 3)))
+
+
+def test_a_year_is_joined_from_pruned_buckets_without_a_shuffle(spark, database, as_if_large):
+    day = F.when(F.col("id") % 2 == 0, sunday(0)).otherwise(sunday(-1)).cast("timestamp_ntz")
+    keys = F.col("id").alias("user_id"), (F.col("id") % 7).alias("object_id"), day.alias("report_dt")
+    a, b, c, d = (spark.range(5_000).select(*keys, F.col("id").alias(name)) for name in "abcd")
+    with recorded(spark) as work:
+        mart = marts.publish_wide_mart_in_stages([[a, b], [c, d]], f"{database}.wide")
+    assert mart.where("a = d").count() == 5_000
+    assert len(files_of(spark.table(f"{database}.wide_half_1"))) == 2 * 3
+    assert describe(spark, f"{database}.wide_half_2", "d")["max"] == "4999"
+
+    plans = ("\n".join(node["simpleString"] for node in nodes(one)) for one in work.plans.values())
+    yearly = [plan for plan in plans if "wide_half_1" in plan and "wide_half_2" in plan]
+    assert [plan.count("InMemoryFileIndex(1 paths)") for plan in yearly] == [2, 2]
+    assert not any("Exchange" in plan for plan in yearly)
+
+
+def test_only_a_changed_group_is_bucketed_again(spark, database, tmp_path):
+    row = {"user_id": 1, "object_id": 2, "report_dt": datetime(2025, 1, 5)}
+    folder = write_inputs(spark, tmp_path, dict.fromkeys(FEATURE_GROUPS, [row]))
+    before = files_of(queries.bucketed_feature_join(spark, folder, database=database))
+    write_inputs(spark, tmp_path, {"features_p3": [row | {"like_cnt": 77}]})
+    wide = queries.bucketed_feature_join(spark, folder, database=database)
+    assert files_of(wide) & before == {name for name in before if "features_p3" not in name}
+    assert 77 in wide.first().cnt_values
+
+
+def test_a_single_row_carries_its_attributes_for_exactly_four_weeks(spark):
+    days = [datetime.fromisoformat(str(sunday(week))) for week in range(7)]
+    rows = group(spark, "a", [(1, 2, days[0], 5), (3, 4, days[0], 6), (3, 4, days[6], None)])
+    carried = rows_of(reports.carried_attributes(rows, ["a"], sunday(7)), "user_id", "calend_dt", "a")
+    assert carried[:5] == [(1, sunday(week), 5) for week in range(5)]
+    assert carried[5:] == [(3, sunday(week), 6 if week <= 4 else None) for week in range(8)]
