@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.columns import is_true
-from martwright.functions.weeks import add_weeks, last_finished_sunday, week_ending
+from martwright.functions.weeks import add_weeks, week_ending
 from martwright.operators.series import CARRY_WEEKS
 from martwright.plans.activity.rolling import MEETING_ACTIVITY, RollingActivity
 from martwright.plans.contacts.log import complete_rows, is_call, weekly_rollup
-from martwright.sources.layout import Field, Layout, fields_of, names
+from martwright.sources.layout import Field, Layout, fields_of, names, sql_string
 from martwright.sources.schemas import PAIR, PAIR_FIELDS, PAIR_WEEK, REPORT_DT
 from martwright.streaming.runner import StreamRun, thin_out_copies
-from martwright.streaming.sinks import BatchLog, LiveTable
+from martwright.streaming.sinks import BatchLog, LiveTable, may_match
 
 WEEKLY_FACTS = Layout(
     "Interactions of each pair and week",
@@ -77,13 +77,14 @@ def start_rolling_activity(
     their affected mart rows are written.
     """
     keys = list(mart.keys)
-    sums = Layout("Weekly sums of each batch", fields_of(mart.weekly(facts)))
+    sums = Layout("Weekly sums of each batch", fields_of(mart.weekly(facts)), sort_by=keys)
     log = BatchLog(f"{run.target}_facts", sums)
     live = LiveTable(run.target, mart.layout(facts), mart.row_key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(mart.weekly(batch), batch_id).select(keys)
-        known = log.through(batch.sparkSession, batch_id).join(arrived, keys, "left_semi")
+        logged = log.through(batch.sparkSession, batch_id).where(may_match(arrived, keys[0]))
+        known = logged.join(arrived, keys, "left_semi")
         weekly = mart.weekly(known, _new=F.max("batch_id") == batch_id)
         live.apply(mart.affected_rows(weekly, "_new"), batch_id)
 
@@ -91,12 +92,13 @@ def start_rolling_activity(
 
 
 def start_lapse_notices(
-    meetings: DataFrame, run: StreamRun, carry: int = CARRY_WEEKS
+    meetings: DataFrame, run: StreamRun, run_date: date | None = None, carry: int = CARRY_WEEKS
 ) -> StreamingQuery:
     """Keep a notice for every silence longer than ``carry`` weeks; late rows correct or void it.
 
-    The state is each pair's set of observed weeks. A pair's present silence gets its notice in
-    advance, because no row will arrive to trigger it; ``due_notices`` shows it from its date on.
+    The state is each pair's set of observed weeks. No row will arrive to trigger the notice of a
+    pair's present silence, so it waits in ``<target>_scheduled``. The target shows those whose week
+    is over by the run date or, without one, by the day on which it is read.
     """
     weeks = F.col("weeks")
     silences = F.transform(
@@ -114,9 +116,20 @@ def start_lapse_notices(
         .select(*PAIR, F.inline(silences))
         .where(~is_true(F.col("returned_dt") <= F.col("lapsed_dt")))
     )
-    return run.start(notices, LiveTable(run.target, LAPSES, PAIR).apply)
+    scheduled = LiveTable(f"{run.target}_scheduled", LAPSES, PAIR)
+    today = f"DATE '{run_date}'" if run_date else "current_date()"
 
+    def publish(spark: SparkSession) -> None:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {run.target} COMMENT {sql_string(LAPSES.comment)} AS "
+            f"SELECT * FROM {scheduled.name} WHERE lapsed_dt < {today}"
+        )
 
-def due_notices(notices: DataFrame, run_date: date) -> DataFrame:
-    """The lapse notices whose week is over by the run date."""
-    return notices.where(F.col("lapsed_dt") <= last_finished_sunday(run_date))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        scheduled.apply(batch, batch_id)
+        publish(batch.sparkSession)
+
+    # A later run date brings notices due even if no batch comes.
+    if meetings.sparkSession.catalog.tableExists(scheduled.name):
+        publish(meetings.sparkSession)
+    return run.start(notices, store)

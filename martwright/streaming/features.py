@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.plans.features.marts import by_date
 from martwright.sources.layout import Field, Layout, fields_of
 from martwright.sources.schemas import PAIR_WEEK
-from martwright.sources.scratch import materialize_measuring
-from martwright.streaming.runner import StreamRun, tagged_union
-from martwright.streaming.sinks import LiveTable
+from martwright.streaming.runner import StreamRun, cached, tagged_union
+from martwright.streaming.sinks import LiveTable, may_match
 
 _FEEDS_SEEN = Field("feeds_seen", "int", "Bit n is set if feed n, the base being 0, had the key")
 
@@ -23,14 +22,16 @@ def start_wide_features(
 
     A stream-to-stream outer join would need a watermark and lose late groups. The partly filled
     rows are kept in the output table instead, out of view until their base row has come. A batch
-    looks them up only for its own report dates, so other weeks' files are skipped by statistics.
+    looks them up only for its own report dates. They are stored in that order, so other weeks'
+    pages are skipped.
 
     A feed's attributes travel as one struct, so a row spends no room on the feeds that it lacks.
     """
     keys, feeds = list(keys), [by_date(feed) for feed in (base, *groups)]
     attributes = [feed.drop(*keys) for feed in feeds]
     fields = [field for part in (feeds[0].select(keys), *attributes) for field in fields_of(part)]
-    layout = Layout("Weekly attributes of employee pairs, from all feeds", [*fields, _FEEDS_SEEN])
+    comment = "Weekly attributes of employee pairs, from all feeds"
+    layout = Layout(comment, [*fields, _FEEDS_SEEN], sort_by=["report_dt"])
     live = LiveTable(run.target, layout, keys)
 
     parts = {f"feed_{number}": F.struct(own.columns) for number, own in enumerate(attributes)}
@@ -39,22 +40,20 @@ def start_wide_features(
     any_parts = [F.first(name, ignorenulls=True).alias(name) for name in parts]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived, found = materialize_measuring(
-            batch.select(keys), "arrived", weeks=F.collect_set("report_dt")
-        )
-        held = (
-            live.before(batch.sparkSession, batch_id)
-            .where(F.col("report_dt").isin(found["weeks"]))
-            .join(arrived, keys, "left_semi")
-            .select(*keys, *stored_parts, "feeds_seen")
-        )
-        merged = (
-            batch.unionByName(held)
-            .groupBy(keys)
-            .agg(*any_parts, F.bit_or("feeds_seen").alias("feeds_seen"))
-            .select(*keys, *(f"{name}.*" for name in parts), "feeds_seen")
-        )
-        live.apply(merged.withColumn("is_withdrawn", ~has_come["feed_0"]), batch_id)
+        with cached(batch):
+            held = (
+                live.before(batch.sparkSession, batch_id)
+                .where(may_match(batch, "report_dt") & may_match(batch, keys[0]))
+                .join(batch.select(keys), keys, "left_semi")
+                .select(*keys, *stored_parts, "feeds_seen")
+            )
+            merged = (
+                batch.unionByName(held)
+                .groupBy(keys)
+                .agg(*any_parts, F.bit_or("feeds_seen").alias("feeds_seen"))
+                .select(*keys, *(f"{name}.*" for name in parts), "feeds_seen")
+            )
+            live.apply(merged.withColumn("is_withdrawn", ~has_come["feed_0"]), batch_id)
 
     packed = tagged_union(
         [feed.select(*keys, parts[name].alias(name)) for feed, name in zip(feeds, parts)]

@@ -103,8 +103,9 @@ def stream_lapsed_pairs(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Raise a notice whenever a pair has been silent for longer than its values are carried."""
-    job = _Job("live_lapse_notices", activity.start_lapse_notices, ["meetings"])
-    return activity.due_notices(job.catch_up(spark, data_dir, database, checkpoint), run_date)
+    start = partial(activity.start_lapse_notices, run_date=run_date)
+    job = _Job("live_lapse_notices", start, ["meetings"])
+    return job.catch_up(spark, data_dir, database, checkpoint)
 
 
 def stream_wide_features(

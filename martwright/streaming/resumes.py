@@ -22,7 +22,7 @@ from martwright.plans.resumes.search import (
 from martwright.plans.resumes.store import DOWNLOADED_RESUMES, UNREADABLE_DOWNLOADS
 from martwright.sources.layout import Field, Layout, names
 from martwright.streaming.runner import StreamRun, cached, tagged_union
-from martwright.streaming.sinks import BatchLog, LiveTable
+from martwright.streaming.sinks import BatchLog, LiveTable, may_match
 
 HOURLY_INTAKE = Layout(
     "Downloads per hour, by outcome",
@@ -38,9 +38,13 @@ HOURLY_INTAKE = Layout(
 LIVE_SEARCH_TABLE = Layout(
     SEARCH_TABLE.comment,
     (*SEARCH_TABLE.fields, Field("hit_id", "binary", "Digest of the hit as it was delivered")),
+    # The hits of barred vacancies, the only ones that a batch reads again, then lie apart.
+    sort_by=["vacancy_code"],
 )
 
-_ENGLISH_IDS = Layout("Resumes seen in English", (Field("resume_id", "string", "Resume"),))
+_ENGLISH_IDS = Layout(
+    "Resumes seen in English", (Field("resume_id", "string", "Resume"),), sort_by=["resume_id"]
+)
 _STATUS_COUNTS = {"accepted": "accepted", "english": "english", "errors": "error"}
 
 
@@ -91,11 +95,12 @@ def start_resume_filter(
         spark, is_hit = batch.sparkSession, F.col("feed") == 0
         with cached(batch):
             newly_seen = english.append(batch.where(~is_hit).select(resume).distinct(), batch_id)
-            ever_seen = english.through(spark, batch_id).select(resume)
-            stored = live.versions.through(spark, batch_id - 1).where(rule.is_barred())
+            is_asked_for = may_match(batch.where(is_hit & rule.is_barred()), "resume_id")
+            ever_seen = english.through(spark, batch_id).where(is_asked_for).select(resume)
+            stored = live.since_snapshot(spark, batch_id).where(rule.is_barred())
             hot = HotKeys.of(batch.select(resume).union(stored.select(resume)), resume)
             added = kept_hits(batch.where(is_hit).drop("feed").distinct(), ever_seen, rule, hot)
-            held = live.before(spark, batch_id)
+            held = live.before(spark, batch_id).where(may_match(newly_seen, "resume_id"))
             withdrawn = removed_hits(held, newly_seen.select(resume), rule, hot)
             changes = added.withColumn("is_withdrawn", F.lit(False)).unionByName(
                 withdrawn.withColumn("is_withdrawn", F.lit(True))

@@ -17,7 +17,7 @@ from martwright.plans.reviews.selection import (
 )
 from martwright.sources.layout import Field, Layout, names
 from martwright.streaming.runner import StreamRun
-from martwright.streaming.sinks import BatchLog, LiveTable
+from martwright.streaming.sinks import BatchLog, LiveTable, may_match
 
 _REVIEW_DTTM = Field("review_dttm", "timestamp_ntz", "When the review was written")
 
@@ -29,11 +29,13 @@ _USABLE = Layout(
         _REVIEW_DTTM,
         Field("is_meaningful", "boolean", "Whether the comment is long enough to count"),
     ),
+    sort_by=COURSE,
 )
 
 SELECTION = Layout(
     "The reviews that represent each course",
     (Field("review_id", "bigint", "Review"), Field("course_id", "bigint", "Course"), _REVIEW_DTTM),
+    sort_by=["course_id"],
 )
 
 
@@ -47,7 +49,7 @@ def start_review_selection(
     """Add and withdraw selected reviews as new ones admit a course, end its fallback or fill it.
 
     Each comment is read once, to measure it. The courses with a new review are then selected again
-    from the log of measurements, and only the differences are written.
+    from their part of the log of measurements, and only the differences are written.
     """
     log = BatchLog(f"{run.target}_usable", _USABLE)
     live = LiveTable(run.target, SELECTION, ("course_id", "review_id"))
@@ -55,7 +57,7 @@ def start_review_selection(
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         courses = log.append(batch, batch_id).select(COURSE).distinct()
-        logged = log.through(spark, batch_id)
+        logged = log.through(spark, batch_id).where(may_match(courses, *COURSE))
         hot = HotKeys.of(logged, COURSE)
         known = salted_join(
             logged, courses, COURSE, "left_semi", spread_by=["response_id"], hot=hot
@@ -65,9 +67,11 @@ def start_review_selection(
             .select("response_id", *COURSE, "review_dttm")
             .toDF(*names(SELECTION.fields))
         )
+        touched = courses.toDF("course_id")
+        held = live.before(spark, batch_id).where(may_match(touched, "course_id"))
         before = salted_join(
-            live.before(spark, batch_id).where(~F.col("is_withdrawn")),
-            courses.toDF("course_id"),
+            held.where(~F.col("is_withdrawn")),
+            touched,
             ["course_id"],
             "left_semi",
             spread_by=["review_id"],

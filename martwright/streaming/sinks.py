@@ -7,7 +7,7 @@ batch writes what it changes rather than what the table holds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.sources.layout import Field, Layout, column_list, names, sql_string
@@ -20,6 +20,20 @@ _IS_WITHDRAWN = Field("is_withdrawn", "boolean", "True if this version takes the
 # Tables that exist depend on the value.
 SNAPSHOT_EVERY = 16
 
+_MOST_LISTED_VALUES = 1_000
+
+
+def may_match(arrived: DataFrame, column: str) -> Column:
+    """A condition that holds for every row that has one of the batch's values in the column.
+
+    Parquet skips by it the pages of a log that is sorted by the column, so a small batch reads
+    little of the history. A batch with many values would skip nothing, and gets no condition.
+    """
+    found = arrived.select(column).distinct().take(_MOST_LISTED_VALUES + 1)
+    if len(found) > _MOST_LISTED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for (value,) in found])
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -87,6 +101,11 @@ class LiveTable:
             return self.versions.through(spark, -1).drop(_BATCH_ID.name).limit(0)
         return spark.sql(self._latest(self._stored(batch_id - 1)))
 
+    def since_snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The versions that ``before`` picks from, read without a shuffle."""
+        snapshot_id = (batch_id - 1) - (batch_id - 1) % self.snapshot_every
+        return self.versions.through(spark, batch_id - 1).where(F.col("batch_id") >= snapshot_id)
+
     @property
     def versions(self) -> BatchLog:
         """The log of every version of every key."""

@@ -8,7 +8,8 @@ from martwright.sources.feeds import replay
 from martwright.sources.layout import Field, Layout
 from martwright.streaming import duckdb_sql, queries
 from martwright.streaming.runner import StreamRun, thin_out_copies
-from martwright.streaming.sinks import BatchLog, LiveTable
+from martwright.streaming.sinks import BatchLog, LiveTable, may_match
+from tests.events import recorded
 from tests.support import (
     assert_same_table,
     input_frame,
@@ -103,3 +104,20 @@ def test_a_checkpoint_that_is_ahead_of_its_table_is_refused(spark, database):
     log.append(spark.range(1), 0)
     with pytest.raises(RuntimeError, match="batch 5 cannot follow batch 0"):
         log.append(spark.range(1), 5)
+
+
+def test_only_the_notices_that_are_due_are_published(spark, awkward_dir, database):
+    queries.stream_lapsed_pairs(spark, awkward_dir, database=database)
+    published = spark.table(f"{database}.live_lapse_notices")
+    assert_same_table(published.toArrow(), run_duckdb(awkward_dir, duckdb_sql.STREAM_LAPSED_PAIRS))
+    assert spark.table(f"{database}.live_lapse_notices_scheduled").count() > published.count()
+
+
+def test_a_small_batch_reads_little_of_a_sorted_table(spark, database):
+    layout = Layout("Numbers", (Field("k", "bigint", "Key"),), sort_by=["k"])
+    live = LiveTable(f"{database}.numbers", layout, ["k"])
+    live.apply(spark.range(0, 400_000, 1, 1).selectExpr("id % 200 AS k"), 0)
+    held = live.before(spark, 1).where(may_match(spark.range(3, 5).toDF("k"), "k"))
+    with recorded(spark) as work:
+        assert held.count() == 4_000
+    assert sum(work.per_task("Input Metrics", "Records Read")) <= 40_000
