@@ -90,12 +90,15 @@ def _open_database(spark: SparkSession, name: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [name])
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, then write its result or show the first rows."""
+def main(argv: Sequence[str] | None = None, offered: Sequence[Job] = ()) -> None:
+    """Run the job that the arguments name, then write its result or show the first rows.
+
+    The jobs ``offered`` are by default those of the marts.
+    """
     parser = argparse.ArgumentParser(prog="martwright", description="Build and refresh data marts.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        _add_job(commands, name, job)
+    for job in offered or jobs().values():
+        _add_job(commands, job.__name__, job)
     given = parser.parse_args(argv)
     try:
         arguments = {each.name: _argument(each, given) for each in _keyword_parameters(given.job)}

@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         # Nothing reads the full text of each plan, and writing it out takes longer than many steps.
         "spark.sql.ui.explainMode": "simple",
+        # Tiny tables are written thousands of times; checksums and markers would triple the files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # A zone with daylight saving time exposes any step that converts to zoned times.
         "spark.sql.session.timeZone": "America/New_York",
     }
