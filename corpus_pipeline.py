@@ -8,6 +8,7 @@ empty. Each operator's docstring tells what becomes of nulls, ties and repeated
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.cli import main
 from martwright.llm import queries
 from martwright.llm.mixing import Mix
 from martwright.llm.secret_scan import redact_secrets
@@ -55,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(offered=[run])
