@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -74,9 +74,25 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
+def _sort_hash(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of which only the high bits are even, for much less work than ``combine``."""
+    hashes = np.uint64(0)
+    for key in keys:
+        hashes = (hashes + key.astype(np.uint64, copy=False)) * GOLDEN
+    return hashes
+
+
+def _differ(columns: Sequence[np.ndarray], order: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the rows at some places of an order differ from those just before them."""
+    rows, earlier = order[places], order[places - 1]
+    return np.logical_or.reduce([column[rows] != column[earlier] for column in columns])
+
+
 class Groups:
     """Rows sorted so that equal keys lie together: by a hash of the key, and then by the key.
 
+    ``sizes`` and ``first`` hold each group's number of rows and its first row.
+
     The numbering of the groups depends on the keys alone, not on the order of the rows. A task
     that runs again on the same rows therefore numbers them alike.
     """
@@ -86,28 +102,31 @@ class Groups:
         # than an indirect sort. The few keys that share all the high bits are put right afterwards.
         count = len(keys[0])
         row_bits = count.bit_length()
-        packed = combine(*keys) >> row_bits << row_bits | np.arange(count, dtype=np.uint64)
+        packed = _sort_hash(keys) >> row_bits << row_bits | np.arange(count, dtype=np.uint64)
         packed.sort()
         order = (packed & np.uint64((1 << row_bits) - 1)).view(np.int64)
-        is_new_hash = changes(packed >> row_bits)
-        is_new_key = changes(*(key[order] for key in keys))
-        if (clashes := is_new_key & ~is_new_hash).any():
-            run = np.cumsum(is_new_hash)
-            places = np.flatnonzero(np.isin(run, run[clashes]))
+        is_new = changes(packed >> row_bits)
+        tied = np.flatnonzero(~is_new)
+        if (clashes := _differ(keys, order, tied)).any():
+            run = np.cumsum(is_new)
+            places = np.flatnonzero(np.isin(run, run[tied[clashes]]))
             rows = order[places]
             order[places] = rows[np.lexsort([*(key[rows] for key in keys), run[places]])]
-            is_new_key[places] = changes(*(key[order[places]] for key in keys))
+            is_new[tied] = _differ(keys, order, tied)
         self.order = order
-        self.starts = np.flatnonzero(is_new_key)
+        self.starts, self._followers = np.flatnonzero(is_new), np.flatnonzero(~is_new)
         self.sizes = np.diff(self.starts, append=count)
+        self.first = order[self.starts]
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    @property
-    def first(self) -> np.ndarray:
-        """The first row of each group."""
-        return self.order[self.starts]
+    def varies(self, values: np.ndarray) -> np.ndarray:
+        """Whether the rows of each group have different values."""
+        group = self._followers - np.arange(1, len(self._followers) + 1)
+        varies = np.zeros(len(self), bool)
+        varies[group[_differ([values], self.order, self._followers)]] = True
+        return varies
 
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Fold a value per row into a value per group."""

@@ -8,8 +8,8 @@ by hash and both as many as it takes to fit in memory. Then three shuffles do th
 2. Each bucket sees all questions about its keys, and answers them in the order asked.
 3. The answers meet their shard, which puts its questions again to see what they belong to.
 
-Positions never travel, and the most common key reaches its bucket only once per shard. A shard's
-questions depend on its rows but not on their order, so any task can be lost and run again.
+Positions never travel, and the most common key reaches its bucket only once per shard. The order of
+a shard's questions does not depend on that of its rows, so any task can be lost and run again.
 """
 
 from collections.abc import Callable, Generator, Sequence

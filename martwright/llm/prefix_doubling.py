@@ -29,7 +29,7 @@ _RANKED = f"{suffixes.KEY}, shard long, runs binary, ranks binary"
 _UNIQUE = 0
 _MAX_FIRST_WIDTH = 16
 # What a suffix takes in the shuffle files of one step, and in a task's packed input.
-_SHUFFLED_BYTES = 32
+_SHUFFLED_BYTES = 24
 _HELD_BYTES = 64
 
 
@@ -153,13 +153,13 @@ def _reached(positions: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
 
 
 def _rank_pairs(pairs: np.ndarray) -> np.ndarray:
-    same = Groups(pairs["left"].copy(), pairs["right"].copy())
+    same = Groups(pairs["left"], pairs["right"])
     is_tied = (same.sizes > 1) | pairs["is_tied"][same.first]
     return same.spread(np.where(is_tied, np.cumsum(is_tied), _UNIQUE))
 
 
 def _first_owners(pairs: np.ndarray) -> np.ndarray:
-    same = Groups(pairs["left"].copy(), pairs["right"].copy())
+    same = Groups(pairs["left"], pairs["right"])
     return same.spread(same.reduce(np.minimum, pairs["owner"]))
 
 

@@ -7,6 +7,7 @@ runs of each seed across the corpus makes the index sparse, and loses no repeat:
 
 - If the seed occurs nowhere else, the run's windows are unique and stay out of the index.
 - If all its runs read alike, their windows repeat in step, so the first suffix stands for the run.
+  So it does if just one run in a much earlier document reads the same.
 - Otherwise every suffix of the run is indexed.
 
 Which occurrence is the first, and so what is removed, is always for the index to say.
@@ -33,12 +34,14 @@ KEY = "key struct<doc_id: long, hash: long>"
 SPANS = f"{KEY}, spans binary"
 SPAN_LIST = "spans array<struct<start: long, end: long>>"
 
-_SEED = np.dtype([("seed", "u4"), ("reading", "u8")])
+# An era is one of 256 equal ranges of document ids: enough to order most pairs, in a single byte.
+_SEED = np.dtype([("seed", "u4"), ("reading", "u8"), ("era", "u1")])
+_VERDICT = np.dtype([("kind", "u1"), ("first_era", "u1")])
 _RUN = np.dtype([("start", "i4"), ("windows", "u2"), ("in_step", "?"), ("lot", "u1")])
 _SPAN = np.dtype([("start", "i4"), ("end", "i4")])
 _UNIQUE, _IN_STEP, _MIXED = range(3)
 
-_LOTS = 256
+_LOTS = _ERAS = 256
 _MAX_WIDTH = 65_535
 _CACHED_SYMBOLS = 1 << 16
 
@@ -87,8 +90,8 @@ class Suffixes:
 
     @property
     def owner(self) -> np.ndarray:
-        """The id of each suffix's document. A document without one comes after all others."""
-        return self.keys.field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()[self.row]
+        """The id of each suffix's document."""
+        return _owners(self.keys)[self.row]
 
     def spans(self, is_repeat: np.ndarray) -> tasks.Columns:
         """What the repeated suffixes cover, by document."""
@@ -148,10 +151,12 @@ def select_suffixes(docs: DataFrame, windows: Windows) -> Selection:
     """Find the suffixes whose windows may repeat, as the module's description says."""
     spark, texts = docs.sparkSession, as_bytes(docs, key=document_key()).drop("doc_id")
     size = tasks.text_bytes(texts)
-    ask = partial(_select_runs, windows=windows, buckets=tasks.portions(spark, 2 * size))
+    low, high = texts.agg(F.min("key.doc_id"), F.max("key.doc_id")).first()
+    eras, buckets = np.linspace(low or 0, high or 0, _ERAS - 1), tasks.portions(spark, 2 * size)
+    ask = partial(_select_runs, windows=windows, era_bounds=eras, buckets=buckets)
     selected = inquire(
         in_shards(texts, tasks.portions(spark, 4 * size), "key"),
-        [Inquiry(ask, _SEED, _compare_runs, np.uint8)],
+        [Inquiry(ask, _SEED, _compare_runs, _VERDICT)],
         f"{KEY}, runs binary, symbols binary, suffixes long",
     )
     rows, totals = tasks.store_measuring(
@@ -163,6 +168,11 @@ def select_suffixes(docs: DataFrame, windows: Windows) -> Selection:
     return Selection(windows, rows.drop("suffixes"), corpus_bytes=size, **totals)
 
 
+def _owners(keys: pa.StructArray) -> np.ndarray:
+    """The documents' ids. A document without one comes after all others."""
+    return keys.field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
+
+
 def _find_runs(symbols: Ragged, windows: Windows) -> tuple[np.ndarray, ...]:
     """The runs per document; each run's start and windows; fingerprints of its seed and text."""
     seeds = windows.seeds(symbols.values)
@@ -192,28 +202,35 @@ def _find_runs(symbols: Ragged, windows: Windows) -> tuple[np.ndarray, ...]:
     return by_document.sums(is_real), at - symbols.offsets[row], count, arrays.mix(chosen), readings
 
 
-def _select_runs(shard: pa.Table, windows: Windows, buckets: int) -> Dialogue:
+def _select_runs(
+    shard: pa.Table, windows: Windows, era_bounds: np.ndarray, buckets: int
+) -> Dialogue:
     symbols = windows.symbols(Ragged.from_arrow(shard["text"]))
     blocks = arrays.slices(symbols.lengths, _CACHED_SYMBOLS)
     found = zip(*(_find_runs(symbols[block], windows) for block in blocks))
     per_document, start, count, seeds, readings = map(np.concatenate, found)
     row = np.repeat(np.arange(len(symbols)), per_document)
+    era = np.searchsorted(era_bounds, _owners(shard["key"].combine_chunks())).astype(np.uint8)[row]
 
-    same = Groups(seeds)
-    least, most = same.reduce(np.minimum, readings), same.reduce(np.maximum, readings)
-    is_shared = same.sizes > 1
-    if not windows.within_documents:
-        is_shared = same.reduce(np.maximum, row) > row[same.first]
     # A seed is asked about once, or twice if it repeats here. If its runs differ here already, the
     # reading sent is one that no run has.
+    same = Groups(seeds)
+    differs = same.varies(readings)
+    is_shared = same.sizes > 1 if windows.within_documents else same.varies(row)
+    hashes = seeds[same.first]
+    once = arrays.records(_SEED, hashes, readings[same.first] + differs, era[same.first])
     asked = np.concatenate([np.arange(len(same)), np.flatnonzero(is_shared)])
-    hashes, reading = seeds[same.first][asked], (least + arrays.mix(most - least))[asked]
-    answers = yield arrays.records(_SEED, hashes, reading), arrays.bucket_of(hashes, buckets)
+    answers = yield once.take(asked), arrays.bucket_of(hashes[asked], buckets)
+
+    kinds, first_eras = (answers[name][: len(same)] for name in _VERDICT.names)
+    kind = same.spread(np.where(differs & (kinds != _UNIQUE), _MIXED, kinds))
+    mixed = np.flatnonzero(kind == _MIXED)
+    elsewhere = same.spread(np.where(differs, _ERAS - 1, first_eras))[mixed]
+    first_era = np.minimum(elsewhere, _first_eras(readings[mixed], era[mixed]))
+    kind[mixed[first_era < era[mixed]]] = _IN_STEP
 
-    verdict = answers[: len(same)]
-    verdict = same.spread(np.where((verdict != _UNIQUE) & (least != most), _MIXED, verdict))
-    kept = np.flatnonzero(verdict != _UNIQUE)
-    in_step = verdict[kept] == _IN_STEP
+    kept = np.flatnonzero(kind != _UNIQUE)
+    in_step = kind[kept] == _IN_STEP
     fields = arrays.records(_RUN, start[kept], count[kept], in_step, seeds[kept] % _LOTS)
     runs = Ragged.of_rows(fields, row[kept], len(symbols))
     lengths = _stored_lengths(runs, windows.width)
@@ -227,9 +244,18 @@ def _select_runs(shard: pa.Table, windows: Windows, buckets: int) -> Dialogue:
 
 
 def _compare_runs(asked: np.ndarray) -> np.ndarray:
-    same, readings = Groups(asked["seed"]), asked["reading"].copy()
-    agree = same.reduce(np.minimum, readings) == same.reduce(np.maximum, readings)
-    return same.spread(np.select([same.sizes == 1, agree], [_UNIQUE, _IN_STEP], _MIXED))
+    same = Groups(asked["seed"])
+    kinds = np.select([same.sizes == 1, same.varies(asked["reading"])], [_UNIQUE, _MIXED], _IN_STEP)
+    verdicts = arrays.records(_VERDICT, same.spread(kinds.astype(np.uint8)), _ERAS - 1)
+    mixed = np.flatnonzero(verdicts["kind"] == _MIXED)
+    verdicts["first_era"][mixed] = _first_eras(asked["reading"][mixed], asked["era"][mixed])
+    return verdicts
+
+
+def _first_eras(readings: np.ndarray, eras: np.ndarray) -> np.ndarray:
+    """For each run, the earliest era among the runs that read the same."""
+    same = Groups(readings)
+    return same.spread(same.reduce(np.minimum, eras))
 
 
 def _stored_lengths(runs: Ragged, width: int) -> np.ndarray:

@@ -113,7 +113,7 @@ def rolling_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarr
         wider ^= wider >> 29
         wider[:-step] += hashes[step:]
         hashes, covered = wider, covered + step
-    return mix(hashes)
+    return hashes
 
 
 def ngrams(hashes: Ragged, width: int) -> Ragged:

@@ -53,8 +53,8 @@ def test_ngrams_are_equal_just_where_their_symbols_are(rows, width):
 
 @pytest.mark.parametrize("hash_bits", [64, 2])
 def test_groups_are_exact_and_ignore_row_order_even_if_hashes_collide(monkeypatch, hash_bits):
-    combine, dropped = arrays.combine, 64 - hash_bits
-    monkeypatch.setattr(arrays, "combine", lambda *keys: combine(*keys) >> dropped << dropped)
+    full, dropped = arrays._sort_hash, 64 - hash_bits
+    monkeypatch.setattr(arrays, "_sort_hash", lambda keys: full(keys) >> dropped << dropped)
     rng = random.Random(0)
     pairs = [(rng.randrange(9), rng.randrange(9)) for _ in range(300)]
 
