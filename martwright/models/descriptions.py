@@ -40,7 +40,7 @@ def _in_rank_order(value: str, where: Column | None = None) -> Column:
 
 
 def _word_weights(reviews: DataFrame, review_count: int) -> DataFrame:
-    """Every word of a course with a ``weight``: high if many of its reviews use it and few others."""
+    """A ``weight`` per course and word: high if many of its reviews use it and few others do."""
     used = reviews.select(*COURSE, F.explode(F.array_distinct(words("comment"))).alias("word"))
     in_course = materialize(used.groupBy(*COURSE, "word").count(), "course-words")
     overall = in_course.groupBy("word").agg(F.sum("count").alias("overall"))

@@ -7,7 +7,7 @@ MAX_ITERATIONS = 1_000
 
 
 def fit_to_convergence(learner: Estimator, examples: DataFrame) -> Model:
-    """Fit until the learner's own tolerance is met, and fail rather than return a model short of it."""
+    """Fit until the learner's tolerance is met; fail rather than return a model short of it."""
     model = learner.setMaxIter(MAX_ITERATIONS).fit(examples)
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise RuntimeError(f"{learner.uid} has not converged after {MAX_ITERATIONS} iterations")

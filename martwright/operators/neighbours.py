@@ -68,7 +68,7 @@ def split_at_hubs(links: DataFrame, hub_degree: int, hot: HotKeys) -> tuple[Data
 
 
 def hub_lists(members: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
-    """Put each member on the list of every set of its ``hubs`` that it has in ``common`` with another.
+    """List each member under every set of its ``hubs`` that it has in ``common`` with another.
 
     Returns stored rows with the member's ``place`` in that order and the list's ``size``. The sets
     are all subsets of a member's few largest hubs, and its actual intersections with those who

@@ -193,8 +193,9 @@ def test_many_different_sets_of_many_hubs_are_not_paired_by_a_common_one(spark,
         lists = hub_lists(members, ["src"])
     assert max(work.rows_out("Join")) < count**2 / 10
 
-    listed = {(node, frozenset(hubs)) for node, hubs in rows_of(lists.where("src < 60"), "src", "common")}
-    shared = {(node, frozenset(own) & frozenset(other)) for node, own in rows[:60] for _, other in rows}
+    entries = rows_of(lists.where("src < 60"), "src", "common")
+    listed = {(node, frozenset(hubs)) for node, hubs in entries}
+    shared = {(node, frozenset(own) & set(other)) for node, own in rows[:60] for _, other in rows}
     assert shared <= listed
 
 

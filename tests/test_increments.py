@@ -16,7 +16,11 @@ from tests.support import sunday
 SHORT = 4_000
 
 # Made-up rows of each table, as expressions over a running id.
-PAIR_WEEK = {"user_id": "id div 8", "object_id": "1", "report_dt": f"DATE '{sunday(0)}' + int(id % 8) * 7"}
+PAIR_WEEK = {
+    "user_id": "id div 8",
+    "object_id": "1",
+    "report_dt": f"DATE '{sunday(0)}' + int(id % 8) * 7",
+}
 ROWS = {
     "meetings": PAIR_WEEK | {"num_meetings": "id % 5"},
     **dict.fromkeys(FEATURE_GROUPS, PAIR_WEEK),

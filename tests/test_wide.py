@@ -170,7 +170,7 @@ def test_partition_figures_add_up_to_the_whole_table(spark, awkward_dir):
 
 def test_a_year_is_joined_from_pruned_buckets_without_a_shuffle(spark, database, as_if_large):
     day = F.when(F.col("id") % 2 == 0, sunday(0)).otherwise(sunday(-1)).cast("timestamp_ntz")
-    keys = F.col("id").alias("user_id"), (F.col("id") % 7).alias("object_id"), day.alias("report_dt")
+    keys = F.expr("id AS user_id"), F.expr("id % 7 AS object_id"), day.alias("report_dt")
     a, b, c, d = (spark.range(5_000).select(*keys, F.col("id").alias(name)) for name in "abcd")
     with recorded(spark) as work:
         mart = marts.publish_wide_mart_in_stages([[a, b], [c, d]], f"{database}.wide")
@@ -197,6 +197,7 @@ def test_only_a_changed_group_is_bucketed_again(spark, database, tmp_path):
 def test_a_single_row_carries_its_attributes_for_exactly_four_weeks(spark):
     days = [datetime.fromisoformat(str(sunday(week))) for week in range(7)]
     rows = group(spark, "a", [(1, 2, days[0], 5), (3, 4, days[0], 6), (3, 4, days[6], None)])
-    carried = rows_of(reports.carried_attributes(rows, ["a"], sunday(7)), "user_id", "calend_dt", "a")
+    extended = reports.carried_attributes(rows, ["a"], sunday(7))
+    carried = rows_of(extended, "user_id", "calend_dt", "a")
     assert carried[:5] == [(1, sunday(week), 5) for week in range(5)]
     assert carried[5:] == [(3, sunday(week), 6 if week <= 4 else None) for week in range(8)]
