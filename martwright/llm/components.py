@@ -18,9 +18,9 @@ def roots(links: DataFrame) -> DataFrame:
     while True:
         least = links.groupBy("node").agg(F.min("parent").alias("least"))
         above = least.select(*named(parent=F.col("node"), above=F.col("least")))
-        known = salted_join(links, above, ["parent"], "left", spread_by=["node"]).join(least, "node")
+        known = salted_join(links, above, ["parent"], "left", spread_by=["node"])
         own, other = F.col("least"), F.coalesce("above", "parent")
-        moved = known.select(
+        moved = known.join(least, "node").select(
             F.explode(F.array("node", F.greatest(own, other))).alias("node"),
             F.least(own, other).alias("parent"),
             (F.least(own, other) < F.col("parent")).alias("has_moved"),

@@ -94,7 +94,7 @@ def _count_grams(block: pa.RecordBatch, depth: int, buckets: int) -> tasks.Colum
 
 def _add_counts(bucket: pa.Table) -> tasks.Columns:
     counted = exchange.unpack(bucket, _COUNT)
-    same = Groups(counted["gram"].copy())
+    same = Groups(counted["gram"])
     totals = same.reduce(np.add, counted["count"].astype(np.int64))
     return {"gram": counted["gram"][same.first].view(np.int64), "count": totals}
 

@@ -84,7 +84,8 @@ def _ask_word_counts(shard: pa.Table, buckets: int) -> Dialogue:
 
 def _count_words(uses: np.ndarray) -> np.ndarray:
     """Each word's total. One asker of a learned word is told it is the first, to count it once."""
-    same = Groups(uses["word"].copy())
-    totals, is_first = same.reduce(np.add, uses["count"].astype(np.int64)), np.zeros(len(uses), bool)
+    same = Groups(uses["word"])
+    totals = same.reduce(np.add, uses["count"].astype(np.int64))
+    is_first = np.zeros(len(uses), bool)
     is_first[same.first] = totals > 0
     return arrays.records(_TOTAL, same.spread(totals), is_first)

@@ -126,8 +126,8 @@ def _sources(sized: DataFrame, policy: MixPolicy, budget: float) -> DataFrame:
 def _serve(weighted: DataFrame, policy: MixPolicy, budget: float) -> DataFrame:
     """A row for each time that an entry is served. The last is served if half of it still fits."""
     words = F.col("words")
-    epoch = F.explode(F.sequence(F.lit(1), F.lit(policy.max_repeats)))
-    turns = weighted.where(words > 0).select("entry", "queue", "weight", words, epoch.alias("epoch"))
+    epoch = F.explode(F.sequence(F.lit(1), F.lit(policy.max_repeats))).alias("epoch")
+    turns = weighted.where(words > 0).select("entry", "queue", "weight", words, epoch)
     shuffled = turns.withColumn("lot", F.xxhash64(F.lit(policy.seed), "epoch", "entry"))
     queued = sum_within(shuffled, ["queue"], ["epoch", "lot", "entry"], {"queued": words})
     finish = F.col("queued") / F.col("weight")

@@ -1,10 +1,10 @@
-"""Exact search for the largest inner products, by buckets of similar length (Teflioudi et al., 2015).
+"""Exact search for the largest inner products, in buckets by length (Teflioudi et al., 2015).
 
 An inner product is two lengths times a cosine. So a query that has ``k`` results already knows the
-least cosine that a bucket's vectors need to displace one: its *local threshold*. Above 1, the bucket
-and all shorter ones are skipped. If it is high, each of the query's largest coordinates confines the
-same coordinate of a match to a narrow interval. If it is low, only length can rule vectors out.
-Whatever is left is multiplied out in integers.
+least cosine that a bucket's vectors need to displace one: its *local threshold*. Above 1, the
+bucket and all shorter ones are skipped. If it is high, each of the query's largest coordinates
+confines the same coordinate of a match to a narrow interval. If it is low, only length can rule
+vectors out. Whatever is left is multiplied out exactly.
 
 Spark sorts the vectors by length into blocks of bounded size. The longest block gives every query
 its first threshold. Then blocks of queries go to just the other blocks that are long enough.
@@ -45,7 +45,7 @@ class BlockSizes:
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
-    """Each component ``x`` as the integer ``floor(scale * x)``; null if any is null or not finite."""
+    """Each component ``x`` as ``floor(scale * x)``; null if any is null or not finite."""
     values = embedding.cast("array<double>")
     is_finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
     return F.when(is_finite, F.transform(values, lambda value: F.floor(value * scale)))
@@ -169,7 +169,8 @@ def candidates(queries: Vectors, floors: np.ndarray, bucket: Vectors) -> np.ndar
         own, theirs = queries[narrow].angles(), bucket.angles().T
         widest = np.arccos(local[narrow])[:, None] + _SLACK
         for axis in np.argsort(-np.abs(own - np.pi / 2)).T[:_FOCUS_COORDINATES]:
-            possible[narrow] &= np.abs(theirs[axis] - own[np.arange(len(own)), axis, None]) <= widest
+            apart = np.abs(theirs[axis] - own[np.arange(len(own)), axis, None])
+            possible[narrow] &= apart <= widest
     return possible
 
 

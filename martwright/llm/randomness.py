@@ -78,7 +78,7 @@ def _uniformity(values: Column, size: Column) -> Column:
     """Pearson's chi-squared, made normal by its cube root (Wilson and Hilferty, 1931)."""
     length = F.size(values)
     squared_counts = F.transform(
-        F.array_distinct(values), lambda value: (length - F.size(F.array_remove(values, value))) ** 2
+        F.array_distinct(values), lambda one: (length - F.size(F.array_remove(values, one))) ** 2
     )
     chi_squared = total(squared_counts) * size / length - length
     variance = 2 / (9 * (size - 1))

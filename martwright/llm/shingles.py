@@ -56,7 +56,8 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     size = tasks.text_bytes(texts)
     ask = partial(_profile, similarity=similarity, buckets=tasks.portions(spark, 2 * size))
     shards = in_shards(texts, tasks.portions(spark, 4 * size), "key")
-    return tasks.store(inquire(shards, [Inquiry(ask, _USE, _commonness, np.uint8)], _PROFILE), "sets")
+    profiles = inquire(shards, [Inquiry(ask, _USE, _commonness, np.uint8)], _PROFILE)
+    return tasks.store(profiles, "profiles")
 
 
 def shingles_of(texts: Ragged, width: int) -> Ragged:

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
@@ -49,9 +49,9 @@ def similar_components(
     whether or not its id repeats; a null id names a component only if it has no other. Texts of any
     length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
-    return _Matrix.build(docs, similarity, block_size).leaders().select(
-        "key.doc_id", *named(n_shingles=F.col("size"), component_id=F.col("leader.doc_id"))
-    )
+    leaders = _Matrix.build(docs, similarity, block_size).leaders()
+    figures = named(n_shingles=F.col("size"), component_id=F.col("leader.doc_id"))
+    return leaders.select("key.doc_id", *figures)
 
 
 def drop_near_duplicates(
@@ -112,13 +112,13 @@ class _Matrix:
         hosts = self.blocks.where("block = 0") if first_block_only else self.blocks
         # Meetings are listed before anything bulky is attached, and then spread over all tasks.
         party_counts = _block_counts(visits, self.block_size).withColumnRenamed("blocks", "parties")
-        guests = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-        hosts = self._by_group(hosts, party_counts, "block").withColumn("party", guests)
+        hosts = self._by_group(hosts, party_counts, "block")
+        hosts = hosts.withColumn("party", _each_below("parties"))
         if first_block_only:
             parties = parties.withColumn("block", F.lit(0))
         else:
             counted = self._by_group(parties, _block_counts(self.sets, self.block_size), "party")
-            parties = counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            parties = counted.withColumn("block", _each_below("blocks"))
         meetings = parties.join(hosts, ["group", "block", "party"]).select("visitors", "sets")
         verify = partial(_verify, similarity=self.similarity, linker=linker)
         return tasks.map_blocks(meetings, verify, "node long, parent long", sized_by=None)
@@ -175,6 +175,10 @@ class _Matrix:
         return led.select("key", "size", "leader").union(alone)
 
 
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     placed = rows.join(roots.select(F.col("node").alias("set_id"), "parent"), "set_id", "left")
     return placed.withColumn("root", F.coalesce("parent", "set_id")).drop("parent")

@@ -14,6 +14,7 @@ from martwright.llm.texts import Words, lower_ascii, ngrams
 from tests.llm import corpora
 
 TEXTS = st.lists(st.text(" \t\n\x0b\x0c\r\x08\x0e\0aAZ@[é", max_size=30), max_size=6)
+SYMBOL_ROWS = st.lists(st.lists(st.integers(1, 2), max_size=14), min_size=1, max_size=5)
 examples = settings(database=None, deadline=None)
 
 
@@ -43,7 +44,7 @@ def test_a_word_is_told_apart_by_each_of_its_bytes_and_their_order():
 
 
 @examples
-@given(st.lists(st.lists(st.integers(1, 2), max_size=14), min_size=1, max_size=5), st.integers(1, 7))
+@given(SYMBOL_ROWS, st.integers(1, 7))
 def test_ngrams_are_equal_just_where_their_symbols_are(rows, width):
     symbols = Ragged.of_lengths(arrays.mix(np.array(sum(rows, []), int)), list(map(len, rows)))
     spelled = [tuple(row[at : at + width]) for row in rows for at in range(len(row) - width + 1)]

@@ -37,7 +37,8 @@ def assert_mix_is_right(report, rows, policy):
     )
     targets, longest = reshared_targets(sizes, policy), max(row.size for row in report)
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size and row.copies <= policy.max_repeats
         taken[row.source] += row.taken
     assert abs(taken.total() - sum(targets.values())) <= longest
@@ -47,7 +48,7 @@ def assert_mix_is_right(report, rows, policy):
 def skewed_rows():
     rng = random.Random(0)
     sources = ["big"] * 300 + ["Z", "é", "￿", "😀", None, ""] * 60 + ["tiny"] * 2
-    rows = [(number, corpora.prose(rng, rng.randrange(30)), one) for number, one in enumerate(sources)]
+    rows = [(n, corpora.prose(rng, rng.randrange(30)), source) for n, source in enumerate(sources)]
     return [*rows, rows[5], (None, "a b", None), (7, "same id", "Z"), (900, None, "blank")]
 
 
@@ -60,7 +61,9 @@ def test_the_sample_is_mixed_natively_and_reruns_agree(spark, sample_dir):
     assert rows_of(again) == rows_of(report)
 
 
-@pytest.mark.parametrize("policy", [MixPolicy(), MixPolicy((1, 0.5), budget_share=9, max_repeats=2)])
+@pytest.mark.parametrize(
+    "policy", [MixPolicy(), MixPolicy((1, 0.5), budget_share=9, max_repeats=2)]
+)
 def test_odd_sources_get_their_targets_and_the_documents_follow(spark, policy):
     rows = skewed_rows()
     docs = corpora.frame(spark, rows, ", source string")

@@ -23,8 +23,8 @@ def tokenizer_file(name=tokenizing.DEFAULT_TOKENIZER):
 
 
 def expected_pieces(rows, capacity, name=tokenizing.DEFAULT_TOKENIZER):
-    texts = [text or "" for _, text in rows]
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoded = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
     for (doc_id, _), encoding in zip(rows, encoded):
         ids = np.array([*encoding.ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):

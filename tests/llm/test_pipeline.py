@@ -24,7 +24,7 @@ def staged(spark, folder):
 def test_every_stage_does_its_work_on_odd_rows_too(spark, sample_dir, tmp_path):
     columns = "doc_id", "text", "lang", "source", "n_chars"
     rows = corpora.stored_rows(sample_dir, "documents", *columns)
-    odd = [(doc_id and doc_id + 5_000, text, None, None, None) for doc_id, text in corpora.odd_corpus()]
+    odd = [(one and one + 5_000, text, None, None, None) for one, text in corpora.odd_corpus()]
     docs = corpora.frame(spark, rows + odd, ", lang string, source string, n_chars long")
     labels = queries.read_table(spark, sample_dir, "labels")
     folder = corpora.as_folder(tmp_path, documents=docs, labels=labels)

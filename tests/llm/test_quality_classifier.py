@@ -43,10 +43,12 @@ def test_odd_rows_and_labels_are_scored_and_filtered(spark):
     rng = random.Random(0)
     # The spam is made up for the test.
     texts = [corpora.prose(rng, 40) if one % 2 else f"BUY{one}!! " * 40 for one in range(60)]
-    odd = [(100, None), (101, ""), (None, texts[1]), (1, texts[1]), (102, corpora.prose(rng, 200_000))]
-    docs = corpora.frame(spark, [*enumerate(texts), *odd, (103, "SALE!! " * 30)])
+    odd = [(100, None), (101, ""), (None, texts[1]), (1, texts[1])]
+    unseen = [(102, corpora.prose(rng, 200_000)), (103, "SALE!! " * 30)]
+    docs = corpora.frame(spark, [*enumerate(texts), *odd, *unseen])
     noise = [(1, 1), (2, 1), (3, None), (None, 0), (999, 0), (100, 0)]
-    model = QualityClassifier.fit(docs, labelled(spark, [(one, one % 2) for one in range(60)] + noise))
+    labels = labelled(spark, [(one, one % 2) for one in range(60)] + noise)
+    model = QualityClassifier.fit(docs, labels)
     scores = rows_of(model.score(docs))
     by_id = dict(scores)
     assert len(scores) == 66 and by_id[100] == by_id[101] and by_id[None] == by_id[1]

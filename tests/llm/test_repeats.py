@@ -18,7 +18,8 @@ def brute_force(rows, width, within_documents):
 
     def windows(doc_id, symbols):
         for at in range(len(symbols) - width + 1):
-            yield at, symbols[at : at + width], (corpora.last_if_null(doc_id), at * within_documents)
+            place = corpora.last_if_null(doc_id), at * within_documents
+            yield at, symbols[at : at + width], place
 
     for row in rows:
         for _, window, place in windows(*row):

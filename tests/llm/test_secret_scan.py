@@ -14,7 +14,9 @@ from martwright.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm import corpora
 from tests.support import physical_plan, rows_of
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PATTERNS = [
     ("assign", re.compile(ASSIGNMENT, re.ASCII | re.IGNORECASE), 2, 8),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
