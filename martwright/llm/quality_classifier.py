@@ -85,7 +85,8 @@ class QualityClassifier:
         examples = tasks.map_blocks(
             _sample(docs, labels, policy), _examples, "lot long, label boolean, features binary"
         )
-        copies = examples.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+        folds = F.explode(F.sequence(F.lit(0), F.lit(_FOLDS)))
+        copies = examples.withColumn("fold", folds).repartitionById(_FOLDS + 1, "fold")
         fit_fold = partial(_fit_without_fold, penalty=policy.penalty)
         fitted = tasks.map_groups(copies, "fold", fit_fold, _FOLD_MODEL).toArrow().sort_by("fold")
         if not len(fitted):
