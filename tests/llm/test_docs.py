@@ -13,7 +13,7 @@ def test_every_job_is_listed():
     assert re.findall(r"\| `(\w+)` \|$", TEXT, re.MULTILINE) == [job.__name__ for job in JOBS]
 
 
-def test_the_example_runs(spark, odd_dir):
-    scope = {"spark": spark, "data_dir": odd_dir}
+def test_the_example_runs(spark, sample_dir):
+    scope = {"spark": spark, "data_dir": sample_dir}
     exec(re.search(r"```python\n(.*?)```", TEXT, re.DOTALL)[1], scope)
     assert not scope["sequences"].isEmpty()
