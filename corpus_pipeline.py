@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, whatever those are, and an empty table stays
-empty. Each operator's docstring tells what becomes of nulls, ties and repeated rows.
+the last pass every column through, whatever its name and whether or not it is null. Texts of any
+length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,42 @@ from martwright.llm.token_groups import drop_near_duplicates
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labels, rejects."""
+    """Drop the documents that a classifier, fitted on the folder's labels, rejects.
+
+    A null text is judged as the empty one, and rows with equal texts all stay or all go.
+    """
     return queries.fit_quality_classifier(docs, sf_dir).keep(docs, queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies.
+
+    A null id comes last. Null and blank texts are in no group. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in every text, and bring ``n_chars`` up to date. No document goes."""
+    """Replace the secrets in every text, and bring ``n_chars`` up to date. No document goes.
+
+    A null text stays null, and so is its length. Repeated rows stay repeated.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until every source has its target weight."""
+    """Leave out or repeat documents until every source has its target weight.
+
+    Null is a source too. Texts without words go, and repeated rows are taken equally often.
+    """
     return Mix.plan(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece in a sequence; a document that the mix repeats, once for each time."""
+    """Place every piece in a sequence; a document that the mix repeats, once for each time.
+
+    A null or empty text is one piece of one id. Only ``doc_id`` and ``text`` are read.
+    """
     return queries.packing_manifest(docs)
 
 

@@ -57,7 +57,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality measures, whether it breaks a base rule, and whether it is kept."""
+    """Each document's quality measures, whether it breaks a base rule, and whether it is kept.
+
+    A null text has no words, and is rejected like an empty one. Every row is judged whole and
+    alone, whatever its id and other columns, and an empty table gives an empty result.
+    """
 
     def measured(docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", text_or_empty().alias("text"))
