@@ -1,6 +1,7 @@
 """Turning texts into pieces of token ids, with a published tokenizer file."""
 
 import os
+import re
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -20,8 +21,10 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _ID = np.dtype("<u4")
 _SLOT = np.dtype([("word", "u8"), ("start", "i4"), ("length", "i4")])
 _CACHED_WORDS = 1 << 22
-_CACHED_IDS = 1 << 23
+_CACHED_IDS = 1 << 24
 _SPACING_PROBE = "It's  a\ttest,\n\n12 of\x0b3\x0cé .\r\n"
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+_PLAIN_PROBE = "the", "Quick,", "BROWN.", "foxesjumpedoverlazy"
 
 
 def token_pieces(
@@ -50,7 +53,9 @@ class Encoder:
     """A tokenizer that remembers the ids of the words it has seen, in a cache of fixed size.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn, and nearly all
-    words are known already. Any other tokenizer is given whole texts.
+    words are known already. Any other tokenizer is given whole texts. If it also just lower-cases
+    plain words and parts them from a closing mark, new ones go straight to its model, which takes
+    a third of the time. Probes tell whether a tokenizer does either.
     """
 
     def __init__(self, definition: str):
@@ -59,6 +64,12 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, split = self._encode([_SPACING_PROBE]), self._encode(_SPACING_PROBE.split())
         self._is_wordwise = np.array_equal(whole.values, split.values)
+        self._marks = {mark: self._encode([mark]).values.tolist() for mark in ("", ".", ",")}
+        self._model = self._tokenizer.model
+        self._has_plain_words = all(
+            self._plain_ids(_PLAIN_WORD.fullmatch(word)) == self._encode([word]).values.tolist()
+            for word in _PLAIN_PROBE
+        )
         self._forget(_CACHED_IDS)
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -78,7 +89,7 @@ class Encoder:
         return Ragged.of_lengths(ids, words.starts.sums(known["length"].astype(np.int64)))
 
     def _learn(self, hashes: np.ndarray, words: Ragged) -> np.ndarray:
-        encoded = self._encode(_decoded(words))
+        encoded = self._encode_words(_decoded(words))
         start, self._used = self._used, self._used + len(encoded.values)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
@@ -91,10 +102,25 @@ class Encoder:
         self._slots, self._ids, self._used = np.zeros(_CACHED_WORDS, _SLOT), np.empty(room, _ID), 0
 
     def _encode(self, texts: list[str]) -> Ragged:
+        return _as_rows(self._full_ids(texts))
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        plain = [self._has_plain_words and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = iter(self._full_ids([word for word, match in zip(words, plain) if not match]))
+        return _as_rows([self._plain_ids(match) if match else next(others) for match in plain])
+
+    def _plain_ids(self, match: re.Match) -> list[int]:
+        letters, mark = match.groups()
+        return [token.id for token in self._model.tokenize(letters.lower())] + self._marks[mark]
+
+    def _full_ids(self, texts: list[str]) -> list[list[int]]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        rows = [one.ids for one in encoded]
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), _ID), lengths)
+        return [one.ids for one in encoded]
+
+
+def _as_rows(rows: list[list[int]]) -> Ragged:
+    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+    return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), _ID), lengths)
 
 
 def _decoded(texts: Ragged) -> list[str]:
@@ -102,7 +128,9 @@ def _decoded(texts: Ragged) -> list[str]:
     return [data[start:end].decode(errors="replace") for start, end in zip(offsets, offsets[1:])]
 
 
-def _pieces(block: pa.RecordBatch, shared: Broadcast, max_length: int, end_id: int) -> tasks.Columns:
+def _pieces(
+    block: pa.RecordBatch, shared: Broadcast, max_length: int, end_id: int
+) -> tasks.Columns:
     if "encoder" not in shared.value:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
