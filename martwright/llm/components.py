@@ -1,11 +1,9 @@
 """Connected components of links that mostly form stars already, as those between copies do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import named
 from martwright.llm import tasks
-from martwright.operators.skew import salted_join
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -13,25 +11,18 @@ def roots(links: DataFrame) -> DataFrame:
 
     Each link leads from a ``node`` to a smaller ``parent``. In a step, a node's parents are hooked
     under the least of them and every link skips to its grandparent (Liu and Tarjan, 2019). Stars
-    are done at once, and chains halve.
+    are done at once, and chains halve. Both sides of the join are stored rows, so adaptive
+    execution can split a parent that has most of the links.
     """
+    least = F.min("parent").over(Window.partitionBy("node"))
+    own, other = F.col("least"), F.coalesce("above", "parent")
     while True:
-        least = links.groupBy("node").agg(F.min("parent").alias("least"))
-        above = least.select(*named(parent=F.col("node"), above=F.col("least")))
-        known = salted_join(links, above, ["parent"], "left", spread_by=["node"])
-        own, other = F.col("least"), F.coalesce("above", "parent")
-        moved = known.join(least, "node").select(
+        stored = tasks.store(links.distinct().withColumn("least", least), "links")
+        above = stored.where("parent = least").select("node", "least").toDF("parent", "above")
+        joined = stored.join(above, "parent", "left")
+        if joined.where(F.least(own, other) < F.col("parent")).isEmpty():
+            return stored.drop("least")
+        links = joined.select(
             F.explode(F.array("node", F.greatest(own, other))).alias("node"),
             F.least(own, other).alias("parent"),
-            (F.least(own, other) < F.col("parent")).alias("has_moved"),
-        )
-        links, step = tasks.store_measuring(
-            moved.where("node > parent")
-            .groupBy("node", "parent")
-            .agg(F.bool_or("has_moved").alias("has_moved")),
-            "links",
-            moves=F.count_if("has_moved"),
-        )
-        links = links.drop("has_moved")
-        if not step["moves"]:
-            return links
+        ).where("node > parent")

@@ -125,14 +125,13 @@ class _Matrix:
 
     def roots(self) -> DataFrame:
         """The least set that each linked set can reach, in the form of ``components.roots``."""
-        early = tasks.store(self.open(self.visits, _spanning_links, first_block_only=True), "links")
-        roots = components.roots(early)
+        roots = components.roots(self.open(self.visits, _spanning_links, first_block_only=True))
         if self.blocks.where("block > 0").isEmpty():
             return roots
         strays = tasks.store(self._stray_visits(roots), "visits")
         if strays.isEmpty():
             return roots
-        late = tasks.store(self.open(strays, _spanning_links, first_block_only=False), "links")
+        late = self.open(strays, _spanning_links, first_block_only=False)
         return components.roots(roots.union(late))
 
     def _stray_visits(self, roots: DataFrame) -> DataFrame:
