@@ -19,7 +19,7 @@ from martwright.session import scoped_defaults
 from martwright.sources.scratch import materialize
 
 # The code travels with the tasks, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
+cloudpickle.register_pickle_by_value(sys.modules["martwright"])
 
 Columns = Mapping[str, Any]
 Schema = StructType | str
