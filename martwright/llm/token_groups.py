@@ -63,8 +63,11 @@ def drop_near_duplicates(
     """
     leaders = _Matrix.build(docs, similarity, block_size).leaders()
     followers = leaders.where(F.col("key") != F.col("leader")).select("key")
-    rows = top_k(docs.select(*named(key=document_key(), row=F.struct("*"))), ["key"], ["key"], 1)
-    return rows.join(followers, "key", "left_anti").select("row.*")
+    rows = docs.select(*named(key=document_key(), row=F.struct("*")))
+    # A follower's empty row displaces its real ones, so one shuffle drops followers and repeats.
+    marked = rows.unionByName(followers, allowMissingColumns=True)
+    is_real = F.col("row").isNotNull()
+    return top_k(marked, ["key"], [is_real], 1).where(is_real).select("row.*")
 
 
 def similar_pairs(
