@@ -213,3 +213,26 @@ spoke AS (
 SELECT *, (DATE '2025-11-02' - last_call_dttm::DATE)::INT AS days_after_last_call
 FROM met FULL JOIN spoke USING (user_id, object_id)
 """
+
+MART_LOAD_HISTORY = f"""
+WITH {WEEKLY_MEETINGS},
+loads AS (SELECT loaded_dt, count(*) AS loaded_rows FROM meetings GROUP BY 1),
+usable AS (
+    SELECT loaded_dt, count(*) AS accepted, count(*) FILTER (loaded_dt - week > 28) AS late
+    FROM facts GROUP BY 1
+),
+spans AS (
+    SELECT l.loaded_dt, (max(week) - min(week)) // 7 + 1 AS weeks, count(DISTINCT week) AS filled
+    FROM loads l JOIN facts f ON f.loaded_dt <= l.loaded_dt
+    GROUP BY l.loaded_dt, user_id, object_id
+),
+marts AS (
+    SELECT loaded_dt, count(weeks) AS mart_pairs, coalesce(sum(weeks), 0)::BIGINT AS mart_rows,
+           coalesce(sum(weeks - filled), 0)::BIGINT AS gap_rows
+    FROM loads LEFT JOIN spans USING (loaded_dt) GROUP BY 1
+)
+SELECT loaded_dt, loaded_rows, loaded_rows - coalesce(accepted, 0) AS rejected_rows,
+       coalesce(late, 0) AS late_rows, mart_pairs, mart_rows, gap_rows,
+       mart_rows - lag(mart_rows, 1, 0) OVER (ORDER BY loaded_dt) AS added_rows
+FROM loads JOIN marts USING (loaded_dt) LEFT JOIN usable USING (loaded_dt)
+"""

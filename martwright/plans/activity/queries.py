@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.weeks import ReportingPeriod, last_finished_sunday
 from martwright.operators import calendar, running, series
-from martwright.plans.activity import calls, meetings, rolling
+from martwright.plans.activity import calls, loads, meetings, rolling
 from martwright.plans.defaults import FIRST_WEEK, RUN_DATE
+from martwright.sources.compaction import TARGET_BYTES, compact
 from martwright.sources.inputs import read_input, read_inputs
 from martwright.sources.schemas import PAIR
 from martwright.sources.scratch import table_name
+from martwright.sources.tables import Table
 
 
 def _weekly_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,35 @@ def rolling_activity_restatement(
     return rolling.restate_rolling_activity(source, table, is_late)
 
 
+def mart_load_history(
+    spark: SparkSession, data_dir: str, *, database: str | None = None
+) -> DataFrame:
+    """Publish the rows that each load brought, and those that the rolling mart then holds."""
+    target = table_name(spark, database, "load_history")
+    return loads.publish_load_history(read_input(spark, data_dir, "meetings"), target)
+
+
+def weekly_partition_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    run_date: date = RUN_DATE,
+    target_bytes: int = TARGET_BYTES,
+) -> DataFrame:
+    """Merge the small files of the meetings stored by week, and report each week's files.
+
+    A table that does not exist yet is first filled by three appends: the older loads, last week's
+    and this week's.
+    """
+    table = Table(spark, table_name(spark, database, "meetings_by_week"), loads.MEETINGS_BY_WEEK)
+    cutoffs = [run_date - timedelta(weeks=1), run_date]
+    if not table.is_loaded():
+        loads.store_in_appends(read_input(spark, data_dir, "meetings"), table, cutoffs)
+    before = compact(table, target_bytes)
+    return loads.compaction_report(table.read(), before, cutoffs)
+
+
 def bounded_carry_forward(
     spark: SparkSession,
     data_dir: str,

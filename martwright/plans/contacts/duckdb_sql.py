@@ -64,6 +64,26 @@ JOIN dense a ON a.user_id = d.user_id AND a.object_id = d.object_id AND a.report
 
 CONTACT_FEATURE_WEEKLY_REFRESH = CONTACT_FEATURE_MART
 
+
+def _rebuilt_on(day: str) -> str:
+    return f"""(
+    WITH interactions AS (
+        FROM main.interactions WHERE interaction_dttm < DATE '{day}' AND loaded_dttm < DATE '{day}'
+    )
+    FROM ({CONTACT_FEATURE_MART}) WHERE report_dt <= DATE '{day}'
+)"""
+
+
+CONTACT_MART_WEEKLY_REFRESH = f"""
+WITH oldest AS {_rebuilt_on("2025-10-20")},
+middle AS {_rebuilt_on("2025-10-27")},
+newest AS {_rebuilt_on("2025-11-03")},
+settled AS (FROM newest INTERSECT FROM middle)
+SELECT *, DATE '2025-11-03' AS run_dt FROM (FROM newest EXCEPT FROM middle)
+UNION ALL SELECT *, DATE '2025-10-27' FROM (FROM settled EXCEPT FROM oldest)
+UNION ALL SELECT *, DATE '2025-10-20' FROM (FROM settled INTERSECT FROM oldest)
+"""
+
 FEATURES_AT_INTERACTION = f"""
 WITH {CLEAN_LOG}
 SELECT DISTINCT ON (interaction_id) interaction_id, l.user_id, l.object_id, interaction_dttm,

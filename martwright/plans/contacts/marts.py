@@ -1,13 +1,15 @@
 """Tables built from the interaction log."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import is_true
 from martwright.functions.times import time_literal
-from martwright.functions.weeks import last_finished_sunday, week_ordinal
+from martwright.functions.weeks import last_finished_sunday, week_ending, week_ordinal
+from martwright.operators.changes import changed_rows
 from martwright.operators.series import (
     CARRY_WEEKS,
     ROLLING_WEEKS,
@@ -41,6 +43,11 @@ CONTACT_FEATURES = Layout(
     partition_by="report_dt",
 )
 
+CONTACT_MART = replace(
+    CONTACT_FEATURES,
+    fields=(*CONTACT_FEATURES.fields, Field("run_dt", "date", "Run that last changed the row")),
+)
+
 WEEKLY_TOTALS = Layout(
     "Interactions of each pair and week, merged load by load",
     (
@@ -87,6 +94,14 @@ def publish_contact_features(interactions: DataFrame, target: str, run_date: dat
     return table.read()
 
 
+def _live_pairs(interactions: DataFrame, last_run: date) -> DataFrame:
+    """The pairs whose values had not expired at the last run, or that were active or loaded since."""
+    expired = last_finished_sunday(last_run) - timedelta(weeks=CARRY_WEEKS)
+    is_live = F.col("interaction_dttm") >= time_literal(expired + timedelta(days=1))
+    news = interactions.where(is_live | (F.col("loaded_dttm") >= time_literal(last_run)))
+    return materialize(news.select(*PAIR).distinct(), "live-pairs")
+
+
 def extend_contact_features(interactions: DataFrame, target: str, run_date: date) -> DataFrame:
     """Add the weeks that ended before ``run_date`` to the contact mart; return all stored rows.
 
@@ -99,10 +114,7 @@ def extend_contact_features(interactions: DataFrame, target: str, run_date: date
     def rows_since(last_run: date | None) -> DataFrame:
         if last_run is None:
             return contact_features(interactions, last_sunday)
-        expired = last_finished_sunday(last_run) - timedelta(weeks=CARRY_WEEKS)
-        is_live = F.col("interaction_dttm") >= time_literal(expired + timedelta(days=1))
-        news = interactions.where(is_live | (F.col("loaded_dttm") >= time_literal(last_run)))
-        live = materialize(news.select(keys).distinct(), "live-pairs")
+        live = _live_pairs(interactions, last_run)
         stored, log = (rows.join(live, keys, "left_semi") for rows in (table.read(), interactions))
         ends = stored.groupBy(keys).agg(F.max("report_dt").alias("stored_until"))
         rows = contact_features(log, last_sunday).join(ends, keys, "left")
@@ -112,6 +124,50 @@ def extend_contact_features(interactions: DataFrame, target: str, run_date: date
     return table.read()
 
 
+def _is_seen_on(day: date) -> Column:
+    """Whether an interaction had taken place and been loaded when the day began."""
+    midnight = time_literal(day)
+    return (F.col("interaction_dttm") < midnight) & (F.col("loaded_dttm") < midnight)
+
+
+def _corrections(seen: DataFrame, stored: DataFrame, last_run: date, run_date: date) -> DataFrame:
+    """The mart rows that are new or different since the last run.
+
+    Only live pairs can have any, and none before both their earliest newly seen interaction and
+    their latest known one. So the older weeks of a pair are not compared.
+    """
+    keys, moment, is_known = list(PAIR), F.col("interaction_dttm"), _is_seen_on(last_run)
+    log = materialize(seen.join(_live_pairs(seen, last_run), keys, "left_semi"), "live-log")
+    earliest = F.least(F.min(F.when(~is_known, moment)), F.max(F.when(is_known, moment)))
+    starts = materialize(log.groupBy(keys).agg(week_ending(earliest).alias("since")), "starts")
+    fresh, held = (
+        rows.join(starts, keys).where(F.col("report_dt") >= F.col("since")).drop("since")
+        for rows in (contact_features(log, run_date), stored)
+    )
+    return changed_rows(fresh, held, PAIR_WEEK).select(fresh.columns)
+
+
+def refresh_contact_mart(interactions: DataFrame, target: str, run_date: date) -> DataFrame:
+    """Make the contact mart equal to a rebuild from what was known on ``run_date``; return it.
+
+    The first run loads it. Later ones add the new weeks and correct those that late interactions
+    reach, rewriting only the weeks with a change and deleting no row. A run is done only once its
+    rows and statistics are stored; repeating it, or an earlier one, then changes nothing.
+    """
+    table = Table(interactions.sparkSession, target, CONTACT_MART)
+    seen, finished = interactions.where(_is_seen_on(run_date)), table.note("last_run") or ""
+    if run_date.isoformat() > finished:
+        if finished:
+            table.resume_merge()
+            rows = _corrections(seen, table.read(), date.fromisoformat(finished), run_date)
+            table.merge(rows.withColumn("run_dt", F.lit(run_date)), PAIR_WEEK)
+        else:
+            table.overwrite(contact_features(seen, run_date).withColumn("run_dt", F.lit(run_date)))
+        table.analyze()
+        table.set_note("last_run", run_date.isoformat())
+    return table.read()
+
+
 def _weekly_totals(interactions: DataFrame, merge_no: int) -> DataFrame:
     return to_weekly(
         distinct_interactions(interactions, "loaded_dttm"),

@@ -62,6 +62,25 @@ def contact_feature_weekly_refresh(
     return marts.extend_contact_features(interactions, target, run_date).drop("run_dt")
 
 
+def contact_mart_weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str | None = None,
+    run_date: date = RUN_DATE,
+    catch_up_weeks: int = 2,
+) -> DataFrame:
+    """Extend the contact mart by a week and correct it for late interactions.
+
+    Missed runs of the weeks before are made up for first.
+    """
+    interactions = _interactions(spark, data_dir)
+    target = table_name(spark, database, "contact_mart")
+    for weeks_ago in range(catch_up_weeks, 0, -1):
+        marts.refresh_contact_mart(interactions, target, run_date - timedelta(weeks=weeks_ago))
+    return marts.refresh_contact_mart(interactions, target, run_date)
+
+
 def features_at_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each interaction the pair's weekly features as known at that moment."""
     features = read_input(spark, data_dir, "features_p12")

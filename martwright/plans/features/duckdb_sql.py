@@ -60,6 +60,13 @@ FROM weeks w LEFT JOIN features_p12 f
     ON f.user_id = w.user_id AND f.object_id = w.object_id AND f.report_dt = w.source_dt
 """
 
+FEATURE_CARRY_FORWARD = f"""
+SELECT w.user_id, w.object_id, w.calend_dt, w.source_dt AS carried_anchor_dt,
+       f.* EXCLUDE (user_id, object_id, report_dt, week_num)
+FROM ({CARRIED_ATTRIBUTES}) w LEFT JOIN features_p12 f
+    ON f.user_id = w.user_id AND f.object_id = w.object_id AND f.report_dt = w.source_dt
+"""
+
 STAGED_JOIN_LOSSES = f"""
 WITH lost AS (
     SELECT user_id, object_id, report_dt,

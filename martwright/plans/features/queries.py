@@ -9,7 +9,8 @@ from martwright.plans.defaults import RUN_DATE
 from martwright.plans.features import marts, reports
 from martwright.session import lasting_partitions
 from martwright.sources.inputs import input_version, read_input, read_inputs
-from martwright.sources.schemas import FEATURE_GROUPS, PAIR, PAIR_WEEK
+from martwright.sources.layout import names
+from martwright.sources.schemas import FEATURE_ATTRIBUTES, FEATURE_GROUPS, PAIR, PAIR_WEEK
 from martwright.sources.scratch import table_name
 from martwright.sources.tables import partition_stats
 
@@ -99,6 +100,15 @@ def carried_attributes(
     return reports.carried_attributes(base, monthly_counts, run_date)
 
 
+def feature_carry_forward(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Carry all of each pair's base attributes through at most four weeks without a row."""
+    base = read_input(spark, data_dir, "features_p12")
+    carried = reports.carried_attributes(base, names(FEATURE_ATTRIBUTES["features_p12"]), run_date)
+    return carried.withColumnRenamed("source_dt", "carried_anchor_dt")
+
+
 def staged_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per week whether the staged build would lose values that the direct one keeps."""
     tables = read_inputs(spark, data_dir, "features_p12", "features_p4", "features_p5")

@@ -194,3 +194,34 @@ SELECT threshold_pct, count(*) FILTER (flagged AND english) AS true_positives,
        avg(english::INT) FILTER (flagged) AS precision, avg(flagged::INT) FILTER (english) AS recall
 FROM judged GROUP BY 1
 """
+
+
+def _date(text: str) -> str:
+    is_well_formed = f"{text} SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' AND {text} >= '0001'"
+    return f"if({is_well_formed}, try_cast({text} AS DATE), NULL)"
+
+
+CANDIDATE_EXPERIENCE = f"""
+WITH newest AS (SELECT DISTINCT ON (id) * FROM resumes ORDER BY id, saved_dttm DESC),
+dated AS (
+    SELECT id, saved_dttm, {_date("job.start")} AS began, {_date('job."end"')} AS ended
+    FROM (SELECT id, saved_dttm, unnest(experience) AS job FROM newest)
+    WHERE began IS NOT NULL AND (job."end" IS NULL OR ended >= began)
+),
+worked AS (
+    SELECT DISTINCT id, began + unnest(range(least(ended, saved_dttm::DATE) - began))::INT AS dt
+    FROM dated
+),
+careers AS (
+    SELECT id, count(*) AS total, min(dt) AS first_work_dt, max(dt) AS last_work_dt,
+           coalesce(max(rest), 0)::INT AS longest_break_days
+    FROM (SELECT *, dt - lag(dt) OVER (PARTITION BY id ORDER BY dt) - 1 AS rest FROM worked)
+    GROUP BY id
+)
+SELECT id, saved_dttm, coalesce(len(experience), 0)::INT AS job_count,
+       (job_count - coalesce(jobs, 0))::INT AS undated_jobs,
+       coalesce(total, 0)::INT AS experience_days, first_work_dt, last_work_dt, longest_break_days
+FROM newest
+LEFT JOIN careers USING (id)
+LEFT JOIN (SELECT id, count(*) AS jobs FROM dated GROUP BY id) USING (id)
+"""

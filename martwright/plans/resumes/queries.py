@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.alphabet import ENGLISH_SHARE
-from martwright.plans.resumes import language, search, store
+from martwright.plans.resumes import experience, language, search, store
 from martwright.plans.resumes.payloads import flatten_jobs
 from martwright.plans.resumes.search import STANDARD_RULE, LanguageRule
 from martwright.sources.inputs import read_across_cores, read_input, read_landed_downloads
@@ -142,6 +142,11 @@ def resume_job_entries(
     return language.job_entries(_resumes(spark, data_dir), latin_share)
 
 
+def candidate_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each stored resume's days of work and longest break from its overlapping jobs."""
+    return experience.work_experience(read_input(spark, data_dir, "resumes"))
+
+
 def language_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test Latin-share thresholds from 50% to 100% against the recruiters' language labels."""
     return language.threshold_sweep(_resumes(spark, data_dir))

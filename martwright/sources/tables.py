@@ -30,6 +30,9 @@ _COLUMNS_PER_ANALYSIS = 36
 # The buffer's slots share no expression, so searching them for one is wasted time.
 _ANALYSIS = {"spark.sql.subexpressionElimination.enabled": "false"}
 
+# Spreads rows over tasks. A task writes one file for each partition that it has rows of.
+Deal = Callable[[DataFrame], DataFrame]
+
 _log = logging.getLogger(__name__)
 
 
@@ -157,6 +160,14 @@ class Table:
             self.overwrite_partition(rows, run_date)
             self.set_note("last_run", run_date.isoformat())
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add the rows as new files. Unlike ``append``, doing it twice adds them twice."""
+        # Finished later, a stopped merge would replace the partitions that these rows go to.
+        self.resume_merge()
+        _log.info("adding to %s", self.name)
+        with self._tuned():
+            self._arrange(rows).write.insertInto(self.name)
+
     def overwrite_partition(self, rows: DataFrame, value: int | date) -> None:
         """Make the rows, which need no partition column, the whole content of one partition.
 
@@ -186,20 +197,27 @@ class Table:
         """The values of the partitions that the rows fall into."""
         return {value for (value,) in rows.select(self.layout.partition_by).distinct().collect()}
 
+    def read_partitions(self, values: Collection[int | date | None]) -> DataFrame:
+        """The stored rows of these partitions; no other file is opened."""
+        column = F.col(self.layout.partition_by)
+        is_listed = column.isin([value for value in values if value is not None])
+        return self.read().where(is_listed | column.isNull() if None in values else is_listed)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that these rows fall into; no other file is opened."""
-        column, stored = self.layout.partition_by, self.read()
-        return stored.where(F.col(column).isin(self.partitions_of(rows))) if column else stored
+        """The stored rows of the partitions that these rows fall into."""
+        if not self.layout.partition_by:
+            return self.read()
+        return self.read_partitions(self.partitions_of(rows))
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame, deal: Deal | None = None) -> None:
         """Like ``overwrite_partitions``, for rows derived from the partitions that they replace.
 
         Parquet has no transactions. The new content is therefore stored in a side table first, so
         that a stop while files are being swapped loses nothing. Call ``resume_merge`` before
-        deriving the rows.
+        deriving the rows. ``deal`` takes the place of rebalancing, to set the number of files.
         """
         self._pending.overwrite(rows)
-        self.resume_merge()
+        self.resume_merge(deal)
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Update or insert rows by key, rewriting only the partitions that hold a change.
@@ -218,11 +236,14 @@ class Table:
             self.rewrite_partitions(kept.unionByName(self.layout.conform(changes)))
         return changes
 
-    def resume_merge(self) -> None:
+    def resume_merge(self, deal: Deal | None = None) -> None:
         """Finish a merge whose new content was completely stored; forget one that was not."""
         pending = self._pending
         if pending.is_loaded():
-            self.overwrite_partitions(pending.read())
+            if deal:
+                replace(self, rebalance=False).overwrite_partitions(deal(pending.read()))
+            else:
+                self.overwrite_partitions(pending.read())
             pending.mark_loaded(False)
         pending.drop()
 
@@ -261,16 +282,18 @@ class Table:
         return rows.sortWithinPartitions(*order) if order else rows
 
 
-def partition_stats(stored: DataFrame, partition_by: str) -> DataFrame:
-    """Rows, files and bytes per partition of a file-based table, and for the whole of it.
-
-    The whole-table row has a null partition value. No data column is read.
-    """
+def partition_sizes(stored: DataFrame, partition_by: str) -> DataFrame:
+    """Rows, files and bytes per partition of a file-based table. No data column is read."""
     files = stored.groupBy(partition_by, "_metadata.file_path", "_metadata.file_size").count()
-    figures = (
+    return files.groupBy(partition_by).agg(
         sum_or_zero("count").alias("row_count"),
         F.count("*").alias("file_count"),
         sum_or_zero("file_size").alias("size_bytes"),
     )
-    partitions = files.groupBy(partition_by).agg(*figures)
-    return partitions.unionByName(files.agg(*figures), allowMissingColumns=True)
+
+
+def partition_stats(stored: DataFrame, partition_by: str) -> DataFrame:
+    """The ``partition_sizes``, and a row for the whole table that has a null partition value."""
+    partitions = partition_sizes(stored, partition_by)
+    whole = partitions.agg(*(sum_or_zero(name).alias(name) for name in partitions.columns[1:]))
+    return partitions.unionByName(whole, allowMissingColumns=True)

@@ -93,3 +93,27 @@ def test_a_stopped_or_repeated_merge_counts_nothing_twice(spark, database, monke
             (sunday(1), 1, datetime(2025, 1, 8), 0, "unchanged"),
             (sunday(2), 1, datetime(2025, 1, 15), 1, "inserted"),
         ]
+
+
+def test_late_interactions_correct_the_contact_mart_in_spite_of_a_stop(spark, database, monkeypatch):
+    def call(number: int, user: int, week: int, loaded_week: int) -> tuple:
+        held, loaded = (datetime.fromisoformat(str(sunday(each))) for each in (week, loaded_week))
+        return number, user, 9, "call", held, 60, loaded
+
+    # The first pair has long expired, the second gets a call before its first, the third is live.
+    calls = [call(1, 1, 0, 0), call(2, 2, 12, 12), call(3, 2, 10, 21), call(4, 3, 20, 20)]
+    log, target = input_frame(spark, "interactions", calls), f"{database}.contacts"
+    first_files = files_of(marts.refresh_contact_mart(log, target, monday_after(20)))
+    stop_after(monkeypatch, Table, "overwrite")
+    with pytest.raises(Stopped):
+        marts.refresh_contact_mart(log, target, monday_after(21))
+    Table(spark, target, marts.CONTACT_MART).drop_partitions([sunday(12)])
+
+    mart = marts.refresh_contact_mart(log, target, monday_after(21))
+    assert rows_of(mart.drop("run_dt")) == rows_of(marts.contact_features(log, monday_after(21)))
+    changed = rows_of(mart.where(mart.run_dt == monday_after(21)), "user_id", "report_dt")
+    assert changed == [*((2, sunday(week)) for week in range(10, 17)), (3, sunday(21))]
+    files = files_of(mart)
+    assert len(files & first_files) == 6
+    assert files_of(marts.refresh_contact_mart(log, target, monday_after(21))) == files
+    assert describe(spark, target, "calls_4w")["max"] == "2"
