@@ -61,7 +61,7 @@ def load_history(meetings: DataFrame, period_weeks: int = ROLLING_WEEKS) -> Data
 
 
 def _growth(meetings: DataFrame) -> DataFrame:
-    """The pairs and pair-weeks that each load is the first to bring, and the weeks it spans anew."""
+    """The pairs and pair-weeks that each load brings first, and the mart rows that it adds."""
     first_seen = to_weekly(meetings, PAIR, "report_dt", loaded_dt=F.min("loaded_dt"))
     news = first_seen.groupBy(*PAIR, "loaded_dt").agg(
         *named(first=F.min("report_dt"), last=F.max("report_dt"), weeks=F.count("*"))
@@ -93,7 +93,7 @@ def _append_number(cutoffs: Sequence[date]) -> Column:
 
 
 def store_in_appends(meetings: DataFrame, table: Table, cutoffs: Sequence[date]) -> None:
-    """Fill the table anew: an append for what was loaded before each cutoff, and one for the rest."""
+    """Fill the table anew: an append for the loads before each cutoff, and one for the rest."""
     rows = meetings.withColumn("week_dt", week_ending("report_dt"))
     table.recreate()
     for number in range(len(cutoffs) + 1):
@@ -103,7 +103,8 @@ def store_in_appends(meetings: DataFrame, table: Table, cutoffs: Sequence[date])
 
 def compaction_report(stored: DataFrame, before: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Each week's content and files as now stored, beside its ``partition_sizes`` from before."""
-    files = stored.groupBy("week_dt", "_metadata.file_path", _append_number(cutoffs).alias("append"))
+    append = _append_number(cutoffs).alias("append")
+    files = stored.groupBy("week_dt", "_metadata.file_path", append)
     parts = files.agg(*named(rows=F.count("*"), meetings=F.sum("num_meetings")))
     after = parts.groupBy("week_dt").agg(
         *named(

@@ -95,7 +95,7 @@ def publish_contact_features(interactions: DataFrame, target: str, run_date: dat
 
 
 def _live_pairs(interactions: DataFrame, last_run: date) -> DataFrame:
-    """The pairs whose values had not expired at the last run, or that were active or loaded since."""
+    """The pairs that had not expired at the last run, or have been active or loaded since."""
     expired = last_finished_sunday(last_run) - timedelta(weeks=CARRY_WEEKS)
     is_live = F.col("interaction_dttm") >= time_literal(expired + timedelta(days=1))
     news = interactions.where(is_live | (F.col("loaded_dttm") >= time_literal(last_run)))

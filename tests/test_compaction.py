@@ -32,7 +32,8 @@ FROM meetings GROUP BY 1
 def insert(table: Table, *parts: int | None) -> None:
     """Add a file of equal rows to each of the partitions."""
     listed = ", ".join("NULL" if part is None else str(part) for part in parts)
-    table.insert(table.spark.range(60).selectExpr("7 AS value", f"explode(array({listed})) AS part"))
+    rows = table.spark.range(60).selectExpr("7 AS value", f"explode(array({listed})) AS part")
+    table.insert(rows)
 
 
 def file_counts(table: Table) -> dict[int | None, int]:

@@ -21,12 +21,12 @@ def job(start: int | str | None, end: int | str | None) -> dict:
 
 
 def test_days_count_once_and_unusable_dates_not_at_all(spark):
-    undated = [None, job(None, 5), job(1, ""), job(5, 4), job(" 2025-01-01", 5), job(1, "2025-02-30")]
+    misspelled = [job(1, ""), job(" 2025-01-01", 5), job(1, "2025-02-30")]
     careers = {
         "overlapping": [job(20, None), job(1, 10), job(2, 4), job(1, 10), job(12, 13), job(13, 15)],
         "future": [job(23, 30), job(27, None)],
         "instant": [job(3, 3)],
-        "undated": undated,
+        "undated": [None, job(None, 5), job(5, 4), *misspelled],
         "none": None,
     }
     rows = [{"id": name, "saved_dttm": SAVED, "experience": jobs} for name, jobs in careers.items()]

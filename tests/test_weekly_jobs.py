@@ -95,7 +95,7 @@ def test_a_stopped_or_repeated_merge_counts_nothing_twice(spark, database, monke
         ]
 
 
-def test_late_interactions_correct_the_contact_mart_in_spite_of_a_stop(spark, database, monkeypatch):
+def test_late_interactions_correct_the_contact_mart_despite_a_stop(spark, database, monkeypatch):
     def call(number: int, user: int, week: int, loaded_week: int) -> tuple:
         held, loaded = (datetime.fromisoformat(str(sunday(each))) for each in (week, loaded_week))
         return number, user, 9, "call", held, 60, loaded
