@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Ragged, changes
-from martwright.llm.tasks import Columns, Schema, map_cogroups, map_groups
+from martwright.llm.tasks import Columns, Schema, map_cogroups, map_groups, store
 
 PACKED = "bucket long, records binary"
 _MESSAGES = f"shard long, {PACKED}"
@@ -48,9 +48,15 @@ class Inquiry:
     facts: DataFrame | None = None
 
 
-def in_shards(rows: DataFrame, shards: int, *identity: str) -> DataFrame:
-    """Add a ``shard``. Copies of a text differ in their id, so they spread over all shards."""
-    return rows.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards)))
+def in_shards(rows: DataFrame, shards: int, *identity: str, is_flooded: bool) -> DataFrame:
+    """Add a ``shard``. Copies of a text differ in their id, so they spread over all shards.
+
+    The rows of a flood may be equal in their id too, so a flooded table is dealt by position. That
+    deal is stored, because a task that runs again might meet its rows in another order.
+    """
+    lot = F.xxhash64(F.monotonically_increasing_id()) if is_flooded else F.xxhash64(*identity)
+    dealt = rows.withColumn("shard", F.pmod(lot, F.lit(shards)))
+    return store(dealt, "shards") if is_flooded else dealt
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> Columns:

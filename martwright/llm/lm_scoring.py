@@ -35,10 +35,11 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
     every byte costs eight bits.
     """
     spark, texts = docs.sparkSession, as_bytes(docs, held_out=is_true(held_out))
-    size, is_learned = tasks.text_bytes(texts), ~F.col("held_out")
+    size, is_flooded = tasks.measure(texts, "doc_id")
+    count, is_learned = tasks.portions(spark, 4 * size), ~F.col("held_out")
     ask = partial(_ask_word_counts, buckets=tasks.portions(spark, size))
     inquiries = [context_tree.fit(texts, depth, size), Inquiry(ask, _USE, _count_words, _TOTAL)]
-    shards = in_shards(texts, tasks.portions(spark, 4 * size), "doc_id", "text")
+    shards = in_shards(texts, count, "doc_id", "text", is_flooded=is_flooded)
     sums, learned = tasks.store_measuring(
         inquire(shards, inquiries, _SUMS),
         "scores",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import named, sum_or_zero
-from martwright.llm.texts import document_key, text_or_empty, words_of
+from martwright.llm.texts import document_key, hot_ids, text_or_empty, words_of
 from martwright.operators.ranking import number_rows, sum_within
 from martwright.operators.skew import HotKeys, salted_join
 from martwright.sources.scratch import materialize, materialize_measuring
@@ -91,7 +91,9 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus: every input row, with all its columns, as often as it is taken."""
         taken = self.entries.where("copies > 0").select("entry", "copies")
-        rows = self.docs.select(*named(entry=_entry(), row=F.struct("*"))).join(taken, "entry")
+        keyed = self.docs.select(*named(entry=_entry(), row=F.struct("*")))
+        hot = hot_ids(self.docs).renamed("entry.document.doc_id")
+        rows = salted_join(keyed, taken, ["entry"], spread_by=["entry"], hot=hot)
         return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

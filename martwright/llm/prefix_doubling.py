@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from martwright.llm import arrays, suffixes, tasks
 from martwright.llm.arrays import Groups, Ragged
-from martwright.llm.exchange import Dialogue, Inquiry, in_shards, inquire
+from martwright.llm.exchange import Dialogue, Inquiry, inquire
 from martwright.llm.texts import limbs_of, low_bytes
 
 _PAIR = np.dtype([("left", "u8"), ("right", "u8"), ("is_tied", "?")])
@@ -69,7 +69,7 @@ def _repeats(
     selection: suffixes.Selection, part: suffixes.Part, first_width: int, offsets: Sequence[int]
 ) -> DataFrame:
     spark, held = selection.rows.sparkSession, selection.suffixes / part.count * _HELD_BYTES
-    rows = in_shards(selection.rows, tasks.portions(spark, held + selection.stored_bytes), "key")
+    rows = selection.shards(held)
     *steps, last = (
         _Step(part, first_width, offsets[done:], tasks.portions(spark, held))
         for done in range(len(offsets))

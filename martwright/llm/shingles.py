@@ -53,9 +53,9 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     Li and Feng, 2012), and a ``group`` that similar sets are likely to have too.
     """
     spark, texts = docs.sparkSession, as_bytes(docs, key=document_key()).drop("doc_id")
-    size = tasks.text_bytes(texts)
+    size, is_flooded = tasks.measure(texts, "key.doc_id")
     ask = partial(_profile, similarity=similarity, buckets=tasks.portions(spark, 2 * size))
-    shards = in_shards(texts, tasks.portions(spark, 4 * size), "key")
+    shards = in_shards(texts, tasks.portions(spark, 4 * size), "key", is_flooded=is_flooded)
     profiles = inquire(shards, [Inquiry(ask, _USE, _commonness, np.uint8)], _PROFILE)
     return tasks.store(profiles, "profiles")
 

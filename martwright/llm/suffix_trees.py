@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import arrays, suffixes, tasks
 from martwright.llm.arrays import Groups, Ragged
-from martwright.llm.exchange import Dialogue, Inquiry, in_shards, inquire
+from martwright.llm.exchange import Dialogue, Inquiry, inquire
 from martwright.llm.texts import Words, rolling_hashes
 
 # Subtrees are dealt to groups by hash, which is even if the largest is a small part of a group.
@@ -55,9 +55,8 @@ def remove_repeated_words(
         leaves = selection.suffixes // part.count
         groups = max(leaves // group_size + 1, spark.sparkContext.defaultParallelism)
         ask = partial(_send_leaves, part=part, crowded=crowded, groups=groups)
-        shards = tasks.portions(spark, leaves * leaf.itemsize + selection.stored_bytes)
         inquiry = Inquiry(ask, leaf, _has_earlier_leaf, bool)
-        return inquire(in_shards(selection.rows, shards, "key"), [inquiry], suffixes.SPANS)
+        return inquire(selection.shards(leaves * leaf.itemsize), [inquiry], suffixes.SPANS)
 
     parts = map(repeats, selection.parts(leaf.itemsize))
     cut = suffixes.cut_spans(docs, parts, _cut_words, "n_words long, text binary")

@@ -28,7 +28,16 @@ from martwright.functions.columns import sum_or_zero
 from martwright.llm import arrays, tasks
 from martwright.llm.arrays import Groups, Ragged
 from martwright.llm.exchange import Dialogue, Inquiry, in_shards, inquire
-from martwright.llm.texts import Words, as_bytes, document_key, limbs_of, low_bytes, rolling_hashes
+from martwright.llm.texts import (
+    Words,
+    as_bytes,
+    document_key,
+    hot_ids,
+    limbs_of,
+    low_bytes,
+    rolling_hashes,
+)
+from martwright.operators.skew import salted_join
 
 KEY = "key struct<doc_id: long, hash: long>"
 SPANS = f"{KEY}, spans binary"
@@ -139,6 +148,12 @@ class Selection:
     suffixes: int
     stored_bytes: int
     corpus_bytes: int
+    is_flooded: bool
+
+    def shards(self, working_bytes: float) -> DataFrame:
+        """The rows, in enough shards to hold both them and this much more."""
+        count = tasks.portions(self.rows.sparkSession, working_bytes + self.stored_bytes)
+        return in_shards(self.rows, count, "key", is_flooded=self.is_flooded)
 
     def parts(self, bytes_per_suffix: int) -> list[Part]:
         """As many parts as keep the shuffle files of each within the size of the corpus."""
@@ -150,12 +165,12 @@ class Selection:
 def select_suffixes(docs: DataFrame, windows: Windows) -> Selection:
     """Find the suffixes whose windows may repeat, as the module's description says."""
     spark, texts = docs.sparkSession, as_bytes(docs, key=document_key()).drop("doc_id")
-    size = tasks.text_bytes(texts)
+    size, is_flooded = tasks.measure(texts, "key.doc_id")
     low, high = texts.agg(F.min("key.doc_id"), F.max("key.doc_id")).first()
     eras, buckets = np.linspace(low or 0, high or 0, _ERAS - 1), tasks.portions(spark, 2 * size)
     ask = partial(_select_runs, windows=windows, era_bounds=eras, buckets=buckets)
     selected = inquire(
-        in_shards(texts, tasks.portions(spark, 4 * size), "key"),
+        in_shards(texts, tasks.portions(spark, 4 * size), "key", is_flooded=is_flooded),
         [Inquiry(ask, _SEED, _compare_runs, _VERDICT)],
         f"{KEY}, runs binary, symbols binary, suffixes long",
     )
@@ -165,7 +180,8 @@ def select_suffixes(docs: DataFrame, windows: Windows) -> Selection:
         suffixes=sum_or_zero("suffixes"),
         stored_bytes=sum_or_zero(F.length("runs") + F.length("symbols")),
     )
-    return Selection(windows, rows.drop("suffixes"), corpus_bytes=size, **totals)
+    rows = rows.drop("suffixes")
+    return Selection(windows, rows, corpus_bytes=size, is_flooded=is_flooded, **totals)
 
 
 def _owners(keys: pa.StructArray) -> np.ndarray:
@@ -303,7 +319,8 @@ def cut_spans(
             **cut(Ragged.from_arrow(block["text"]), spans),
         }
 
-    texts = as_bytes(docs, key=document_key()).join(found, "key", "left").drop("key")
+    keyed, hot = as_bytes(docs, key=document_key()), hot_ids(docs).renamed("key.doc_id")
+    texts = salted_join(keyed, found, ["key"], "left", spread_by=["key"], hot=hot).drop("key")
     return tasks.map_blocks(texts, apply, f"doc_id long, {SPAN_LIST}, n_removed long, {schema}")
 
 

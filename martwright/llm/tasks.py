@@ -28,6 +28,8 @@ _BLOCK_BYTES = 1 << 20
 _MIN_TASK_BYTES = 1 << 22
 # What a row costs in a task's arrays even if its text is empty.
 _ROW_BYTES = 32
+# How much of a task the rows of one id may take before they have to be parted.
+_FLOOD_SHARE = 1 / 16
 
 _SPARE_DISK = {
     # Once a step is stored nothing reads its shuffles again, so they need not wait for a collector.
@@ -51,9 +53,17 @@ def portions(spark: SparkSession, total_bytes: float) -> int:
     return max(int(total_bytes / task_bytes(spark)) + 1, spark.sparkContext.defaultParallelism)
 
 
-def text_bytes(texts: DataFrame) -> int:
-    """The size of all the texts, with a little more for each row."""
-    return texts.agg(sum_or_zero(F.octet_length("text") + _ROW_BYTES)).first()[0]
+def measure(texts: DataFrame, doc_id: str) -> tuple[int, bool]:
+    """The size of all the texts, with a little more for each row, and whether they are *flooded*.
+
+    They are if one id repeats so often that its rows would crowd a task.
+    """
+    size = F.sum(F.octet_length("text") + _ROW_BYTES)
+    per_id = texts.groupBy(doc_id).agg(*named(size=size, rows=F.count("*")))
+    too_much = task_bytes(texts.sparkSession) * _FLOOD_SHARE
+    is_flood = (F.col("rows") > 1) & (F.col("size") > too_much)
+    total, floods = per_id.agg(sum_or_zero("size"), F.count_if(is_flood)).first()
+    return total, floods > 0
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

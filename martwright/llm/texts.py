@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import named
 from martwright.llm.arrays import GOLDEN, Ragged, mix, ranges
+from martwright.operators.skew import HotKeys
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,6 +32,11 @@ def document_key() -> Column:
     return F.struct(*named(doc_id=F.col("doc_id").cast("long"), hash=F.xxhash64(text_or_empty())))
 
 
+def hot_ids(docs: DataFrame) -> HotKeys:
+    """The ids, null among them, that repeat often enough to crowd a join. No text is read."""
+    return HotKeys.of(docs.select(F.col("doc_id").cast("long")), ["doc_id"])
+
+
 def as_bytes(docs: DataFrame, **more: Column) -> DataFrame:
     """Only the ``doc_id``, the ``text`` as UTF-8 bytes that are never null, and what is asked."""
     text = text_or_empty().cast("binary")
