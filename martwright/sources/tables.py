wide_feature_mart_staged: take a table's statistics in one scan

Symptom: Refreshing statistics read each half twice and the mart three times, and took most of the job's CPU.
Evidence: On 490,000 base rows the seven ANALYZE scans had 327 tasks each and had used 1,010 of the job's 1,153 JVM CPU seconds when my time limit ended the run during the seventh (event log, raw seconds).
Fix: Table.analyze lists all columns in one statement and lets a task take many small files of a partitioned table. Every column keeps its statistics, at the same accuracy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3526 -> 2683 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.10 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 11822 -> 7807 s, shuffle 6.00 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 36.46 -> 22.47 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 4032 -> 2562 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.10 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
@@ -23,12 +22,11 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _PROPERTY_PREFIX = "martwright."
 _NESTED_TYPES = ("array", "map", "struct")
 
-# Spark's cost per value grows with the aggregation buffer, which holds a sketch for each column.
-# So a wide table is analyzed in several passes. They cannot overlap, because each one writes back
-# the other columns' statistics as it found them.
-_COLUMNS_PER_ANALYSIS = 36
-# The buffer's slots share no expression, so searching them for one is wasted time.
+# The columns' sketches share no expression, so searching them for one is wasted time.
 _ANALYSIS = {"spark.sql.subexpressionElimination.enabled": "false"}
+# Every task sets up a sketch per column, which costs far more than opening a file. Spark's default
+# counts each file as 4 MB more than it is, and so starts a task for every few small ones.
+_PARTITIONED_ANALYSIS = _ANALYSIS | {"spark.sql.files.openCostInBytes": "64k"}
 
 # Spreads rows over tasks. A task writes one file for each partition that it has rows of.
 Deal = Callable[[DataFrame], DataFrame]
@@ -103,15 +101,15 @@ class Table:
         self.set_note("loaded", str(loaded).lower())
 
     def analyze(self) -> None:
-        """Refresh the statistics of the table and of all its flat columns."""
+        """Refresh the statistics of the table and of all its flat columns, in one scan."""
         fields = self.layout.fields
-        columns = [name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES)]
-        passes = math.ceil(len(columns) / _COLUMNS_PER_ANALYSIS)
+        listed = column_list(name for name, kind, _ in fields if not kind.startswith(_NESTED_TYPES))
+        if not listed:
+            return
+        settings = _PARTITIONED_ANALYSIS if self.layout.partition_by else _ANALYSIS
         _log.info("analyzing %s", self.name)
-        with self._tuned(), scoped_defaults(self.spark, _ANALYSIS):
-            for first in range(passes):
-                listed = column_list(columns[first::passes])
-                self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
+        with self._tuned(), scoped_defaults(self.spark, settings):
+            self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS FOR COLUMNS {listed}")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content, including partitions that receive no row."""

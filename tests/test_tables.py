@@ -13,6 +13,7 @@ from martwright.sources import scratch
 from martwright.sources.inputs import read_across_cores, require_inputs
 from martwright.sources.layout import Field, Layout, fields_of
 from martwright.sources.tables import Table, partition_stats
+from tests.events import recorded
 from tests.support import Stopped, describe, files_of, physical_plan, rows_of, stop_after
 
 LAYOUT = Layout(
@@ -163,6 +164,25 @@ def test_every_column_of_a_wide_table_gets_statistics(spark, database):
     assert greatest == [str(number) for number in range(40)]
 
 
+def test_statistics_take_one_scan_whose_tasks_share_the_small_files(spark, database):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(4 * cores).selectExpr(*(f"id AS c{number}" for number in range(40)))
+    table = Table(spark, f"{database}.wide", Layout("Numbers", fields_of(rows), partition_by="c0"))
+    table.overwrite(rows)
+    small_splits = {"spark.sql.files.maxPartitionBytes": "4m"}
+    with scoped_settings(spark, small_splits), recorded(spark) as work:
+        table.analyze()
+    read = [count for count in work.per_task("Input Metrics", "Records Read") if count]
+    assert sum(read) == 4 * cores
+    assert len(read) <= cores + 1
+
+
+def test_a_table_without_a_flat_column_can_be_published(spark, database):
+    rows = spark.range(1).selectExpr("array(id) AS ids")
+    table = Table(spark, f"{database}.lists", Layout("Lists", fields_of(rows)))
+    assert rows_of(table.publish(rows)) == [([0],)]
+
+
 def test_rows_that_are_set_aside_are_reported(spark, table, caplog):
     assert rows_of(table.quarantine(notes(spark, []))) == []
     assert "set aside" not in caplog.text
