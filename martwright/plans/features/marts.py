wide_feature_mart_staged: size the buckets from the two bases

Symptom: All four feature tables were read twice, once to count rows per date and once to be joined.
Evidence: On 490,000 base rows the counting stage had four scans and read 1,940,000 rows, although a stored half only has the keys of its base.
Fix: Count the dates of the two bases only, so that the looked-up tables are read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3526 -> 2683 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.10 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 11822 -> 7807 s, shuffle 6.00 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 36.46 -> 22.47 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 4032 -> 2562 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 5.10 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -96,7 +96,8 @@ def publish_wide_mart_in_stages(
     """
     loaded_at = loaded_at or datetime.now()
     run, stamp = loaded_at.isoformat(), {"t_changed_dttm": load_stamp(loaded_at)}
-    shards = DateShards.as_buckets([table for half in halves for table in half], "report_dt")
+    # A half has the keys of its base, so the bases alone tell its dates and the size of its files.
+    shards = DateShards.as_buckets([base for base, *_ in halves], "report_dt")
     bucketed = {"sort_by": shards.hashed_keys(keys), "buckets": shards.most}
 
     def stored_half(number: int, base: DataFrame, *groups: DataFrame) -> DataFrame:

@@ -184,6 +184,22 @@ def test_a_year_is_joined_from_pruned_buckets_without_a_shuffle(spark, database,
     assert not any("Exchange" in plan for plan in yearly)
 
 
+def test_a_staged_build_reads_its_lookups_once_and_keeps_odd_keys(spark, database, tmp_path):
+    day, other_year = datetime(2025, 1, 5), datetime(2019, 1, 6)
+    base = [(1, 0, day, 1), (1, 0, day, 1), (None, 0, day, 2)]
+    lookup = [(1, 0, day, 3), (None, 0, day, 4), (1, 0, other_year, 5), (1, 0, None, 6)]
+    for name in "abcd":
+        group(spark, name, base if name == "a" else lookup).write.parquet(str(tmp_path / name))
+    a, b, c, d = (spark.read.parquet(str(tmp_path / name)) for name in "abcd")
+    with recorded(spark) as work:
+        mart = marts.publish_wide_mart_in_stages([[a, b], [c, d]], f"{database}.wide")
+    assert rows_of(mart, *"abcd") == [(1, 3, 3, 3), (1, 3, 3, 3), (2, None, None, None)]
+
+    # Scans of stored tables carry the table's name, and scans of plain files do not.
+    operators = [node["nodeName"].strip() for plan in work.plans.values() for node in nodes(plan)]
+    assert operators.count("Scan parquet") == 2 + 4, "two bases are sized, four tables joined"
+
+
 def test_only_a_changed_group_is_bucketed_again(spark, database, tmp_path):
     row = {"user_id": 1, "object_id": 2, "report_dt": datetime(2025, 1, 5)}
     folder = write_inputs(spark, tmp_path, dict.fromkeys(FEATURE_GROUPS, [row]))
