stream_weekly_rollup: keep the weekly totals only in the table

Symptom: Every total was looked up and saved in a second RocksDB store, although the output table already holds it.
Evidence: On 3,045,000 interactions the job took 1,081 CPU seconds a GB (JVM 1,048, Python 15, GC 13); the stages that restore and save totals had over a quarter of the JVM time, and dropping repeated ids about half.
Fix: The stream remembers only ids. Each batch stores what it adds to a pair and week, and the view sums those rows. A job that already runs must be started once from a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1144 -> 894 s, shuffle 1.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 168 MB; at 6 GB of input CPU 4920 -> 3367 s, shuffle 9.94 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.59 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 268 -> 369 MB; with hot keys, at 1 GB of input CPU 1238 -> 875 s, shuffle 1.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.63 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,5 +1,7 @@
 """Cleaning the interaction log and rolling it up by pair and week."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,15 @@ def weekly_measures() -> dict[str, Column]:
     }
 
 
-def weekly_rollup(interactions: DataFrame) -> DataFrame:
-    """The weekly facts of each directed pair."""
-    once = distinct_interactions(interactions, "interaction_type", "duration_sec")
-    return to_weekly(once, PAIR, "interaction_dttm", **weekly_measures())
+def weekly_rollup(
+    interactions: DataFrame, only: Collection[str] = (), *, has_repeats: bool = True
+) -> DataFrame:
+    """The weekly facts of each directed pair: all ``weekly_measures``, or ``only`` those named.
+
+    Turn ``has_repeats`` off for rows that come from ``distinct_interactions``.
+    """
+    if has_repeats:
+        interactions = distinct_interactions(interactions, "interaction_type", "duration_sec")
+    measures = weekly_measures()
+    wanted = {name: measures[name] for name in only or measures}
+    return to_weekly(interactions, PAIR, "interaction_dttm", **wanted)

@@ -10,11 +10,16 @@ from martwright.functions.columns import is_true
 from martwright.functions.weeks import add_weeks, week_ending
 from martwright.operators.series import CARRY_WEEKS
 from martwright.plans.activity.rolling import MEETING_ACTIVITY, RollingActivity
-from martwright.plans.contacts.log import complete_rows, is_call, weekly_rollup
-from martwright.sources.layout import Field, Layout, fields_of, names, sql_string
+from martwright.plans.contacts.log import (
+    complete_rows,
+    distinct_interactions,
+    is_call,
+    weekly_rollup,
+)
+from martwright.sources.layout import Field, Layout, fields_of, sql_string
 from martwright.sources.schemas import PAIR, PAIR_FIELDS, PAIR_WEEK, REPORT_DT
 from martwright.streaming.runner import StreamRun, thin_out_copies
-from martwright.streaming.sinks import BatchLog, LiveTable, may_match
+from martwright.streaming.sinks import BatchLog, LiveTable, LiveTotals, may_match
 
 WEEKLY_FACTS = Layout(
     "Interactions of each pair and week",
@@ -50,10 +55,23 @@ LAPSES = Layout(
 
 
 def start_weekly_rollup(interactions: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the weekly facts of each pair current. A repeat counts once, whenever it comes."""
-    thinned = thin_out_copies(interactions.drop("loaded_dttm"), "interaction_id")
-    facts = weekly_rollup(thinned).select(names(WEEKLY_FACTS.fields))
-    return run.start(facts, LiveTable(run.target, WEEKLY_FACTS, PAIR_WEEK).apply)
+    """Keep the weekly facts of each pair current. A repeat counts once, whenever it comes.
+
+    The only state is the ids seen so far. Each batch adds the facts of its new ids to the table.
+    """
+    combine = {
+        "num_interactions": "sum",
+        "num_meetings": "sum",
+        "num_calls": "sum",
+        "max_call_dttm": "max",
+    }
+    live = LiveTotals(run.target, WEEKLY_FACTS, PAIR_WEEK, combine=combine)
+
+    def store(new: DataFrame, batch_id: int) -> None:
+        live.apply(weekly_rollup(new, only=combine, has_repeats=False), batch_id)
+
+    thinned = thin_out_copies(interactions.drop("loaded_dttm", "duration_sec"), "interaction_id")
+    return run.start(distinct_interactions(thinned, "interaction_type"), store)
 
 
 def start_last_calls(interactions: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -4,7 +4,7 @@ Each batch overwrites one partition of its own, so a repeated batch leaves the s
 batch writes what it changes rather than what the table holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,3 +130,19 @@ class LiveTable:
         earlier = self.before(spark, batch_id).withColumn(_BATCH_ID.name, F.lit(batch_id - 1))
         both = earlier.unionByName(changes.withColumn(_BATCH_ID.name, F.lit(batch_id)))
         return spark.sql(self._latest("{both}"), both=both)
+
+
+@dataclass(frozen=True, kw_only=True)
+class LiveTotals(LiveTable):
+    """A live table in which a batch adds to a key's row, so the stream need not remember it.
+
+    ``combine`` gives each column besides the keys the SQL aggregate, such as ``sum`` or ``max``,
+    that makes one value of those of several batches. No row can be withdrawn.
+    """
+
+    combine: Mapping[str, str]
+
+    def _latest(self, versions: str) -> str:
+        keys = column_list(self.keys)
+        totals = ", ".join(f"{how}(`{name}`) AS `{name}`" for name, how in self.combine.items())
+        return f"SELECT {keys}, {totals}, false AS is_withdrawn FROM {versions} GROUP BY {keys}"

@@ -1,5 +1,7 @@
 """Stream outputs, and stream jobs that are stopped in the middle of a batch."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +10,7 @@ from martwright.sources.feeds import replay
 from martwright.sources.layout import Field, Layout
 from martwright.streaming import duckdb_sql, queries
 from martwright.streaming.runner import StreamRun, thin_out_copies
-from martwright.streaming.sinks import BatchLog, LiveTable, may_match
+from martwright.streaming.sinks import BatchLog, LiveTable, LiveTotals, may_match
 from tests.events import recorded
 from tests.support import (
     assert_same_table,
@@ -42,6 +44,42 @@ def test_a_live_table_follows_its_batches_across_snapshots_and_repeats(spark, da
     assert "InMemoryFileIndex(1 paths)" in physical_plan(spark.table(live.name))
 
 
+def test_live_totals_count_each_batch_once_across_snapshots_and_repeats(spark, database):
+    layout = Layout("Counts", (Field("k", "int", "Key"), Field("n", "bigint", "Count")))
+    live = LiveTotals(f"{database}.counts", layout, ["k"], snapshot_every=2, combine={"n": "sum"})
+    steps = [
+        ([(1, 1), (None, 2)], [(None, 2), (1, 1)]),
+        ([], [(None, 2), (1, 1)]),
+        ([(1, 4), (2, None)], [(None, 2), (1, 5), (2, None)]),
+        ([(None, 1), (2, 7)], [(None, 3), (1, 5), (2, 7)]),
+    ]
+    for batch_id, (added, expected) in enumerate(steps):
+        for _ in range(2):
+            live.apply(spark.createDataFrame(added, "k int, n bigint"), batch_id)
+        assert rows_of(spark.table(live.name)) == expected
+
+
+def test_the_weekly_rollup_adds_up_late_and_odd_rows_with_ids_as_its_only_state(
+    spark, database, tmp_path
+):
+    def land_and_catch_up(*rows: tuple) -> list[tuple]:
+        landed = input_frame(spark, "interactions", [(*row, None, friday) for row in rows])
+        landed.coalesce(1).write.parquet(str(tmp_path / "interactions.parquet"), mode="append")
+        options = {"database": database, "checkpoint": str(tmp_path / "progress")}
+        return rows_of(queries.stream_weekly_rollup(spark, str(tmp_path), **options))
+
+    thursday, friday = datetime(2025, 1, 2), datetime(2025, 1, 3)
+    call, without_id = (1, 1, 2, "call", friday), (None, 3, 4, None, friday)
+    land_and_catch_up(call, call, without_id, (2, None, 2, "call", friday), (3, 1, 2, "call", None))
+    late = [(4, 1, 2, "call", thursday), (5, 1, 2, "meeting", thursday)]
+    assert land_and_catch_up(call, without_id, *late) == [
+        (1, 2, sunday(0), 3, 1, 2, friday),
+        (3, 4, sunday(0), 1, 0, 0, None),
+    ]
+    state = spark.read.format("state-metadata").load(str(tmp_path / "progress"))
+    assert rows_of(state, "operatorName") == [("dedupe",)]
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, awkward_dir, tmp_path, files):
     source = spark.read.parquet(f"{awkward_dir}/meetings.parquet")
