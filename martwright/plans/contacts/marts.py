@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import is_true
+from martwright.functions.columns import is_true, named
 from martwright.functions.times import time_literal
 from martwright.functions.weeks import last_finished_sunday, week_ending, week_ordinal
 from martwright.operators.changes import changed_rows
@@ -94,11 +94,16 @@ def publish_contact_features(interactions: DataFrame, target: str, run_date: dat
     return table.read()
 
 
-def _live_pairs(interactions: DataFrame, last_run: date) -> DataFrame:
-    """The pairs that had not expired at the last run, or have been active or loaded since."""
+def _live_pairs(interactions: DataFrame, last_run: date, **measures: Column) -> DataFrame:
+    """The pairs that had not expired at the last run, or have been active or loaded since.
+
+    ``measures`` are aggregates over the interactions that make a pair live.
+    """
     expired = last_finished_sunday(last_run) - timedelta(weeks=CARRY_WEEKS)
     is_live = F.col("interaction_dttm") >= time_literal(expired + timedelta(days=1))
     news = interactions.where(is_live | (F.col("loaded_dttm") >= time_literal(last_run)))
+    if measures:
+        return materialize(news.groupBy(*PAIR).agg(*named(**measures)), "live-pairs")
     return materialize(news.select(*PAIR).distinct(), "live-pairs")
 
 
@@ -134,14 +139,17 @@ def _corrections(seen: DataFrame, stored: DataFrame, last_run: date, run_date: d
     """The mart rows that are new or different since the last run.
 
     Only live pairs can have any, and none before both their earliest newly seen interaction and
-    their latest known one. So the older weeks of a pair are not compared.
+    their latest known one. So the older weeks of a pair are not compared, unless it had expired:
+    finding its latest known interaction would take another pass over the log.
     """
     keys, moment, is_known = list(PAIR), F.col("interaction_dttm"), _is_seen_on(last_run)
-    log = materialize(seen.join(_live_pairs(seen, last_run), keys, "left_semi"), "live-log")
-    earliest = F.least(F.min(F.when(~is_known, moment)), F.max(F.when(is_known, moment)))
-    starts = materialize(log.groupBy(keys).agg(week_ending(earliest).alias("since")), "starts")
+    first_new, last_known = F.min(F.when(~is_known, moment)), F.max(F.when(is_known, moment))
+    since = F.when(last_known.isNotNull(), week_ending(F.least(first_new, last_known)))
+    live = _live_pairs(seen, last_run, since=since)
+    log = materialize(seen.join(live, keys, "left_semi"), "live-log")
+    is_settled = is_true(F.col("report_dt") < F.col("since"))
     fresh, held = (
-        rows.join(starts, keys).where(F.col("report_dt") >= F.col("since")).drop("since")
+        rows.join(live, keys).where(~is_settled).drop("since")
         for rows in (contact_features(log, run_date), stored)
     )
     return changed_rows(fresh, held, PAIR_WEEK).select(fresh.columns)

@@ -10,6 +10,7 @@ from martwright.plans.activity.meetings import weekly_meetings
 from martwright.plans.contacts import marts
 from martwright.sources.inputs import read_input
 from martwright.sources.tables import Table
+from tests.events import recorded
 from tests.support import Stopped, describe, files_of, input_frame, rows_of, stop_after, sunday
 
 
@@ -117,3 +118,23 @@ def test_late_interactions_correct_the_contact_mart_despite_a_stop(spark, databa
     assert len(files & first_files) == 6
     assert files_of(marts.refresh_contact_mart(log, target, monday_after(21))) == files
     assert describe(spark, target, "calls_4w")["max"] == "2"
+
+
+def call_in_week(number: int, user: int | None, week: int, loaded_week: int) -> tuple:
+    held, loaded = (datetime.fromisoformat(str(sunday(each))) for each in (week, loaded_week))
+    return number, user, 9, "call", held, 60, loaded
+
+
+def test_a_contact_refresh_reads_the_live_log_once_and_ignores_odd_rows(spark, database):
+    busy = [call_in_week(number, 1, 8, 8) for number in range(10, 510)]
+    returning = [call_in_week(1, 2, 0, 0), call_in_week(2, 2, 9, 9)]
+    undated = (4, 3, 9, None, None, None, datetime(2025, 3, 4))
+    odd = [returning[1], call_in_week(10, 1, 8, 9), call_in_week(3, None, 9, 9), undated]
+    log, target = input_frame(spark, "interactions", busy + returning + odd), f"{database}.contacts"
+    marts.refresh_contact_mart(log, target, monday_after(8))
+    with recorded(spark) as work:
+        mart = marts.refresh_contact_mart(log, target, monday_after(9))
+    assert rows_of(mart.drop("run_dt")) == rows_of(marts.contact_features(log, monday_after(9)))
+    changed = rows_of(mart.where(mart.run_dt == monday_after(9)), "user_id", "report_dt")
+    assert changed == [(1, sunday(9)), *((2, sunday(week)) for week in range(5, 10))]
+    assert sum(work.per_task("Input Metrics", "Records Read")) < 2 * len(busy)
