@@ -152,15 +152,15 @@ def _corrections(seen: DataFrame, stored: DataFrame, last_run: date, run_date: d
         rows.join(live, keys).where(~is_settled).drop("since")
         for rows in (contact_features(log, run_date), stored)
     )
-    return changed_rows(fresh, held, PAIR_WEEK).select(fresh.columns)
+    return changed_rows(fresh, held, PAIR_WEEK).select(*fresh.columns, "action")
 
 
 def refresh_contact_mart(interactions: DataFrame, target: str, run_date: date) -> DataFrame:
     """Make the contact mart equal to a rebuild from what was known on ``run_date``; return it.
 
     The first run loads it. Later ones add the new weeks and correct those that late interactions
-    reach, rewriting only the weeks with a change and deleting no row. A run is done only once its
-    rows and statistics are stored; repeating it, or an earlier one, then changes nothing.
+    reach, rewriting only the weeks with a correction and deleting no row. A run is done only once
+    its rows and statistics are stored; repeating it, or an earlier one, then changes nothing.
     """
     table = Table(interactions.sparkSession, target, CONTACT_MART)
     seen, finished = interactions.where(_is_seen_on(run_date)), table.note("last_run") or ""
@@ -168,7 +168,8 @@ def refresh_contact_mart(interactions: DataFrame, target: str, run_date: date) -
         if finished:
             table.resume_merge()
             rows = _corrections(seen, table.read(), date.fromisoformat(finished), run_date)
-            table.merge(rows.withColumn("run_dt", F.lit(run_date)), PAIR_WEEK)
+            is_new = F.col("action") == "inserted"
+            table.merge(rows.withColumn("run_dt", F.lit(run_date)), PAIR_WEEK, is_new)
         else:
             table.overwrite(contact_features(seen, run_date).withColumn("run_dt", F.lit(run_date)))
         table.analyze()

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import date
+from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from martwright.sources.scratch import materialize_measuring
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
 _PROPERTY_PREFIX = "martwright."
 _NESTED_TYPES = ("array", "map", "struct")
 
@@ -217,21 +219,33 @@ class Table:
         self._pending.overwrite(rows)
         self.resume_merge(deal)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], is_new: Column | None = None
+    ) -> DataFrame:
         """Update or insert rows by key, rewriting only the partitions that hold a change.
 
         ``changes`` has one row per key, without null keys, and may be derived from this table;
         call ``resume_merge`` before reading it. The keys must include the partition column.
         Returns the changes as they were applied.
+
+        ``is_new`` marks the changes whose keys were looked up and are not stored. A partition that
+        gets no others is not rewritten, but gains a file. After a stop, look the keys up again.
         """
         column = self.layout.partition_by
         if column and column not in keys:
             raise ValueError(f"the keys must include the partition column {column}")
-        changes, totals = materialize_measuring(changes, "changes", rows=F.count("*"))
+        measures = {"rows": F.count("*")}
+        if column and is_new is not None:
+            measures["corrected"] = F.collect_set(F.when(~is_new, F.col(column).cast("string")))
+        changes, totals = materialize_measuring(changes, "changes", **measures)
         if totals["rows"]:
-            stored = self.read_partitions_of(changes)
-            kept = stored.join(changes.select(*keys), list(keys), "left_anti")
-            self.rewrite_partitions(kept.unionByName(self.layout.conform(changes)))
+            rest = changes
+            if "corrected" in totals and (intact := self.partitions() - set(totals["corrected"])):
+                only_adds = F.col(column).cast("string").isin(intact)
+                self._add_files(changes.where(only_adds))
+                rest = changes.where(~only_adds)
+            kept = self.read_partitions_of(rest).join(rest.select(*keys), list(keys), "left_anti")
+            self.rewrite_partitions(kept.unionByName(self.layout.conform(rest)))
         return changes
 
     def resume_merge(self, deal: Deal | None = None) -> None:
@@ -263,6 +277,18 @@ class Table:
         settings = {_LISTING_TASKS: str(cores), _SMALLEST_TASK: "64k"}
         return scoped_defaults(self.spark, settings if self.layout.partition_by else {})
 
+    def _add_files(self, rows: DataFrame) -> None:
+        """Insert into registered partitions, so that after a stop a row is either visible or gone.
+
+        Each write works in a folder of its own. In a shared one, it would also commit the files
+        that a killed write left there.
+        """
+        try:
+            with scoped_settings(self.spark, {_WRITE_ATTEMPT: str(randbits(31))}):
+                self.insert(rows)
+        finally:
+            self.spark.catalog.refreshTable(self.name)
+
     def _insert_overwrite(self, rows: DataFrame, mode: str) -> None:
         _log.info("loading %s", self.name)
         # insertInto ignores the writer option of the same name.

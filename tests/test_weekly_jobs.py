@@ -1,6 +1,8 @@
 """Full, incremental and corrective loads of the weekly marts."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -138,3 +140,25 @@ def test_a_contact_refresh_reads_the_live_log_once_and_ignores_odd_rows(spark, d
     changed = rows_of(mart.where(mart.run_dt == monday_after(9)), "user_id", "report_dt")
     assert changed == [(1, sunday(9)), *((2, sunday(week)) for week in range(5, 10))]
     assert sum(work.per_task("Input Metrics", "Records Read")) < 2 * len(busy)
+
+
+def test_a_week_that_only_gains_rows_keeps_its_file_despite_a_stop(spark, database, monkeypatch):
+    # The second pair comes back in week 9, which fills its gap in weeks that the first one has.
+    calls = [call_in_week(1, 1, 5, 5), call_in_week(2, 2, 0, 0), call_in_week(3, 2, 9, 9)]
+    log, target = input_frame(spark, "interactions", calls), f"{database}.contacts"
+    first_files = files_of(marts.refresh_contact_mart(log, target, monday_after(8)))
+    stop_after(monkeypatch, Table, "insert")
+    with pytest.raises(Stopped):
+        marts.refresh_contact_mart(log, target, monday_after(9))
+
+    # A write that is killed while it commits leaves some of its files in the working folder.
+    added = Path(urlparse(min(files_of(spark.table(target)) - first_files)).path)
+    working = added.parents[1] / "_temporary/0/task_1_0001_m_000000" / added.parent.name
+    working.mkdir(parents=True)
+    added.rename(working / added.name)
+    spark.catalog.refreshTable(target)
+
+    mart = marts.refresh_contact_mart(log, target, monday_after(9))
+    assert rows_of(mart.drop("run_dt")) == rows_of(marts.contact_features(log, monday_after(9)))
+    assert mart.where(mart.run_dt == monday_after(9)).count() == 1 + 5
+    assert first_files < files_of(mart)
